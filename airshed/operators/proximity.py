@@ -1,0 +1,228 @@
+"""Pairs, nearest neighbours and clusters of points on the globe.
+
+All three are equi-joins on cubes of a grid over ``sphere.position``. For neighbours and clusters
+the cubes shrink where points crowd, so a dense town or a stack of sensors on one roof is never
+compared pair by pair.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from airshed.functions.sphere import AXES, great_circle_km, on_globe, position, straight_km, straight_length
+from airshed.operators.aggregates import top_per_key
+from airshed.operators.components import connected_components
+from airshed.operators.joins import join_dimension
+from airshed.operators.reshape import stack
+from airshed.workspace import materialize
+
+_PLACE = ["latitude", "longitude"]
+_ROUNDING_MARGIN_KM = 1e-9
+
+# Any two points in a cube this small are less than half a metre apart, which rounds to 0 m.
+_SMALLEST_CUBE_KM = 0.00025
+
+# Cubes are compared through this many of their points; fuller ones are split if that leaves doubt.
+_WITNESSES = 32
+
+
+def _cube(point: str, side: str) -> Column:
+    """The grid cube with this ``side`` that holds a position."""
+    return F.expr(f"struct({', '.join(f'floor({point}.{axis} / ({side})) AS {axis}' for axis in AXES)})")
+
+
+def _with_cubes_near(frame: DataFrame, point: str, reach: str, side: str) -> DataFrame:
+    """Repeat each row for every ``_cube`` that may hold a position within ``reach`` of its own."""
+    columns = frame.columns
+    for axis in AXES:
+        low, high = (
+            f"floor(({point}.{axis} {sign} ({reach} + {_ROUNDING_MARGIN_KM})) / ({side}))" for sign in "-+"
+        )
+        frame = frame.selectExpr("*", f"explode(sequence({low}, {high})) AS _{axis}")
+    return frame.select(*columns, F.expr("struct(_x AS x, _y AS y, _z AS z) AS _cube"))
+
+
+def pairs_within(points: DataFrame, id_column: str, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Every two rows with equal ``keys`` and different ids that lie at most ``radius_km`` apart.
+
+    The result has the rows as structs ``a`` (the lower id) and ``b``, and their ``distance_km``.
+    """
+    reach = straight_length(radius_km)
+    side = f"{max(2 * reach, _SMALLEST_CUBE_KM)}D"
+    placed = points.where(on_globe())
+    row = F.struct(*points.columns)
+    firsts = placed.select(*keys, row.alias("a"), position().alias("_from"))
+    seconds = placed.select(*keys, row.alias("b"), position().alias("_to"))
+    return (
+        _with_cubes_near(firsts, "_from", f"{reach}D", side)
+        .join(seconds.withColumn("_cube", _cube("_to", side)), [*keys, "_cube"])
+        .where(F.col("a")[id_column] < F.col("b")[id_column])
+        .select("a", "b", great_circle_km("_from", "_to").alias("distance_km"))
+        .where(F.col("distance_km") <= radius_km)
+    )
+
+
+def nearest_neighbours(points: DataFrame, id_column: str, count: int, radius_km: float) -> DataFrame:
+    """Each point's ``count`` nearest others within ``radius_km``, exactly.
+
+    They are ordered by distance in whole metres and then by id. The result has the id, ``place``
+    (from 1), ``neighbour_id`` and ``distance_km``.
+    """
+    points = points.where(on_globe()).select(F.col(id_column).alias("_id"), *_PLACE)
+    # Points with equal coordinates share one search, for one more than is asked since each of them
+    # then leaves itself out. Only that many of them can be anybody's neighbour.
+    wanted = count + 1
+    targets = materialize(top_per_key(points, _PLACE, ["_id"], wanted).withColumn("_at", position()), "targets")
+    searches = _search_areas(targets, wanted, straight_length(radius_km))
+    found = (
+        searches.join(_candidates(searches, targets, straight_length(radius_km)), ["_side", "_home"])
+        .withColumn("distance_km", great_circle_km("_at", "_candidate_at"))
+        .where(F.col("distance_km") <= radius_km)
+        .withColumn("_metres", F.expr("floor(distance_km * 1000 + 0.5)"))
+    )
+    nearest = (
+        top_per_key(found, _PLACE, ["_metres", "neighbour_id"], wanted)
+        .groupBy(*_PLACE)
+        .agg(F.expr("sort_array(collect_list(struct(place, neighbour_id, distance_km))) AS _nearest"))
+    )
+    others = f"slice(filter(_nearest, other -> other.neighbour_id != _id), 1, {count})"
+    return (
+        join_dimension(points, nearest, _PLACE)
+        .selectExpr("_id", f"posexplode({others}) AS (_index, _other)")
+        .selectExpr("_id", "_index + 1 AS place", "_other.neighbour_id", "_other.distance_km")
+        .withColumnRenamed("_id", id_column)
+    )
+
+
+def _cube_sides(reach: float) -> list[float]:
+    """Doubling cube sides, from the smallest up to the first whose diagonal is ``reach`` or more."""
+    sides = [_SMALLEST_CUBE_KM]
+    while sides[-1] * math.sqrt(3) < reach or len(sides) < 2:
+        sides.append(sides[-1] * 2)
+    return sides
+
+
+def _search_areas(targets: DataFrame, wanted: int, reach: float) -> DataFrame:
+    """For each place, the ``_side`` of the smallest cube around it (``_home``) with ``wanted`` points.
+
+    That cube's diagonal bounds how far the place has to look. If it is one of the very smallest,
+    all distances round to 0 and ids decide, so nothing above ``_highest_id`` need be looked at.
+    """
+    sides = _cube_sides(reach)
+    in_cube = ["_side", "_home"]
+    filed = targets.select("_id", "_at", F.explode(F.lit(sides)).alias("_side"))
+    lowest_ids = top_per_key(filed.withColumn("_home", _cube("_at", "_side")), in_cube, ["_id"], wanted)
+    too_sparse = (
+        lowest_ids.withColumn("_points", F.max("place").over(Window.partitionBy(*in_cube)))
+        .where(F.col("_points") < wanted)
+        .groupBy("_id")
+        .agg(F.max("_side").alias("_sparse_side"))
+    )
+    full_at_smallest = lowest_ids.where((F.col("_side") == sides[0]) & (F.col("place") == wanted))
+    return (
+        targets.where("place = 1")
+        .join(too_sparse, "_id", "left")
+        .withColumn("_side", F.expr(f"least(coalesce(_sparse_side * 2, {sides[0]}D), {sides[-1]}D)"))
+        .select(*_PLACE, "_at", "_side", _cube("_at", "_side").alias("_home"))
+        .join(full_at_smallest.select(*in_cube, F.col("_id").alias("_highest_id")), in_cube, "left")
+    )
+
+
+def _candidates(searches: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+    """For each home cube, the targets that can be among the nearest of a place inside it."""
+    diagonal = "_side * sqrt(3)"
+    same_whole_metres = f"(floor({diagonal} * 1000.001 + 0.5) + 0.5) / 1000"
+    centre = ", ".join(f"(_home.{axis} + 0.5D) * _side AS {axis}" for axis in AXES)
+    homes = searches.select("_side", "_home", "_highest_id").distinct().selectExpr(
+        "*", f"struct({centre}) AS _centre", f"{diagonal} / 2 + least({same_whole_metres}, {reach}D) AS _reach"
+    )
+    search_side = "_side * 4"
+    filed = targets.select(
+        F.col("_id").alias("neighbour_id"),
+        F.col("_at").alias("_candidate_at"),
+        F.explode(F.lit(_cube_sides(reach))).alias("_side"),
+    )
+    return (
+        _with_cubes_near(homes, "_centre", "_reach", search_side)
+        .join(filed.withColumn("_cube", _cube("_candidate_at", search_side)), ["_side", "_cube"])
+        .where(straight_km("_centre", "_candidate_at") <= F.col("_reach") + _ROUNDING_MARGIN_KM)
+        .where("_highest_id IS NULL OR neighbour_id <= _highest_id")
+        .select("_side", "_home", "neighbour_id", "_candidate_at")
+    )
+
+
+def clusters_within(points: DataFrame, id_column: str, radius_km: float) -> DataFrame:
+    """Group points that chains of steps of at most ``radius_km`` connect.
+
+    The result has the id, ``cluster_id`` (the cluster's lowest id) and ``cluster_size``. Cells are
+    cubes so small that all points in one are linked, so the graph to solve is one of cells.
+    """
+    if radius_km <= 0:
+        raise ValueError(f"The radius must be above 0; got {radius_km}.")
+    reach = straight_length(radius_km)
+    side = reach / math.sqrt(3) * 0.999
+    points = points.where(on_globe()).select(id_column, position().alias("_at"))
+    points = points.withColumn("node", _cube("_at", f"{side}D"))
+    components = connected_components(_linked_cells(points.select("node", "_at").distinct(), reach, side))
+    cells = materialize(
+        points.groupBy("node")
+        .agg(F.min(id_column).alias("_lowest"), F.count("*").alias("_points"))
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node")),
+        "cells",
+    )
+    clusters = cells.groupBy("component").agg(
+        F.min("_lowest").alias("cluster_id"), F.sum("_points").alias("cluster_size")
+    )
+    labels = join_dimension(cells.select("node", "component"), clusters, ["component"]).drop("component")
+    return join_dimension(points.select(id_column, "node"), labels, ["node"]).drop("node")
+
+
+def _linked_cells(places: DataFrame, reach: float, side: float) -> DataFrame:
+    """The pairs of cells ``(a, b)`` that have two points within ``reach`` of each other.
+
+    Two cubes are compared by their witnesses, which settles the matter if a close pair is among
+    them or if they are all the points there are. Otherwise both cubes are split and tried again.
+    """
+    squared = " + ".join(f"(p.{axis} - q.{axis}) * (p.{axis} - q.{axis})" for axis in AXES)
+    linked = F.expr(f"exists(a.witnesses, p -> exists(b.witnesses, q -> {squared} <= {reach**2}D))")
+    cubes_between = [f"pow(greatest(abs(a.cube.{axis} - b.cube.{axis}) - 1, 0), 2)" for axis in AXES]
+    gap_in_cubes = F.expr(f"sqrt({' + '.join(cubes_between)})")
+    in_doubt = f"NOT linked AND greatest(size(a.witnesses), size(b.witnesses)) = {_WITNESSES}"
+
+    cells = _witnessed_cubes(places, side, side)
+    pairs = (
+        _with_cubes_near(cells.selectExpr("part AS a"), "a.cube", "2", "1")
+        .join(cells.selectExpr("part AS b", "parent AS _cube"), "_cube")
+        .where("a.node < b.node")
+    )
+    links = []
+    while True:
+        near = pairs.where(gap_in_cubes * side <= reach + _ROUNDING_MARGIN_KM)
+        compared = materialize(near.select("a", "b", linked.alias("linked")), "cube_pairs")
+        links.append(compared.where("linked").selectExpr("a.node AS a", "b.node AS b"))
+        doubtful = compared.where(in_doubt)
+        if doubtful.isEmpty():
+            return stack(links)
+        parts = _witnessed_cubes(places, side / 4, side)
+        side /= 4
+        pairs = (
+            doubtful.selectExpr("a.node AS a", "b.node AS b", "a.cube AS _cube_a", "b.cube AS _cube_b")
+            .join(stack(links), ["a", "b"], "left_anti")
+            .select("_cube_a", "_cube_b")
+            .join(parts.selectExpr("parent AS _cube_a", "part AS a"), "_cube_a")
+            .join(parts.selectExpr("parent AS _cube_b", "part AS b"), "_cube_b")
+        )
+
+
+def _witnessed_cubes(places: DataFrame, side: float, parent_side: float) -> DataFrame:
+    """Each occupied cube as a ``part`` with a scattered few of its points, under its ``parent`` cube."""
+    filed = places.withColumns({"cube": _cube("_at", f"{side}D"), "parent": _cube("_at", f"{parent_side}D")})
+    return (
+        top_per_key(filed, ["cube"], [F.xxhash64("_at")], _WITNESSES)
+        .groupBy("cube", "parent", "node")
+        .agg(F.collect_list("_at").alias("witnesses"))
+        .select("parent", F.struct("node", "cube", "witnesses").alias("part"))
+    )
