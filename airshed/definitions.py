@@ -5,11 +5,13 @@ hold every query to its statement. ``{{name}}`` in one stands for another statem
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
@@ -21,9 +23,5 @@ def has_sql_definition(name: str) -> bool:
 
 def sql_definition(name: str) -> str:
     """The self-contained statement called ``name``, over views named after the input tables."""
-    return with_includes(_files()[name].read_text(encoding="utf-8"))
-
-
-def with_includes(statement: str) -> str:
-    """``statement`` with every ``{{name}}`` written out."""
+    statement = _files()[name].read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: f"(\n{sql_definition(match[1])})", statement)

@@ -1,12 +1,13 @@
 """Numbers written as text, and names taken from file names."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?\z"
-_DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_OR_NAN = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -14,14 +15,22 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """Read a decimal number as a double. Unlike a cast, ``1d``, ``inf`` and `` 1`` give null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+def are_decimals(texts: Column) -> Column:
+    """Whether an array of one-line texts holds only decimal numbers, ``NaN`` and nulls.
+
+    A cast is more lenient: it also reads ``1d``, ``inf``, ``0x1p3`` and surrounding spaces.
+    """
+    return F.array_join(texts, "\n").rlike(rf"^(?:{_DECIMAL_OR_NAN}(?:\n|\z))*+\z")
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def without_byte_order_mark(name: str) -> Column:
     """A file's text without the mark that some editors put at its start."""
-    return F.ltrim(name, F.lit("\ufeff"))
+    return F.expr(f"if(startswith({name}, '\ufeff'), substring({name}, 2), {name})")
 
 
 def file_stem(file_name: Column, suffix: str) -> Column:
@@ -32,9 +41,3 @@ def file_stem(file_name: Column, suffix: str) -> Column:
 def area_name(file_name: Column) -> Column:
     """The area that a boundary file describes: ``mill_lane.geojson`` is ``mill lane``."""
     return F.replace(file_stem(file_name, ".geojson"), F.lit("_"), F.lit(" "))
-
-
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, as it is spelled in its folder."""
-    # Spark reports it percent-encoded, but leaves "+", which URL decoding would make a space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

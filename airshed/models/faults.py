@@ -4,104 +4,122 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import on_globe
-from airshed.functions.times import hour_start
+from airshed.functions.times import hour_number, hour_start
+from airshed.functions.values import finite
 from airshed.models.features import concentration, log_level
-from airshed.reports.hourly import hourly_means
 from airshed.workspace import materialize
 
 # Each measure that is checked, with the measure of the same site that it normally follows.
 COMPANIONS = {"no2": "nox", "pm2_5": "pm10"}
 
+_CHECK = ["site_id", "measure", "compared_with"]
 _DISTRICT_DEGREES = 0.1
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-# Instruments agree to no better than about this, on the logarithmic scale.
-_SMALLEST_SCATTER = 0.02
+# Sound instruments agree to no better than about 5%.
+_SMALLEST_SCATTER = 0.05
 
 
 def sensor_faults(
-    readings: DataFrame, stations: DataFrame, deviations: float = 4.0, min_hours: int = 3, learning_hours: int = 48
+    readings: DataFrame,
+    stations: DataFrame,
+    deviations: float = 4.0,
+    block_hours: int = 6,
+    learning_blocks: int = 20,
 ) -> DataFrame:
-    """Periods of at least ``min_hours`` in which a measure stays far to one side of what is expected.
+    """Periods in which a measure stays far above or far below what is expected of it.
 
     Each measure in ``COMPANIONS`` is ``compared_with`` its companion, and with its ``neighbours``:
-    the other stations in its tenth of a degree square. For every site and comparison that has
-    ``learning_hours`` of data, a line is fitted to the hours that look normal. An hour is suspect if
-    it lies more than ``deviations`` times the usual scatter from that line. ``score`` is a period's
-    mean such distance, negative if the instrument reads low.
+    the other stations in its square of a tenth of a degree. A real rise in pollution lifts those too,
+    and so is not flagged.
 
-    A real rise in pollution lifts the companion and the neighbours too, and so is not flagged.
+    Time is cut into blocks of ``block_hours``. For every site and comparison with ``learning_blocks``
+    that look normal, a line is fitted to them. A period is a series of blocks that lie more than
+    ``deviations`` times the usual scatter to one side of that line. Its ``score`` is their mean such
+    distance, negative if the instrument reads low; ``period_end`` is exclusive.
     """
-    check = ["site_id", "measure", "compared_with"]
-    suspect = _scored(_comparisons(readings, stations), check, deviations, learning_hours)
-    suspect = suspect.where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
-    period = F.col("hour") - F.row_number().over(Window.partitionBy(*check, "too_high").orderBy("hour"))
+    scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, learning_blocks)
+    suspect = scored.where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
+    period = F.col("block") - F.row_number().over(Window.partitionBy(*_CHECK, "too_high").orderBy("block"))
     return (
         suspect.withColumn("period", period)
-        .groupBy(*check, "too_high", "period")
+        .groupBy(*_CHECK, "too_high", "period")
         .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("hour_count"),
-            F.avg("value").alias("observed_mean"),
-            F.avg(concentration(F.col("expected"))).alias("expected_mean"),
+            hour_start(F.min("block") * block_hours).alias("period_start"),
+            hour_start((F.max("block") + 1) * block_hours).alias("period_end"),
+            concentration(F.avg("level")).alias("observed_value"),
+            concentration(F.avg("expected")).alias("expected_value"),
             F.avg("score").alias("score"),
         )
-        .where(F.col("hour_count") >= min_hours)
         .drop("too_high", "period")
     )
 
 
-def _comparisons(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per site, hour, measure and comparison: the measure's ``level`` and its ``guide``.
+def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) -> DataFrame:
+    """Per site, block and measure: its ``level``, its ``lead`` over its companion, and its ``excess``.
 
-    The neighbours' guide is how far the district's other stations are above their own usual levels.
-    It comes from the district's total minus the site's share, so stations are never paired.
+    The excess is how far the level is above the site's usual one, which makes sites comparable.
     """
-    square = F.struct(*[F.floor(F.col(name) / _DISTRICT_DEGREES).alias(name) for name in ("latitude", "longitude")])
-    districts = stations.where(on_globe()).select("site_id", square.alias("district"))
-    site = Window.partitionBy("site_id")
-    excesses = {f"{name}_excess": log_level(F.col(name)) - F.avg(log_level(F.col(name))).over(site) for name in COMPANIONS}
-    hours = materialize(
-        hourly_means(readings, [*COMPANIONS, *COMPANIONS.values()]).withColumns(excesses).join(districts, "site_id", "left"),
-        "site_hours",
-    )
-    totals = (
-        hours.dropna(subset=["district"])
-        .groupBy("district", "hour")
-        .agg(*[F.expr(f"struct(sum({name}) AS total, count({name}) AS sites) AS {name}_around") for name in excesses])
-    )
-    comparisons = []
+    measures = []
     for name, companion in COMPANIONS.items():
-        others = F.expr(f"try_divide({name}_excess_around.total - {name}_excess, {name}_excess_around.sites - 1)")
-        comparisons += [
-            F.struct(F.lit(name).alias("measure"), F.lit(label).alias("compared_with"), F.col(name).alias("value"), guide.alias("guide"))
-            for label, guide in ((companion, log_level(F.col(companion))), ("neighbours", others))
-        ]
-    return (
-        hours.join(totals, ["district", "hour"], "left")
-        .select("site_id", "hour", F.inline(F.array(*comparisons)))
-        .dropna(subset=["value", "guide"])
-        .withColumn("level", log_level(F.col("value")))
+        level = log_level(finite(name))
+        measures.append(
+            F.struct(
+                F.lit(name).alias("measure"),
+                F.lit(companion).alias("companion"),
+                F.avg(level).alias("level"),
+                F.avg(level - log_level(finite(companion))).alias("lead"),
+            )
+        )
+    square = F.xxhash64(*[F.floor(F.col(name) / _DISTRICT_DEGREES) for name in ("latitude", "longitude")])
+    blocks = (
+        readings.dropna(subset=["date_time"])
+        .groupBy("site_id", F.floor(hour_number("date_time") / block_hours).alias("block"))
+        .agg(F.array(*measures).alias("measures"))
+        .select("site_id", "block", F.inline("measures"))
+        .dropna(subset=["level"])
+        .withColumn("excess", F.col("level") - F.avg("level").over(Window.partitionBy("site_id", "measure")))
+        .join(stations.where(on_globe()).select("site_id", square.alias("district")), "site_id", "left")
     )
+    return materialize(blocks, "site_blocks")
+
 
+def _comparisons(blocks: DataFrame) -> DataFrame:
+    """Each block once per comparison, with the ``guide`` that its level should follow.
 
-def _scored(comparisons: DataFrame, check: list[str], deviations: float, learning_hours: int) -> DataFrame:
-    """Add the ``expected`` level and the ``score``. Quartiles first keep faulty hours out of the fit."""
-    over = f"OVER (PARTITION BY {', '.join(check)})"
-    rough_scatter = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}, {_SMALLEST_SCATTER})"
-    looks_normal = f"abs(level - guide - quartiles[1]) <= {deviations}D * {rough_scatter}"
-    slope = f"coalesce(try_divide(regr_sxy(normal, guide) {over}, regr_sxx(normal, guide) {over}), 0)"
+    The neighbours' guide is the mean excess of the district without its highest and its lowest site,
+    so one faulty instrument doesn't cast doubt on the rest, and stations are never paired. It takes
+    three sites to tell which one is wrong.
+    """
+    together = ["district", "measure", "block"]
+    districts = (
+        blocks.dropna(subset=["district"])
+        .groupBy(*together)
+        .agg(F.expr("sum(excess) - min(excess) - max(excess) AS middle"), F.expr("count(*) - 2 AS middle_sites"))
+        .where("middle_sites > 0")
+    )
+    guides = "stack(2, companion, level - lead, 'neighbours', middle / middle_sites) AS (compared_with, guide)"
+    joined = blocks.join(districts, together, "left")
+    return joined.selectExpr("site_id", "measure", "block", "level", guides).dropna(subset=["guide"])
+
+
+def _scored(comparisons: DataFrame, deviations: float, learning_blocks: int) -> DataFrame:
+    """Add the ``expected`` level and the ``score``. Quartiles first keep faulty blocks out of the fit."""
+    check = Window.partitionBy(*_CHECK)
+    gap, guide = F.col("level") - F.col("guide"), F.col("guide")
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    rough_scatter = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_SMALLEST_SCATTER))
+    sxx, sxy, syy = (moment("normal", "guide").over(check) for moment in (F.regr_sxx, F.regr_sxy, F.regr_syy))
+    slope = F.coalesce(F.try_divide(sxy, sxx), F.lit(0.0))
+    normal_blocks = F.count("normal").over(check)
+    fit = {
+        "normal_blocks": normal_blocks,
+        "expected": F.avg("normal").over(check) + slope * (guide - F.regr_avgx("normal", "guide").over(check)),
+        "scatter": F.sqrt(F.greatest(F.try_divide(syy - slope * sxy, normal_blocks), F.lit(_SMALLEST_SCATTER**2))),
+    }
     return (
-        comparisons.selectExpr("*", f"percentile(level - guide, array(0.25, 0.5, 0.75)) {over} AS quartiles")
-        .selectExpr("*", f"if({looks_normal}, level, null) AS normal")
-        .selectExpr(
-            "*",
-            f"count(normal) {over} AS normal_hours",
-            f"avg(normal) {over} + {slope} * (guide - regr_avgx(normal, guide) {over}) AS expected",
-            f"regr_syy(normal, guide) {over} - {slope} * regr_sxy(normal, guide) {over} AS unexplained",
-        )
-        .where(F.col("normal_hours") >= learning_hours)
-        .selectExpr(
-            "*", f"(level - expected) / sqrt(greatest(unexplained / normal_hours, {_SMALLEST_SCATTER**2}D)) AS score"
-        )
+        comparisons.withColumn("quartiles", F.percentile(gap, [0.25, 0.5, 0.75]).over(check))
+        .withColumn("normal", F.when(F.abs(gap - median) <= deviations * rough_scatter, F.col("level")))
+        .withColumns(fit)
+        .where(F.col("normal_blocks") >= learning_blocks)
+        .withColumn("score", F.expr("(level - expected) / scatter"))
     )

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,8 @@ from airshed.session import side_by_side
 from airshed.workspace import materialize
 
 _HOURS = range(24)
+# Profiles closer than this differ only by the rounding of 32-bit readings.
+_SAME_PROFILE = 1e-5
 
 
 def daily_profiles(readings: DataFrame, min_values: int = 5) -> DataFrame:
@@ -45,7 +48,8 @@ def cluster_sites(readings: DataFrame, clusters: int = 4, starts: int = 4) -> Da
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         attempts = [partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(starts)]
         best = min(side_by_side(readings.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
-        labelled = best.transform(points)
+        merged = F.lit(_first_alike(best.clusterCenters()))[F.col("prediction")]
+        labelled = best.transform(points).withColumn("prediction", merged)
 
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     # The window and the broadcast have one row per cluster.
@@ -58,3 +62,11 @@ def cluster_sites(readings: DataFrame, clusters: int = 4, starts: int = 4) -> Da
     return labelled.join(F.broadcast(centres), "prediction").selectExpr(
         "site_id", "level_no2", "cluster_id", f"{distance} AS centre_distance"
     )
+
+
+def _first_alike(centres: list[np.ndarray]) -> list[int]:
+    """For each centre, the first that has its shape. With fewer shapes than clusters, k-means splits some."""
+    return [
+        next(index for index, other in enumerate(centres) if np.linalg.norm(centre - other) < _SAME_PROFILE)
+        for centre in centres
+    ]

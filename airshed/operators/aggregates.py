@@ -42,13 +42,6 @@ def pearson(first: str, second: str) -> Column:
     return F.when(both_vary, clamp(F.try_divide(F.covar_pop(first, second), spread), -1.0, 1.0))
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row of each key that comes last by the ``order`` columns; nulls come first."""
-    others = [name for name in frame.columns if name not in (*keys, *order)]
-    latest = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*frame.columns)
-
-
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -58,3 +51,8 @@ def top_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= count)
+
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row of each key that is greatest by the ``order`` columns; null is least."""
+    return top_per_key(frame, keys, [F.desc(name) for name in order], 1).drop("place")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import time_bucket
 from airshed.operators.aggregates import latest_per_key
-from airshed.operators.joins import SALT, fits_broadcast, salt_hot_keys
+from airshed.operators.joins import SALT, salt_hot_keys
 from airshed.operators.reshape import stack
+from airshed.operators.sizing import fits_broadcast
 
 # Up to this many versions of a key, trying them all is cheaper than sorting the facts.
 SHORT_HISTORY = 256

@@ -1,13 +1,14 @@
-"""Connected components by repeated contraction.
+"""Connected components, first within blocks of the graph and then between them.
 
-In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and
-edges within a merged node vanish. The graph shrinks by a constant factor per pass whatever its
-shape, so a chain of a million nodes takes dozens of passes and not a million (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
+Between blocks the graph is contracted. In each pass every node joins the neighbour that comes first
+in a fresh pseudo-random order, and edges within a merged node vanish. The graph shrinks by a constant
+factor per pass whatever its shape, so a chain of a million nodes takes dozens of passes and not a
+million (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +16,59 @@ from airshed.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected edges ``(a, b)``: each ``node`` with its ``component``.
+    """Label the integer nodes of undirected edges ``(a, b, block)``: each ``node`` with its ``component``.
 
-    The label is one of the component's nodes. Nodes with no edge to another node are left out.
+    The label is one of the component's nodes. The edges of a ``block`` are solved together in one
+    task, so the caller must bound their number. Any blocks give the right answer; blocks that keep
+    neighbouring edges together leave little to do between them.
     """
+    roots = materialize(_roots_within_blocks(edges), "block_roots")
+    nodes = roots.groupBy("node").agg(F.min("root").alias("component"))
+    between_blocks = roots.join(nodes, "node").selectExpr("root AS a", "component AS b")
+    return _relabel(nodes, "component", _contract(between_blocks))
+
+
+def _roots_within_blocks(edges: DataFrame) -> DataFrame:
+    """For each block, its nodes with the ``root`` that the block's own edges connect them to."""
+
+    def union_find(block: pa.Table) -> pa.Table:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for a, b in zip(block["a"].to_pylist(), block["b"].to_pylist()):
+            parents[root(a)] = root(b)
+        nodes = list(parents)
+        return pa.table({"node": nodes, "root": [root(node) for node in nodes]})
+
+    return edges.groupBy("block").applyInArrow(union_find, "node bigint, root bigint")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that has an edge to another."""
     merges = []
     for seed in count():
-        edges = materialize(_simplified(edges), "edges")
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(edges.distinct(), "edges")
         if edges.isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, seed), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
-    labels = edges.toDF("node", "component")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Every node with the first of itself and its neighbours in the order that ``seed`` gives."""
-    first = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("order"), F.col(end).alias("id")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    first = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component"))
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:

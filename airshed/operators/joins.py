@@ -5,21 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.sizing import broadcast_limit, fits_broadcast
 from airshed.workspace import materialize
 
 SALT = "_salt"
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark puts ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(frame)
-
-
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -29,7 +20,7 @@ def join_dimension(
     so one that looks too large is written out and measured. Beyond the limit the join shuffles,
     with the hot keys spread over many tasks.
     """
-    if not fits_broadcast(dimension) and _broadcast_limit(dimension) > 0:
+    if not fits_broadcast(dimension) and broadcast_limit(dimension) > 0:
         dimension = materialize(dimension, "dimension")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import AXES, great_circle_km, on_globe, position, straight_km, straight_length
+from airshed.functions.sphere import AXES, EARTH_RADIUS_KM, great_circle_km, on_globe, position, straight_km, straight_length
 from airshed.operators.aggregates import top_per_key
 from airshed.operators.components import connected_components
 from airshed.operators.joins import join_dimension
@@ -27,6 +27,12 @@ _SMALLEST_CUBE_KM = 0.00025
 # Cubes are compared through this many of their points; fuller ones are split if that leaves doubt.
 _WITNESSES = 32
 
+# A cell's three coordinates share one 64-bit id.
+_BITS_PER_AXIS = 21
+# Cells are first connected within blocks this many cells wide. The surface passes through fewer than
+# 40,000 cells of a block, which bounds that task whatever the data.
+_BLOCK_CELLS = 128
+
 
 def _cube(point: str, side: str) -> Column:
     """The grid cube with this ``side`` that holds a position."""
@@ -159,12 +165,13 @@ def clusters_within(points: DataFrame, id_column: str, radius_km: float) -> Data
     The result has the id, ``cluster_id`` (the cluster's lowest id) and ``cluster_size``. Cells are
     cubes so small that all points in one are linked, so the graph to solve is one of cells.
     """
-    if radius_km <= 0:
-        raise ValueError(f"The radius must be above 0; got {radius_km}.")
     reach = straight_length(radius_km)
     side = reach / math.sqrt(3) * 0.999
-    points = points.where(on_globe()).select(id_column, position().alias("_at"))
-    points = points.withColumn("node", _cube("_at", f"{side}D"))
+    if side * 2 ** (_BITS_PER_AXIS - 1) <= EARTH_RADIUS_KM:
+        raise ValueError(f"The radius must be at least 11 metres; got {radius_km} km.")
+    cell = _cube("_at", f"{side}D")
+    node = sum(cell[axis] * 2 ** (_BITS_PER_AXIS * index) for index, axis in enumerate(AXES))
+    points = points.where(on_globe()).select(id_column, position().alias("_at")).withColumn("node", node)
     components = connected_components(_linked_cells(points.select("node", "_at").distinct(), reach, side))
     cells = materialize(
         points.groupBy("node")
@@ -181,7 +188,7 @@ def clusters_within(points: DataFrame, id_column: str, radius_km: float) -> Data
 
 
 def _linked_cells(places: DataFrame, reach: float, side: float) -> DataFrame:
-    """The pairs of cells ``(a, b)`` that have two points within ``reach`` of each other.
+    """The pairs of cells ``(a, b, block)`` that have two points within ``reach`` of each other.
 
     Two cubes are compared by their witnesses, which settles the matter if a close pair is among
     them or if they are all the points there are. Otherwise both cubes are split and tried again.
@@ -198,11 +205,12 @@ def _linked_cells(places: DataFrame, reach: float, side: float) -> DataFrame:
         .join(cells.selectExpr("part AS b", "parent AS _cube"), "_cube")
         .where("a.node < b.node")
     )
-    links = []
+    links, block_side = [], side * _BLOCK_CELLS
     while True:
         near = pairs.where(gap_in_cubes * side <= reach + _ROUNDING_MARGIN_KM)
         compared = materialize(near.select("a", "b", linked.alias("linked")), "cube_pairs")
-        links.append(compared.where("linked").selectExpr("a.node AS a", "b.node AS b"))
+        block = F.xxhash64(_cube("a.witnesses[0]", f"{block_side}D")).alias("block")
+        links.append(compared.where("linked").select(F.expr("a.node AS a"), F.expr("b.node AS b"), block))
         doubtful = compared.where(in_doubt)
         if doubtful.isEmpty():
             return stack(links)

@@ -1,127 +1,166 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a group is
-sorted in one task only if it has few distinct values. A crowded group is first narrowed, by
-repeated histograms, to the few short spans of values in which the wanted ranks lie.
+Spark's ``percentile`` holds a whole group in one task's memory. Here groups are counted first, and
+only the small ones are sorted as lists. A large group is narrowed, by repeated histograms, to the few
+short spans of values in which the wanted ranks lie, and the rest of its values is never shuffled.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.values import is_finite
+from airshed.functions.values import computed_once, finite
 from airshed.operators.joins import join_dimension
+from airshed.operators.reshape import finite_values
 from airshed.workspace import materialize
 
-# Roughly the most distinct values of one group that a single task is given.
-TASK_VALUES = 100_000
+# The most values of one group that are ever gathered in a list.
+LIST_VALUES = 100_000
 
 _HISTOGRAM_CELLS = 4096
 
 
-def is_crowded(value: str, task_values: int = TASK_VALUES) -> Column:
-    """Aggregate: whether a group has too many distinct values for one task.
-
-    It only ever chooses between two exact methods, so a rough and very cheap count is enough.
-    """
-    return F.approx_count_distinct(value, rsd=0.2) > task_values
-
-
 def exact_quantiles(
     frame: DataFrame,
     keys: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     quantiles: Mapping[str, float],
-    task_values: int = TASK_VALUES,
+    list_values: int = LIST_VALUES,
 ) -> DataFrame:
-    """One row per group with a finite value: its keys, ``value_count`` and each named quantile.
+    """For each group and column with a finite value: keys, ``measure``, ``value_count`` and the quantiles.
 
     Quantile q lies at position ``q * (n - 1)`` of the sorted values and is interpolated linearly,
     so 1, 2, 3, 4 have their lower quartile at 1.75. Keys must not be null.
     """
-    values = frame.where(is_finite(value)).select(*keys, F.col(value).cast("double").alias("_value"))
-    crowded = materialize(values.groupBy(*keys).agg(*_span(task_values)).where("_crowded"), "spans")
-    if crowded.isEmpty():
-        ranked = _rank_values(values, keys)
-    else:
-        spans = _narrow(values, crowded, keys, quantiles.values(), task_values)
-        ranked = _rank_values_in_spans(values, spans, keys)
-    return ranked.groupBy(*keys).agg(
-        F.max("_total").alias("value_count"),
-        *[_interpolate(share).alias(name) for name, share in quantiles.items()],
+
+    def of_lists(rows: DataFrame) -> DataFrame:
+        figures = [f"{_list_quantile('_sorted', share)} AS {name}" for name, share in quantiles.items()]
+        return _sorted_lists(rows, keys, columns).selectExpr(*keys, "measure", "value_count", *figures)
+
+    rows = frame.select(*keys, *columns)
+    spans = _large_groups(rows, keys, columns, list_values)
+    if spans.isEmpty():
+        return of_lists(rows)
+    if not keys:
+        return _quantiles_by_spans(finite_values(rows, keys, columns), spans, quantiles, list_values)
+    in_large, in_small = (join_dimension(rows, spans, keys, how) for how in ("left_semi", "left_anti"))
+    of_large = _quantiles_by_spans(finite_values(in_large, keys, columns), spans, quantiles, list_values)
+    return of_lists(in_small).unionByName(of_large)
+
+
+def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_values: int = LIST_VALUES) -> DataFrame:
+    """Each group's ``value_count`` and exact ``median``, and how far its values lie from that.
+
+    ``mad`` is the median of those distances and ``farthest`` the greatest.
+    """
+    spreads = {"mad": 0.5, "farthest": 1.0}
+    result = [*keys, "value_count", "median", *spreads]
+
+    def of_lists(rows: DataFrame) -> DataFrame:
+        return (
+            _sorted_lists(rows, keys, [column])
+            .selectExpr("*", f"{_list_quantile('_sorted', 0.5)} AS median")
+            .withColumn("_far", computed_once(F.expr("sort_array(transform(_sorted, each -> abs(each - median)))")))
+            .withColumns({name: F.expr(_list_quantile("_far", share)) for name, share in spreads.items()})
+            .select(*result)
+        )
+
+    rows = frame.select(*keys, column)
+    spans = _large_groups(rows, keys, [column], list_values)
+    if spans.isEmpty():
+        return of_lists(rows)
+    values = materialize(finite_values(join_dimension(rows, spans, keys, "left_semi"), keys, [column]), "large_groups")
+    medians = materialize(_quantiles_by_spans(values, spans, {"median": 0.5}, list_values).select(*keys, "median"), "medians")
+    distances = join_dimension(values, medians, keys).selectExpr(*keys, "abs(value - median) AS distance")
+    of_large = exact_quantiles(distances, keys, ["distance"], spreads, list_values).join(medians, list(keys))
+    return of_lists(join_dimension(rows, spans, keys, "left_anti")).unionByName(of_large.select(*result))
+
+
+def _sorted_lists(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return (
+        rows.groupBy(*keys)
+        .agg(*[F.collect_list(finite(name).cast("double")).alias(name) for name in columns])
+        .unpivot(list(keys), list(columns), "measure", "_values")
+        .where("size(_values) > 0")
+        .selectExpr(*keys, "measure", "bigint(size(_values)) AS value_count", "sort_array(_values) AS _sorted")
     )
 
 
-def _span(task_values: int) -> list[Column]:
-    return [
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-        F.count("*").alias("_size"),
-        is_crowded("_value", task_values).alias("_crowded"),
-    ]
+def _span(value: Column) -> list[Column]:
+    value = value.cast("double")
+    return [F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_size")]
 
 
-def _narrow(
-    values: DataFrame,
-    crowded: DataFrame,
-    keys: Sequence[str],
-    shares: Collection[float],
-    task_values: int,
-) -> DataFrame:
-    """Split spans into cells and keep those with a wanted rank, until none is crowded.
+def _large_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], list_values: int) -> DataFrame:
+    """Each column of each group that is too large for lists, as one span.
 
-    A span knows how many values of its group lie ``_below`` it, and the group's ``_total``.
+    A span has ``_size`` values from ``_low`` to ``_high``, with ``_below`` of the ``_total`` before it.
     """
-    # Halving first keeps the difference of two huge doubles finite.
-    cell = F.expr(f"floor(try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2) * {_HISTOGRAM_CELLS})")
+    spans = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *[F.struct(*_span(finite(name))).alias(name) for name in columns])
+        .where(F.col("_rows") > list_values)
+        .unpivot(list(keys), list(columns), "measure", "_span")
+        .selectExpr(*keys, "measure", "_span.*", "0L AS _below", "_span._size AS _total")
+    )
+    return materialize(spans, "spans")
+
+
+def _quantiles_by_spans(
+    values: DataFrame, spans: DataFrame, quantiles: Mapping[str, float], list_values: int
+) -> DataFrame:
+    """The quantiles of the groups that have ``spans``. A span that is all one value lists it only once."""
+
+    def value_at(rank: str) -> str:
+        index = f"int(least({rank} - _below, size(_sorted) - 1))"
+        return f"max(if({rank} - _below BETWEEN 0 AND _size - 1, _sorted[{index}], null))"
+
+    keys = [name for name in values.columns if name != "value"]
+    spans = _narrow(values, spans, keys, quantiles.values(), list_values)
+    varied = (
+        join_dimension(values, spans.where("_low < _high"), keys)
+        .where("value BETWEEN _low AND _high")
+        .groupBy(*keys, "_below", "_size", "_total")
+        .agg(F.expr("sort_array(collect_list(double(value))) AS _sorted"))
+    )
+    uniform = spans.where("_low = _high").withColumn("_sorted", F.array("_low"))
+    return (
+        varied.unionByName(uniform.select(*varied.columns))
+        .groupBy(*keys, "_total")
+        .agg(*[F.expr(f"{_interpolate(value_at, '_total', share)} AS {name}") for name, share in quantiles.items()])
+        .withColumnRenamed("_total", "value_count")
+    )
+
+
+def _narrow(
+    values: DataFrame, spans: DataFrame, keys: Sequence[str], shares: Collection[float], list_values: int
+) -> DataFrame:
+    """Split spans into cells and keep those with a wanted rank, until each is short or all one value."""
+    # Halving keeps the difference of two huge doubles finite, but could make two tiny ones equal.
+    place = """if(_high - _low < double('infinity'), try_divide(value - _low, _high - _low),
+                  (value / 2 - _low / 2) / (_high / 2 - _low / 2))"""
     lower_cells = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_low")) - F.col("_size")
     positions = [f"{share}D * (_total - 1)" for share in shares]
-    wanted = reduce(
-        or_, [F.expr(f"ceil({at}) >= _below AND floor({at}) < _below + _size") for at in positions]
-    )
-    spans = crowded.withColumns({"_below": F.lit(0).cast("bigint"), "_total": F.col("_size")})
-    while True:
+    wanted = " OR ".join(f"(ceil({at}) >= _below AND floor({at}) < _below + _size)" for at in positions)
+    while not spans.where(f"_size > {list_values} AND _low < _high").isEmpty():
         cells = (
             join_dimension(values, spans, keys)
-            .where("_value BETWEEN _low AND _high")
-            .groupBy(*keys, "_below", "_total", cell.alias("_cell"))
-            .agg(*_span(task_values))
+            .where("value BETWEEN _low AND _high")
+            .groupBy(*keys, "_below", "_total", F.expr(f"floor({place} * {_HISTOGRAM_CELLS}) AS _cell"))
+            .agg(*_span(F.col("value")))
             .withColumn("_below", F.col("_below") + lower_cells)
         )
         spans = materialize(cells.where(wanted).drop("_cell"), "spans")
-        if spans.where("_crowded").isEmpty():
-            return spans
-
+    return spans
 
-def _rank_values(values: DataFrame, together: Sequence[str]) -> DataFrame:
-    """Distinct values, each with how many values there are ``_up_to`` it and in ``_total``."""
-    in_order = Window.partitionBy(*together).orderBy("_value")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tally = values.groupBy(*together, "_value").count()
-    return tally.withColumns({"_up_to": F.sum("count").over(so_far), "_total": F.sum("count").over(whole)})
 
-
-def _rank_values_in_spans(values: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``_rank_values`` for the spans of crowded groups and for the whole of all other groups."""
-    spans = spans.select(*keys, "_low", "_high", "_below", F.col("_total").alias("_group_total"))
-    needed = join_dimension(values, spans, keys, "left").where(
-        "_low IS NULL OR _value BETWEEN _low AND _high"
-    )
-    return _rank_values(needed, [*keys, "_below", "_group_total"]).withColumns(
-        {
-            "_up_to": F.expr("_up_to + coalesce(_below, 0)"),
-            "_total": F.coalesce("_group_total", "_total"),
-        }
-    )
+def _list_quantile(sorted_list: str, share: float) -> str:
+    return _interpolate(lambda rank: f"{sorted_list}[int({rank})]", f"size({sorted_list})", share)
 
 
-def _interpolate(share: float) -> Column:
-    position = f"{share}D * (_total - 1)"
-    lower = f"min(if(_up_to > floor({position}), _value, null))"
-    upper = f"min(if(_up_to > ceil({position}), _value, null))"
-    fraction = f"max({position} - floor({position}))"
-    return F.expr(f"least({lower} + ({upper} - {lower}) * {fraction}, {upper})")
+def _interpolate(value_at: Callable[[str], str], total: str, share: float) -> str:
+    """SQL for a quantile of ``total`` values, given SQL for the value at a rank counted from 0."""
+    position = f"{share}D * ({total} - 1)"
+    lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    return f"least({lower} + ({upper} - {lower}) * ({position} - floor({position})), {upper})"

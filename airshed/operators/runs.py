@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.times import time_bucket
@@ -38,29 +38,25 @@ def collapse_runs(
         *[reduce(name).alias(name) for name, reduce in totals.items()],
     ]
 
-    def run_number(together: Sequence[str], may_continue: Column) -> Column:
-        in_order = Window.partitionBy(*together).orderBy("_time")
-        previous = F.lag("last").over(in_order)
-        goes_on = may_continue & previous.isNotNull() & continues(previous, F.col("first"))
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def in_order(together: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*together).orderBy("_time")
+
+    def run_number(together: Sequence[str], goes_on: Column) -> Column:
+        so_far = in_order(together).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(F.when(goes_on, 0).otherwise(1)).over(so_far)
 
-    row = F.struct(time, *compared)
-    rows = frame.withColumns(
-        {
-            "_time": F.col(time),
-            "_chunk": time_bucket(time, chunk),
-            "first": row,
-            "last": row,
-            "row_count": F.lit(1),
-        }
-    )
     in_chunk = [*keys, "_chunk"]
-    ends_chunk = F.lead("_time").over(Window.partitionBy(*in_chunk).orderBy("_time")).isNull()
+    row, before, after = F.col("_row"), F.col("_before"), F.col("_after")
+    rows = frame.withColumns(
+        {"_time": F.col(time), "_chunk": time_bucket(time, chunk), "_row": F.struct(time, *compared)}
+    ).withColumns({"_before": F.lag(row).over(in_order(in_chunk)), "_after": F.lead(row).over(in_order(in_chunk))})
+    if min_rows > 1:
+        rows = rows.where(before.isNull() | after.isNull() | continues(before, row) | continues(row, after))
+    piece = run_number(in_chunk, before.isNotNull() & continues(before, row))
     pieces = (
-        rows.withColumns({"_piece": run_number(in_chunk, F.lit(True)), "_ends_chunk": ends_chunk})
+        rows.withColumns({"_piece": piece, "first": row, "last": row, "row_count": F.lit(1)})
         .groupBy(*in_chunk, "_piece")
-        .agg(*summary, F.min("_time").alias("_time"), F.max("_ends_chunk").alias("_ends_chunk"))
+        .agg(*summary, F.min("_time").alias("_time"), F.max(after.isNull()).alias("_ends_chunk"))
     )
 
     opens_chunk = F.col("_piece") == 1
@@ -68,10 +64,11 @@ def collapse_runs(
     long_enough = F.col("row_count") >= min_rows
     # Pieces at an edge share their key's one lane; finished ones stay apart in their chunk's.
     in_lane = [*keys, "_lane"]
+    joins_up = opens_chunk & continues(F.lag("last").over(in_order(in_lane)), F.col("first"))
     return (
         pieces.where(at_edge | long_enough)
         .withColumn("_lane", F.when(~at_edge, F.col("_chunk")))
-        .withColumn("_run", run_number(in_lane, opens_chunk))
+        .withColumn("_run", run_number(in_lane, joins_up))
         .groupBy(*in_lane, "_run")
         .agg(*summary)
         .where(long_enough)

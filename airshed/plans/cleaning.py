@@ -25,8 +25,12 @@ def clean_readings(raw: DataFrame, start: str = CROP_START, end: str = CROP_END)
     ``objectid2`` becomes ``reading_id``, the empty ``objectid`` goes, and NaN becomes null. Outliers
     and repeats stay: judging them is up to ``airshed.quality``.
     """
+    # Readable text begins with a date at most a day from the UTC one. Comparing text first lets the
+    # scan skip most rows outside the crop unparsed.
+    first_day, day_after = (F.date_add(utc(bound), days).cast("string") for bound, days in ((start, -1), (end, 1)))
     return (
         raw.dropna(subset=["site_id"])
+        .where(F.col("date_time").between(first_day, F.concat(day_after, F.lit("~"))))
         .withColumn("date_time", computed_once(parse_utc(F.col("date_time"))))
         .where(within_crop(start, end))
         .select(F.col("objectid2").alias("reading_id"), "site_id", "date_time", *nan_to_null(MEASURES))
@@ -36,6 +40,6 @@ def clean_readings(raw: DataFrame, start: str = CROP_START, end: str = CROP_END)
 def clean_export(
     spark: SparkSession, export: str, output: str, start: str = CROP_START, end: str = CROP_END
 ) -> DataFrame:
-    """Clean the export at ``export`` into headed CSV at ``output``, and return it as read back."""
+    """Clean and crop the raw ``export`` into headed CSV at ``output``, and read that back."""
     write_csv(clean_readings(read_raw_export(spark, export), start, end), output)
     return read_cleaned_readings(spark, output)

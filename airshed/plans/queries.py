@@ -14,10 +14,7 @@ from airshed.sources.jdbc import DatabaseTable
 from airshed.sources.network import REDRAWN_EDITION, NetworkFiles, read_boundary_edition
 from airshed.sources.parquet import read_table, read_tables, table_path
 from airshed.sources.published import PublishedTable
-from airshed.workspace import is_single_process, new_folder
-
-DATABASE_URL_SETTING = "spark.airshed.jdbc.url"
-_IN_PROCESS_DATABASE = "jdbc:derby:memory:airshed;create=true"
+from airshed.workspace import new_folder
 
 
 def clean_and_crop_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +49,40 @@ def load_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_timeseries_store(_model_sources(spark, data_dir), Namespace.scratch(spark, "timeseries"))
 
 
+def append_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the cleaned export to a catalog table of the readings, and summarise that table."""
+    store = Namespace.scratch(spark, "appended")
+    store.create_table_as("readings", read_table(spark, data_dir, "readings"))
+    store.append_rows("readings", cleaning.clean_readings(read_table(spark, data_dir, "raw_readings")))
+    return site_year_summary(store.read("readings"))
+
+
+def crop_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a catalog table of the readings down to the study period in place, and summarise it."""
+    store = Namespace.scratch(spark, "cropped")
+    store.create_table_as("readings", read_table(spark, data_dir, "readings"))
+    store.replace_rows("readings", store.read("readings").where(cleaning.within_crop()))
+    return site_year_summary(store.read("readings"))
+
+
+def readings_in_time_range(
+    spark: SparkSession, data_dir: str, start: str = "2022-01-01", end: str = "2023-01-01"
+) -> DataFrame:
+    """Store all readings in time order, and read back those from ``start`` up to ``end`` alone."""
+    store = Namespace.scratch(spark, "ordered")
+    store.create_time_ordered("readings", read_table(spark, data_dir, "readings"), "date_time")
+    return store.read_time_range("readings", "date_time", start, end)
+
+
 def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from CSV exports to the five standard reports, and summarise particles per station name."""
     exports, network = table_path(data_dir, "export_files"), NetworkFiles.in_data_folder(data_dir)
     return end_to_end.exports_to_reports(spark, exports, network, new_folder(spark, "reports"), FEATURED_STATION)
 
 
-def publish_readings_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Refill a database's ``readings`` table and summarise what it then holds.
-
-    The JDBC ``url`` defaults to the session's ``spark.airshed.jdbc.url``. A single-process session
-    without one uses the embedded database that ships with Spark, which only that process can see.
-    """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    if not url and not is_single_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach.")
-    target = DatabaseTable(spark, url or _IN_PROCESS_DATABASE, "readings")
+def publish_readings_to_database(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
+    """Refill the ``readings`` table at a JDBC ``url``, or the session's, and summarise what it then holds."""
+    target = DatabaseTable.from_session(spark, "readings", url)
     return publish_readings(read_table(spark, data_dir, "readings"), target)
 
 

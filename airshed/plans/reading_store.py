@@ -67,23 +67,26 @@ class ReadingStore:
         )
         self.table.replace(stored, block=block, buckets=buckets)
 
-    def merge(self, messages: DataFrame) -> None:
-        """Let each reading's winning message replace its whole row or add one.
-
-        Only buckets in which a row changes are rewritten, and they appear all at once.
-        """
+    def pending(self, messages: DataFrame) -> DataFrame:
+        """The winning messages that are newer than what the store has, as the rows that they would become."""
         bucket = _bucket(**self.table.notes())
         addressed = distinct_partitions(messages.dropna(subset=["reading_id", "site_id"]), bucket)
         known = self.table.read(addressed).selectExpr("reading_id", "message_id AS applied_id", "was_stored")
-        changes = materialize(
+        return (
             winning_messages(messages)
             .join(known, "reading_id", "left")
             .where("applied_id IS NULL OR message_id > applied_id")
             .drop("applied_id")
             .fillna({"was_stored": False})
-            .withColumn(_BUCKET, bucket),
-            "changes",
+            .withColumn(_BUCKET, bucket)
         )
+
+    def merge(self, messages: DataFrame) -> None:
+        """Let each reading's winning message replace its whole row or add one.
+
+        Only buckets in which a row changes are rewritten, and they appear all at once.
+        """
+        changes = materialize(self.pending(messages), "changes")
         changed = distinct_partitions(changes, _BUCKET)
         if changed:
             untouched = self.table.read(changed).join(changes.select("reading_id"), "reading_id", "left_anti")

@@ -65,7 +65,7 @@ def feed_lateness(feed: DataFrame, late_after_seconds: float = LATE_AFTER_SECOND
         .agg(F.count("*").alias("deliveries")),
         ["site_id", "message_id"],
     )
-    medians = exact_quantiles(messages, ["site_id"], "delay", {"median_delay_seconds": 0.5})
+    medians = exact_quantiles(messages, ["site_id"], ["delay"], {"median_delay_seconds": 0.5})
     counts = (
         with_earlier_max(messages, ["site_id"], "message_id", "date_time", "newest_so_far")
         .groupBy("site_id")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import is_finite, nan_to_null
 from airshed.operators.joins import join_dimension
-from airshed.operators.quantiles import exact_quantiles
+from airshed.operators.quantiles import median_deviations
 from airshed.operators.runs import collapse_runs
 from airshed.schemas import MEASURES
-from airshed.workspace import materialize
 
 # What can't physically be, by name: the measures that a rule needs, and its violation.
 CONSISTENCY_RULES = {
@@ -90,12 +89,12 @@ def spikes(readings: DataFrame, measure: str = "no2", deviations: float = 8.0, m
         .where(is_finite(measure))
         .select("reading_id", "site_id", "date_time", measure, F.hour("date_time").alias("hour"))
     )
-    medians = exact_quantiles(values, group, measure, {"median": 0.5}).where(F.col("value_count") >= min_values)
-    centred = join_dimension(values, materialize(medians.drop("value_count"), "medians"), group)
-    centred = centred.withColumn("distance", F.abs(F.col(measure) - F.col("median")))
-    spreads = exact_quantiles(centred, group, "distance", {"mad": 0.5}).where("mad > 0").drop("value_count")
+    spiky_groups = median_deviations(values, group, measure).where(
+        f"value_count >= {min_values} AND mad > 0 AND farthest > {deviations}D * mad"
+    )
     return (
-        join_dimension(centred, spreads, group)
-        .where(F.col("distance") > deviations * F.col("mad"))
-        .selectExpr("reading_id", "site_id", "date_time", measure, f"median AS median_{measure}", f"mad AS mad_{measure}")
+        join_dimension(values, spiky_groups.select(*group, "median", "mad"), group)
+        .where(F.abs(F.col(measure) - F.col("median")) > deviations * F.col("mad"))
+        .select("reading_id", "site_id", "date_time", measure, "median", "mad")
+        .withColumnsRenamed({"median": f"median_{measure}", "mad": f"mad_{measure}"})
     )

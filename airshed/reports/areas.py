@@ -28,6 +28,12 @@ ROLLUP_GRAINS = {
 }
 
 
+def stations_in_areas(stations: DataFrame, boundary_files: DataFrame) -> DataFrame:
+    """Each ``site_id`` once with every boundary file, of any edition, that strictly contains it."""
+    points = stations.select("site_id", "latitude", "longitude")
+    return points_within(points, parse_polygons(boundary_files)).select("site_id", *_AREA).distinct()
+
+
 def area_means(
     readings: DataFrame,
     stations: DataFrame,
@@ -36,10 +42,8 @@ def area_means(
 ) -> DataFrame:
     """For every boundary file, the stations inside it and the means of their readings: a choropleth."""
     per_site = readings.groupBy("site_id").agg(F.count("*").alias("rows"), *mean_parts(measures))
-    members = points_within(stations.select("site_id", "latitude", "longitude"), parse_polygons(boundary_files))
     figures = (
-        members.select("site_id", *_AREA)
-        .distinct()
+        stations_in_areas(stations, boundary_files)
         .join(per_site, "site_id", "left")
         .groupBy(*_AREA)
         .agg(

@@ -51,7 +51,7 @@ def rolling_means(readings: DataFrame, spans: Sequence[RollingSpan] = STANDARD_S
     for measure, hours, min_hours in spans:
         trailing = site_hours().rangeBetween(1 - hours, 0)
         filled = F.count(measure).over(trailing)
-        mean = F.when(filled >= min_hours, F.avg(measure).over(trailing))
+        mean = F.when(filled >= min_hours, F.sum(measure).over(trailing) / filled)
         figures += [filled.alias(f"{measure}_hours"), mean.alias(f"{measure}_{hours}h")]
     hourly = hourly_means(readings, [span.measure for span in spans])
     return hourly.select("site_id", hour_start(F.col("hour")).alias("hour_start"), *figures)

@@ -103,8 +103,7 @@ def year_over_year_change(readings: DataFrame, measure: str = "no2") -> DataFram
 def annual_percentiles(readings: DataFrame, measures: Sequence[str] = ("no2", "pm10", "pm2_5")) -> DataFrame:
     """The exact median and high percentiles of each measure per site and year."""
     dated = readings.dropna(subset=["date_time"]).withColumn("year", F.year("date_time"))
-    values = finite_values(dated, ["site_id", "year"], measures)
-    return exact_quantiles(values, ["site_id", "year", "measure"], "value", REPORTED_PERCENTILES)
+    return exact_quantiles(dated, ["site_id", "year"], measures, REPORTED_PERCENTILES)
 
 
 def downsample_for_charts(readings: DataFrame, measure: str = "no2") -> DataFrame:

@@ -39,6 +39,21 @@ def latest_no2_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.latest_by_site(*read_tables(spark, data_dir, "readings", "stations"))
 
 
+def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole newest reading of every site, listed or not."""
+    return standard.latest_readings(read_table(spark, data_dir, "readings"))
+
+
+def readings_with_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of a listed station, with the station's name."""
+    return standard.with_station_names(*read_tables(spark, data_dir, "readings", "stations"))
+
+
+def readings_of_station(spark: SparkSession, data_dir: str, station_name: str = standard.FEATURED_STATION) -> DataFrame:
+    """An extract of everything that the sites of one name have recorded."""
+    return standard.readings_of_station(*read_tables(spark, data_dir, "readings", "stations"), station_name)
+
+
 def preview_earliest_readings(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The first readings in time order, as a check after a load; a limit of -1 gives all."""
     return views.earliest_readings(read_table(spark, data_dir, "readings"), limit)
@@ -50,6 +65,12 @@ def readings_long_with_units(spark: SparkSession, data_dir: str, dictionary: str
     return views.long_with_units(read_table(spark, data_dir, "readings"), units)
 
 
+def measure_catalogue(spark: SparkSession, data_dir: str, dictionary: str = "") -> DataFrame:
+    """What is measured, in which unit and at how many sites. ``dictionary`` may name a CSV file."""
+    entries = read_measure_dictionary(spark, dictionary or table_path(data_dir, "measure_dictionary"))
+    return views.measure_catalogue(read_table(spark, data_dir, "readings"), entries)
+
+
 def denormalize_readings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write one wide table of readings, stations and constituencies, replacing that at ``output``."""
     stations, constituencies, boundary_files = NetworkFiles.in_data_folder(data_dir).read(spark)
@@ -146,6 +167,11 @@ def asof_constituency_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.constituency_means_at_the_time(*tables)
 
 
+def stations_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station with every area of any edition that contains it, known as a constituency or not."""
+    return areas.stations_in_areas(*read_tables(spark, data_dir, "stations", "boundary_files"))
+
+
 def area_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pollution per area under every set of boundaries."""
     return areas.area_means(*read_tables(spark, data_dir, "readings", "stations", "boundary_files"))

@@ -3,18 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import finite, is_finite
+from airshed.functions.values import finite
 from airshed.operators.aggregates import pearson
-from airshed.operators.joins import join_dimension
-from airshed.operators.quantiles import TASK_VALUES, is_crowded
+from airshed.operators.clipping import sigma_clip
 from airshed.schemas import MEASURES
-from airshed.workspace import materialize
-
-# Keeps a value that lies exactly at the clipping distance from being lost to rounding.
-_TIE_MARGIN = 1 + 1e-12
 
 
 def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -35,80 +30,8 @@ def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES
 
 
 def clipped_baselines(
-    readings: DataFrame,
-    measure: str = "nox",
-    deviations: float = 3.0,
-    passes: int = 10,
-    task_values: int = TASK_VALUES,
+    readings: DataFrame, measure: str = "nox", deviations: float = 3.0, passes: int = 10
 ) -> DataFrame:
-    """Each site's background level: the mean left after peaks and glitches have been clipped away.
-
-    A pass drops the values that lie more than ``deviations`` standard deviations from the mean of
-    those still kept. Sites with few distinct values go through all passes after a single shuffle
-    of their value counts. Crowded sites are clipped by one aggregation across the cluster per pass.
-    """
-    values = readings.where(is_finite(measure)).select("site_id", F.col(measure).cast("double").alias("value"))
-    reach = deviations * _TIE_MARGIN
-    crowded = materialize(
-        values.groupBy("site_id")
-        .agg(F.count("*").alias("value_count"), is_crowded("value", task_values).alias("crowded"))
-        .where("crowded"),
-        "crowded_sites",
-    )
-    if crowded.isEmpty():
-        clipped = _clip_counts(values, reach, passes)
-    else:
-        others = join_dimension(values, crowded, ["site_id"], "left_anti")
-        clipped = _clip_counts(others, reach, passes).unionByName(_clip_crowded(values, crowded, reach, passes))
+    """Each site's background level: the mean that is left once peaks and glitches have been clipped away."""
+    clipped = sigma_clip(readings, ["site_id"], measure, deviations, passes)
     return clipped.withColumnsRenamed({"mean": f"baseline_{measure}", "spread": f"spread_{measure}"})
-
-
-def _clip_counts(values: DataFrame, reach: float, passes: int) -> DataFrame:
-    site = "OVER (PARTITION BY site_id)"
-    counted = ["site_id", "value_count", "value", "count"]
-    kept = values.groupBy("site_id", "value").count()
-    kept = kept.withColumn("value_count", F.sum("count").over(Window.partitionBy("site_id")))
-    distance = f"abs(value - sum(value * count) {site} / sum(count) {site}) AS distance"
-    for _ in range(passes):
-        kept = (
-            kept.selectExpr(*counted, distance)
-            .selectExpr("*", f"sqrt(sum(distance * distance * count) {site} / sum(count) {site}) AS spread")
-            .where(f"distance <= {reach}D * spread")
-        )
-    return (
-        kept.selectExpr(*counted, distance)
-        .groupBy("site_id", "value_count")
-        .agg(
-            F.expr("sum(count) AS kept_count"),
-            F.expr("sum(value * count) / sum(count) AS mean"),
-            F.expr("sqrt(sum(distance * distance * count) / sum(count)) AS spread"),
-        )
-    )
-
-
-def _clip_crowded(values: DataFrame, crowded: DataFrame, reach: float, passes: int) -> DataFrame:
-    """What a site keeps is always a range of values, so only that range passes from pass to pass."""
-    ranges = crowded.selectExpr("site_id", "value_count", "double('-inf') AS low", "double('inf') AS high")
-    for _ in range(passes + 1):
-        kept = materialize(
-            join_dimension(values, ranges, ["site_id"])
-            .where("value BETWEEN low AND high")
-            .groupBy("site_id", "value_count")
-            .agg(
-                F.count("*").alias("kept_count"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("spread"),
-                F.min("value").alias("least"),
-                F.max("value").alias("most"),
-            )
-            .selectExpr(
-                "*",
-                f"if(least = most, least, greatest(least, mean - {reach}D * spread)) AS low",
-                f"if(least = most, most, least(most, mean + {reach}D * spread)) AS high",
-            ),
-            "clipped_sites",
-        )
-        if kept.where("low > least OR high < most").isEmpty():
-            break
-        ranges = kept.select("site_id", "value_count", "low", "high")
-    return kept.select("site_id", "value_count", "kept_count", "mean", "spread")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.text import ascii_lower
 from airshed.functions.times import format_time
-from airshed.functions.values import is_finite, nan_to_null
+from airshed.functions.values import finite, is_finite, nan_to_null
 from airshed.operators.aggregates import top_per_key
 from airshed.operators.joins import join_dimension
 from airshed.operators.ordering import first_rows
@@ -21,15 +22,32 @@ def earliest_readings(readings: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def long_with_units(readings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per finite value, with its measure's unit if the dictionary has the measure.
-
-    Names match whatever their case. Of several matching entries, the first by name counts.
-    """
-    entries = dictionary.selectExpr("lower(measure) AS measure", "measure AS spelling", "unit")
-    units = top_per_key(entries.where(F.col("measure").isin(*MEASURES)), ["measure"], ["spelling"], 1)
-    # The broadcast has at most one row per measure.
-    labelled = finite_values(readings, _IDENTITY, MEASURES).join(F.broadcast(units), "measure", "left")
-    return labelled.select("reading_id", "measure", "site_id", "date_time", "value", "unit")
+    """One row per finite value, with its measure's unit if the dictionary has the measure."""
+    # At most one row per measure is fetched; looking units up in a constant halves the cost of a join.
+    units = dict(_dictionary_entries(dictionary).select("measure", "unit").collect())
+    unit = F.create_map(*[F.lit(text).cast("string") for name in MEASURES for text in (name, units.get(name))])
+    values = finite_values(readings, _IDENTITY, MEASURES).withColumn("unit", unit[F.col("measure")])
+    return values.select("reading_id", "measure", "site_id", "date_time", "value", "unit")
+
+
+def measure_catalogue(readings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """What the network really measures: each measure's description and unit, its sites and its values."""
+    counts = (
+        readings.groupBy("site_id")
+        .agg(*[F.count(finite(name)).alias(name) for name in MEASURES])
+        .unpivot("site_id", list(MEASURES), "measure", "values")
+        .where("values > 0")
+        .groupBy("measure")
+        .agg(F.count("*").alias("site_count"), F.sum("values").alias("value_count"))
+    )
+    described = counts.join(_dictionary_entries(dictionary), "measure", "left")
+    return described.select("measure", "description", "unit", "site_count", "value_count")
+
+
+def _dictionary_entries(dictionary: DataFrame) -> DataFrame:
+    """The entry for each measure column, whatever its case; of several, the first by name."""
+    entries = dictionary.withColumns({"spelling": F.col("measure"), "measure": ascii_lower(F.col("measure"))})
+    return top_per_key(entries.where(F.col("measure").isin(*MEASURES)), ["measure"], ["spelling"], 1)
 
 
 def denormalize(readings: DataFrame, stations: DataFrame, homes: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """GeoJSON boundary files, one per area, parsed by Spark into one polygon table."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.text import area_name, source_file_name, without_byte_order_mark
-from airshed.operators.reshape import stack
+from airshed.functions.text import area_name, without_byte_order_mark
+from airshed.operators.sizing import parsing_tasks
+from airshed.sources.texts import read_texts
 
 _RINGS = "array<array<array<double>>>"
 
@@ -27,18 +26,13 @@ _MEMBERS = f"""CASE try_variant_get(geometry, '$.type', 'string')
 _WELL_NESTED = """forall(members, rings -> size(rings) > 0 AND
     forall(rings, ring -> size(ring) > 0 AND
         forall(ring, corner -> abs(get(corner, 0)) + abs(get(corner, 1)) < double('infinity'))))"""
+_WITHOUT_HEIGHTS = "transform(rings, ring -> transform(ring, corner -> array(corner[0], corner[1])))"
 
 
-def read_boundary_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """The ``.geojson`` files of each edition's folder: ``file_name``, ``edition``, ``geojson``."""
-    return stack(
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.geojson").select(
-            source_file_name().alias("file_name"),
-            F.lit(edition).alias("edition"),
-            F.col("value").alias("geojson"),
-        )
-        for edition, folder in folders.items()
-    )
+def read_boundary_folder(spark: SparkSession, folder: str, edition: int) -> DataFrame:
+    """The ``.geojson`` files of one edition's folder: ``file_name``, ``edition`` and ``geojson``."""
+    texts = read_texts(spark, folder, "*.geojson")
+    return texts.select("file_name", F.lit(edition).alias("edition"), F.col("text").alias("geojson"))
 
 
 def parse_polygons(boundary_files: DataFrame) -> DataFrame:
@@ -52,13 +46,14 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
     # Each step is a generator over an expression, so that the optimizer has no filter to push down
     # that would repeat the parsing.
     return (
-        boundary_files.withColumn("geojson", without_byte_order_mark("geojson"))
+        boundary_files.repartition(parsing_tasks(boundary_files), *file)
+        .withColumn("geojson", without_byte_order_mark("geojson"))
         .selectExpr(*file, f"{_WRAPPED} AS wrapped")
         .selectExpr(*file, f"{_DOCUMENT} AS document")
         .selectExpr(*file, f"posexplode({_GEOMETRIES}) AS (geometry_no, geometry)")
         .selectExpr(*file, "geometry_no", f"{_MEMBERS} AS members")
         .selectExpr(*file, "geometry_no", f"posexplode(if({_WELL_NESTED}, members, null)) AS (member_no, rings)")
-        .withColumn("rings", F.expr("transform(rings, ring -> transform(ring, corner -> slice(corner, 1, 2)))"))
+        .withColumn("rings", F.expr(_WITHOUT_HEIGHTS))
     )
 
 

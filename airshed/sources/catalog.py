@@ -39,6 +39,7 @@ class Namespace:
         self.create()
         for table, schema in tables.items():
             self._drop(table)
+            files.make_folder(self.spark, self._folder(table))
             self.spark.sql(
                 f"CREATE TABLE {self._qualified(table)} ({ddl(schema)}) "
                 f"USING parquet LOCATION {self._literal(table)}"

@@ -2,16 +2,19 @@
 
 A value that doesn't fit its column stops the job. Deliveries with differing headers and lines to be
 set aside are the business of ``airshed.sources.exports``.
+
+Lists of names are read with ``free_text``: a quoted field may then hold line breaks, and ``""`` is an
+empty text and not a null. Such a file can't be split between tasks, so readings go without it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import parse_whole_number
 from airshed.functions.times import parse_utc
-from airshed.schemas import Schema, ddl, quoted
+from airshed.schemas import Schema, ddl
 
 # RFC 4180: UTF-8, inner quotes doubled, white space significant.
 _DIALECT = {
@@ -20,8 +23,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# An empty field is null in any case. A marker that never occurs keeps a quoted "" an empty text.
-_UNUSED_NULL_MARKER = "\uffff"
+# A bare empty field is null in any case. A null marker that never occurs keeps "" apart from it.
+_FREE_TEXT = {"multiLine": True, "nullValue": "\uffff"}
+
+# Spark's reader refuses 452.0 as an id, and can't apply an offset to a zoneless time.
+_OWN_PARSERS = {"bigint": parse_whole_number, "timestamp_ntz": parse_utc}
 
 
 def read_headed_csv(
@@ -29,53 +35,55 @@ def read_headed_csv(
     path: str,
     schema: Schema | None = None,
     aliases: Mapping[str, str] | None = None,
-    multiline: bool = False,
+    free_text: bool = False,
 ) -> DataFrame:
     """Read a file or folder, binding the header to ``schema`` by name, whatever its case and order.
 
     Columns that the header lacks are null, and others are ignored. ``aliases`` maps further header
     names to columns. Without a schema, types are inferred at the cost of a second pass.
-    ``multiline`` allows line breaks inside quotes, but then no file can be split between tasks.
     """
-    text = _reader(spark, multiline).csv(path, header=True, enforceSchema=False, inferSchema=schema is None)
     if schema is None:
-        return text
-    headings = {(aliases or {}).get(heading.lower(), heading.lower()): heading for heading in text.columns}
-    if headings and not headings.keys() & schema.keys():
+        return _reader(spark, free_text).csv(path, header=True, enforceSchema=False, inferSchema=True)
+    header = _reader(spark, free_text).csv(path, header=True).columns
+    names = {heading: (aliases or {}).get(heading.lower(), heading.lower()) for heading in header}
+    if header and schema.keys().isdisjoint(names.values()):
         raise ValueError(f"The header of {path} names none of: {', '.join(schema)}.")
-    return text.select(*[_typed(headings.get(name), sql_type).alias(name) for name, sql_type in schema.items()])
+    fields = _as_read({heading: schema.get(name, "string") for heading, name in names.items()} or schema, free_text)
+    parsed = _reader(spark, free_text).schema(ddl(fields)).csv(path, header=True, enforceSchema=False)
+    return _typed(parsed.withColumnsRenamed(names), schema)
 
 
-def read_headerless_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
+def read_headerless_csv(spark: SparkSession, path: str, schema: Schema, free_text: bool = False) -> DataFrame:
     """Read a file or folder whose fields are the columns of ``schema``, in that order."""
-    text = _reader(spark, multiline).schema(ddl(dict.fromkeys(schema, "string"))).csv(path)
-    return text.select(*[_typed(name, sql_type).alias(name) for name, sql_type in schema.items()])
+    return _typed(_reader(spark, free_text).schema(ddl(_as_read(schema, free_text))).csv(path), schema)
 
 
 def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
-    """Replace the folder at ``path`` by CSV files that the readers here get every value back from.
-
-    Times are the exception: they are read back in whole seconds.
-    """
+    """Replace the folder at ``path`` by CSV files, with numbers in full precision and times in UTC."""
     as_text = {name: F.col(name).cast("string") for name, kind in frame.dtypes if kind == "timestamp_ntz"}
     frame.withColumns(as_text).write.mode("overwrite").options(**_DIALECT).csv(path, header=header)
 
 
-def _reader(spark: SparkSession, multiline: bool):
-    return spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=multiline, mode="FAILFAST")
-
-
-def _typed(heading: str | None, sql_type: str) -> Column:
-    if heading is None:
-        return F.lit(None).cast(sql_type)
-    text = F.expr(quoted(heading))
-    if sql_type == "string":
-        return text
-    if sql_type == "bigint":
-        value = parse_whole_number(text)
-    elif sql_type == "timestamp_ntz":
-        value = parse_utc(text)
-    else:
-        value = F.expr(f"try_cast({quoted(heading)} AS {sql_type})")
-    complaint = f"concat('Not a {sql_type}: ', {quoted(heading)})"
-    return F.coalesce(value, F.expr(f"if({quoted(heading)} != '', raise_error({complaint}), null)"))
+def _reader(spark: SparkSession, free_text: bool) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, **(_FREE_TEXT if free_text else {}), mode="FAILFAST")
+
+
+def _as_read(fields: Schema, free_text: bool) -> Schema:
+    """The types to ask of Spark's reader, which is several times faster than casting text afterwards."""
+    return {name: "string" if free_text or kind in _OWN_PARSERS else kind for name, kind in fields.items()}
+
+
+def _typed(parsed: DataFrame, schema: Schema) -> DataFrame:
+    found = dict(parsed.dtypes)
+
+    def column(name: str, sql_type: str) -> Column | str:
+        if name not in found:
+            return F.lit(None).cast(sql_type).alias(name)
+        if found[name] == sql_type:
+            return name
+        text = F.col(name)
+        value = _OWN_PARSERS[sql_type](text) if sql_type in _OWN_PARSERS else text.try_cast(sql_type)
+        complaint = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
+        return F.coalesce(value, F.when(text != "", complaint)).alias(name)
+
+    return parsed.select(*[column(name, sql_type) for name, sql_type in schema.items()])

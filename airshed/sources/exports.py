@@ -7,44 +7,42 @@ of its own file, with built-in expressions only.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.text import (
-    file_stem,
-    parse_decimal,
-    parse_whole_number,
-    source_file_name,
-    without_byte_order_mark,
-)
+from airshed.functions.text import are_decimals, ascii_lower, file_stem, parse_whole_number, without_byte_order_mark
 from airshed.functions.times import parse_utc
-from airshed.schemas import CLEANED_READINGS, EXPORT_FILES, MEASURES
+from airshed.operators.reshape import empty_frame
+from airshed.operators.sizing import parsing_tasks
+from airshed.schemas import CLEANED_READINGS, EXPORT_FILES, MEASURES, quoted
 from airshed.sources.parquet import is_parquet, read_parquet, stream_parquet
+from airshed.sources.texts import empty_files, read_texts, stream_texts
+
+_PATTERN = "*.csv"
 
 # The exports' name for a column, where it isn't ours.
 _HEADINGS = {"reading_id": "objectid2"}
-_PARSERS = {"bigint": parse_whole_number, "timestamp_ntz": parse_utc, "double": parse_decimal}
+_HEAD_PARSERS = {"reading_id": parse_whole_number, "site_id": parse_whole_number, "date_time": parse_utc}
 
-# Lines are dealt out to tasks in blocks, so that one large file is parsed by many.
-_BLOCK_LINES = 500
+_BLOCK_LINES = 200
 
 
 def read_export_texts(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``csv_text`` of a folder's ``.csv`` files, or of a Parquet archive of them."""
     if is_parquet(path):
         return read_parquet(spark, path, EXPORT_FILES)
-    return _named_texts(spark.read.text(path, wholetext=True, pathGlobFilter="*.csv"))
+    return read_texts(spark, path, _PATTERN).toDF(*EXPORT_FILES)
 
 
-def stream_export_texts(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_export_texts`` as a stream that delivers each file once."""
+def stream_export_texts(spark: SparkSession, path: str, files_per_batch: int = 0) -> DataFrame:
+    """``read_export_texts`` as a stream that delivers each file once, except for ``empty_exports``."""
     if is_parquet(path):
         return stream_parquet(spark, path, EXPORT_FILES, files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_texts(reader.text(path, wholetext=True, pathGlobFilter="*.csv"))
+    return stream_texts(spark, path, _PATTERN, files_per_batch).toDF(*EXPORT_FILES)
 
 
-def _named_texts(files: DataFrame) -> DataFrame:
-    return files.select(source_file_name().alias("file_name"), F.col("value").alias("csv_text"))
+def empty_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file of no bytes in a folder. An archive has ordinary rows for those."""
+    if is_parquet(path):
+        return empty_frame(spark, {"file_name": "string"})
+    return empty_files(spark, path, _PATTERN)
 
 
 def parse_export_lines(export_files: DataFrame) -> DataFrame:
@@ -54,17 +52,27 @@ def parse_export_lines(export_files: DataFrame) -> DataFrame:
     are null, as is a measure of ``NaN``. A line is bad if it has more or fewer fields than its
     header, or if a bound field holds anything but its kind of value.
     """
-    texts = [
-        f"nullif(get(fields, places[{index}]), '') AS {name}_text" for index, name in enumerate(CLEANED_READINGS)
-    ]
-    values = [_PARSERS[sql_type](F.expr(f"{name}_text")).alias(name) for name, sql_type in CLEANED_READINGS.items()]
+    # The bound fields are first put in our order: the ids and the time, and then the measures.
+    texts = F.col("texts")
+    heads = {name: parse(texts[index]) for index, (name, parse) in enumerate(_HEAD_PARSERS.items())}
+    measure_texts = F.slice(texts, len(heads) + 1, len(MEASURES))
+    reason = F.when(~F.col("complete"), "wrong_field_count")
+    for index, name in enumerate(heads):
+        reason = reason.when(F.isnull(name) & texts[index].isNotNull(), f"unreadable_{name}")
+    reason = reason.when(~are_decimals(measure_texts), "unreadable_measure")
+    measures = [f"nanvl(measures[{index}], null) AS {quoted(name)}" for index, name in enumerate(MEASURES)]
     return (
         _data_lines(export_files)
         .selectExpr("*", f"{_fields('line')} AS fields")
-        .selectExpr("file_name", "line", "size(fields) = width AS complete", *texts)
-        .select("*", *values)
-        .select("file_name", *CLEANED_READINGS, _reason().alias("reason"), "line")
-        .withColumn("line", F.expr("if(reason IS NULL, null, line)"))
+        .selectExpr(
+            "file_name",
+            "line",
+            "size(fields) = width AS complete",
+            "transform(places, place -> nullif(get(fields, place), '')) AS texts",
+        )
+        .withColumns({**heads, "measures": measure_texts.try_cast("array<double>")})
+        .withColumn("reason", reason)
+        .selectExpr("file_name", *heads, *measures, "reason", "if(reason IS NULL, null, line) AS line")
     )
 
 
@@ -82,19 +90,17 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def _data_lines(export_files: DataFrame) -> DataFrame:
     """Each ``line`` after a header, with the header's ``width`` and the ``places`` of our columns in it."""
     lines = F.array_remove(F.split(without_byte_order_mark("csv_text"), r"\r?\n"), "")
-    blocks = f"""transform(sequence(0, size(lines) DIV {_BLOCK_LINES}),
-                           block -> slice(lines, int(block * {_BLOCK_LINES} + 2), {_BLOCK_LINES}))"""
     places = ", ".join(
         f"int(array_position(headings, '{_HEADINGS.get(name, name)}')) - 1" for name in CLEANED_READINGS
     )
+    # Lines are dealt out in blocks, so that one large file is parsed by many tasks.
     return (
         export_files.select("file_name", lines.alias("lines"))
-        .selectExpr("file_name", "lower(get(lines, 0)) AS header", "lines")
-        .selectExpr("file_name", "header", f"posexplode({blocks}) AS (block_no, block)")
-        .repartition("file_name", "block_no")
-        .selectExpr("file_name", "block", f"{_fields('header')} AS headings")
-        .selectExpr("file_name", "block", "size(headings) AS width", f"array({places}) AS places")
-        .selectExpr("file_name", "width", "places", "explode(block) AS line")
+        .withColumn("header", ascii_lower(F.get("lines", 0)))
+        .selectExpr("file_name", "lines", f"{_fields('header')} AS headings")
+        .selectExpr("file_name", "lines", "size(headings) AS width", f"array({places}) AS places")
+        .selectExpr("file_name", "width", "places", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
+        .repartition(parsing_tasks(export_files), "file_name", F.expr(f"line_no DIV {_BLOCK_LINES}"))
     )
 
 
@@ -105,12 +111,3 @@ def _fields(line: str) -> str:
         transform(regexp_extract_all(concat({line}, ','), r'({in_quotes}|[^,]*+),', 1),
                   field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)),
         split({line}, ','))"""
-
-
-def _reason() -> Column:
-    unreadable = [
-        f"""WHEN `{name}` IS NULL AND {name}_text {"!= 'NaN'" if name in MEASURES else "IS NOT NULL"}
-            THEN 'unreadable_{name}'"""
-        for name in CLEANED_READINGS
-    ]
-    return F.expr(f"CASE WHEN NOT complete THEN 'wrong_field_count' {' '.join(unreadable)} END")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, target = _resolve(spark, folder)

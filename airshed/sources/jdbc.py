@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.constraints import Constraints
 from airshed.schemas import Schema
+from airshed.workspace import is_single_process
 
 # Rows per insert; larger statements risk timing out.
 BATCH_ROWS = 5_000
 
+_SETTINGS = "spark.airshed.jdbc"
+_IN_PROCESS_DATABASE = "jdbc:derby:memory:airshed;create=true"
+
 _STANDARD_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "float": "REAL",
     "double": "DOUBLE PRECISION",
     "timestamp_ntz": "TIMESTAMP",
+    "string": "VARCHAR({length})",
 }
-# Databases in which a standard type name means something else.
+# Databases in which a standard type means something else, or can't take Spark's nulls.
 _DIALECT_TYPES = {
+    "derby": {"nullable string": "CLOB({length})"},
     "mysql": {"float": "FLOAT", "timestamp_ntz": "DATETIME(6)"},
     "mariadb": {"float": "FLOAT", "timestamp_ntz": "DATETIME(6)"},
     "sqlserver": {"timestamp_ntz": "DATETIME2"},
@@ -41,8 +47,22 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, name: str, url: str = "", connections: int = 8) -> "DatabaseTable":
+        """A table reached with the session's ``spark.airshed.jdbc.url``, ``.user`` and ``.password``.
+
+        A single-process session without any URL gets the embedded database that ships with Spark,
+        which lives in memory and which only that process can see.
+        """
+        settings = {key: spark.conf.get(f"{_SETTINGS}.{key}", None) for key in ("url", "user", "password")}
+        url = url or settings["url"]
+        if not url and not is_single_process(spark):
+            raise RuntimeError(f"Set {_SETTINGS}.url to a database that every executor can reach.")
+        credentials = {key: settings[key] for key in ("user", "password") if settings[key] is not None}
+        return cls(spark, url or _IN_PROCESS_DATABASE, name, credentials, connections)
+
     def create_if_absent(self, schema: Schema, constraints: Constraints) -> None:
-        """Define the table with its key, required columns and text lengths, unless it exists."""
+        """Define the table with its key, required columns and a length for every text, unless it exists."""
         with self._connect() as connection:
             statement = connection.createStatement()
             try:
@@ -65,8 +85,11 @@ class DatabaseTable:
         writer = frame.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
 
-    def read(self, split_column: str) -> DataFrame:
-        """The table, read in parallel over ranges of an integer column."""
+    def read(self, split_column: str | None = None) -> DataFrame:
+        """The table, read in parallel over ranges of an integer column if one is named."""
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS)
+        if split_column is None:
+            return reader.jdbc(self.url, self.name, properties=dict(self.properties))
         with self._connect() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             column = f"{quote}{split_column}{quote}"
@@ -74,7 +97,6 @@ class DatabaseTable:
             bounds.next()
             low, high = bounds.getLong(1), bounds.getLong(2)
             bounds.close()
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS)
         return reader.jdbc(
             self.url, self.name, split_column, low, high, self.connections, properties=dict(self.properties)
         )
@@ -83,8 +105,9 @@ class DatabaseTable:
         types = {**_STANDARD_TYPES, **_DIALECT_TYPES.get(self.url.split(":")[1], {})}
         parts = []
         for name, sql_type in schema.items():
-            kind = f"VARCHAR({constraints.max_lengths[name]})" if sql_type == "string" else types[sql_type]
-            parts.append(f"{quote}{name}{quote} {kind}{' NOT NULL' if name in constraints.required else ''}")
+            required = name in constraints.required
+            kind = f"{types[sql_type]} NOT NULL" if required else types.get(f"nullable {sql_type}", types[sql_type])
+            parts.append(f"{quote}{name}{quote} {kind.format(length=constraints.max_lengths.get(name))}")
         if constraints.primary_key:
             parts.append(f"PRIMARY KEY ({', '.join(quote + name + quote for name in constraints.primary_key)})")
         return f"CREATE TABLE {self.name} ({', '.join(parts)})"

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.sources.boundaries import read_boundary_folders
+from airshed.operators.reshape import stack
+from airshed.sources import files
+from airshed.sources.boundaries import read_boundary_folder
 from airshed.sources.delimited import read_headed_csv, read_headerless_csv
 from airshed.sources.parquet import is_parquet, read_parquet, table_path
 
@@ -37,28 +39,38 @@ def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV of site id, name, latitude and longitude."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.STATIONS)
-    return read_headerless_csv(spark, path, schemas.STATIONS, multiline=True)
+    return read_headerless_csv(spark, path, schemas.STATIONS, free_text=True)
 
 
 def read_constituency_list(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV of name and id."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.CONSTITUENCIES)
-    return read_headerless_csv(spark, path, CONSTITUENCY_LIST, multiline=True).select(*schemas.CONSTITUENCIES)
+    return read_headerless_csv(spark, path, CONSTITUENCY_LIST, free_text=True).select(*schemas.CONSTITUENCIES)
 
 
 def read_measure_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Headed UTF-8 CSV of measure, description (also headed ``desc``) and unit."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.MEASURE_DICTIONARY)
-    return read_headed_csv(spark, path, schemas.MEASURE_DICTIONARY, {"desc": "description"}, multiline=True)
+    return read_headed_csv(spark, path, schemas.MEASURE_DICTIONARY, {"desc": "description"}, free_text=True)
 
 
 def read_boundary_edition(spark: SparkSession, path: str, edition: int) -> DataFrame:
     """One edition's folder of GeoJSON files, or that edition's rows of a Parquet archive."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.BOUNDARY_FILES).where(F.col("edition") == edition)
-    return read_boundary_folders(spark, {edition: path})
+    return read_boundary_folder(spark, path, edition)
+
+
+def read_all_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """A folder with one subfolder of GeoJSON files per edition, such as ``2010``, or a Parquet archive."""
+    if is_parquet(path):
+        return read_parquet(spark, path, schemas.BOUNDARY_FILES)
+    editions = [name for name in files.list_names(spark, path) if name.isdecimal()]
+    if not editions:
+        raise FileNotFoundError(f"{path} has no subfolder that is named after an edition.")
+    return stack(read_boundary_folder(spark, f"{path}/{name}", int(name)) for name in editions)
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: Schema, files_per_batch: int = 0
 ) -> DataFrame:
     """A Parquet file, or a folder in which Parquet files keep arriving, as a stream."""
     reader = spark.readStream.schema(ddl(schema))

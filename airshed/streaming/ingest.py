@@ -1,4 +1,4 @@
-"""Jobs that store what arrives: live messages, corrections, and landing CSV exports."""
+"""Jobs that store what arrives: new readings, corrections, and messages with their station."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,9 @@ from airshed.functions.values import nan_to_null
 from airshed.operators.asof import asof_join
 from airshed.plans.cleaning import CROP_START
 from airshed.plans.reading_store import ReadingStore, missing_id_reason, unusable_messages
-from airshed.schemas import CLEANED_READINGS, MEASURES, READING_FEED
+from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
-from airshed.sources.exports import bad_lines, parse_export_lines
-from airshed.streaming.job import BatchLog, MessageLog, StreamJob, feed_columns
-from airshed.workspace import materialize
+from airshed.streaming.job import MessageLog, StreamJob, feed_columns
 
 _QUARANTINED_MESSAGES = READING_FEED | {"reason": "string"}
 
@@ -44,11 +42,15 @@ class IngestReadings(StreamJob):
 
 
 class ApplyCorrections(StreamJob):
-    """Merges new and corrected readings into a ``ReadingStore``, and quarantines unusable messages."""
+    """Merges new and corrected readings into a ``store``, and quarantines unusable messages.
 
-    def __init__(self, spark: SparkSession, folder: str, store: ReadingStore):
+    On the job's first run the store is filled from ``readings``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, readings: DataFrame):
         super().__init__(spark, folder)
-        self.store = store
+        self.store = ReadingStore(spark, f"{folder}/readings")
+        self.store.load_if_absent(readings)
         self.quarantine = MessageLog(spark, f"{folder}/quarantine", _QUARANTINED_MESSAGES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -82,45 +84,3 @@ class LabelWithStations(StreamJob):
 
     def result(self) -> DataFrame:
         return self.labelled.read().drop("received_at")
-
-
-class LoadExports(StreamJob):
-    """Loads each landing CSV export once, into ``readings``, ``quarantine`` and a ``ledger`` per file.
-
-    A good line is loaded if it has both ids and a time from the start of the study period on, and is
-    otherwise counted as dropped.
-    """
-
-    _COUNTS = ("data_lines", "bad_lines", "dropped_lines", "loaded_lines")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        file = {"file_name": "string"}
-        span = {"first_time": "timestamp_ntz", "last_time": "timestamp_ntz"}
-        self.readings = BatchLog(spark, f"{folder}/readings", file | CLEANED_READINGS)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", file | {"reason": "string", "line": "string"})
-        self.ledger = BatchLog(spark, f"{folder}/ledger", file | dict.fromkeys(self._COUNTS, "bigint") | span)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        complete = F.expr("reason IS NULL AND reading_id IS NOT NULL AND site_id IS NOT NULL")
-        loadable = F.coalesce(complete & (F.col("date_time") >= utc(CROP_START)), F.lit(False))
-        lines = materialize(parse_export_lines(batch).withColumn("loaded", loadable), "export_lines")
-        per_file = lines.groupBy("file_name").agg(
-            F.expr("count(*) AS data_lines"),
-            F.expr("count(reason) AS bad_lines"),
-            F.expr("count_if(reason IS NULL AND NOT loaded) AS dropped_lines"),
-            F.expr("count_if(loaded) AS loaded_lines"),
-            F.expr("min(if(loaded, date_time, null)) AS first_time"),
-            F.expr("max(if(loaded, date_time, null)) AS last_time"),
-        )
-        entries = batch.select("file_name").join(per_file, "file_name", "left").fillna(0, list(self._COUNTS))
-        side_by_side(
-            self.spark,
-            lambda: self.readings.write(lines.where("loaded"), batch_id),
-            lambda: self.quarantine.write(bad_lines(lines), batch_id),
-        )
-        # Last, so that the ledger never lists a file whose lines aren't stored yet.
-        self.ledger.write(entries, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.ledger.read()

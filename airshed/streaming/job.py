@@ -38,15 +38,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at an interval such as ``"1 minute"``, or else until it has caught up."""
+    def start(self, stream: DataFrame, every: str = "") -> StreamingQuery:
+        """Follow ``stream`` in the background at an interval such as ``"1 minute"``.
+
+        Without one, the job takes in what has arrived since its last run and then stops.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self.apply).trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived since the last run, and return ``result``."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str = "") -> DataFrame:
+        """``start`` the job, wait for it to stop, and return ``result``."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
 

@@ -6,68 +6,64 @@ Each writes to a new place in the shared folder and returns its main table.
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.plans.assignment import home_constituencies
-from airshed.plans.reading_store import ReadingStore
 from airshed.schemas import READING_FEED
-from airshed.sources.exports import stream_export_texts
 from airshed.sources.network import REDRAWN_EDITION, NetworkFiles
 from airshed.sources.parquet import read_table, stream_parquet, table_path
 from airshed.streaming.alerts import ThresholdAlerts
 from airshed.streaming.dashboards import DailyMeans, LatestBySite, SlidingAreaMeans
-from airshed.streaming.ingest import ApplyCorrections, IngestReadings, LabelWithStations, LoadExports
+from airshed.streaming.ingest import ApplyCorrections, IngestReadings, LabelWithStations
+from airshed.streaming.landing import LoadExports
 from airshed.streaming.sessions import SensorSessions
 from airshed.workspace import new_folder
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid live message to a table exactly once, setting invalid ones aside."""
-    return IngestReadings(spark, new_folder(spark, "ingest")).catch_up(_feed(spark, data_dir))
+    return IngestReadings(spark, new_folder(spark, "ingest")).run(_feed(spark, data_dir))
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export exactly once, and return the ledger of what became of its lines."""
-    exports = stream_export_texts(spark, table_path(data_dir, "export_files"))
-    return LoadExports(spark, new_folder(spark, "exports")).catch_up(exports)
+    return LoadExports(spark, new_folder(spark, "exports"), table_path(data_dir, "export_files")).follow()
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a stored copy of the readings, and return the rows that it set."""
-    folder = new_folder(spark, "corrections")
-    store = ReadingStore(spark, f"{folder}/readings")
-    store.load_if_absent(read_table(spark, data_dir, "readings"))
-    return ApplyCorrections(spark, folder, store).catch_up(_feed(spark, data_dir))
+    readings = read_table(spark, data_dir, "readings")
+    return ApplyCorrections(spark, new_folder(spark, "corrections"), readings).run(_feed(spark, data_dir))
 
 
 def stream_asof_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label live messages with the station details that were true when each reading was taken."""
     versions = read_table(spark, data_dir, "station_versions")
-    return LabelWithStations(spark, new_folder(spark, "labelled"), versions).catch_up(_feed(spark, data_dir))
+    return LabelWithStations(spark, new_folder(spark, "labelled"), versions).run(_feed(spark, data_dir))
 
 
 def stream_latest_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's most recent reading current."""
     stations = read_table(spark, data_dir, "stations")
-    return LatestBySite(spark, new_folder(spark, "latest"), stations).catch_up(_feed(spark, data_dir))
+    return LatestBySite(spark, new_folder(spark, "latest"), stations).run(_feed(spark, data_dir))
 
 
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep provisional daily means per site from the messages that arrive on time."""
-    return DailyMeans(spark, new_folder(spark, "daily")).catch_up(_feed(spark, data_dir))
+    return DailyMeans(spark, new_folder(spark, "daily")).run(_feed(spark, data_dir))
 
 
 def stream_sliding_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running 8-hour NO2 means per constituency under the redrawn boundaries."""
     homes = home_constituencies(*NetworkFiles.in_data_folder(data_dir, REDRAWN_EDITION).read(spark))
-    return SlidingAreaMeans(spark, new_folder(spark, "sliding"), homes).catch_up(_feed(spark, data_dir))
+    return SlidingAreaMeans(spark, new_folder(spark, "sliding"), homes).run(_feed(spark, data_dir))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a site's NO2 passes 100, and clear it once it is below 80."""
-    return ThresholdAlerts(spark, new_folder(spark, "alerts")).catch_up(_feed(spark, data_dir))
+    return ThresholdAlerts(spark, new_folder(spark, "alerts")).run(_feed(spark, data_dir))
 
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when each sensor is online, to reveal outages."""
-    return SensorSessions(spark, new_folder(spark, "sessions")).catch_up(_feed(spark, data_dir))
+    return SensorSessions(spark, new_folder(spark, "sessions")).run(_feed(spark, data_dir))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
