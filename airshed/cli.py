@@ -50,5 +50,5 @@ def _add_command(subparsers, name: str, function: Callable[..., DataFrame]) -> N
         else:
             hint = "default: %(default)s" if parameter.default else None
             parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help=hint)
-    parser.add_argument("--save-to", metavar="FOLDER", help="replace this folder by the result: CSV if *.csv, else Parquet")
+    parser.add_argument("--save-to", metavar="FOLDER", help="folder to replace by the result: Parquet, or CSV if *.csv")
     parser.add_argument("--show", type=int, default=15, metavar="ROWS", help="rows to print if the result isn't saved")

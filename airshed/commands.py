@@ -7,6 +7,7 @@ files in which that input is delivered.
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
+from airshed.defaults import FIRST_EDITION, REDRAWN_EDITION
 from airshed.operators.reshape import stack
 from airshed.plans import assignment, cleaning, end_to_end, intake, loads, publishing, station_updates
 from airshed.plans.monthly_rollup import MonthlyRollup
@@ -16,7 +17,7 @@ from airshed.sources import network
 from airshed.sources.catalog import Namespace
 from airshed.sources.exports import read_export_texts
 from airshed.sources.jdbc import DatabaseTable
-from airshed.sources.network import FIRST_EDITION, REDRAWN_EDITION, NetworkFiles
+from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import read_parquet, read_table, stream_parquet
 from airshed.sources.published import PublishedTable
 from airshed.streaming.alerts import ThresholdAlerts
@@ -64,7 +65,13 @@ def load(
 
 
 def reports(
-    spark: SparkSession, exports: str, stations: str, constituencies: str, boundaries: str, station_name: str, output: str
+    spark: SparkSession,
+    exports: str,
+    stations: str,
+    constituencies: str,
+    boundaries: str,
+    station_name: str,
+    output: str,
 ) -> DataFrame:
     """Go from a folder of CSV exports to the five standard reports, resuming an unfinished run."""
     delivered = NetworkFiles(stations, constituencies, boundaries)
@@ -122,7 +129,9 @@ def update_stations(spark: SparkSession, stations: str, versions: str, table: st
     return station_updates.apply_station_log(stored, read_parquet(spark, versions, schemas.STATION_VERSIONS))
 
 
-def redraw(spark: SparkSession, stations: str, constituencies: str, boundaries: str, redrawn: str, table: str) -> DataFrame:
+def redraw(
+    spark: SparkSession, stations: str, constituencies: str, boundaries: str, redrawn: str, table: str
+) -> DataFrame:
     """Rewrite the stored stations' constituencies under the ``redrawn`` boundaries, and report who moved.
 
     The first run fills ``table`` from ``stations`` under ``boundaries``.
@@ -163,11 +172,19 @@ def stream_feed(
     return jobs[job]().run(stream_parquet(spark, feed, schemas.READING_FEED, files_per_batch), every)
 
 
-def stream_exports(spark: SparkSession, exports: str, folder: str, every: str = "", files_per_batch: int = 0) -> DataFrame:
+def stream_exports(
+    spark: SparkSession, exports: str, folder: str, every: str = "", files_per_batch: int = 0
+) -> DataFrame:
     """Load each CSV export that lands in a folder exactly once, and keep a ledger per file."""
     return LoadExports(spark, folder, exports).follow(every, files_per_batch)
 
 
+def superseded(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders that a merged or streamed table no longer uses, for a retention job to clear."""
+    folders = PublishedTable.open(spark, table).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 COMMANDS = {
     "clean": cleaning.clean_export,
     "read-exports": read_exports,
@@ -183,4 +200,5 @@ COMMANDS = {
     "redraw": redraw,
     "stream-feed": stream_feed,
     "stream-exports": stream_exports,
+    "superseded": superseded,
 }

@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Models learn from readings before this day and are judged on those from it on.
-TRAINING_END = "2023-01-01"
-
 # Added before taking logarithms, so that noise around zero doesn't turn into huge ratios.
 _LOG_OFFSET = 2.0
 

@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.defaults import LOCAL_ZONE, TRAINING_END, VALID_DAY_HOURS
 from airshed.functions.times import day_of_hour, hour_start, utc
 from airshed.functions.values import clamp
-from airshed.models.features import TRAINING_END, concentration, log_level, season_terms
+from airshed.models.features import concentration, log_level, season_terms
 from airshed.operators.regression import fit_ridge, linear_prediction
-from airshed.reports.hourly import VALID_DAY_HOURS, hourly_values, site_hours
-from airshed.reports.periods import LOCAL_ZONE
+from airshed.reports.hourly import hourly_values, site_hours
 from airshed.workspace import materialize
 
 # Real air rarely changes by more than this within an hour, on the logarithmic scale; glitches do.
@@ -41,12 +41,18 @@ def forecast_next_hour(readings: DataFrame, training_end: str = TRAINING_END, zo
 
 
 def _hourly_examples(readings: DataFrame, zone: str) -> DataFrame:
+    """Every hour that follows another, with its features and the ``step`` from its ``base`` level.
+
+    The base is the previous hour's level, or that of the hour before if the previous was a glitch.
+    """
+
     def bounded(difference: Column) -> Column:
-        return F.least(F.greatest(F.coalesce(difference, F.lit(0.0)), F.lit(-_LARGEST_STEP)), F.lit(_LARGEST_STEP))
+        return clamp(F.coalesce(difference, F.lit(0.0)), -_LARGEST_STEP, _LARGEST_STEP)
 
     one, two, three = (F.col(f"level_{back}") for back in (1, 2, 3))
     was_glitch = (F.abs(one - two) > _LARGEST_STEP) & (F.abs(one - three) > _LARGEST_STEP)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), "hour_start")
+    slot = F.hour(local) + F.when(F.weekday(local) >= 5, 24).otherwise(0)
     same_slot_before = Window.partitionBy("site_id", "slot").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
 
     def habit(name: str) -> Column:
@@ -64,9 +70,7 @@ def _hourly_examples(readings: DataFrame, zone: str) -> DataFrame:
             }
         )
         .where("previous_hour = hour - 1")
-        .withColumns(
-            {"base": F.when(was_glitch, two).otherwise(one), "slot": F.hour(local) + (F.weekday(local) >= 5).cast("int") * 24}
-        )
+        .withColumns({"base": F.when(was_glitch, two).otherwise(one), "slot": slot})
         .withColumns(
             {
                 "step": bounded(F.col("level") - F.col("base")),
@@ -99,6 +103,7 @@ def predict_high_days(readings: DataFrame, limit: float = 40.0, training_end: st
 
 
 def _daily_examples(readings: DataFrame, limit: float) -> DataFrame:
+    """Every valid day that follows another, with its features and whether it ``is_high``."""
     site_days = Window.partitionBy("site_id").orderBy(F.unix_date("day"))
     day = F.col("day")
     # Each hour counts twice as much as the one before it.

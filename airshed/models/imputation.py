@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.defaults import TRAINING_END
 from airshed.functions.times import day_of, utc
 from airshed.functions.values import clamp, finite, is_finite
-from airshed.models.features import TRAINING_END, concentration, log_level, season_terms
+from airshed.models.features import concentration, log_level, season_terms
 from airshed.operators.joins import join_dimension
 from airshed.operators.regression import fit_ridge, linear_prediction
 from airshed.workspace import materialize

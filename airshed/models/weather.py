@@ -13,7 +13,7 @@ from airshed.workspace import materialize
 # A typical day's departure from the seasonal normal, in degrees Celsius, percent and hectopascals.
 WEATHER_SCALES = {"temperature": 3.0, "rh": 10.0, "pressure": 10.0}
 
-_LARGEST_DEPARTURE = 5.0
+_MAX_DEPARTURE = 5.0
 # A site's own response to the weather counts for half once it rests on about this many days.
 _HALF_TRUST_DAYS = 30.0
 
@@ -68,14 +68,11 @@ def _site_days(readings: DataFrame) -> DataFrame:
     )
     # The broadcast has twelve rows.
     normals = days.groupBy("month").agg(*[F.avg(name).alias(f"normal_{name}") for name in WEATHER_SCALES])
-    departures = {
-        name: clamp(F.expr(f"coalesce(({name} - normal_{name}) / {scale}D, 0)"), -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE)
-        for name, scale in WEATHER_SCALES.items()
-    }
+    departures = {name: (F.col(name) - F.col(f"normal_{name}")) / scale for name, scale in WEATHER_SCALES.items()}
     derived = {
         "level": log_level(F.col("no2")),
         "has_weather": F.coalesce(*WEATHER_SCALES).isNotNull(),
-        **departures,
+        **{name: clamp(F.zeroifnull(size), -_MAX_DEPARTURE, _MAX_DEPARTURE) for name, size in departures.items()},
         **season_terms(F.col("day")),
     }
     return days.join(F.broadcast(normals), "month").withColumns(derived).select("site_id", "day", "no2", *derived)

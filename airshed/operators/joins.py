@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.sizing import broadcast_limit, fits_broadcast
-from airshed.workspace import materialize
+from airshed.operators.sizing import fits_broadcast, measured
 
 SALT = "_salt"
 
@@ -16,12 +15,10 @@ def join_dimension(
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table that has few rows per key.
 
-    The dimension is broadcast if its size allows. Spark can only guess the size of a derived table,
-    so one that looks too large is written out and measured. Beyond the limit the join shuffles,
-    with the hot keys spread over many tasks.
+    The dimension is broadcast if its size allows. Beyond that the join shuffles, with the hot keys
+    spread over many tasks.
     """
-    if not fits_broadcast(dimension) and broadcast_limit(dimension) > 0:
-        dimension = materialize(dimension, "dimension")
+    dimension = measured(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     facts, dimension = salt_hot_keys(facts, dimension, keys)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.workspace import materialize
@@ -40,24 +40,26 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], limit: int) -> D
     return numbered if limit == ALL_ROWS else numbered.where(F.col("row_no") <= limit)
 
 
-def with_earlier_max(
-    sliced: DataFrame, keys: Sequence[str], order: str, value: str, result: str
-) -> DataFrame:
-    """Add as ``result`` the greatest ``value`` among the key's earlier rows, null for its first.
+def with_earlier_max(sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Add for each column ``earlier_<column>``: its greatest value among the key's earlier rows.
 
     ``sliced`` comes from ``slice_in_order`` by the keys and then ``order``. Only one key can reach
     across each cut, so what is carried between slices is at most one row per slice.
     """
     piece = [*keys, SLICE]
 
-    def earlier(together: Sequence[str], by: str) -> Window:
+    def earlier(together: Sequence[str], by: str) -> WindowSpec:
         return Window.partitionBy(*together).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
+    from_earlier_slices = [F.max(name).over(earlier(keys, SLICE)).alias(name) for name in [SLICE, *columns]]
     carried = (
         sliced.groupBy(*piece)
-        .agg(F.max(value).alias("_max"))
-        .select(*piece, F.max("_max").over(earlier(keys, SLICE)).alias("_carried"))
-        .where("_carried IS NOT NULL")
+        .agg(*[F.max(name).alias(name) for name in columns])
+        .select(*piece, F.struct(*from_earlier_slices).alias("_carried"))
+        .where(F.col("_carried")[SLICE].isNotNull())
     )
-    earlier_max = F.greatest(F.max(value).over(earlier(piece, order)), "_carried")
-    return sliced.join(F.broadcast(carried), piece, "left").withColumn(result, earlier_max).drop("_carried")
+    maxima = {
+        f"earlier_{name}": F.greatest(F.max(name).over(earlier(piece, order)), F.col("_carried")[name])
+        for name in columns
+    }
+    return sliced.join(F.broadcast(carried), piece, "left").withColumns(maxima).drop("_carried")

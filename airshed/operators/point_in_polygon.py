@@ -14,11 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.values import computed_once
+from airshed.operators.joins import SALT, salt_hot_keys
+from airshed.operators.sizing import fits_broadcast
+from airshed.workspace import materialize
+
 # Column widths of the grids in coordinate units; in degrees, from about 400 m to beyond the globe.
 _GRID_WIDTHS = [4.0**step for step in range(-4, 6)]
 _STRIPS_PER_WIDTH = 16
-_WIDTHS = f"array({', '.join(f'{width}D' for width in _GRID_WIDTHS)})"
-_STRIP = ["_width", "_column", "_strip"]
 
 
 def locate_points(
@@ -30,7 +33,7 @@ def locate_points(
 ) -> DataFrame:
     """Pair each point with every polygon of the same ``keys`` that contains or touches it.
 
-    ``polygons`` has ``rings``, an array of rings of ``[x, y]`` positions with the outer ring first;
+    ``polygons`` has ``rings``, an array of rings of ``(x, y)`` structs with the outer ring first;
     its other columns must identify a polygon, and ``points`` must not repeat a row. Rings may be
     open and run either way round. Coordinates lie on a plane.
 
@@ -42,8 +45,7 @@ def locate_points(
     touches = f"{side} = 0 AND {x} BETWEEN least(_x1, _x2) AND greatest(_x1, _x2)"
     crosses = f"(_y1 > {y}) != (_y2 > {y}) AND ({side} > 0) = (_y2 > _y1)"
     per_ring = (
-        _file_points(points, x, y)
-        .join(_file_edges(polygons), [*keys, *_STRIP])
+        _join_by_strip(points.dropna(subset=[x, y]), _with_grid(polygons), keys, x, y)
         .where(f"{x} BETWEEN _left AND _right AND {y} BETWEEN least(_y1, _y2) AND greatest(_y1, _y2)")
         .groupBy(*pair, "_ring")
         .agg(
@@ -67,6 +69,18 @@ def points_within(points: DataFrame, polygons: DataFrame, keys: Sequence[str] =
     return locate_points(points, polygons, keys).where("inside").drop("inside")
 
 
+def _join_by_strip(points: DataFrame, polygons: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Few points are broadcast to the edges. Many are shuffled, with crowded strips split."""
+    strip = [*keys, "_width", "_column", "_strip"]
+    if fits_broadcast(points, copies=len(_GRID_WIDTHS)):
+        return _file_edges(polygons).join(F.broadcast(_file_points(points, x, y, _GRID_WIDTHS)), strip)
+    polygons = materialize(polygons, "polygons")
+    widths_in_use = [row["_width"] for row in polygons.select("_width").distinct().collect()]
+    filed_points, edges = salt_hot_keys(_file_points(points, x, y, widths_in_use), _file_edges(polygons), strip)
+    # Spark's estimate misses how many edges a polygon becomes, so it must not choose to broadcast.
+    return filed_points.join(edges.hint("merge"), [*strip, SALT])
+
+
 def _on_grid(coordinate: str) -> str:
     """Coordinates beyond the coarsest grid are filed at its rim, which keeps their order."""
     rim = _GRID_WIDTHS[-1] / 2
@@ -81,31 +95,32 @@ def _strip(y: str) -> str:
     return f"floor({_on_grid(y)} / _width * {_STRIPS_PER_WIDTH})"
 
 
-def _file_points(points: DataFrame, x: str, y: str) -> DataFrame:
+def _file_points(points: DataFrame, x: str, y: str, widths: list[float]) -> DataFrame:
+    """One row per point and grid."""
+    in_grids = points.withColumn("_width", F.explode(F.lit(widths).cast("array<double>")))
+    return in_grids.selectExpr("*", f"{_column(x)} AS _column", f"{_strip(y)} AS _strip")
+
+
+def _with_grid(polygons: DataFrame) -> DataFrame:
+    """Add each polygon's ``_left`` and ``_right`` end, and the ``_width`` of its grid."""
+    xs, ys = "flatten(rings).x", "flatten(rings).y"
+    wide, high = (f"{_on_grid(f'array_max({values})')} - {_on_grid(f'array_min({values})')}" for values in (xs, ys))
+    extent = F.expr(f"greatest({wide}, {high})")
+    finest_fit = F.coalesce(*[F.expr(f"if(_extent <= {width}D, {width}D, null)") for width in _GRID_WIDTHS])
     return (
-        points.dropna(subset=[x, y])
-        .selectExpr("*", f"explode({_WIDTHS}) AS _width")
-        .selectExpr("*", f"{_column(x)} AS _column", f"{_strip(y)} AS _strip")
+        polygons.withColumn("_extent", computed_once(extent))
+        .withColumn("_width", finest_fit)
+        .selectExpr("* EXCEPT (_extent)", f"inline(array(struct(array_min({xs}), array_max({xs})))) AS (_left, _right)")
     )
 
 
 def _file_edges(polygons: DataFrame) -> DataFrame:
     """One row per edge and strip that it passes, across the whole width of its polygon."""
-    xs, ys = (f"transform(flatten(rings), corner -> corner[{axis}])" for axis in (0, 1))
-    extent = f"greatest({_on_grid('_right')} - {_on_grid('_left')}, {_on_grid('_top')} - {_on_grid('_bottom')})"
-    following = "_corners[(i + 1) % size(_corners)]"
-    edges = f"""transform(_corners, (corner, i) ->
-        struct(corner[0] AS _x1, corner[1] AS _y1, {following}[0] AS _x2, {following}[1] AS _y2))"""
     return (
-        polygons.selectExpr(
-            "*",
-            f"""inline(array(struct(array_min({xs}) AS _left, array_max({xs}) AS _right,
-                                    array_min({ys}) AS _bottom, array_max({ys}) AS _top)))""",
-        )
-        .selectExpr("*", f"array_min(filter({_WIDTHS}, width -> width >= {extent})) AS _width")
-        .selectExpr("*", "posexplode(rings) AS (_ring, _corners)")
-        .selectExpr("*", f"inline({edges})")
-        .drop("rings", "_corners", "_bottom", "_top")
+        polygons.selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (_ring, _corners)")
+        .selectExpr("*", "posexplode(_corners) AS (_place, _start)")
+        .selectExpr("* EXCEPT (_corners, _place)", "_corners[(_place + 1) % size(_corners)] AS _end")
+        .selectExpr("* EXCEPT (_start, _end)", "_start.x AS _x1", "_start.y AS _y1", "_end.x AS _x2", "_end.y AS _y2")
         .selectExpr("*", f"explode(sequence({_column('_left')}, {_column('_right')})) AS _column")
         .selectExpr("*", f"explode(sequence({_strip('_y1')}, {_strip('_y2')})) AS _strip")
     )

@@ -71,7 +71,8 @@ def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_v
     if spans.isEmpty():
         return of_lists(rows)
     values = materialize(finite_values(join_dimension(rows, spans, keys, "left_semi"), keys, [column]), "large_groups")
-    medians = materialize(_quantiles_by_spans(values, spans, {"median": 0.5}, list_values).select(*keys, "median"), "medians")
+    medians = _quantiles_by_spans(values, spans, {"median": 0.5}, list_values)
+    medians = materialize(medians.select(*keys, "median"), "medians")
     distances = join_dimension(values, medians, keys).selectExpr(*keys, "abs(value - median) AS distance")
     of_large = exact_quantiles(distances, keys, ["distance"], spreads, list_values).join(medians, list(keys))
     return of_lists(join_dimension(rows, spans, keys, "left_anti")).unionByName(of_large.select(*result))

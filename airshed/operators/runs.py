@@ -1,6 +1,6 @@
 """Runs of successive rows, found without putting all of a key's rows in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,48 +15,37 @@ def collapse_runs(
     time: str,
     compared: Sequence[str],
     continues: Callable[[Column, Column], Column],
-    totals: Mapping[str, Callable[[str], Column]] | None = None,
     min_rows: int = 1,
     chunk: str = "1d",
 ) -> DataFrame:
     """Reduce each key's rows, in time order, to one row per maximal run of at least ``min_rows``.
 
     ``continues(previous, current)`` says whether a row extends the run of the row before it. It gets
-    both as structs of ``time`` and the ``compared`` columns. A key must not repeat a time.
-
-    The result has the keys, ``first`` and ``last`` (that struct for the run's end rows),
-    ``row_count``, and each column in ``totals`` reduced by its function: ``F.sum``, ``F.min`` or
-    ``F.max``.
+    both as structs of ``time`` and the ``compared`` columns. A key must not repeat a time. The result
+    has the keys, ``row_count``, and that struct of the run's ``first`` and ``last`` row.
 
     Runs are first found within each ``chunk`` of time. Only a chunk's first and last run can go on
     beyond it, so joining them up brings together two rows per chunk, however dense the key is.
     """
-    totals = {"row_count": F.sum, **(totals or {})}
-    summary = [
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        *[reduce(name).alias(name) for name, reduce in totals.items()],
-    ]
-
-    def in_order(together: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*together).orderBy("_time")
-
-    def run_number(together: Sequence[str], goes_on: Column) -> Column:
-        so_far = in_order(together).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(F.when(goes_on, 0).otherwise(1)).over(so_far)
-
     in_chunk = [*keys, "_chunk"]
     row, before, after = F.col("_row"), F.col("_before"), F.col("_after")
     rows = frame.withColumns(
-        {"_time": F.col(time), "_chunk": time_bucket(time, chunk), "_row": F.struct(time, *compared)}
-    ).withColumns({"_before": F.lag(row).over(in_order(in_chunk)), "_after": F.lead(row).over(in_order(in_chunk))})
+        {"_chunk": time_bucket(time, chunk), "_time": F.col(time), "_row": F.struct(time, *compared)}
+    )
+    chunk_order = _in_order(in_chunk)
+    rows = rows.withColumns({"_before": F.lag(row).over(chunk_order), "_after": F.lead(row).over(chunk_order)})
     if min_rows > 1:
         rows = rows.where(before.isNull() | after.isNull() | continues(before, row) | continues(row, after))
-    piece = run_number(in_chunk, before.isNotNull() & continues(before, row))
     pieces = (
-        rows.withColumns({"_piece": piece, "first": row, "last": row, "row_count": F.lit(1)})
+        rows.withColumn("_piece", _run_number(chunk_order, before.isNotNull() & continues(before, row)))
         .groupBy(*in_chunk, "_piece")
-        .agg(*summary, F.min("_time").alias("_time"), F.max(after.isNull()).alias("_ends_chunk"))
+        .agg(
+            F.min(row).alias("first"),
+            F.max(row).alias("last"),
+            F.count("*").alias("row_count"),
+            F.min("_time").alias("_time"),
+            F.bool_or(after.isNull()).alias("_ends_chunk"),
+        )
     )
 
     opens_chunk = F.col("_piece") == 1
@@ -64,18 +53,27 @@ def collapse_runs(
     long_enough = F.col("row_count") >= min_rows
     # Pieces at an edge share their key's one lane; finished ones stay apart in their chunk's.
     in_lane = [*keys, "_lane"]
-    joins_up = opens_chunk & continues(F.lag("last").over(in_order(in_lane)), F.col("first"))
+    joins_up = opens_chunk & continues(F.lag("last").over(_in_order(in_lane)), F.col("first"))
     return (
         pieces.where(at_edge | long_enough)
         .withColumn("_lane", F.when(~at_edge, F.col("_chunk")))
-        .withColumn("_run", run_number(in_lane, joins_up))
+        .withColumn("_run", _run_number(_in_order(in_lane), joins_up))
         .groupBy(*in_lane, "_run")
-        .agg(*summary)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("row_count").alias("row_count"))
         .where(long_enough)
         .drop("_lane", "_run")
     )
 
 
+def _in_order(together: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*together).orderBy("_time")
+
+
+def _run_number(order: WindowSpec, goes_on: Column) -> Column:
+    """How many runs have started up to this row."""
+    return F.sum(F.when(goes_on, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def changes_of(
     log: DataFrame, keys: Sequence[str], time: str, tie_break: str, values: Sequence[str], chunk: str = "1d"
 ) -> DataFrame:

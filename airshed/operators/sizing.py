@@ -1,7 +1,9 @@
-"""Choices that rest on how large Spark knows or estimates a table to be. None of them starts a job."""
+"""Choices that rest on how large Spark knows or estimates a table to be."""
 
 from pyspark.sql import DataFrame
 
+from airshed.workspace import materialize
+
 _BYTES_PER_TASK = 16 * 1024 * 1024
 
 
@@ -10,21 +12,22 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def broadcast_limit(frame: DataFrame) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of ``frame`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) * copies <= limit
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's limit for broadcasts."""
-    return estimated_bytes(frame) <= broadcast_limit(frame)
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame``, written out first if it looks too large to broadcast, so that its size is no guess."""
+    return frame if fits_broadcast(frame) else materialize(frame, "measured")
 
 
-def parsing_tasks(files: DataFrame) -> int:
-    """How many tasks should share costly work on a table of file contents: at least one per core.
+def busy_tasks(frame: DataFrame) -> int:
+    """How many tasks should share work that costs much per row of ``frame``: at least one per core.
 
-    Left to itself, Spark sizes tasks by bytes alone and gives a few megabytes of text to one core.
+    Left to itself, Spark sizes tasks by bytes alone and gives a few megabytes to a single core.
     """
-    spark = files.sparkSession
+    spark = frame.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(files) // _BYTES_PER_TASK, most))
+    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(frame) // _BYTES_PER_TASK, most))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import area_name
+from airshed.operators.joins import join_dimension
 from airshed.operators.point_in_polygon import locate_points
 from airshed.sources.boundaries import parse_polygons
 from airshed.sources.network import NetworkFiles
@@ -13,7 +14,7 @@ from airshed.sources.parquet import write_parquet
 def match_constituencies(areas: DataFrame, constituencies: DataFrame) -> DataFrame:
     """Join rows that have a boundary ``file_name`` to the constituencies of exactly that area name."""
     named = areas.withColumn("constituency_name", area_name(F.col("file_name")))
-    return named.join(constituencies, "constituency_name")
+    return join_dimension(named, constituencies, ["constituency_name"])
 
 
 def locate_stations(stations: DataFrame, constituencies: DataFrame, boundary_files: DataFrame) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import CROP_END, CROP_START
 from airshed.functions.times import parse_utc, utc
 from airshed.functions.values import computed_once, nan_to_null
 from airshed.schemas import MEASURES
 from airshed.sources.delimited import write_csv
 from airshed.sources.network import read_cleaned_readings, read_raw_export
 
-# The study period in UTC, both ends included. It ends as 22 October begins.
-CROP_START = "2015-01-01 00:00:00"
-CROP_END = "2023-10-22 00:00:00"
-
 
 def within_crop(start: str = CROP_START, end: str = CROP_END) -> Column:
     """Whether ``date_time`` lies from ``start`` to ``end``, both included."""

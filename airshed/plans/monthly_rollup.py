@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import NITROGEN_OXIDES
 from airshed.functions.times import month_of
 from airshed.functions.values import finite
 from airshed.operators.aggregates import finite_means
 from airshed.operators.joins import join_dimension
 from airshed.plans.reading_store import winning_messages
-from airshed.reports.standard import NITROGEN_OXIDES
 from airshed.sources.published import PublishedTable, distinct_partitions
 from airshed.workspace import materialize
 
@@ -39,8 +39,9 @@ class MonthlyRollup:
         replaced = stored.join(corrected_ids, "reading_id", "left_semi")
         affected = materialize(winners.unionByName(replaced).select(*_CELL).dropna().distinct(), "months")
 
-        merged = stored.join(corrected_ids, "reading_id", "left_anti").unionByName(winners)
-        redone = _summarise(join_dimension(merged, affected, _CELL, "left_semi"), refreshed=True)
+        in_affected = join_dimension(stored, affected, _CELL, "left_semi")
+        uncorrected = in_affected.join(corrected_ids, "reading_id", "left_anti")
+        redone = _summarise(uncorrected.unionByName(winners), refreshed=True)
         years = distinct_partitions(affected, F.year("month_start"))
         untouched = self.table.read(years).join(affected, _CELL, "left_anti")
         self.table.replace_partitions(untouched.unionByName(redone), years)

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.defaults import FEATURED_STATION, REDRAWN_EDITION, REPORT_YEAR
 from airshed.plans import assignment, cleaning, end_to_end, intake, loads, station_updates
 from airshed.plans.monthly_rollup import MonthlyRollup
 from airshed.plans.publishing import publish_readings
 from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.plans.yearly_archive import YearlyArchive, site_year_summary
-from airshed.reports.standard import FEATURED_STATION, REPORT_YEAR
 from airshed.sources.catalog import Namespace
 from airshed.sources.exports import read_export_texts
 from airshed.sources.jdbc import DatabaseTable
-from airshed.sources.network import REDRAWN_EDITION, NetworkFiles, read_boundary_edition
+from airshed.sources.network import NetworkFiles, read_boundary_edition
 from airshed.sources.parquet import read_table, read_tables, table_path
 from airshed.sources.published import PublishedTable
 from airshed.workspace import new_folder

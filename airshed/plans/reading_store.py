@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import nan_to_null
 from airshed.operators.aggregates import latest_per_key
+from airshed.operators.sizing import measured
 from airshed.schemas import MEASURES
+from airshed.session import side_by_side
 from airshed.sources.parquet import write_parquet
 from airshed.sources.published import PublishedTable, distinct_partitions
 from airshed.workspace import materialize
 
-_BUCKET = "id_bucket"
 _SMALLEST_ID_BLOCK = 65_536
 _FEWEST_BUCKETS = 64
 _MOST_BUCKETS = 65_536
+# A bucket is rewritten once its recent rows amount to this share of a block.
+_RECENT_SHARE = 1 / 8
 
 
 def missing_id_reason() -> Column:
     """Why a message can't be tied to a reading and a site; null if it can."""
-    return F.expr("CASE WHEN reading_id IS NULL THEN 'no_reading_id' WHEN site_id IS NULL THEN 'no_site_id' END")
+    return F.when(F.isnull("reading_id"), "no_reading_id").when(F.isnull("site_id"), "no_site_id")
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
@@ -41,13 +44,14 @@ class ReadingStore:
     A row from the first load has ``was_stored`` true, and no ``message_id`` until it is corrected.
     Because each row remembers its message, merges may come in any order and any number of times.
 
-    Blocks of consecutive ids are hashed into a fixed number of buckets. New readings have
-    neighbouring ids and so touch few buckets, and a correction finds its row even if it moves the
-    reading to another time or site.
+    Blocks of consecutive ids are hashed into buckets, so a correction finds its row even if it moves
+    the reading to another time or site. Corrections are scattered over all years, and rewriting every
+    bucket that one hits would be a full reload. So bucket b has its settled rows in ``part`` b and its
+    recent changes in the small part -b, and is rewritten only when those have piled up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PublishedTable(spark, path, _BUCKET)
+        self.table = PublishedTable(spark, path, "part")
 
     def load_if_absent(self, readings: DataFrame) -> None:
         """Fill a new store. One that exists keeps its rows and the corrections made to them."""
@@ -56,45 +60,62 @@ class ReadingStore:
         rows = readings.count()
         block = max(_SMALLEST_ID_BLOCK, math.ceil(rows / _MOST_BUCKETS))
         buckets = max(_FEWEST_BUCKETS, math.ceil(rows / block))
-        stored = readings.select(
-            "reading_id",
-            "site_id",
-            "date_time",
-            *nan_to_null(MEASURES),
-            F.lit(None).cast("bigint").alias("message_id"),
-            F.lit(True).alias("was_stored"),
-            _bucket(block, buckets).alias(_BUCKET),
+        settled = readings.select("reading_id", "site_id", "date_time", *nan_to_null(MEASURES)).withColumns(
+            {
+                "message_id": F.lit(None).cast("bigint"),
+                "was_stored": F.lit(True),
+                "hides_settled": F.lit(False),
+                "part": _bucket(block, buckets),
+            }
         )
-        self.table.replace(stored, block=block, buckets=buckets)
+        self.table.replace(settled, block=block, buckets=buckets)
 
     def pending(self, messages: DataFrame) -> DataFrame:
-        """The winning messages that are newer than what the store has, as the rows that they would become."""
+        """The winning messages that are newer than what the store has, as recent rows."""
         bucket = _bucket(**self.table.notes())
-        addressed = distinct_partitions(messages.dropna(subset=["reading_id", "site_id"]), bucket)
-        known = self.table.read(addressed).selectExpr("reading_id", "message_id AS applied_id", "was_stored")
+        ids = messages.dropna(subset=["reading_id", "site_id"]).select("reading_id")
+        addressed = distinct_partitions(ids, bucket)
+        known = (
+            self.table.read([*addressed, *(-part for part in addressed)])
+            .join(ids.distinct(), "reading_id", "left_semi")
+            .groupBy("reading_id")
+            .agg(
+                F.max("message_id").alias("applied_id"),
+                F.bool_or("was_stored").alias("was_stored"),
+                F.bool_or(F.col("part") > 0).alias("hides_settled"),
+            )
+        )
         return (
             winning_messages(messages)
             .join(known, "reading_id", "left")
             .where("applied_id IS NULL OR message_id > applied_id")
             .drop("applied_id")
-            .fillna({"was_stored": False})
-            .withColumn(_BUCKET, bucket)
+            .fillna(False, ["was_stored", "hides_settled"])
+            .withColumn("part", -bucket)
         )
 
     def merge(self, messages: DataFrame) -> None:
-        """Let each reading's winning message replace its whole row or add one.
-
-        Only buckets in which a row changes are rewritten, and they appear all at once.
-        """
+        """Let each reading's winning message replace its whole row or add one, all in one step."""
         changes = materialize(self.pending(messages), "changes")
-        changed = distinct_partitions(changes, _BUCKET)
-        if changed:
-            untouched = self.table.read(changed).join(changes.select("reading_id"), "reading_id", "left_anti")
-            self.table.replace_partitions(untouched.unionByName(changes), changed)
+        touched = distinct_partitions(changes, "part")
+        if not touched:
+            return
+        recent = _without(self.table.read(touched), changes).unionByName(changes)
+        piled_up = recent.groupBy("part").count().where(F.col("count") > self.table.notes()["block"] * _RECENT_SHARE)
+        rewritten = distinct_partitions(piled_up, -F.col("part"))
+        settles = F.abs("part").isin(rewritten)
+        rows = _overlaid(self.table.read(rewritten), recent).withColumns(
+            {
+                "part": F.when(settles, F.abs("part")).otherwise(F.col("part")),
+                "hides_settled": F.col("hides_settled") & ~settles,
+            }
+        )
+        self.table.replace_partitions(rows, [*touched, *rewritten])
 
     def read(self) -> DataFrame:
         """The store as it is now."""
-        return self.table.read().drop(_BUCKET)
+        rows = self.table.read()
+        return _overlaid(rows.where("part > 0"), rows.where("part < 0")).drop("hides_settled", "part")
 
 
 def upsert_feed(store: ReadingStore, messages: DataFrame, quarantine: str) -> DataFrame:
@@ -102,11 +123,22 @@ def upsert_feed(store: ReadingStore, messages: DataFrame, quarantine: str) -> Da
 
     Returns the whole store, with the ``action`` that each row has seen since the first load.
     """
-    write_parquet(unusable_messages(messages), quarantine)
-    store.merge(messages)
-    action = F.expr("CASE WHEN message_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END")
+    side_by_side(
+        messages.sparkSession,
+        lambda: write_parquet(unusable_messages(messages), quarantine),
+        lambda: store.merge(messages),
+    )
+    action = F.when(F.isnull("message_id"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return store.read().select("reading_id", action.alias("action"), "site_id", "date_time", *MEASURES)
 
 
 def _bucket(block: int, buckets: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64(reading_id DIV {block}), {buckets}))")
+    return F.expr(f"int(pmod(xxhash64(reading_id DIV {block}), {buckets})) + 1")
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(measured(others.select("reading_id")), "reading_id", "left_anti")
+
+
+def _overlaid(settled: DataFrame, recent: DataFrame) -> DataFrame:
+    return _without(settled, recent.where("hides_settled")).unionByName(recent)

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.defaults import CROP_END, CROP_START, LATE_AFTER_SECONDS
 from airshed.functions.times import parse_utc, seconds_between, utc
 from airshed.functions.values import is_finite
 from airshed.operators.ordering import slice_in_order, with_earlier_max
 from airshed.operators.quantiles import exact_quantiles
 from airshed.plans.assignment import locate_stations
-from airshed.plans.cleaning import CROP_END, CROP_START
-
-# A message is late if it arrives more than this long after its reading was taken.
-LATE_AFTER_SECONDS = 7_200
 
 
 def cleaning_outcomes(raw: DataFrame, start: str = CROP_START, end: str = CROP_END) -> DataFrame:
@@ -67,13 +64,13 @@ def feed_lateness(feed: DataFrame, late_after_seconds: float = LATE_AFTER_SECOND
     )
     medians = exact_quantiles(messages, ["site_id"], ["delay"], {"median_delay_seconds": 0.5})
     counts = (
-        with_earlier_max(messages, ["site_id"], "message_id", "date_time", "newest_so_far")
+        with_earlier_max(messages, ["site_id"], "message_id", ["date_time"])
         .groupBy("site_id")
         .agg(
             F.expr("sum(deliveries - 1) AS repeat_count"),
             F.max("delay").alias("max_delay_seconds"),
             F.count_if(F.col("delay") > late_after_seconds).alias("late_count"),
-            F.expr("count_if(date_time < newest_so_far) AS out_of_order_count"),
+            F.expr("count_if(date_time < earlier_date_time) AS out_of_order_count"),
         )
     )
     return counts.join(medians, "site_id").selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.quality import audits, integrity, profiles, sensors
 from airshed.schemas import MEASURES
 from airshed.sources.network import NetworkFiles
-from airshed.sources.parquet import read_table
+from airshed.sources.parquet import read_table, read_tables
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading ids that would break the primary key if the feed were appended to the store."""
-    return integrity.key_collisions(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "reading_feed"))
+    return integrity.key_collisions(*read_tables(spark, data_dir, "readings", "reading_feed"))
 
 
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

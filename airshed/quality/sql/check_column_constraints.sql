@@ -15,7 +15,8 @@ SELECT * FROM (
     SELECT 'stations', 'station_name', 'max_length', count(*), count(*) FILTER (length(station_name) > 45)
     FROM stations
     UNION ALL
-    SELECT 'constituencies', 'constituency_name', 'max_length', count(*), count(*) FILTER (length(constituency_name) > 45)
+    SELECT 'constituencies', 'constituency_name', 'max_length', count(*),
+           count(*) FILTER (length(constituency_name) > 45)
     FROM constituencies
     UNION ALL
     SELECT 'measure_dictionary', 'measure', 'max_length', count(*), count(*) FILTER (length(measure) > 45)

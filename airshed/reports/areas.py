@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.defaults import FIRST_EDITION, REDRAWN_EDITION, REDRAWN_FROM
 from airshed.functions.times import utc
 from airshed.functions.values import finite
 from airshed.operators.aggregates import mean_parts, merged_means
 from airshed.operators.asof import asof_join
 from airshed.operators.point_in_polygon import points_within
 from airshed.sources.boundaries import areas_of, parse_polygons
-from airshed.sources.network import FIRST_EDITION, REDRAWN_EDITION, REDRAWN_FROM
+from airshed.workspace import materialize
 
 _AREA = ["file_name", "edition"]
 
@@ -68,7 +69,7 @@ def area_means_over_time(
         .agg(F.count("*").alias("rows"), *mean_parts([measure]))
     )
     return (
-        points_within(stays, parse_polygons(boundary_files), ["edition"])
+        points_within(materialize(stays, "stays"), parse_polygons(boundary_files), ["edition"])
         .select("file_name", *stays.columns)
         .distinct()
         .groupBy(*_AREA, "year")

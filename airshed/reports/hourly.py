@@ -10,13 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airshed.defaults import VALID_DAY_HOURS
 from airshed.functions.times import day_of, day_of_hour, hour_number, hour_start, month_of
 from airshed.functions.values import is_finite
 from airshed.operators.aggregates import finite_means
 
-# A daily mean counts only if at least three quarters of the day's hours have a value.
-VALID_DAY_HOURS = 18
-
 
 class RollingSpan(NamedTuple):
     """A running mean over ``hours`` clock hours, given only if ``min_hours`` of them have a value."""

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.defaults import REPORT_YEAR
 from airshed.functions.sphere import EARTH_RADIUS_KM, great_circle_km, on_globe, position
 from airshed.functions.times import in_year
 from airshed.functions.values import is_finite
 from airshed.operators.aggregates import pearson
-from airshed.operators.proximity import pairs_within
+from airshed.operators.neighbours import pairs_within
 from airshed.reports.hourly import hourly_values
-from airshed.reports.standard import REPORT_YEAR
 
 # A station nearer than this to a cell's centre weighs no more than one at this distance.
 _NEAREST_KM = 0.1

@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.defaults import LOCAL_ZONE, NITROGEN_OXIDES
 from airshed.functions.times import bucket_length, day_of, time_bucket
 from airshed.functions.values import finite, is_finite
 from airshed.operators.aggregates import finite_means, mean_parts, merged_means, top_per_key
 from airshed.operators.quantiles import exact_quantiles
 from airshed.operators.reshape import finite_values
-from airshed.reports.standard import NITROGEN_OXIDES, with_station_names
+from airshed.reports.standard import with_station_names
 from airshed.schemas import MEASURES, quoted
 
 DASHBOARD_BUCKETS = ("6h", "1d", "1w", "1M", "3M", "1y")
-LOCAL_ZONE = "Europe/London"
 REPORTED_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98, "p99_8": 0.998}
 
 

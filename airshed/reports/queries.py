@@ -2,21 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import proximity
+from airshed.defaults import FEATURED_STATION, LOCAL_ZONE, REPORT_YEAR, RUSH_HOUR
+from airshed.operators.clusters import clusters_within
+from airshed.operators.neighbours import nearest_neighbours
 from airshed.plans.assignment import home_constituencies
-from airshed.reports import areas, history, hourly, neighbourhood, periods, sketches, standard, statistics, trends, views
+from airshed.reports import (
+    areas,
+    history,
+    hourly,
+    neighbourhood,
+    periods,
+    sketches,
+    standard,
+    statistics,
+    trends,
+    views,
+)
 from airshed.sources.network import NetworkFiles, read_measure_dictionary
 from airshed.sources.parquet import read_table, read_tables, table_path, write_parquet
 from airshed.workspace import new_folder
 
 
-def peak_nox_reading(spark: SparkSession, data_dir: str, year: int = standard.REPORT_YEAR) -> DataFrame:
+def peak_nox_reading(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """When and at which station the year's highest NOx value was recorded."""
     return standard.peak_reading(*read_tables(spark, data_dir, "readings", "stations"), "nox", year)
 
 
 def rush_hour_means(
-    spark: SparkSession, data_dir: str, year: int = standard.REPORT_YEAR, hour: int = standard.RUSH_HOUR
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, hour: int = RUSH_HOUR
 ) -> DataFrame:
     """Mean PM2.5 and volatile PM2.5 per station name at the morning traffic peak of one year."""
     return standard.rush_hour_means(*read_tables(spark, data_dir, "readings", "stations"), year=year, hour=hour)
@@ -28,7 +41,7 @@ def station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_station_means(
-    spark: SparkSession, data_dir: str, station_name: str = standard.FEATURED_STATION
+    spark: SparkSession, data_dir: str, station_name: str = FEATURED_STATION
 ) -> DataFrame:
     """Monthly means of NOx, NO2 and NO for one named station."""
     return standard.monthly_station_means(*read_tables(spark, data_dir, "readings", "stations"), station_name)
@@ -49,7 +62,7 @@ def readings_with_station_names(spark: SparkSession, data_dir: str) -> DataFrame
     return standard.with_station_names(*read_tables(spark, data_dir, "readings", "stations"))
 
 
-def readings_of_station(spark: SparkSession, data_dir: str, station_name: str = standard.FEATURED_STATION) -> DataFrame:
+def readings_of_station(spark: SparkSession, data_dir: str, station_name: str = FEATURED_STATION) -> DataFrame:
     """An extract of everything that the sites of one name have recorded."""
     return standard.readings_of_station(*read_tables(spark, data_dir, "readings", "stations"), station_name)
 
@@ -114,7 +127,7 @@ def downsample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.downsample_for_charts(read_table(spark, data_dir, "readings"))
 
 
-def daily_cycle_profile(spark: SparkSession, data_dir: str, zone: str = periods.LOCAL_ZONE) -> DataFrame:
+def daily_cycle_profile(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each site's pollution by local hour of day, weekdays apart from weekends."""
     return periods.daily_cycle_profile(read_table(spark, data_dir, "readings"), zone)
 
@@ -190,12 +203,12 @@ def constituency_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_stations(spark: SparkSession, data_dir: str, count: int = 3, radius_km: float = 10.0) -> DataFrame:
     """Each station's nearest neighbours, to cross-check it or stand in for it."""
-    return proximity.nearest_neighbours(read_table(spark, data_dir, "stations"), "site_id", count, radius_km)
+    return nearest_neighbours(read_table(spark, data_dir, "stations"), "site_id", count, radius_km)
 
 
 def station_clusters_by_distance(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
     """Local networks and road corridors: stations joined by chains of near neighbours."""
-    return proximity.clusters_within(read_table(spark, data_dir, "stations"), "site_id", radius_km)
+    return clusters_within(read_table(spark, data_dir, "stations"), "site_id", radius_km)
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +216,7 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.neighbour_correlation(*read_tables(spark, data_dir, "readings", "stations"))
 
 
-def pollution_grid(spark: SparkSession, data_dir: str, year: int = standard.REPORT_YEAR) -> DataFrame:
+def pollution_grid(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """A year's mean NO2 on a regular map grid, estimated from the stations nearby."""
     return neighbourhood.pollution_grid(*read_tables(spark, data_dir, "readings", "stations"), year=year)
 

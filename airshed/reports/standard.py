@@ -9,18 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.defaults import NITROGEN_OXIDES, PARTICLES, REPORT_YEAR, RUSH_HOUR
 from airshed.functions.times import in_year
 from airshed.functions.values import finite, nan_to_null
 from airshed.operators.aggregates import finite_means, latest_per_key, mean_parts, merged_means
 from airshed.operators.joins import join_dimension
 
-# What the reports are about unless told otherwise. The hour is the morning traffic peak, in UTC.
-REPORT_YEAR = 2022
-RUSH_HOUR = 8
-FEATURED_STATION = "Orrowmere Gate"
-PARTICLES = ("pm2_5", "vpm2_5")
-NITROGEN_OXIDES = ("nox", "no2", "no")
-
 
 def with_station_names(readings: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``station_name``. Rows of unlisted sites vanish unless ``how`` is ``"left"``."""

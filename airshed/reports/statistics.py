@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES
         .groupBy("a", "b")
         .agg(F.count("*").alias("pair_count"), pearson("value_a", "value_b").alias("correlation"))
     )
-    labels = ", ".join(f"({a}, {b}, '{first}', '{second}')" for (a, first), (b, second) in combinations(enumerate(names), 2))
-    pairs = readings.sparkSession.sql(f"SELECT * FROM VALUES {labels} AS pairs(a, b, measure_a, measure_b)")
+    numbered = combinations(enumerate(names), 2)
+    labels = [{"a": a, "b": b, "measure_a": first, "measure_b": second} for (a, first), (b, second) in numbered]
+    pairs = readings.sparkSession.createDataFrame(pa.Table.from_pylist(labels))
     return pairs.join(figures, ["a", "b"], "left").drop("a", "b").fillna(0, ["pair_count"])
 
 

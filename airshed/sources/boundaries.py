@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import area_name, without_byte_order_mark
-from airshed.operators.sizing import parsing_tasks
+from airshed.operators.sizing import busy_tasks
 from airshed.sources.texts import read_texts
 
 _RINGS = "array<array<array<double>>>"
@@ -26,7 +26,7 @@ _MEMBERS = f"""CASE try_variant_get(geometry, '$.type', 'string')
 _WELL_NESTED = """forall(members, rings -> size(rings) > 0 AND
     forall(rings, ring -> size(ring) > 0 AND
         forall(ring, corner -> abs(get(corner, 0)) + abs(get(corner, 1)) < double('infinity'))))"""
-_WITHOUT_HEIGHTS = "transform(rings, ring -> transform(ring, corner -> array(corner[0], corner[1])))"
+_WITHOUT_HEIGHTS = "transform(rings, ring -> transform(ring, corner -> struct(corner[0] AS x, corner[1] AS y)))"
 
 
 def read_boundary_folder(spark: SparkSession, folder: str, edition: int) -> DataFrame:
@@ -40,13 +40,13 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
 
     A file may hold a bare geometry, a Feature or a FeatureCollection. A Polygon is one polygon and
     a MultiPolygon one per member. Other or wrongly nested geometries and broken JSON give none.
-    ``rings`` is the outer ring and then the holes, each an array of ``[longitude, latitude]``.
+    ``rings`` is the outer ring and then the holes, each an array of ``(x, y)``: longitude, latitude.
     """
     file = ["file_name", "edition"]
     # Each step is a generator over an expression, so that the optimizer has no filter to push down
     # that would repeat the parsing.
     return (
-        boundary_files.repartition(parsing_tasks(boundary_files), *file)
+        boundary_files.repartition(busy_tasks(boundary_files), *file)
         .withColumn("geojson", without_byte_order_mark("geojson"))
         .selectExpr(*file, f"{_WRAPPED} AS wrapped")
         .selectExpr(*file, f"{_DOCUMENT} AS document")
@@ -60,8 +60,8 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
 def describe_boundaries(boundary_files: DataFrame, polygons: DataFrame) -> DataFrame:
     """What was read from each file: its area's name, counts of polygons, holes and points, and bounds."""
     bounds = {
-        f"{extreme}_{coordinate}": f"{extreme}(array_{extreme}(transform(corners, corner -> corner[{axis}])))"
-        for axis, coordinate in enumerate(("longitude", "latitude"))
+        f"{extreme}_{coordinate}": f"{extreme}(array_{extreme}(corners.{axis}))"
+        for axis, coordinate in (("x", "longitude"), ("y", "latitude"))
         for extreme in ("min", "max")
     }
     counts = {

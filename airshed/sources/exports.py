@@ -4,13 +4,13 @@ Spark's CSV reader binds all files of a folder to one header. Here each line is
 of its own file, with built-in expressions only.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import are_decimals, ascii_lower, file_stem, parse_whole_number, without_byte_order_mark
 from airshed.functions.times import parse_utc
 from airshed.operators.reshape import empty_frame
-from airshed.operators.sizing import parsing_tasks
+from airshed.operators.sizing import busy_tasks
 from airshed.schemas import CLEANED_READINGS, EXPORT_FILES, MEASURES, quoted
 from airshed.sources.parquet import is_parquet, read_parquet, stream_parquet
 from airshed.sources.texts import empty_files, read_texts, stream_texts
@@ -100,7 +100,7 @@ def _data_lines(export_files: DataFrame) -> DataFrame:
         .selectExpr("file_name", "lines", f"{_fields('header')} AS headings")
         .selectExpr("file_name", "lines", "size(headings) AS width", f"array({places}) AS places")
         .selectExpr("file_name", "width", "places", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
-        .repartition(parsing_tasks(export_files), "file_name", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+        .repartition(busy_tasks(export_files), "file_name", F.expr(f"line_no DIV {_BLOCK_LINES}"))
     )
 
 

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.defaults import FIRST_EDITION
 from airshed.operators.reshape import stack
 from airshed.sources import files
 from airshed.sources.boundaries import read_boundary_folder
 from airshed.sources.delimited import read_headed_csv, read_headerless_csv
 from airshed.sources.parquet import is_parquet, read_parquet, table_path
 
-# The editions of the constituency boundaries, and when the second took over.
-FIRST_EDITION = 2010
-REDRAWN_EDITION = 2024
-REDRAWN_FROM = "2024-06-01"
-
 # The constituency list is delivered with the name before the id.
 CONSTITUENCY_LIST: schemas.Schema = {"constituency_name": "string", "constituency_id": "bigint"}
 

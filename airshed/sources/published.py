@@ -34,6 +34,11 @@ class PublishedTable:
     path: str
     partition_column: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PublishedTable":
+        """A table that some job has published, split as that job splits it."""
+        return cls(spark, path, cls(spark, path)._listing()["partition_column"])
+
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return self._latest_version() > 0
@@ -109,8 +114,8 @@ class PublishedTable:
     def _publish(
         self, version: int, schema: Mapping[str, str], folders: Mapping[str, str], notes: Mapping[str, Any]
     ) -> None:
-        listing = json.dumps({"schema": schema, "folders": folders, "notes": notes}, indent=1)
-        files.publish_text(self.spark, f"{self.path}/_versions", f"{version}.json", listing)
+        listing = {"schema": schema, "partition_column": self.partition_column, "folders": folders, "notes": notes}
+        files.publish_text(self.spark, f"{self.path}/_versions", f"{version}.json", json.dumps(listing, indent=1))
 
     def _listing(self, version: int | None = None) -> dict[str, Any]:
         version = self._latest_version() if version is None else version

@@ -1,16 +1,17 @@
 """Alerts that are raised when a site's NO2 climbs too high and cleared once the air has recovered."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import day_number
 from airshed.functions.values import is_finite
 from airshed.operators.joins import join_dimension
-from airshed.operators.runs import collapse_runs
+from airshed.operators.ordering import slice_in_order, with_earlier_max
 from airshed.sources.published import PublishedTable
 from airshed.streaming.job import BatchLog, StreamJob, feed_columns, is_on_time
 from airshed.workspace import materialize
 
+_VALUES = feed_columns("message_id", "site_id", "date_time", "no2")
 _ALERTS = {
     "site_id": "bigint",
     "opened_at": "timestamp_ntz",
@@ -28,27 +29,26 @@ def alerts_of(values: DataFrame, raise_above: float, clear_below: float) -> Data
     A value above ``raise_above`` opens an alert, and the first later one below ``clear_below`` closes
     it. A value in between changes nothing.
     """
-
-    def same_state(previous: Column, current: Column) -> Column:
-        return current["high"].isNull() | (current["high"] == previous["high"])
-
-    high = F.when(F.col("no2") > raise_above, True).when(F.col("no2") < clear_below, False)
-    # A spell begins with a value that decides the state, and goes on while that can't have changed.
-    spells = collapse_runs(
-        values.withColumn("high", high), ["site_id"], "date_time", ["high"], same_state, {"no2": F.max}, chunk="1h"
-    ).selectExpr(
-        "site_id",
-        "first.date_time",
-        "first.high",
-        "if(first.high, row_count, 0) AS value_count",
-        "if(first.high, no2, null) AS peak_no2",
+    marked = values.withColumns(
+        {
+            "high_at": F.when(F.col("no2") > raise_above, F.col("date_time")),
+            "low_at": F.when(F.col("no2") < clear_below, F.col("date_time")),
+        }
     )
-    # An alert is a series of high spells, with the low one that ends it.
-    totals = {"value_count": F.sum, "peak_no2": F.max}
+    in_order = slice_in_order(marked, ["site_id", "date_time"])
+    last_high, last_low = F.greatest("high_at", "earlier_high_at"), F.greatest("low_at", "earlier_low_at")
+    # From just after one low value up to the next there is at most one alert.
     return (
-        collapse_runs(spells, ["site_id"], "date_time", ["high"], lambda previous, _: previous["high"], totals, chunk="1h")
-        .where("first.high")
-        .selectExpr("site_id", "first.date_time AS opened_at", "if(last.high, null, last.date_time) AS closed_at", *totals)
+        with_earlier_max(in_order, ["site_id"], "date_time", ["high_at", "low_at"])
+        .groupBy("site_id", "earlier_low_at")
+        .agg(
+            F.min("high_at").alias("opened_at"),
+            F.max("low_at").alias("closed_at"),
+            F.count_if(last_high == F.greatest(last_high, last_low)).alias("value_count"),
+            F.max("no2").alias("peak_no2"),
+        )
+        .dropna(subset=["opened_at"])
+        .select(*_ALERTS)
     )
 
 
@@ -64,7 +64,7 @@ class ThresholdAlerts(StreamJob):
             raise ValueError("An alert must clear at or below the level that raises it.")
         super().__init__(spark, folder)
         self.levels = (raise_above, clear_below)
-        self.values = BatchLog(spark, f"{folder}/values", feed_columns("message_id", "site_id", "date_time", "no2"), "date_time")
+        self.values = BatchLog(spark, f"{folder}/values", _VALUES, dated_by="date_time")
         self.alerts = PublishedTable(spark, f"{folder}/alerts", "closed_day")
         self.alerts.create_if_absent(_ALERTS | {"closed_day": "int"})
 

@@ -5,10 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import NITROGEN_OXIDES
 from airshed.functions.times import day_number, day_of, hour_number, hour_start, month_number
 from airshed.functions.values import finite, is_finite, nan_to_null
 from airshed.operators.aggregates import latest_per_key, mean_parts
-from airshed.reports.standard import NITROGEN_OXIDES
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
 from airshed.sources.published import PublishedTable, distinct_partitions
@@ -27,8 +27,9 @@ class LatestBySite(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.dashboard.read()
-        messages = batch.dropna(subset=["date_time"]).select("site_id", "message_id", "date_time", *nan_to_null(MEASURES))
-        latest = latest_per_key(messages.unionByName(shown.drop("station_name")), ["site_id"], ["date_time", "message_id"])
+        messages = batch.select("site_id", "message_id", "date_time", *nan_to_null(MEASURES))
+        contenders = messages.dropna(subset=["date_time"]).unionByName(shown.drop("station_name"))
+        latest = latest_per_key(contenders, ["site_id"], ["date_time", "message_id"])
         self.dashboard.replace(latest.join(self.stations, "site_id").select(*shown.columns))
 
     def result(self) -> DataFrame:
@@ -69,7 +70,11 @@ class DailyMeans(StreamJob):
     def _daily_totals(messages: DataFrame) -> DataFrame:
         return (
             messages.groupBy("site_id", day_of("date_time").alias("day"))
-            .agg(F.count("*").alias("message_count"), *mean_parts(NITROGEN_OXIDES), F.max(finite("no2")).alias("max_no2"))
+            .agg(
+                F.count("*").alias("message_count"),
+                *mean_parts(NITROGEN_OXIDES),
+                F.max(finite("no2")).alias("max_no2"),
+            )
             .withColumn("day_number", day_number("day"))
         )
 
@@ -92,7 +97,8 @@ class SlidingAreaMeans(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.values.admit(batch.dropna(subset=["site_id", "date_time"]).where(is_finite("no2")), batch_id)
-        _add_to_totals(self.windows, self._window_shares(fresh), ["constituency_id", "window_start"], self._TOTALS, batch_id)
+        shares = self._window_shares(fresh)
+        _add_to_totals(self.windows, shares, ["constituency_id", "window_start"], self._TOTALS, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import CROP_START
 from airshed.functions.times import utc
 from airshed.functions.values import nan_to_null
 from airshed.operators.asof import asof_join
-from airshed.plans.cleaning import CROP_START
 from airshed.plans.reading_store import ReadingStore, missing_id_reason, unusable_messages
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
@@ -74,7 +74,8 @@ class LabelWithStations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, station_versions: DataFrame):
         super().__init__(spark, folder)
         self.versions = station_versions.select("site_id", "created_at", *self._LABELS)
-        self.labelled = MessageLog(spark, f"{folder}/labelled", feed_columns("site_id", "date_time", "no2") | self._LABELS)
+        columns = feed_columns("site_id", "date_time", "no2") | self._LABELS
+        self.labelled = MessageLog(spark, f"{folder}/labelled", columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         messages = batch.dropna(subset=["site_id", "date_time"]).select(

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.defaults import LATE_AFTER_SECONDS
 from airshed.functions.times import day_number
 from airshed.operators.reshape import empty_frame
-from airshed.quality.audits import LATE_AFTER_SECONDS
 from airshed.schemas import READING_FEED, Schema, ddl
 from airshed.sources import files
 from airshed.sources.published import PublishedTable, distinct_partitions

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import CROP_START
 from airshed.functions.times import utc
-from airshed.plans.cleaning import CROP_START
 from airshed.schemas import CLEANED_READINGS
 from airshed.session import side_by_side
 from airshed.sources.exports import bad_lines, empty_exports, parse_export_lines, stream_export_texts

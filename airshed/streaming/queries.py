@@ -5,9 +5,10 @@ Each writes to a new place in the shared folder and returns its main table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.defaults import REDRAWN_EDITION
 from airshed.plans.assignment import home_constituencies
 from airshed.schemas import READING_FEED
-from airshed.sources.network import REDRAWN_EDITION, NetworkFiles
+from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import read_table, stream_parquet, table_path
 from airshed.streaming.alerts import ThresholdAlerts
 from airshed.streaming.dashboards import DailyMeans, LatestBySite, SlidingAreaMeans

@@ -41,9 +41,10 @@ class SensorSessions(StreamJob):
             F.max("received_at").alias("last_received"),
             F.count("*").alias("message_count"),
         )
-        days = self.sessions.partitions_from(fresh.select((F.col("received_at") - self.silence).alias("reach")), day_number("reach"))
+        reaching = fresh.withColumn("reach", F.col("received_at") - self.silence)
+        days = self.sessions.partitions_from(reaching, day_number("reach"))
         joined = self._join_up(stretches.select(*_SESSIONS).unionByName(self.sessions.read(days).select(*_SESSIONS)))
-        self.sessions.replace_partitions(joined.withColumn("last_day", day_number("last_received")), days, batch_id=batch_id)
+        self.sessions.replace_partitions(joined, days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(*_SESSIONS)
@@ -60,4 +61,5 @@ class SensorSessions(StreamJob):
                 F.max("last_received").alias("last_received"),
                 F.sum("message_count").alias("message_count"),
             )
+            .withColumn("last_day", day_number("last_received"))
         )

@@ -137,7 +137,8 @@ def _times(rng: random.Random, site: int) -> list[datetime | None]:
 def _readings(rng: random.Random) -> list[dict]:
     rows = [{"site_id": site, "date_time": time, **_measures(rng)} for site in SITES for time in _times(rng, site)]
     for row in rows:
-        if row["site_id"] == 102 or (row["date_time"] and abs(row["date_time"] - at("2022-01-01")) < timedelta(hours=6)):
+        over_new_year = row["date_time"] and abs(row["date_time"] - at("2022-01-01")) < timedelta(hours=6)
+        if over_new_year or row["site_id"] == 102:
             row["no2"] = 120.5
     rows += rng.sample(rows, 50)
     rng.shuffle(rows)
@@ -161,7 +162,8 @@ def _feed(rng: random.Random, readings: list[dict]) -> list[dict]:
             stored = rng.choice(readings)
             message |= rng.choice([stored, {"reading_id": stored["reading_id"]}])
         if rng.random() < 0.08:
-            message |= rng.choice([{"reading_id": None}, {"site_id": None}, {"date_time": None}, {"date_time": at("2000-01-01")}])
+            gaps = [{"reading_id": None}, {"site_id": None}, {"date_time": None}]
+            message |= rng.choice([*gaps, {"date_time": at("2000-01-01")}])
         messages.append(message)
     messages += rng.choices(messages, k=120)
     rng.shuffle(messages)
@@ -170,9 +172,9 @@ def _feed(rng: random.Random, readings: list[dict]) -> list[dict]:
 
 def _time_text(rng: random.Random, time: datetime | None) -> str | None:
     if time is None or rng.random() < 0.04:
-        unreadable = ["", "n/a", "2022-02-30 08:00:00", "2022-03-01 24:00:00", "2022-03-01 08:00", " 2022-03-01 08:00:00"]
+        unreadable = ["2022-02-30 08:00:00", "2022-03-01 24:00:00", "2022-03-01 08:00", " 2022-03-01 08:00:00"]
         at_the_crop = ["2023-10-22 00:00:00.999Z", "2023-10-22 00:00:01", "2015-01-01 01:00:00+01:00"]
-        return rng.choice([None, "2022-03-01 08:00:00+0100", *unreadable, *at_the_crop])
+        return rng.choice([None, "2022-03-01 08:00:00+0100", "", "n/a", *unreadable, *at_the_crop])
     return time.isoformat(rng.choice(" T")) + rng.choice(["", "Z", "+00:00", "+01:00", "-03:30"])
 
 
@@ -189,10 +191,10 @@ def _raw_readings(rng: random.Random, readings: list[dict]) -> list[dict]:
 
 
 def _export_files(rng: random.Random, readings: list[dict]) -> list[tuple]:
-    many = ["PM2_5,Site_ID,Date_Time,ObjectId2,VPM2_5"] + [
-        f"{number % 90}.5,{row['site_id']},{_time_text(rng, row['date_time']) or ''},{number},{rng.choice(['', 'NaN', '-2'])}"
-        for number, row in enumerate(rng.sample(readings, 1000))
-    ]
+    many = ["PM2_5,Site_ID,Date_Time,ObjectId2,VPM2_5"]
+    for number, row in enumerate(rng.sample(readings, 1000)):
+        time, volatile = _time_text(rng, row["date_time"]) or "", rng.choice(["", "NaN", "-2"])
+        many.append(f"{number % 90}.5,{row['site_id']},{time},{number},{volatile}")
     odd = [
         '"note",objectid2,SITE_ID,date_time,NO2,ObjectId',
         f'"iced, ""badly""",{BIG_ID},101.0,"2022-03-01T08:00:00.5Z",1e2,junk',

@@ -76,7 +76,7 @@ def network(delivery):
 
 
 def assert_standard_reports(report):
-    assert_rows(report("peak"), [(at("2021-12-01 08:00"), "Mill Road", 500), (at("2022-01-10 08:00"), "Mill Road", 500)])
+    assert_rows(report("peak"), [(at(f"{day} 08:00"), "Mill Road", 500) for day in ("2021-12-01", "2022-01-10")])
     assert_rows(report("rush_hour"), [("Mill Road", 10, 3), ("Quay Side", 8, 1), ("St Anne's", None, None)])
     assert_rows(report("all_time"), [("Mill Road", 11, 2), ("Quay Side", 8, 1), ("St Anne's", 3, None)])
     assert report("monthly").collect() == [(12, 2021, 500, 100, 400), (1, 2022, 210, 90, 180), (1, 2015, 10, 4, 6)]

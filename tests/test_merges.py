@@ -1,15 +1,13 @@
 """Changing stored tables: in several deliveries, out of order, twice over, and after a stop."""
 
-import pytest
-
 from airshed import commands
 from airshed.definitions import sql_definition
 from airshed.plans.monthly_rollup import MonthlyRollup
 from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.plans.station_updates import apply_station_log
 from airshed.plans.yearly_archive import YearlyArchive
-from airshed.schemas import READING_FEED
-from airshed.sources.parquet import read_table, read_tables, table_path
+from airshed.schemas import READINGS, READING_FEED
+from airshed.sources.parquet import read_tables, table_path
 from airshed.sources.published import PublishedTable
 from tests.building import frame, write_table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_frames
@@ -48,13 +46,25 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_writes_nothing(spark
     assert_matches_sql(spark.read.parquet(quarantine).select("message_id"), awkward_data, unusable)
 
 
-def test_a_correction_rewrites_only_its_own_bucket(spark, awkward_data, tmp_path):
+def test_a_bucket_is_rewritten_only_once_its_changes_have_piled_up(spark, tmp_path):
+    def merge(message_id, reading_ids):
+        rows = [{"message_id": message_id, "reading_id": number, "site_id": message_id} for number in reading_ids]
+        store.merge(frame(spark, READING_FEED, rows))
+        return store.read().groupBy("site_id", "was_stored").count()
+
     store = ReadingStore(spark, str(tmp_path))
-    store.load_if_absent(read_table(spark, awkward_data, "readings"))
-    store.merge(frame(spark, READING_FEED, [{"message_id": 1, "reading_id": -500, "site_id": 7}]))
-    assert len(store.table.partitions()) > 5
-    assert len(store.table.superseded_folders()) == 1
-    assert_rows(store.read().where("reading_id = -500").select("site_id", "no2", "was_stored"), [(7, None, True)])
+    store.load_if_absent(frame(spark, READINGS, [(0, 0), (1, 0), (2, 0), (70_000, 0)]))
+    loaded_files = set(store.read().inputFiles())
+    assert_rows(merge(5, [1, 3]), [(0, True, 3), (5, True, 1), (5, False, 1)])
+    assert loaded_files < set(store.read().inputFiles())
+
+    settled = [(0, True, 2), (5, True, 1), (4, True, 1), (4, False, 9_996)]
+    assert_rows(merge(4, range(1, 10_000)), [*settled, (5, False, 1)])
+    assert len(loaded_files & set(store.read().inputFiles())) == 1
+    assert min(store.table.partitions()) > 0
+
+    for message_id in (6, 7):
+        assert_rows(merge(message_id, [3]), [*settled, (message_id, False, 1)])
 
 
 def test_refreshing_a_summary_again_changes_nothing(spark, awkward_data, tmp_path):
@@ -85,7 +95,7 @@ def test_a_reload_replaces_one_year_and_no_file_of_another(spark, awkward_data,
     assert set(archive.read().inputFiles()) == other_years
 
 
-def test_a_stopped_station_update_loses_nothing_and_a_repeated_one_changes_nothing(spark, awkward_data, tmp_path, stopping):
+def test_a_stopped_station_update_loses_nothing_and_a_rerun_changes_nothing(spark, awkward_data, tmp_path, stopping):
     stations, log = read_tables(spark, awkward_data, "stations", "station_versions")
     table = PublishedTable(spark, str(tmp_path))
     table.replace(stations)

@@ -123,8 +123,9 @@ def test_four_site_types_explain_most_of_the_differences(readings):
 
 
 def test_shape_separates_sites_and_level_does_not(spark):
+    start = at("2022-01-01")
     rows = [
-        {"site_id": site, "date_time": at("2022-01-01") + timedelta(hours=hour), "no2": level * (1 + (hour % 24 == peak))}
+        {"site_id": site, "date_time": start + timedelta(hours=hour), "no2": level * (1 + (hour % 24 == peak))}
         for site, level, peak in [(1, 10, 8), (2, 10, 17), (3, 70, 8), (4, 3, 17), (5, -4, 8)]
         for hour in range(120)
     ]

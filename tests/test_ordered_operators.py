@@ -32,7 +32,8 @@ def series_by_key(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
     facts = frame(spark, EVENTS, events(500, 1))
-    dimension = frame(spark, {"key": "bigint", "label": "string"}, [(1, "a"), (1, "b"), (2, "c"), (9, "d"), (None, "e")])
+    labels = [(1, "a"), (1, "b"), (2, "c"), (9, "d"), (None, "e")]
+    dimension = frame(spark, {"key": "bigint", "label": "string"}, labels)
     assert_same_frames(join_dimension(facts, dimension, ["key"], how), facts.join(dimension, "key", how))
 
 
@@ -72,13 +73,12 @@ def test_runs_are_the_same_wherever_chunks_end(spark, chunk, min_rows):
         "time",
         ["value"],
         lambda previous, current: previous["value"].eqNullSafe(current["value"]),
-        {"id": F.sum},
         min_rows,
         chunk,
     )
     assert_rows(
-        found.selectExpr("key", "first.time AS first", "last.time AS last", "row_count", "id"),
-        [(run[0][1], run[0][2], run[-1][2], len(run), sum(row[0] for row in run)) for run in runs if len(run) >= min_rows],
+        found.selectExpr("key", "first.time AS first", "last.time AS last", "row_count"),
+        [(run[0][1], run[0][2], run[-1][2], len(run)) for run in runs if len(run) >= min_rows],
     )
 
 
@@ -104,7 +104,7 @@ def test_numbers_and_running_maxima_carry_across_slices(spark, without_coalescin
     sliced = slice_in_order(frame(spark, EVENTS, rows), ["key", "id"])
     assert len(sliced.inputFiles()) > 4
     assert_rows(
-        with_earlier_max(sliced, ["key"], "id", "value", "so_far").select("id", "so_far"),
+        with_earlier_max(sliced, ["key"], "id", ["value"]).select("id", "earlier_value"),
         [(row[0], max((other[3] for other in rows[: row[0]] if other[1] == row[1]), default=None)) for row in rows],
     )
     assert first_rows(frame(spark, EVENTS, rows), ["id"], ALL_ROWS).where("row_no != id + 1").isEmpty()

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airshed import schemas
+from airshed import commands, schemas
 from airshed.operators.constraints import Constraints
 from airshed.operators.reshape import stack
 from airshed.sources import network
@@ -104,7 +104,7 @@ def test_only_well_formed_polygons_are_read(spark):
         json.dumps({"type": "MultiLineString", "coordinates": [ring]}),
     ]
     files = frame(spark, schemas.BOUNDARY_FILES, [(str(number), 1, text) for number, text in enumerate(texts)])
-    assert parse_polygons(files).select("file_name", "rings").collect() == [("0", [[corner[:2] for corner in ring]])]
+    assert parse_polygons(files).select("file_name", "rings").collect() == [("0", [[(x, y) for x, y, _ in ring]])]
 
 
 def test_stacking_matches_columns_by_name_and_keeps_repeats(spark):
@@ -163,7 +163,8 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert_rows(before, original)
     assert table.read([-1]).inputFiles() == kept_files
     assert table.notes() == {"origin": "test", "batch_id": 1}
-    assert sorted(Path(folder).name for folder in table.superseded_folders()) == ["part=2", "part=3"]
+    superseded = commands.superseded(spark, str(tmp_path)).collect()
+    assert sorted(Path(row["folder"]).name for row in superseded) == ["part=2", "part=3"]
 
 
 def test_a_failed_write_leaves_the_last_of_many_versions(spark, tmp_path):

@@ -8,9 +8,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from airshed.operators.clusters import clusters_within
 from airshed.operators.components import connected_components
+from airshed.operators.neighbours import nearest_neighbours, pairs_within
 from airshed.operators.point_in_polygon import locate_points
-from airshed.operators.proximity import clusters_within, nearest_neighbours, pairs_within
 from airshed.schemas import BOUNDARY_FILES
 from airshed.sources.boundaries import parse_polygons
 from tests.building import frame
@@ -122,7 +123,8 @@ def test_clusters_are_exact(scatter, radius_km):
     points, distances = scatter
     labels = lowest_connected(range(len(distances)), np.argwhere(distances <= radius_km).tolist())
     sizes = np.bincount(list(labels.values()))
-    assert_rows(clusters_within(points, "id", radius_km), [(node, label, sizes[label]) for node, label in labels.items()])
+    expected = [(node, label, sizes[label]) for node, label in labels.items()]
+    assert_rows(clusters_within(points, "id", radius_km), expected)
 
 
 def test_each_pair_within_reach_is_found_once(scatter):

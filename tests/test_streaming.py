@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airshed.defaults import REDRAWN_EDITION
 from airshed.definitions import sql_definition
 from airshed.plans.assignment import home_constituencies
 from airshed.schemas import READING_FEED
-from airshed.sources.network import REDRAWN_EDITION, NetworkFiles
+from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import read_table, stream_parquet
 from airshed.sources.published import PublishedTable
 from airshed.streaming.alerts import ThresholdAlerts
@@ -135,7 +136,8 @@ def test_a_late_message_joins_two_sessions_and_leaves_older_ones_unwritten(spark
     oldest_file = min(job.result().inputFiles())
 
     job.apply(messages(spark, (4, "2025-01-02 00:30", 1.0)), 1)
-    assert_rows(job.result().select("last_received", "message_count"), [(at("2024-12-01"), 1), (at("2025-01-02 01:00"), 3)])
+    sessions = job.result().select("last_received", "message_count")
+    assert_rows(sessions, [(at("2024-12-01"), 1), (at("2025-01-02 01:00"), 3)])
     assert oldest_file in job.result().inputFiles()
 
 
