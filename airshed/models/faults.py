@@ -24,6 +24,7 @@ def sensor_faults(
     stations: DataFrame,
     deviations: float = 4.0,
     block_hours: int = 6,
+    min_blocks: int = 2,
     learning_blocks: int = 20,
 ) -> DataFrame:
     """Periods in which a measure stays far above or far below what is expected of it.
@@ -33,9 +34,9 @@ def sensor_faults(
     and so is not flagged.
 
     Time is cut into blocks of ``block_hours``. For every site and comparison with ``learning_blocks``
-    that look normal, a line is fitted to them. A period is a series of blocks that lie more than
-    ``deviations`` times the usual scatter to one side of that line. Its ``score`` is their mean such
-    distance, negative if the instrument reads low; ``period_end`` is exclusive.
+    that look normal, a line is fitted to them. A period is a series of ``min_blocks`` or more that lie
+    over ``deviations`` times the usual scatter to one side of that line. Its ``score`` is their mean
+    such distance, negative if the instrument reads low; ``period_end`` is exclusive.
     """
     scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, learning_blocks)
     suspect = scored.where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
@@ -49,8 +50,10 @@ def sensor_faults(
             concentration(F.avg("level")).alias("observed_value"),
             concentration(F.avg("expected")).alias("expected_value"),
             F.avg("score").alias("score"),
+            F.count("*").alias("blocks"),
         )
-        .drop("too_high", "period")
+        .where(F.col("blocks") >= min_blocks)
+        .drop("too_high", "period", "blocks")
     )
 
 

@@ -16,7 +16,7 @@ from airshed.workspace import materialize
 # Real air rarely changes by more than this within an hour, on the logarithmic scale; glitches do.
 _LARGEST_STEP = 0.8
 
-_HOURLY_FEATURES = ("last_step", "above_recent", "own_step", "own_level")
+_HOURLY_FEATURES = ("last_step", "above_usual", "own_step", "own_level")
 _DAILY_FEATURES = ("yesterday", "last_evening", "last_week", "weekend", "weekend_before", "season_sin", "season_cos")
 
 
@@ -24,7 +24,7 @@ def forecast_next_hour(readings: DataFrame, training_end: str = TRAINING_END, zo
     """Each site's hourly NO2 from ``training_end`` on, as forecast from the hours before.
 
     There is one linear model for each local hour of weekdays and of weekends. It gives the step from
-    the previous hour out of the step before, the distance from the last day's level, and what this
+    the previous hour out of the step before, the distance from the site's usual level, and what this
     site has so far done at this hour. An hour for which nothing was learned repeats the previous one.
     """
     examples = materialize(_hourly_examples(readings, zone), "hourly_examples")
@@ -65,7 +65,7 @@ def _hourly_examples(readings: DataFrame, zone: str) -> DataFrame:
             {
                 "previous_hour": F.lag("hour").over(site_hours()),
                 "previous_no2": F.lag("no2").over(site_hours()),
-                "recent": F.avg("level").over(site_hours().rangeBetween(-24, -1)),
+                "usual": F.avg("level").over(site_hours().rowsBetween(Window.unboundedPreceding, -1)),
                 **{f"level_{back}": F.lag("level", back).over(site_hours()) for back in (1, 2, 3)},
             }
         )
@@ -75,10 +75,10 @@ def _hourly_examples(readings: DataFrame, zone: str) -> DataFrame:
             {
                 "step": bounded(F.col("level") - F.col("base")),
                 "last_step": bounded(F.col("base") - two),
-                "above_recent": bounded(F.col("base") - F.col("recent")),
+                "above_usual": bounded(F.col("base") - F.col("usual")),
             }
         )
-        .withColumns({"own_step": habit("step"), "own_level": habit("above_recent"), "actual_no2": F.col("no2")})
+        .withColumns({"own_step": habit("step"), "own_level": habit("above_usual"), "actual_no2": F.col("no2")})
         .select("site_id", "hour_start", "actual_no2", "previous_no2", "slot", "base", "step", *_HOURLY_FEATURES)
     )
 

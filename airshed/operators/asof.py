@@ -11,6 +11,7 @@ from airshed.operators.aggregates import latest_per_key
 from airshed.operators.joins import SALT, salt_hot_keys
 from airshed.operators.reshape import stack
 from airshed.operators.sizing import fits_broadcast
+from airshed.workspace import materialize
 
 # Up to this many versions of a key, trying them all is cheaper than sorting the facts.
 SHORT_HISTORY = 256
@@ -32,6 +33,7 @@ def asof_join(
     tie_break: str = "version_id",
     inclusive: bool = False,
     chunk: str = "1d",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Add to every fact the columns of its key's newest version from before the fact's ``time``.
 
@@ -41,7 +43,8 @@ def asof_join(
 
     A small log of short histories is broadcast, and the facts are not shuffled. Otherwise facts and
     versions are sorted together in pieces of one key and one ``chunk`` of time, which takes the
-    same effort however many versions a key has.
+    same effort however many versions a key has. That reads the facts twice, so they are written out
+    first if they are ``costly_facts`` to compute.
     """
     details = [name for name in versions.columns if name not in (*keys, valid_from)]
     log = versions.dropna(subset=[*keys, valid_from]).select(
@@ -54,7 +57,7 @@ def asof_join(
     if fits_broadcast(log) and log.groupBy(*keys).count().where(f"count > {SHORT_HISTORY}").isEmpty():
         joined = _look_up(facts, log, match)
     else:
-        joined = _sort_together(facts, log, match, chunk)
+        joined = _sort_together(materialize(facts, "facts") if costly_facts else facts, log, match, chunk)
     return joined.select(*facts.columns, "_version.*")
 
 
@@ -77,8 +80,8 @@ def _sort_together(facts: DataFrame, log: DataFrame, match: _Match, chunk: str)
     facts = facts.withColumn("_chunk", time_bucket(match.time, chunk))
     log = latest_per_key(log, [*match.keys, "_from"], ["_rank"]).drop("_rank")
     log = log.withColumn("_chunk", time_bucket("_from", chunk))
-    log = log.unionByName(_carried_in(facts, log, match.keys))
-    facts, log = salt_hot_keys(facts, log, piece)
+    sizes = materialize(facts.groupBy(*piece).count(), "chunk_sizes")
+    facts, log = salt_hot_keys(facts, log.unionByName(_carried_in(sizes, log, match.keys)), piece, sizes)
 
     is_fact = F.col("_version").isNull()
     so_far = (
@@ -91,8 +94,8 @@ def _sort_together(facts: DataFrame, log: DataFrame, match: _Match, chunk: str)
     return timeline.withColumns({"_is_fact": is_fact, "_version": in_force}).where("_is_fact")
 
 
-def _carried_in(facts: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and chunk that has facts, the last version from any earlier chunk.
+def _carried_in(chunks: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of these keys' ``chunks``, the last version from any earlier chunk.
 
     The window sees at most two rows per chunk, so the calendar bounds it and the data does not.
     """
@@ -104,7 +107,7 @@ def _carried_in(facts: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFr
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack([facts.select(*piece).distinct(), closing])
+        stack([chunks.select(*piece), closing])
         .withColumn("_carried", F.last("_closing", ignorenulls=True).over(earlier))
         .where("_closing IS NULL AND _carried IS NOT NULL")
         .select(*piece, "_carried.*")

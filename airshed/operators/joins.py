@@ -26,14 +26,15 @@ def join_dimension(
 
 
 def salt_hot_keys(
-    facts: DataFrame, partners: DataFrame, keys: Sequence[str]
+    facts: DataFrame, partners: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both tables that splits every hot key of ``facts`` into fair shares.
 
     Each fact gets one salt, from a hash of its values so that a retried task gives the same one.
-    Partners of a hot key are repeated once for each of its salts.
+    Partners of a hot key are repeated once for each of its salts. ``sizes`` saves a pass over the
+    facts if the caller already has their ``count`` per key.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if sizes is None else sizes, keys))
 
     def with_salt_count(frame: DataFrame) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -47,13 +48,11 @@ def salt_hot_keys(
     )
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one share of the rows, with how many shares each holds.
 
     There are four shares per shuffle partition, so there can never be more hot keys than that.
     """
-    shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = facts.groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys]).count()
-    total = sizes.select(F.sum("count")).scalar()
-    salts = F.ceil(F.col("count") / total * shares)
-    return sizes.withColumn("_salts", salts).where("_salts > 1").drop("count")
+    shares = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("count") / sizes.select(F.sum("count")).scalar() * shares)
+    return sizes.select(*[F.col(key).alias(f"_hot_{key}") for key in keys], salts.alias("_salts")).where("_salts > 1")

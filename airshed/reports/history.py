@@ -35,7 +35,7 @@ def constituency_means_at_the_time(
     memberships = station_versions.select("site_id", "created_at", "version_id", "constituency_id")
     placed = asof_join(facts, memberships, ["site_id"]).drop("version_id").dropna(subset=["constituency_id"])
     return (
-        asof_join(placed, constituency_versions, ["constituency_id"])
+        asof_join(placed, constituency_versions, ["constituency_id"], costly_facts=True)
         .groupBy("constituency_id", "constituency_name", F.year("date_time").alias("year"))
         .agg(
             F.count("*").alias("reading_count"),

@@ -97,6 +97,7 @@ class Namespace:
         return conform(frame, dict(self.read(table).dtypes))
 
     def _drop(self, table: str) -> None:
+        files.check_replaceable(self.spark, self._folder(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
 
     def _qualified(self, table: str) -> str:

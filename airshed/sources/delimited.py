@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airshed.functions.text import parse_whole_number
 from airshed.functions.times import parse_utc
 from airshed.schemas import Schema, ddl
+from airshed.sources.files import check_replaceable
 
 # RFC 4180: UTF-8, inner quotes doubled, white space significant.
 _DIALECT = {
@@ -60,6 +61,7 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: Schema, free_tex
 
 def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     """Replace the folder at ``path`` by CSV files, with numbers in full precision and times in UTC."""
+    check_replaceable(frame.sparkSession, path)
     as_text = {name: F.col(name).cast("string") for name, kind in frame.dtypes if kind == "timestamp_ntz"}
     frame.withColumns(as_text).write.mode("overwrite").options(**_DIALECT).csv(path, header=header)
 

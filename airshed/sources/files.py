@@ -1,9 +1,13 @@
 """The few file-system calls that jobs need, on whatever storage Hadoop can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Data files, markers, their checksums, unfinished writes and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_).*|\.spark-staging-.*|\.+draft-.*|\w+=.*")
+
 
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,6 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a path that holds anything but Spark's own output, since overwriting would destroy it."""
+    foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier output and won't be replaced; it holds {foreign[0]}.")
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The values of an integer partition column that have a folder in ``folder``."""
     prefix = f"{column}="

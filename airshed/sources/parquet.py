@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import TABLES, Schema, ddl
+from airshed.sources.files import check_replaceable
 
 
 def is_parquet(path: str) -> bool:
@@ -32,6 +33,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -229,9 +229,9 @@ def _versions(rng: random.Random, readings: list[dict], keys: list[int], details
     return versions + rng.sample(versions, 10)
 
 
-def awkward_tables() -> dict[str, list]:
+def awkward_tables(seed: int = 7) -> dict[str, list]:
     """The rows of all input tables."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     readings = _readings(rng)
 
     def station_details():

@@ -18,7 +18,7 @@ from airshed.sources.catalog import Namespace
 from airshed.sources.delimited import read_headed_csv, write_csv
 from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_export_texts
 from airshed.sources.jdbc import DatabaseTable
-from airshed.sources.parquet import read_table
+from airshed.sources.parquet import read_table, write_parquet
 from airshed.sources.published import PublishedTable
 from airshed.workspace import unique_name
 from tests.building import at, frame, write_texts
@@ -62,6 +62,18 @@ def test_awkward_names_survive_a_round_trip_and_replace_earlier_output(spark, tm
     assert_same_frames(network.read_station_list(spark, path), stations)
 
 
+def test_no_writer_replaces_what_is_not_an_earlier_output(spark, tmp_path):
+    write_texts(tmp_path, {"items/thesis.txt": "the only copy"})
+    rows, folder = frame(spark, ITEMS, [(1, 2, "a")]), tmp_path / "items"
+    for write in (write_csv, write_parquet):
+        for path in (folder, folder / "thesis.txt"):
+            with pytest.raises(FileExistsError, match="thesis.txt"):
+                write(rows, str(path))
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        Namespace(spark, unique_name("test"), str(tmp_path)).create_table_as("items", rows)
+    assert (folder / "thesis.txt").read_text() == "the only copy"
+
+
 def test_a_folder_of_exports_reads_like_their_archive(spark, tmp_path, awkward_rows):
     folder = write_texts(tmp_path, dict(awkward_rows["export_files"]) | {"notes.txt": "not an export"})
     assert_rows(read_export_texts(spark, folder), awkward_rows["export_files"])
