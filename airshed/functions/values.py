@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from airshed.schemas import quoted
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the scan as a filter."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def _finite_test(name: str) -> str:
     # Spark orders NaN above infinity, so one comparison rules out both.
     return f"abs({quoted(name)}) < double('infinity')"

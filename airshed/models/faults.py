@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.sphere import on_globe
 from airshed.functions.times import hour_number, hour_start
-from airshed.functions.values import finite
+from airshed.functions.values import finite, present
 from airshed.models.features import concentration, log_level
 from airshed.workspace import materialize
 
@@ -75,11 +75,11 @@ def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) ->
         )
     square = F.xxhash64(*[F.floor(F.col(name) / _DISTRICT_DEGREES) for name in ("latitude", "longitude")])
     blocks = (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .groupBy("site_id", F.floor(hour_number("date_time") / block_hours).alias("block"))
         .agg(F.array(*measures).alias("measures"))
         .select("site_id", "block", F.inline("measures"))
-        .dropna(subset=["level"])
+        .where(present("level"))
         .withColumn("excess", F.col("level") - F.avg("level").over(Window.partitionBy("site_id", "measure")))
         .join(stations.where(on_globe()).select("site_id", square.alias("district")), "site_id", "left")
     )
@@ -95,14 +95,14 @@ def _comparisons(blocks: DataFrame) -> DataFrame:
     """
     together = ["district", "measure", "block"]
     districts = (
-        blocks.dropna(subset=["district"])
+        blocks.where(present("district"))
         .groupBy(*together)
         .agg(F.expr("sum(excess) - min(excess) - max(excess) AS middle"), F.expr("count(*) - 2 AS middle_sites"))
         .where("middle_sites > 0")
     )
     guides = "stack(2, companion, level - lead, 'neighbours', middle / middle_sites) AS (compared_with, guide)"
     joined = blocks.join(districts, together, "left")
-    return joined.selectExpr("site_id", "measure", "block", "level", guides).dropna(subset=["guide"])
+    return joined.selectExpr("site_id", "measure", "block", "level", guides).where(present("guide"))
 
 
 def _scored(comparisons: DataFrame, deviations: float, learning_blocks: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import TRAINING_END
 from airshed.functions.times import day_of, utc
-from airshed.functions.values import clamp, finite, is_finite
+from airshed.functions.values import clamp, finite, is_finite, present
 from airshed.models.features import concentration, log_level, season_terms
 from airshed.operators.joins import join_dimension
 from airshed.operators.regression import fit_ridge, linear_prediction
@@ -30,8 +30,7 @@ def impute_fine_dust(readings: DataFrame, training_end: str = TRAINING_END) -> D
     }
     identity = ["reading_id", "site_id", "date_time", "pm10"]
     rows = (
-        readings.dropna(subset=["date_time"])
-        .where(is_finite("pm10"))
+        readings.where(present("date_time") & is_finite("pm10"))
         .withColumns({**features, "observed_pm2_5": finite("pm2_5")})
         .select(*identity, "observed_pm2_5", *features)
     )

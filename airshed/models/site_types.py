@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.session import side_by_side
 from airshed.workspace import materialize
 
@@ -24,8 +24,7 @@ def daily_profiles(readings: DataFrame, min_values: int = 5) -> DataFrame:
     """
     means = ", ".join(f"max(if(hour = {hour}, mean, null))" for hour in _HOURS)
     return (
-        readings.dropna(subset=["date_time"])
-        .where(is_finite("no2"))
+        readings.where(present("date_time") & is_finite("no2"))
         .groupBy("site_id", F.hour("date_time").alias("hour"))
         .agg(F.count("*").alias("values"), F.avg("no2").alias("mean"))
         .where(F.col("values") >= min_values)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import day_of_hour, month_of
-from airshed.functions.values import clamp
+from airshed.functions.values import clamp, present
 from airshed.models.features import concentration, log_level, season_terms
 from airshed.operators.regression import fit_ridge, linear_effect
 from airshed.reports.hourly import hourly_means
@@ -63,7 +63,7 @@ def _site_days(readings: DataFrame) -> DataFrame:
         hourly_means(readings, measures)
         .groupBy("site_id", day_of_hour(F.col("hour")).alias("day"))
         .agg(*[F.avg(name).alias(name) for name in measures])
-        .dropna(subset=["no2"])
+        .where(present("no2"))
         .withColumn("month", F.month("day"))
     )
     # The broadcast has twelve rows.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import time_bucket
+from airshed.functions.values import present
 from airshed.operators.aggregates import latest_per_key
 from airshed.operators.joins import SALT, salt_hot_keys
 from airshed.operators.reshape import stack
@@ -47,7 +48,7 @@ def asof_join(
     first if they are ``costly_facts`` to compute.
     """
     details = [name for name in versions.columns if name not in (*keys, valid_from)]
-    log = versions.dropna(subset=[*keys, valid_from]).select(
+    log = versions.where(present(*keys, valid_from)).select(
         *keys,
         F.col(valid_from).alias("_from"),
         F.col(tie_break).alias("_rank"),

@@ -52,10 +52,10 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int, radius_km:
     # then leaves itself out. Only that many of them can be anybody's neighbour.
     wanted = count + 1
     targets = materialize(top_per_key(points, _COORDINATES, ["id"], wanted).withColumn("at", position()), "targets")
+    targets = targets.repartition(busy_tasks(targets), "id")
     searches = materialize(_searches(targets, wanted, reach), "searches")
     found = (
-        searches.repartition(busy_tasks(searches), *_COORDINATES)
-        .join(_candidates(searches, targets, reach), _HOME)
+        searches.join(_candidates(searches, targets, reach), _HOME)
         .withColumn("distance_km", great_circle_km("at", "neighbour_at"))
         .where(F.col("distance_km") <= radius_km)
         .withColumn("metres", F.expr("floor(distance_km * 1000 + 0.5)"))

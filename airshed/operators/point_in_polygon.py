@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import computed_once
+from airshed.functions.values import computed_once, present
 from airshed.operators.joins import SALT, salt_hot_keys
 from airshed.operators.sizing import fits_broadcast
 from airshed.workspace import materialize
@@ -45,7 +45,7 @@ def locate_points(
     touches = f"{side} = 0 AND {x} BETWEEN least(_x1, _x2) AND greatest(_x1, _x2)"
     crosses = f"(_y1 > {y}) != (_y2 > {y}) AND ({side} > 0) = (_y2 > _y1)"
     per_ring = (
-        _join_by_strip(points.dropna(subset=[x, y]), _with_grid(polygons), keys, x, y)
+        _join_by_strip(points.where(present(x, y)), _with_grid(polygons), keys, x, y)
         .where(f"{x} BETWEEN _left AND _right AND {y} BETWEEN least(_y1, _y2) AND greatest(_y1, _y2)")
         .groupBy(*pair, "_ring")
         .agg(
@@ -116,10 +116,10 @@ def _with_grid(polygons: DataFrame) -> DataFrame:
 
 def _file_edges(polygons: DataFrame) -> DataFrame:
     """One row per edge and strip that it passes, across the whole width of its polygon."""
+    following = "concat(slice(_corners, 2, size(_corners)), slice(_corners, 1, 1))"
     return (
         polygons.selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (_ring, _corners)")
-        .selectExpr("*", "posexplode(_corners) AS (_place, _start)")
-        .selectExpr("* EXCEPT (_corners, _place)", "_corners[(_place + 1) % size(_corners)] AS _end")
+        .selectExpr("* EXCEPT (_corners)", f"inline(arrays_zip(_corners, {following})) AS (_start, _end)")
         .selectExpr("* EXCEPT (_start, _end)", "_start.x AS _x1", "_start.y AS _y1", "_end.x AS _x2", "_end.y AS _y2")
         .selectExpr("*", f"explode(sequence({_column('_left')}, {_column('_right')})) AS _column")
         .selectExpr("*", f"explode(sequence({_strip('_y1')}, {_strip('_y2')})) AS _strip")

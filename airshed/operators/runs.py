@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.times import time_bucket
+from airshed.functions.values import present
 from airshed.operators.aggregates import latest_per_key
 
 
@@ -82,7 +83,7 @@ def changes_of(
     Entries without a time are ignored, and of those with equal times the highest ``tie_break``
     counts. As in ``collapse_runs``, only each chunk's first and last change meet those of others.
     """
-    entries = latest_per_key(log.dropna(subset=[time]), [*keys, time], [tie_break]).withColumns(
+    entries = latest_per_key(log.where(present(time)), [*keys, time], [tie_break]).withColumns(
         {"valid_from": F.col(time), "_chunk": time_bucket(time, chunk), "_values": F.struct(*values)}
     )
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("valid_from")

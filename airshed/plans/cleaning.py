@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import CROP_END, CROP_START
 from airshed.functions.times import parse_utc, utc
-from airshed.functions.values import computed_once, nan_to_null
+from airshed.functions.values import computed_once, nan_to_null, present
 from airshed.schemas import MEASURES
 from airshed.sources.delimited import write_csv
 from airshed.sources.network import read_cleaned_readings, read_raw_export
@@ -26,7 +26,7 @@ def clean_readings(raw: DataFrame, start: str = CROP_START, end: str = CROP_END)
     # scan skip most rows outside the crop unparsed.
     first_day, day_after = (F.date_add(utc(bound), days).cast("string") for bound, days in ((start, -1), (end, 1)))
     return (
-        raw.dropna(subset=["site_id"])
+        raw.where(present("site_id"))
         .where(F.col("date_time").between(first_day, F.concat(day_after, F.lit("~"))))
         .withColumn("date_time", computed_once(parse_utc(F.col("date_time"))))
         .where(within_crop(start, end))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.values import present
 from airshed.operators.aggregates import mean_parts, merged_means
 from airshed.operators.reshape import conform
 from airshed.plans.assignment import home_constituencies
@@ -82,7 +83,7 @@ def _placed_stations(stations: DataFrame, constituencies: DataFrame, boundary_fi
 
 def _distinct_readings(lines: DataFrame) -> DataFrame:
     """The readings to keep, each once, so that sending a file twice changes nothing."""
-    kept = good_lines(lines).drop("file_stem").dropna(subset=["reading_id", "site_id"]).where(within_crop())
+    kept = good_lines(lines).drop("file_stem").where(present("reading_id", "site_id") & within_crop())
     return conform(kept.distinct(), READINGS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES
 from airshed.functions.times import month_of
-from airshed.functions.values import finite
+from airshed.functions.values import finite, present
 from airshed.operators.aggregates import finite_means
 from airshed.operators.joins import join_dimension
 from airshed.plans.reading_store import winning_messages
@@ -57,7 +57,7 @@ def _by_month(readings: DataFrame) -> DataFrame:
 
 def _summarise(rows: DataFrame, refreshed: bool) -> DataFrame:
     return (
-        rows.dropna(subset=["month_start"])
+        rows.where(present("month_start"))
         .groupBy(*_CELL)
         .agg(
             F.count("*").alias("reading_count"),

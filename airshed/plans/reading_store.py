@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.values import nan_to_null
+from airshed.functions.values import nan_to_null, present
 from airshed.operators.aggregates import latest_per_key
 from airshed.operators.sizing import measured
 from airshed.schemas import MEASURES
@@ -33,7 +33,7 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
 
 def winning_messages(messages: DataFrame) -> DataFrame:
     """The usable message with the highest ``message_id`` for each reading, NaN as null."""
-    usable = messages.dropna(subset=["reading_id", "site_id"])
+    usable = messages.where(present("reading_id", "site_id"))
     contents = usable.select("reading_id", "site_id", "date_time", *nan_to_null(MEASURES), "message_id")
     return latest_per_key(contents, ["reading_id"], ["message_id"])
 
@@ -73,7 +73,7 @@ class ReadingStore:
     def pending(self, messages: DataFrame) -> DataFrame:
         """The winning messages that are newer than what the store has, as recent rows."""
         bucket = _bucket(**self.table.notes())
-        ids = messages.dropna(subset=["reading_id", "site_id"]).select("reading_id")
+        ids = messages.where(present("reading_id", "site_id")).select("reading_id")
         addressed = distinct_partitions(ids, bucket)
         known = (
             self.table.read([*addressed, *(-part for part in addressed)])

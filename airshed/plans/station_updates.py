@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.values import present
 from airshed.operators.aggregates import latest_per_key
 from airshed.plans.assignment import home_constituencies
 from airshed.schemas import STATIONS
@@ -17,7 +18,7 @@ def apply_station_log(table: PublishedTable, station_versions: DataFrame) -> Dat
     Returns the table as it is afterwards, with the ``action`` taken on each station.
     """
     before = table.read()
-    dated = station_versions.dropna(subset=["created_at"])
+    dated = station_versions.where(present("created_at"))
     newest = latest_per_key(dated, ["site_id"], ["created_at", "version_id"]).select(*STATIONS)
     table.replace(before.join(newest, "site_id", "left_anti").unionByName(newest))
 

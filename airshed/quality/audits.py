@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import CROP_END, CROP_START, LATE_AFTER_SECONDS
 from airshed.functions.times import parse_utc, seconds_between, utc
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.operators.ordering import slice_in_order, with_earlier_max
 from airshed.operators.quantiles import exact_quantiles
 from airshed.plans.assignment import locate_stations
@@ -57,7 +57,7 @@ def feed_lateness(feed: DataFrame, late_after_seconds: float = LATE_AFTER_SECOND
     """
     delay = seconds_between(F.col("date_time"), F.col("received_at"))
     messages = slice_in_order(
-        feed.dropna(subset=["site_id", "date_time"])
+        feed.where(present("site_id", "date_time"))
         .groupBy("site_id", "message_id", "date_time", delay.alias("delay"))
         .agg(F.count("*").alias("deliveries")),
         ["site_id", "message_id"],

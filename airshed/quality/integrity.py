@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import nan_to_null
+from airshed.functions.values import nan_to_null, present
 from airshed.operators.constraints import Constraints, count_violations, orphans
 from airshed.operators.reshape import stack
 from airshed.plans.loads import CONSTRAINTS
@@ -56,7 +56,7 @@ def key_collisions(readings: DataFrame, feed: DataFrame) -> DataFrame:
     unique already, so only the stored rows that the feed names are looked at.
     """
     contents = ["reading_id", "site_id", "date_time", *nan_to_null(MEASURES)]
-    messages = feed.dropna(subset=["reading_id"])
+    messages = feed.where(present("reading_id"))
     named = readings.join(messages.select("reading_id").distinct(), "reading_id", "left_semi")
     rows = stack(
         [

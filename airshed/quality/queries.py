@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.values import present
 from airshed.quality import audits, integrity, profiles, sensors
 from airshed.schemas import MEASURES
 from airshed.sources.network import NetworkFiles
@@ -76,4 +77,4 @@ def flag_no2_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_rows_with_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_readings").dropna(subset=["site_id"])
+    return read_table(spark, data_dir, "raw_readings").where(present("site_id"))

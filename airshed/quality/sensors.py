@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import is_finite, nan_to_null
+from airshed.functions.values import is_finite, nan_to_null, present
 from airshed.operators.joins import join_dimension
 from airshed.operators.quantiles import median_deviations
 from airshed.operators.runs import collapse_runs
@@ -42,7 +42,7 @@ def impossible_readings(readings: DataFrame) -> DataFrame:
 def deduplicate_site_times(readings: DataFrame) -> DataFrame:
     """One whole reading per site and time, that with the highest id, and whether its copies disagree."""
     return (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .withColumn("values", F.struct(*nan_to_null(MEASURES)))
         .groupBy("site_id", "date_time")
         .agg(
@@ -63,8 +63,7 @@ def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6)
         return (current[measure] == previous[measure]) & soon_after
 
     series = (
-        readings.dropna(subset=["date_time"])
-        .where(is_finite(measure))
+        readings.where(present("date_time") & is_finite(measure))
         .groupBy("site_id", "date_time")
         .agg(F.max_by(measure, "reading_id").alias(measure))
     )
@@ -85,8 +84,7 @@ def spikes(readings: DataFrame, measure: str = "no2", deviations: float = 8.0, m
     """
     group = ["site_id", "hour"]
     values = (
-        readings.dropna(subset=["date_time"])
-        .where(is_finite(measure))
+        readings.where(present("date_time") & is_finite(measure))
         .select("reading_id", "site_id", "date_time", measure, F.hour("date_time").alias("hour"))
     )
     spiky_groups = median_deviations(values, group, measure).where(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import FIRST_EDITION, REDRAWN_EDITION, REDRAWN_FROM
 from airshed.functions.times import utc
-from airshed.functions.values import finite
+from airshed.functions.values import finite, present
 from airshed.operators.aggregates import mean_parts, merged_means
 from airshed.operators.asof import asof_join
 from airshed.operators.point_in_polygon import points_within
@@ -60,7 +60,7 @@ def area_means_over_time(
     readings: DataFrame, station_versions: DataFrame, boundary_files: DataFrame, measure: str = "no2"
 ) -> DataFrame:
     """Yearly means per area, by where each sensor stood and which boundaries held at the time."""
-    facts = readings.dropna(subset=["date_time"]).select("reading_id", "site_id", "date_time", measure)
+    facts = readings.where(present("date_time")).select("reading_id", "site_id", "date_time", measure)
     places = station_versions.select("site_id", "created_at", "version_id", "latitude", "longitude")
     edition = F.when(F.col("date_time") < utc(REDRAWN_FROM), FIRST_EDITION).otherwise(REDRAWN_EDITION)
     stays = (
@@ -85,7 +85,7 @@ def constituency_time_rollup(readings: DataFrame, homes: DataFrame, measure: str
     """Counts, mean and maximum at every level of ``ROLLUP_GRAINS``, given ``home_constituencies``."""
     dimensions = ROLLUP_GRAINS["area_month"]
     site_months = (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .groupBy("site_id", F.year("date_time").alias("year"), F.month("date_time").alias("month"))
         .agg(F.count("*").alias("rows"), F.max(finite(measure)).alias("highest"), *mean_parts([measure]))
         .join(homes.select("site_id", "constituency_id"), "site_id")

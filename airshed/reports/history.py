@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import nan_to_null
+from airshed.functions.values import nan_to_null, present
 from airshed.operators.aggregates import finite_means
 from airshed.operators.asof import asof_join
 from airshed.operators.runs import changes_of
@@ -31,9 +31,9 @@ def constituency_means_at_the_time(
 ) -> DataFrame:
     """Yearly means per constituency, under the membership and the name that held for each reading."""
     measures = ["no2", "pm2_5"]
-    facts = readings.dropna(subset=["date_time"]).select("reading_id", "site_id", "date_time", *measures)
+    facts = readings.where(present("date_time")).select("reading_id", "site_id", "date_time", *measures)
     memberships = station_versions.select("site_id", "created_at", "version_id", "constituency_id")
-    placed = asof_join(facts, memberships, ["site_id"]).drop("version_id").dropna(subset=["constituency_id"])
+    placed = asof_join(facts, memberships, ["site_id"]).drop("version_id").where(present("constituency_id"))
     return (
         asof_join(placed, constituency_versions, ["constituency_id"], costly_facts=True)
         .groupBy("constituency_id", "constituency_name", F.year("date_time").alias("year"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import VALID_DAY_HOURS
 from airshed.functions.times import day_of, day_of_hour, hour_number, hour_start, month_of
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.operators.aggregates import finite_means
 
 
@@ -29,7 +29,7 @@ STANDARD_SPANS = (RollingSpan("o3", 8, 6), RollingSpan("pm2_5", 24, VALID_DAY_HO
 
 def hourly_means(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The finite mean of each measure for every ``site_id`` and ``hour`` number that has a reading."""
-    timed = readings.dropna(subset=["date_time"])
+    timed = readings.where(present("date_time"))
     return timed.groupBy("site_id", hour_number("date_time").alias("hour")).agg(*finite_means(measures))
 
 
@@ -164,7 +164,7 @@ def _covered_hours(readings: DataFrame, measures: Sequence[str] = ()) -> DataFra
     """Per site and day, one bit for each hour that was ``reported``, and likewise for each measure."""
     hour_bit = F.expr("shiftleft(1, hour(date_time))")
     return (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .groupBy("site_id", day_of("date_time").alias("day"))
         .agg(
             F.bit_or(hour_bit).alias("reported"),

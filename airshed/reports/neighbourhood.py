@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.defaults import REPORT_YEAR
 from airshed.functions.sphere import EARTH_RADIUS_KM, great_circle_km, on_globe, position
 from airshed.functions.times import in_year
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.operators.aggregates import pearson
 from airshed.operators.neighbours import pairs_within
 from airshed.reports.hourly import hourly_values
@@ -43,7 +43,7 @@ def neighbour_correlation(
             "posexplode(a.hours) AS (hour_of_day, value_a)",
         )
         .selectExpr(*pair, "value_a", "hours_b[hour_of_day] AS value_b")
-        .dropna(subset=["value_a", "value_b"])
+        .where(present("value_a", "value_b"))
         .groupBy(*pair)
         .agg(
             F.count("*").alias("shared_hours"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import LOCAL_ZONE, NITROGEN_OXIDES
 from airshed.functions.times import bucket_length, day_of, time_bucket
-from airshed.functions.values import finite, is_finite
+from airshed.functions.values import finite, is_finite, present
 from airshed.operators.aggregates import finite_means, mean_parts, merged_means, top_per_key
 from airshed.operators.quantiles import exact_quantiles
 from airshed.operators.reshape import finite_values
@@ -32,7 +32,7 @@ def sample_by(
         for size in sizes
     ]
     return (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .groupBy("site_id", time_bucket("date_time", f"{shared_seconds}s").alias("start"))
         .agg(F.count("*").alias("rows"), *mean_parts(measures))
         .select("*", F.inline(F.array(*buckets)))
@@ -46,7 +46,7 @@ def daily_cycle_profile(
 ) -> DataFrame:
     """Each site's means by hour of the local clock, which traffic follows, on weekdays and weekends."""
     return (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .withColumn("local", F.convert_timezone(F.lit("UTC"), F.lit(zone), "date_time"))
         .groupBy("site_id", F.expr("weekday(local) >= 5 AS is_weekend"), F.hour("local").alias("local_hour"))
         .agg(F.count("*").alias("reading_count"), *finite_means(measures, "mean_"))
@@ -55,7 +55,7 @@ def daily_cycle_profile(
 
 def yearly_peaks(readings: DataFrame, stations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The readings that hold each year's record of each measure, with all ties."""
-    dated = readings.dropna(subset=["date_time"]).withColumn("year", F.year("date_time"))
+    dated = readings.where(present("date_time")).withColumn("year", F.year("date_time"))
     records = dated.groupBy("year").agg(*[F.max(finite(name)).alias(f"{name}_record") for name in measures])
     holds = {name: f"{quoted(name)} = {name}_record" for name in measures}
     identity = ["year", "reading_id", "site_id", "date_time"]
@@ -102,7 +102,7 @@ def year_over_year_change(readings: DataFrame, measure: str = "no2") -> DataFram
 
 def annual_percentiles(readings: DataFrame, measures: Sequence[str] = ("no2", "pm10", "pm2_5")) -> DataFrame:
     """The exact median and high percentiles of each measure per site and year."""
-    dated = readings.dropna(subset=["date_time"]).withColumn("year", F.year("date_time"))
+    dated = readings.where(present("date_time")).withColumn("year", F.year("date_time"))
     return exact_quantiles(dated, ["site_id", "year"], measures, REPORTED_PERCENTILES)
 
 
@@ -120,4 +120,4 @@ def downsample_for_charts(readings: DataFrame, measure: str = "no2") -> DataFram
 
 
 def _timed_values(readings: DataFrame, measure: str) -> DataFrame:
-    return readings.dropna(subset=["date_time"]).where(is_finite(measure))
+    return readings.where(present("date_time") & is_finite(measure))

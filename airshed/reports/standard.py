@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES, PARTICLES, REPORT_YEAR, RUSH_HOUR
 from airshed.functions.times import in_year
-from airshed.functions.values import finite, nan_to_null
+from airshed.functions.values import finite, nan_to_null, present
 from airshed.operators.aggregates import finite_means, latest_per_key, mean_parts, merged_means
 from airshed.operators.joins import join_dimension
 
@@ -81,7 +81,7 @@ def monthly_station_means(
 
     Rows descend by month and then by year, which puts the same month of all years together.
     """
-    timed = readings.select("site_id", "date_time", *measures).dropna(subset=["date_time"])
+    timed = readings.select("site_id", "date_time", *measures).where(present("date_time"))
     return (
         readings_of_station(timed, stations, station_name)
         .groupBy(F.month("date_time").alias("month"), F.year("date_time").alias("year"))
@@ -92,7 +92,7 @@ def monthly_station_means(
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each site's newest reading that has a time; of equally new ones, that with the highest id."""
-    return latest_per_key(readings.dropna(subset=["date_time"]), ["site_id"], ["date_time", "reading_id"])
+    return latest_per_key(readings.where(present("date_time")), ["site_id"], ["date_time", "reading_id"])
 
 
 def latest_by_site(readings: DataFrame, stations: DataFrame, measures: Sequence[str] = ("no2",)) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import month_number, month_of
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.workspace import materialize
 
 
 def monthly_values(readings: DataFrame, measure: str) -> DataFrame:
     """The mean finite ``value`` of a measure per ``site_id`` and ``month_start``."""
     return (
-        readings.dropna(subset=["date_time"])
-        .where(is_finite(measure))
+        readings.where(present("date_time") & is_finite(measure))
         .groupBy("site_id", month_of("date_time").alias("month_start"))
         .agg(F.avg(measure).alias("value"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import ascii_lower
 from airshed.functions.times import format_time
-from airshed.functions.values import finite, is_finite, nan_to_null
+from airshed.functions.values import finite, is_finite, nan_to_null, present
 from airshed.operators.aggregates import top_per_key
 from airshed.operators.joins import join_dimension
 from airshed.operators.ordering import first_rows
@@ -64,7 +64,7 @@ def last_known_values(readings: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     return (
-        readings.dropna(subset=["date_time"])
+        readings.where(present("date_time"))
         .groupBy("site_id")
         .agg(F.max("date_time").alias("last_time"), *newest)
         .unpivot(["site_id", "last_time"], list(MEASURES), "measure", "newest")

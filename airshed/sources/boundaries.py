@@ -26,7 +26,9 @@ _MEMBERS = f"""CASE try_variant_get(geometry, '$.type', 'string')
 _WELL_NESTED = """forall(members, rings -> size(rings) > 0 AND
     forall(rings, ring -> size(ring) > 0 AND
         forall(ring, corner -> abs(get(corner, 0)) + abs(get(corner, 1)) < double('infinity'))))"""
-_WITHOUT_HEIGHTS = "transform(rings, ring -> transform(ring, corner -> struct(corner[0] AS x, corner[1] AS y)))"
+_WITHOUT_HEIGHTS = """transform(members, rings ->
+    transform(rings, ring ->
+        transform(ring, corner -> struct(corner[0] AS x, corner[1] AS y))))"""
 
 
 def read_boundary_folder(spark: SparkSession, folder: str, edition: int) -> DataFrame:
@@ -43,8 +45,8 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
     ``rings`` is the outer ring and then the holes, each an array of ``(x, y)``: longitude, latitude.
     """
     file = ["file_name", "edition"]
-    # Each step is a generator over an expression, so that the optimizer has no filter to push down
-    # that would repeat the parsing.
+    polygons = f"if({_WELL_NESTED}, {_WITHOUT_HEIGHTS}, null)"
+    # Unusable input becomes null and explodes to nothing. A filter would make Spark parse it twice.
     return (
         boundary_files.repartition(busy_tasks(boundary_files), *file)
         .withColumn("geojson", without_byte_order_mark("geojson"))
@@ -52,8 +54,7 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
         .selectExpr(*file, f"{_DOCUMENT} AS document")
         .selectExpr(*file, f"posexplode({_GEOMETRIES}) AS (geometry_no, geometry)")
         .selectExpr(*file, "geometry_no", f"{_MEMBERS} AS members")
-        .selectExpr(*file, "geometry_no", f"posexplode(if({_WELL_NESTED}, members, null)) AS (member_no, rings)")
-        .withColumn("rings", F.expr(_WITHOUT_HEIGHTS))
+        .selectExpr(*file, "geometry_no", f"posexplode({polygons}) AS (member_no, rings)")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import day_number
-from airshed.functions.values import is_finite
+from airshed.functions.values import is_finite, present
 from airshed.operators.joins import join_dimension
 from airshed.operators.ordering import slice_in_order, with_earlier_max
 from airshed.sources.published import PublishedTable
@@ -47,7 +47,7 @@ def alerts_of(values: DataFrame, raise_above: float, clear_below: float) -> Data
             F.count_if(last_high == F.greatest(last_high, last_low)).alias("value_count"),
             F.max("no2").alias("peak_no2"),
         )
-        .dropna(subset=["opened_at"])
+        .where(present("opened_at"))
         .select(*_ALERTS)
     )
 
@@ -69,7 +69,7 @@ class ThresholdAlerts(StreamJob):
         self.alerts.create_if_absent(_ALERTS | {"closed_day": "int"})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropna(subset=["site_id"]).where(is_finite("no2") & is_on_time())
+        arrived = batch.where(present("site_id") & is_finite("no2") & is_on_time())
         self.values.write(arrived, batch_id)
 
         days = self.alerts.partitions_from(arrived, day_number("date_time"))

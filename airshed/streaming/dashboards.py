@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES
 from airshed.functions.times import day_number, day_of, hour_number, hour_start, month_number
-from airshed.functions.values import finite, is_finite, nan_to_null
+from airshed.functions.values import finite, is_finite, nan_to_null, present
 from airshed.operators.aggregates import latest_per_key, mean_parts
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
@@ -28,7 +28,7 @@ class LatestBySite(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.dashboard.read()
         messages = batch.select("site_id", "message_id", "date_time", *nan_to_null(MEASURES))
-        contenders = messages.dropna(subset=["date_time"]).unionByName(shown.drop("station_name"))
+        contenders = messages.where(present("date_time")).unionByName(shown.drop("station_name"))
         latest = latest_per_key(contenders, ["site_id"], ["date_time", "message_id"])
         self.dashboard.replace(latest.join(self.stations, "site_id").select(*shown.columns))
 
@@ -53,7 +53,7 @@ class DailyMeans(StreamJob):
         self.days.create_if_absent(dict(self._daily_totals(self.on_time.read([])).dtypes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropna(subset=["site_id", "date_time"])
+        messages = batch.where(present("site_id", "date_time"))
         reason = F.expr("if(received_at < date_time, 'future_dated', 'late')")
         fresh, _ = side_by_side(
             self.spark,
@@ -96,7 +96,7 @@ class SlidingAreaMeans(StreamJob):
         self.windows.create_if_absent(dict(self._window_shares(self.values.read([])).dtypes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.values.admit(batch.dropna(subset=["site_id", "date_time"]).where(is_finite("no2")), batch_id)
+        fresh = self.values.admit(batch.where(present("site_id", "date_time") & is_finite("no2")), batch_id)
         shares = self._window_shares(fresh)
         _add_to_totals(self.windows, shares, ["constituency_id", "window_start"], self._TOTALS, batch_id)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import CROP_START
 from airshed.functions.times import utc
-from airshed.functions.values import nan_to_null
+from airshed.functions.values import nan_to_null, present
 from airshed.operators.asof import asof_join
 from airshed.plans.reading_store import ReadingStore, missing_id_reason, unusable_messages
 from airshed.schemas import MEASURES, READING_FEED
@@ -78,7 +78,7 @@ class LabelWithStations(StreamJob):
         self.labelled = MessageLog(spark, f"{folder}/labelled", columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropna(subset=["site_id", "date_time"]).select(
+        messages = batch.where(present("site_id", "date_time")).select(
             "message_id", "received_at", "site_id", "date_time", *nan_to_null(["no2"])
         )
         self.labelled.admit(asof_join(messages.distinct(), self.versions, ["site_id"]), batch_id)

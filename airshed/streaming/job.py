@@ -18,9 +18,10 @@ from airshed.functions.times import day_number
 from airshed.operators.reshape import empty_frame
 from airshed.schemas import READING_FEED, Schema, ddl
 from airshed.sources import files
-from airshed.sources.published import PublishedTable, distinct_partitions
+from airshed.sources.published import PublishedTable
 
 _DAY = "day_number"
+_STARTED = "_STARTED"
 
 
 class StreamJob(ABC):
@@ -43,8 +44,9 @@ class StreamJob(ABC):
 
         Without one, the job takes in what has arrived since its last run and then stops.
         """
+        checkpoint = self._checkpoint()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.option("checkpointLocation", checkpoint)
         return writer.foreachBatch(self.apply).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, every: str = "") -> DataFrame:
@@ -52,6 +54,16 @@ class StreamJob(ABC):
         self.start(stream, every).awaitTermination()
         return self.result()
 
+    def _checkpoint(self) -> str:
+        """Without its checkpoint a job would count batches from 0 again and replace those that it has."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not files.exists(self.spark, f"{self.folder}/{_STARTED}"):
+            files.make_folder(self.spark, checkpoint)
+            files.publish_text(self.spark, self.folder, _STARTED, "")
+        elif not files.exists(self.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone. Restore it, or start the job in a new folder.")
+        return checkpoint
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -101,12 +113,14 @@ class MessageLog(BatchLog):
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Store the messages that no earlier batch has brought, and return them as stored."""
-        fresh = messages.select(*self.schema).distinct()
-        days = None
+        fresh, days = messages.select(*self.schema).distinct(), None
         if self.days():
-            days = distinct_partitions(messages, day_number(self.dated_by))
-            seen = self.read(days, f"batch_id < {batch_id}")
-            fresh = fresh.join(seen.select("message_id"), "message_id", "left_anti")
+            extent = F.collect_set(day_number(self.dated_by)), F.min("message_id"), F.max("message_id")
+            days, lowest, highest = messages.agg(*extent).first()
+            seen = self.read(days, f"batch_id < {batch_id}").where(F.col("message_id").between(lowest, highest))
+            # A day's log dwarfs a batch. Picking the repeats out first lets it be scanned, not shuffled.
+            repeats = seen.join(messages.select("message_id").distinct(), "message_id", "left_semi")
+            fresh = fresh.join(repeats.select("message_id"), "message_id", "left_anti")
         self.write(fresh, batch_id)
         return self.read(days, f"batch_id = {batch_id}")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import day_number, hour_number
+from airshed.functions.values import present
 from airshed.sources.published import PublishedTable
 from airshed.streaming.job import MessageLog, StreamJob, feed_columns, has_counted
 
@@ -34,7 +35,7 @@ class SensorSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_counted(self.sessions, batch_id):
             return
-        fresh = self.arrivals.admit(batch.dropna(subset=["site_id"]), batch_id)
+        fresh = self.arrivals.admit(batch.where(present("site_id")), batch_id)
         # No silence fits inside a clock hour, so each hour enters as a single stretch.
         stretches = fresh.groupBy("site_id", hour_number("received_at")).agg(
             F.min("received_at").alias("first_received"),

@@ -95,6 +95,27 @@ def test_a_stop_between_the_log_and_the_table_loses_nothing(spark, awkward_data,
     assert_matches_sql(job.result(), awkward_data, sql_definition(definition))
 
 
+def test_a_running_job_picks_up_new_files_and_will_not_restart_without_its_checkpoint(spark, tmp_path):
+    def deliver(number):
+        message = {"message_id": number, "received_at": at(f"2025-01-0{number}"), "site_id": 1}
+        write_table(tmp_path / "next.parquet", READING_FEED, [message])
+        (tmp_path / "next.parquet").rename(tmp_path / "feed" / f"{number}.parquet")
+
+    (tmp_path / "feed").mkdir()
+    job = SensorSessions(spark, str(tmp_path / "job"))
+    stream = stream_parquet(spark, str(tmp_path / "feed"), READING_FEED)
+    query = job.start(stream, every="200 milliseconds")
+    for number in (1, 2):
+        deliver(number)
+        query.processAllAvailable()
+        assert job.result().count() == number
+    query.stop()
+
+    (tmp_path / "job/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.run(stream)
+
+
 def test_every_message_is_either_stored_or_set_aside_once(spark, awkward_data, tmp_path):
     feed = read_table(spark, awkward_data, "reading_feed")
     ingest, daily = IngestReadings(spark, str(tmp_path / "ingest")), DailyMeans(spark, str(tmp_path / "daily"))
