@@ -35,7 +35,7 @@ def locate_points(
 
     ``polygons`` has ``rings``, an array of rings of ``(x, y)`` structs with the outer ring first;
     its other columns must identify a polygon, and ``points`` must not repeat a row. Rings may be
-    open and run either way round. Coordinates lie on a plane.
+    open and run in either direction. Coordinates lie on a plane.
 
     The result has the columns of both tables except ``rings``, and ``inside``: true if the point is
     strictly inside the outer ring and strictly outside every hole, false if it lies on any edge.

@@ -68,7 +68,7 @@ class ReadingStore:
                 "part": _bucket(block, buckets),
             }
         )
-        self.table.replace(settled, block=block, buckets=buckets)
+        self.table.copy_from(settled, block=block, buckets=buckets)
 
     def pending(self, messages: DataFrame) -> DataFrame:
         """The winning messages that are newer than what the store has, as recent rows."""

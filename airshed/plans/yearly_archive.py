@@ -23,7 +23,7 @@ class YearlyArchive:
     def load_if_absent(self, readings: DataFrame) -> None:
         """Fill a new archive. One that exists keeps its rows."""
         if not self.table.exists():
-            self.table.replace(_with_year(readings))
+            self.table.copy_from(_with_year(readings))
 
     def reload_year(self, raw_export: DataFrame, year: int) -> None:
         """Make ``year`` hold just the export's cleaned readings of that year, even if there are none."""

@@ -1,4 +1,4 @@
-"""Keys, required columns, text lengths and references, checked across the input tables."""
+"""Primary and foreign keys, required columns and text lengths, checked across the input tables."""
 
 from collections.abc import Mapping
 
@@ -22,7 +22,7 @@ SOURCE_RULES = {
 }
 
 # Child table, column, parent table.
-REFERENCES = (
+FOREIGN_KEYS = (
     ("readings", "site_id", "stations"),
     ("raw_readings", "site_id", "stations"),
     ("reading_feed", "site_id", "stations"),
@@ -39,13 +39,13 @@ def column_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def broken_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each of ``REFERENCES``, the ids without a parent and how many rows a join would lose."""
+def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of ``FOREIGN_KEYS``, the ids without a parent and how many rows a join would lose."""
     return stack(
         orphans(tables[child], tables[parent], column).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "*"
         )
-        for child, column, parent in REFERENCES
+        for child, column, parent in FOREIGN_KEYS
     )
 
 

@@ -36,8 +36,8 @@ def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose parent row is missing, and how many rows the reports' joins would silently lose."""
-    names = {name for child, _, parent in integrity.REFERENCES for name in (child, parent)}
-    return integrity.broken_references({name: read_table(spark, data_dir, name) for name in names})
+    names = {name for child, _, parent in integrity.FOREIGN_KEYS for name in (child, parent)}
+    return integrity.missing_parents({name: read_table(spark, data_dir, name) for name in names})
 
 
 def audit_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:

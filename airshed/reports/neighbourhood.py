@@ -87,7 +87,7 @@ def pollution_grid(
 def _with_cells_around(places: DataFrame, radius_km: float, per_degree: int) -> DataFrame:
     """Repeat each place for every cell of the smallest box of cells around its circle.
 
-    The box wraps at the 180th meridian, and goes all the way round if the circle covers a pole.
+    The box wraps at the 180th meridian, and spans all longitudes if the circle covers a pole.
     """
     angle = radius_km / EARTH_RADIUS_KM
     half_height = math.degrees(angle)

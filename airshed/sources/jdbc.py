@@ -85,6 +85,22 @@ class DatabaseTable:
         writer = frame.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
 
+    def refill(self, frame: DataFrame, attempts: int = 3) -> None:
+        """Empty the table and insert these rows, each once.
+
+        An executor may be lost just after its task has committed. The repeated task then collides with
+        its own rows, and the only safe way on is to start over.
+        """
+        for attempts_left in reversed(range(attempts)):
+            self.truncate()
+            try:
+                self.append(frame)
+            except Py4JJavaError as error:
+                if not attempts_left or "duplicate" not in str(error).lower():
+                    raise
+            else:
+                return
+
     def read(self, split_column: str | None = None) -> DataFrame:
         """The table, read in parallel over ranges of an integer column if one is named."""
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS)

@@ -19,6 +19,8 @@ from airshed.schemas import Schema, ddl
 from airshed.sources import files
 
 _WHOLE_TABLE = "all"
+# Saving a shuffle is worth up to this many times the fewest files that a copy could have.
+_FILE_SLACK = 4
 
 
 def distinct_partitions(frame: DataFrame, partition: Column | str) -> list[int]:
@@ -74,8 +76,17 @@ class PublishedTable:
 
     def replace(self, frame: DataFrame, **notes: Any) -> None:
         """Make ``frame`` the whole table. It may be derived from the table itself."""
-        version = self._latest_version()
-        self._publish(version + 1, dict(frame.dtypes), self._write(frame), notes)
+        self._replace(self._balanced(frame), notes)
+
+    def copy_from(self, scan: DataFrame, **notes: Any) -> None:
+        """``replace`` for a plain scan of stored rows, with no shuffle if they lie in partition order.
+
+        Finding that out costs a pass over the columns that the partition is derived from.
+        """
+        file_list = scan.select(F.spark_partition_id().alias("task"), self.partition_column).distinct()
+        fewest_files = F.count_distinct("task") + F.count_distinct(self.partition_column)
+        in_order = file_list.agg(F.count("*") <= _FILE_SLACK * fewest_files).first()[0]
+        self._replace(scan if in_order else self._balanced(scan), notes)
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[int], **notes: Any) -> None:
         """Replace these partitions, and any others that ``frame`` has rows for, all at once.
@@ -86,7 +97,7 @@ class PublishedTable:
         listing = self._listing(version)
         replaced = set(map(str, partitions))
         kept = {key: folder for key, folder in listing["folders"].items() if key not in replaced}
-        written = self._write(frame.select(*listing["schema"]))
+        written = self._write(self._balanced(frame.select(*listing["schema"])))
         self._publish(version + 1, listing["schema"], kept | written, listing["notes"] | notes)
 
     def superseded_folders(self) -> list[str]:
@@ -97,14 +108,20 @@ class PublishedTable:
             folders = [folder for write in folders for folder in self._partition_folders(write).values()]
         return [f"{self.path}/{folder}" for folder in folders if folder not in current]
 
+    def _replace(self, frame: DataFrame, notes: Mapping[str, Any]) -> None:
+        version = self._latest_version()
+        self._publish(version + 1, dict(frame.dtypes), self._write(frame), notes)
+
+    def _balanced(self, frame: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files and still splits a large one between tasks."""
+        return frame.hint("rebalance", F.col(self.partition_column)) if self.partition_column else frame
+
     def _write(self, frame: DataFrame) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex}"
         if not self.partition_column:
             frame.write.parquet(f"{self.path}/{write}")
             return {_WHOLE_TABLE: write}
-        # Rebalancing gives each partition few files and still splits a large one between tasks.
-        balanced = frame.hint("rebalance", F.col(self.partition_column))
-        balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
+        frame.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> dict[str, str]:

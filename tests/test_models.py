@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from airshed.models.weather import weather_normalised
 from airshed.registry import all_queries
 from airshed.schemas import STATIONS
 from airshed.sources.parquet import read_table
-from tests.building import at, frame, readings_frame
+from tests.building import INF, NAN, at, frame, readings_frame
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_frames
 
 MODEL_QUERIES = [query for query in all_queries().values() if query.__module__ == queries.__name__]
@@ -29,6 +30,38 @@ def readings(spark, sample_data):
     return read_table(spark, sample_data, "readings")
 
 
+@pytest.fixture(scope="module")
+def planted_readings(spark):
+    """Made-up sites with a daily cycle, slow spells and a dust ratio of their own, and odd rows among them.
+
+    The last site only starts after training has ended.
+    """
+    rng, rows = np.random.default_rng(8), []
+    for site in range(1, 6):
+        spell = 0.0
+        for hour in range(0 if site == 5 else -24 * 60, 24 * 30):
+            spell = 0.99 * spell + rng.normal(0, 0.06)
+            no2 = 36 * math.exp(spell + 0.4 * math.sin(hour * math.pi / 6))
+            pm10 = rng.lognormal(3, 0.5)
+            values = {"no2": no2, "pm10": pm10, "pm2_5": pm10 * (0.5 + site % 4 / 20) * rng.lognormal(0, 0.05)}
+            rows.append({"site_id": site, "date_time": at("2023-01-01") + timedelta(hours=hour), **values})
+    oddities = [{}, {"date_time": None}, {"no2": NAN, "rh": INF}, {"no2": -4.0, "pm10": -1.0}, {"pm2_5": INF}]
+    return readings_frame(spark, rows + [row | odd for row, odd in zip(rows[::151], cycle(oddities))])
+
+
+def error_ratio(results, estimate, baseline, truth):
+    """The estimate's mean absolute error as a share of the baseline's."""
+    return results.selectExpr(f"avg(abs({estimate} - {truth})) / avg(abs({baseline} - {truth}))").first()[0]
+
+
+def ranked_share(predictions):
+    """The share of pairs of a high day and another in which the high day has the higher probability."""
+    days = predictions.toPandas()
+    assert days.high_probability.between(0, 1).all()
+    high, others = (days.high_probability[days.is_high == outcome].to_numpy() for outcome in (True, False))
+    return (high[:, None] > others).mean()
+
+
 def tripled_from(readings, start):
     return readings.withColumn("no2", F.expr(f"if(date_time >= TIMESTAMP_NTZ '{start}', float(no2 * 3), no2)"))
 
@@ -39,6 +72,14 @@ def test_awkward_rows_give_finite_figures_and_no_rows_give_none(spark, awkward_d
     assert np.isfinite(query(spark, awkward_data).toArrow().to_pandas().select_dtypes("float64")).all(axis=None)
 
 
+def test_planted_patterns_are_learned_in_spite_of_odd_rows(planted_readings):
+    forecast = forecast_next_hour(planted_readings)
+    assert error_ratio(forecast, "predicted_no2", "previous_no2", "actual_no2") < 0.6
+    assert error_ratio(forecast.where("site_id = 5"), "predicted_no2", "previous_no2", "actual_no2") < 0.8
+    assert error_ratio(impute_fine_dust(planted_readings), "estimated_pm2_5", 13, "observed_pm2_5") < 0.2
+    assert ranked_share(predict_high_days(planted_readings)) > 0.85
+
+
 def test_the_hourly_forecast_beats_repeating_the_last_hour(readings, sample_data):
     forecast = forecast_next_hour(readings)
     assert_matches_sql(
@@ -48,8 +89,7 @@ def test_the_hourly_forecast_beats_repeating_the_last_hour(readings, sample_data
             FROM {HOURS} AS a JOIN {HOURS} AS b USING (site_id)
             WHERE a.hour_start + INTERVAL 1 HOUR = b.hour_start AND year(b.hour_start) >= 2023""",
     )
-    errors = "avg(abs(predicted_no2 - actual_no2)) / avg(abs(previous_no2 - actual_no2))"
-    assert forecast.selectExpr(errors).first()[0] < 0.85
+    assert error_ratio(forecast, "predicted_no2", "previous_no2", "actual_no2") < 0.85
 
 
 def test_later_readings_change_no_hourly_forecast(readings):
@@ -69,10 +109,7 @@ def test_high_days_score_above_the_others(readings, sample_data):
                           FROM {HOURS} GROUP BY ALL HAVING count(*) >= 18)
             SELECT b.* FROM days AS a JOIN days AS b USING (site_id) WHERE a.day + 1 = b.day AND year(b.day) >= 2023""",
     )
-    days = predictions.toPandas()
-    high, others = (days.high_probability[days.is_high == outcome].to_numpy() for outcome in (True, False))
-    assert days.high_probability.between(0, 1).all()
-    assert (high[:, None] > others).mean() > 0.9
+    assert ranked_share(predictions) > 0.9
 
 
 def test_later_readings_change_no_daily_warning(readings):
@@ -102,8 +139,7 @@ def test_imputed_fine_dust_is_far_closer_than_the_training_mean(readings, sample
             WHERE date_time IS NOT NULL AND pm10 IS NOT NULL AND (year(date_time) >= 2023 OR pm2_5 IS NULL)""",
     )
     mean = readings.where("year(date_time) < 2023 AND NOT isnan(pm2_5)").agg(F.avg("pm2_5")).first()[0]
-    errors = f"avg(abs(estimated_pm2_5 - observed_pm2_5)) / avg(abs({mean} - observed_pm2_5))"
-    assert imputed.selectExpr(errors).first()[0] < 0.3
+    assert error_ratio(imputed, "estimated_pm2_5", mean, "observed_pm2_5") < 0.3
     assert imputed.where("(estimated_pm2_5 >= 0) IS NOT TRUE").isEmpty()
 
 

@@ -179,6 +179,14 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert sorted(Path(row["folder"]).name for row in superseded) == ["part=2", "part=3"]
 
 
+@pytest.mark.parametrize("part", ["id DIV 100", "id % 20"])
+def test_a_copy_has_few_files_whether_or_not_its_rows_came_in_order(spark, tmp_path, part):
+    table, rows = PublishedTable(spark, str(tmp_path), "part"), spark.range(2000, numPartitions=12)
+    table.copy_from(rows.selectExpr("id", f"{part} AS part"))
+    assert_same_frames(table.read().select("id"), rows)
+    assert len(table.read().inputFiles()) <= 12 + 20
+
+
 def test_a_failed_write_leaves_the_last_of_many_versions(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -201,3 +209,16 @@ def test_a_database_table_keeps_its_definition_and_enforces_it(spark):
         with pytest.raises(JOB_FAILURE):
             table.append(frame(spark, ITEMS, [refused]))
     assert_rows(table.read("id"), rows)
+
+
+def test_a_refill_survives_a_task_that_runs_again_after_it_has_committed(spark, monkeypatch):
+    def append_twice(table, rows):
+        monkeypatch.undo()
+        table.append(rows)
+        table.append(rows)
+
+    table = DatabaseTable.from_session(spark, unique_name("items"))
+    table.create_if_absent(ITEMS, Constraints(["id"], ["id"], {"label": 5}))
+    monkeypatch.setattr(DatabaseTable, "append", append_twice)
+    table.refill(frame(spark, ITEMS, [(1, 2, "a")]))
+    assert_rows(table.read(), [(1, 2, "a")])
