@@ -15,7 +15,7 @@ from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.plans.yearly_archive import YearlyArchive, site_year_summary
 from airshed.sources import network
 from airshed.sources.catalog import Namespace
-from airshed.sources.exports import read_export_texts
+from airshed.sources.exports import read_exports
 from airshed.sources.jdbc import DatabaseTable
 from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import read_parquet, read_table, stream_parquet
@@ -27,12 +27,12 @@ from airshed.streaming.landing import LoadExports
 from airshed.streaming.sessions import SensorSessions
 
 
-def read_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
+def parse_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Parse a folder of CSV exports into a table, and quarantine their bad lines."""
-    return intake.take_in_exports(read_export_texts(spark, exports), output)
+    return intake.take_in_exports(read_exports(spark, exports), output)
 
 
-def read_boundaries(spark: SparkSession, boundaries: str, output: str) -> DataFrame:
+def parse_boundaries(spark: SparkSession, boundaries: str, output: str) -> DataFrame:
     """Parse GeoJSON files, in one subfolder per edition such as ``2010``, into one polygon table."""
     return intake.take_in_boundaries(network.read_all_boundaries(spark, boundaries), output)
 
@@ -187,8 +187,8 @@ def superseded(spark: SparkSession, table: str) -> DataFrame:
 
 COMMANDS = {
     "clean": cleaning.clean_export,
-    "read-exports": read_exports,
-    "read-boundaries": read_boundaries,
+    "parse-exports": parse_exports,
+    "parse-boundaries": parse_boundaries,
     "assign": assign,
     "load": load,
     "reports": reports,

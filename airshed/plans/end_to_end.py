@@ -15,7 +15,7 @@ from airshed.reports import standard
 from airshed.schemas import READINGS
 from airshed.session import side_by_side
 from airshed.sources import files
-from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_export_texts
+from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_exports
 from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import write_parquet
 
@@ -36,7 +36,7 @@ def exports_to_reports(
         spark,
         output,
         {
-            "lines": lambda: parse_export_lines(read_export_texts(spark, exports)),
+            "lines": lambda: parse_export_lines(read_exports(spark, exports)),
             "stations": lambda: _placed_stations(*network.read(spark)),
         },
     )

@@ -7,12 +7,12 @@ from airshed.sources.exports import bad_lines, good_lines, parse_export_lines
 from airshed.sources.parquet import write_parquet
 
 
-def take_in_exports(export_files: DataFrame, output: str) -> DataFrame:
+def take_in_exports(exports: DataFrame, output: str) -> DataFrame:
     """Parse CSV exports into ``<output>/lines``, copy the bad ones to ``<output>/quarantine``.
 
     Returns the good lines as readings.
     """
-    lines = write_parquet(parse_export_lines(export_files), f"{output}/lines")
+    lines = write_parquet(parse_export_lines(exports), f"{output}/lines")
     write_parquet(bad_lines(lines), f"{output}/quarantine")
     return good_lines(lines)
 

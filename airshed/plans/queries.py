@@ -9,7 +9,7 @@ from airshed.plans.publishing import publish_readings
 from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.plans.yearly_archive import YearlyArchive, site_year_summary
 from airshed.sources.catalog import Namespace
-from airshed.sources.exports import read_export_texts
+from airshed.sources.exports import read_exports
 from airshed.sources.jdbc import DatabaseTable
 from airshed.sources.network import NetworkFiles, read_boundary_edition
 from airshed.sources.parquet import read_table, read_tables, table_path
@@ -30,7 +30,7 @@ def assign_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports with differing headers into one typed table, setting bad lines aside."""
-    export_files = read_export_texts(spark, table_path(data_dir, "export_files"))
+    export_files = read_exports(spark, table_path(data_dir, "export_files"))
     return intake.take_in_exports(export_files, new_folder(spark, "exports"))
 
 

@@ -13,11 +13,17 @@ from airshed.operators.reshape import finite_values
 from airshed.schemas import MEASURES
 
 _IDENTITY = ["reading_id", "site_id", "date_time"]
+_FEW_ROWS = 1_000
 
 
 def earliest_readings(readings: DataFrame, limit: int = 15) -> DataFrame:
     """The first ``limit`` readings in time order, or all for -1; those without a time come last."""
-    numbered = first_rows(readings, [F.asc_nulls_last("date_time"), "reading_id"], limit)
+    order = [F.asc_nulls_last("date_time"), "reading_id"]
+    if 0 <= limit <= _FEW_ROWS:
+        # Finding the ids reads two columns, and the scan for all the others can then skip most files.
+        first_ids = readings.orderBy(*order).select("reading_id").take(limit)
+        readings = readings.where(F.col("reading_id").isin([row[0] for row in first_ids]))
+    numbered = first_rows(readings, order, limit)
     return numbered.select("row_no", *_IDENTITY, format_time("date_time").alias("time_text"), *nan_to_null(MEASURES))
 
 

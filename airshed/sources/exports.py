@@ -1,7 +1,7 @@
 """Folders of CSV exports in which every file has a header of its own and any line may be bad.
 
 Spark's CSV reader binds all files of a folder to one header. Here each line is bound to the header
-of its own file, with built-in expressions only.
+of its own file, with built-in expressions only. However large a file is, many tasks share its lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,70 +9,71 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import are_decimals, ascii_lower, file_stem, parse_whole_number, without_byte_order_mark
 from airshed.functions.times import parse_utc
+from airshed.operators.joins import join_dimension
 from airshed.operators.reshape import empty_frame
 from airshed.operators.sizing import busy_tasks
 from airshed.schemas import CLEANED_READINGS, EXPORT_FILES, MEASURES, quoted
 from airshed.sources.parquet import is_parquet, read_parquet, stream_parquet
-from airshed.sources.texts import empty_files, read_texts, stream_texts
+from airshed.sources.texts import empty_files, read_lines, stream_lines
 
 _PATTERN = "*.csv"
 
-# The exports' name for a column, where it isn't ours.
-_HEADINGS = {"reading_id": "objectid2"}
-_HEAD_PARSERS = {"reading_id": parse_whole_number, "site_id": parse_whole_number, "date_time": parse_utc}
+# The exports' headings for the columns of CLEANED_READINGS, in that order and in lower case.
+_HEADINGS = ("objectid2", "site_id", "date_time", *MEASURES)
+_KEY_PARSERS = {"reading_id": parse_whole_number, "site_id": parse_whole_number, "date_time": parse_utc}
 
 _BLOCK_LINES = 200
 
 
-def read_export_texts(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``csv_text`` of a folder's ``.csv`` files, or of a Parquet archive of them."""
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """A folder's ``.csv`` files line by line, or a Parquet archive of them with one ``csv_text`` per file."""
     if is_parquet(path):
         return read_parquet(spark, path, EXPORT_FILES)
-    return read_texts(spark, path, _PATTERN).toDF(*EXPORT_FILES)
+    return read_lines(spark, path, _PATTERN)
 
 
-def stream_export_texts(spark: SparkSession, path: str, files_per_batch: int = 0) -> DataFrame:
-    """``read_export_texts`` as a stream that delivers each file once, except for ``empty_exports``."""
+def stream_exports(spark: SparkSession, path: str, files_per_batch: int = 0) -> DataFrame:
+    """``read_exports`` as a stream that delivers each file once."""
     if is_parquet(path):
         return stream_parquet(spark, path, EXPORT_FILES, files_per_batch)
-    return stream_texts(spark, path, _PATTERN, files_per_batch).toDF(*EXPORT_FILES)
+    return stream_lines(spark, path, _PATTERN, files_per_batch)
 
 
 def empty_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file of no bytes in a folder. An archive has ordinary rows for those."""
+    """The ``file_name`` of each file for which ``read_exports`` has no row. An archive has one for all."""
     if is_parquet(path):
         return empty_frame(spark, {"file_name": "string"})
     return empty_files(spark, path, _PATTERN)
 
 
-def parse_export_lines(export_files: DataFrame) -> DataFrame:
+def parse_export_lines(exports: DataFrame) -> DataFrame:
     """One row per data line: ``file_name``, the typed reading, and ``reason`` and ``line`` if it is bad.
 
-    Columns are bound by header name, whatever its case and order. Absent columns and empty fields
-    are null, as is a measure of ``NaN``. A line is bad if it has more or fewer fields than its
-    header, or if a bound field holds anything but its kind of value.
+    LF or CRLF ends a line, and empty lines are skipped. Columns are bound by header name, whatever its
+    case and order. Absent columns and empty fields are null, as is a measure of ``NaN``. A line is bad
+    if it has more or fewer fields than its header, or a bound field holds anything but its kind of value.
     """
-    # The bound fields are first put in our order: the ids and the time, and then the measures.
+    lines = _lines_of_archive(exports) if "csv_text" in exports.columns else _lines_of_folder(exports)
     texts = F.col("texts")
-    heads = {name: parse(texts[index]) for index, (name, parse) in enumerate(_HEAD_PARSERS.items())}
-    measure_texts = F.slice(texts, len(heads) + 1, len(MEASURES))
+    keys = {name: parse(texts[index]) for index, (name, parse) in enumerate(_KEY_PARSERS.items())}
+    # The measures are handled as one array; fifteen copies of the code would be too long to compile.
+    measure_texts = F.slice(texts, len(keys) + 1, len(MEASURES))
+    measures = [f"nanvl(measures[{index}], null) AS {quoted(name)}" for index, name in enumerate(MEASURES)]
     reason = F.when(~F.col("complete"), "wrong_field_count")
-    for index, name in enumerate(heads):
+    for index, name in enumerate(keys):
         reason = reason.when(F.isnull(name) & texts[index].isNotNull(), f"unreadable_{name}")
     reason = reason.when(~are_decimals(measure_texts), "unreadable_measure")
-    measures = [f"nanvl(measures[{index}], null) AS {quoted(name)}" for index, name in enumerate(MEASURES)]
     return (
-        _data_lines(export_files)
-        .selectExpr("*", f"{_fields('line')} AS fields")
+        lines.selectExpr("*", f"{_fields('line')} AS fields")
         .selectExpr(
             "file_name",
             "line",
             "size(fields) = width AS complete",
             "transform(places, place -> nullif(get(fields, place), '')) AS texts",
         )
-        .withColumns({**heads, "measures": measure_texts.try_cast("array<double>")})
+        .withColumns({**keys, "measures": measure_texts.try_cast("array<double>")})
         .withColumn("reason", reason)
-        .selectExpr("file_name", *heads, *measures, "reason", "if(reason IS NULL, null, line) AS line")
+        .selectExpr("file_name", *keys, *measures, "reason", "if(reason IS NULL, null, line) AS line")
     )
 
 
@@ -87,20 +88,40 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select("file_name", "reason", "line")
 
 
-def _data_lines(export_files: DataFrame) -> DataFrame:
-    """Each ``line`` after a header, with the header's ``width`` and the ``places`` of our columns in it."""
+def _lines_of_archive(files: DataFrame) -> DataFrame:
+    """Each data ``line`` with its header's layout, dealt out to the tasks in blocks."""
     lines = F.array_remove(F.split(without_byte_order_mark("csv_text"), r"\r?\n"), "")
-    places = ", ".join(
-        f"int(array_position(headings, '{_HEADINGS.get(name, name)}')) - 1" for name in CLEANED_READINGS
-    )
-    # Lines are dealt out in blocks, so that one large file is parsed by many tasks.
+    split = files.select("file_name", lines.alias("lines")).withColumn("header", F.get("lines", 0))
     return (
-        export_files.select("file_name", lines.alias("lines"))
-        .withColumn("header", ascii_lower(F.get("lines", 0)))
-        .selectExpr("file_name", "lines", f"{_fields('header')} AS headings")
-        .selectExpr("file_name", "lines", "size(headings) AS width", f"array({places}) AS places")
+        _with_layout(split)
         .selectExpr("file_name", "width", "places", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
-        .repartition(busy_tasks(export_files), "file_name", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+        .repartition(busy_tasks(files), "file_name", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+    )
+
+
+def _lines_of_folder(rows: DataFrame) -> DataFrame:
+    """Each data ``line`` with its header's layout, from a first pass that finds the headers.
+
+    Both passes cut the files into the same tasks, and so give a line the same position.
+    """
+    lines = (
+        rows.withColumn("position", F.struct("block_start", F.monotonically_increasing_id()))
+        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .where("line != ''")
+    )
+    first_lines = lines.groupBy("file_name").agg(
+        F.min("position").alias("header_position"), F.min_by("line", "position").alias("header")
+    )
+    return join_dimension(lines, _with_layout(first_lines), ["file_name"]).where("position != header_position")
+
+
+def _with_layout(frame: DataFrame) -> DataFrame:
+    """Replace ``header`` by its ``width`` and the ``places`` of our columns in it, -1 for one it lacks."""
+    places = ", ".join(f"int(array_position(headings, '{heading}')) - 1" for heading in _HEADINGS)
+    return (
+        frame.withColumn("header", ascii_lower(F.col("header")))
+        .selectExpr("* EXCEPT (header)", f"{_fields('header')} AS headings")
+        .selectExpr("* EXCEPT (headings)", "size(headings) AS width", f"array({places}) AS places")
     )
 
 

@@ -1,4 +1,4 @@
-"""Folders of text files, each file one row. A file has to fit in a task's memory."""
+"""Folders of text files, read whole or line by line. ``pattern`` picks the files by name."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 
 
 def read_texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and ``text`` of every file whose name matches ``pattern``, empty ones included."""
-    texts = _named(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
+    """``file_name`` and whole ``text`` of every file, empty ones included."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    texts = files.select(_file_name("_metadata.file_name"), F.col("value").alias("text"))
     return texts.unionByName(empty_files(spark, folder, pattern).withColumn("text", F.lit("")))
 
 
-def stream_texts(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 0) -> DataFrame:
-    """``read_texts`` as a stream that delivers each file once, except for ``empty_files``."""
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Every ``line`` up to an LF, with its ``file_name`` and the ``block_start`` of its part of the file."""
+    return _lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern))
+
+
+def stream_lines(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 0) -> DataFrame:
+    """``read_lines`` as a stream that delivers each file once, and all of it in one batch."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+    return _lines(reader.text(folder, lineSep="\n", pathGlobFilter=pattern))
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -25,13 +31,14 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     names = pa.array([uri.rpartition("/")[2] for uri in files.inputFiles()], pa.string())
     listed = spark.createDataFrame(pa.table({"file_name": names}))
     unread = listed.join(files.select("_metadata.file_name"), "file_name", "left_anti")
-    return unread.select(_decoded(F.col("file_name")).alias("file_name"))
+    return unread.select(_file_name("file_name"))
 
 
-def _named(files: DataFrame) -> DataFrame:
-    return files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("text"))
+def _lines(rows: DataFrame) -> DataFrame:
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return rows.select(_file_name("_metadata.file_name"), block_start, F.col("value").alias("line"))
 
 
-def _decoded(file_name: Column) -> Column:
+def _file_name(encoded: str) -> Column:
     """Spark percent-encodes file names, except for a plus sign, which URL decoding would make a space."""
-    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -11,9 +11,9 @@ from airshed.functions.values import finite, is_finite, nan_to_null, present
 from airshed.operators.aggregates import latest_per_key, mean_parts
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
+from airshed.sources.parquet import write_parquet
 from airshed.sources.published import PublishedTable, distinct_partitions
 from airshed.streaming.job import MessageLog, StreamJob, feed_columns, has_counted, is_on_time
-from airshed.workspace import materialize
 
 
 class LatestBySite(StreamJob):
@@ -89,7 +89,7 @@ class SlidingAreaMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, homes: DataFrame, window_hours: int = 8):
         super().__init__(spark, folder)
-        self.homes = materialize(homes.select("site_id", "constituency_id"), "homes")
+        self.homes = write_parquet(homes.select("site_id", "constituency_id"), f"{folder}/homes")
         self.window_hours = window_hours
         self.values = MessageLog(spark, f"{folder}/values", feed_columns("site_id", "date_time", "no2"))
         self.windows = PublishedTable(spark, f"{folder}/windows", "month_number")

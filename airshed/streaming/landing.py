@@ -7,7 +7,7 @@ from airshed.defaults import CROP_START
 from airshed.functions.times import utc
 from airshed.schemas import CLEANED_READINGS
 from airshed.session import side_by_side
-from airshed.sources.exports import bad_lines, empty_exports, parse_export_lines, stream_export_texts
+from airshed.sources.exports import bad_lines, empty_exports, parse_export_lines, stream_exports
 from airshed.streaming.job import BatchLog, StreamJob
 from airshed.workspace import materialize
 
@@ -38,7 +38,7 @@ class LoadExports(StreamJob):
 
     def follow(self, every: str = "", files_per_batch: int = 0) -> DataFrame:
         """``run`` the job on the files that it hasn't loaded yet."""
-        return self.run(stream_export_texts(self.spark, self.exports, files_per_batch), every)
+        return self.run(stream_exports(self.spark, self.exports, files_per_batch), every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         complete = F.expr("reason IS NULL AND reading_id IS NOT NULL AND site_id IS NOT NULL")
@@ -61,4 +61,4 @@ class LoadExports(StreamJob):
         """The batch's files, and new files of no bytes, for which the stream delivers no row."""
         entered = self.ledger.read(batches=f"batch_id < {batch_id}")
         empty = empty_exports(self.spark, self.exports).join(entered, "file_name", "left_anti")
-        return batch.select("file_name").unionByName(empty)
+        return batch.select("file_name").distinct().unionByName(empty)

@@ -10,6 +10,9 @@ from airshed.session import build_session
 from tests.awkward_network import awkward_tables
 from tests.building import write_data_folder
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_START}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -31,19 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Treat every dimension as too large to broadcast, as it would be on a very large network."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def setting(spark, request):
+    """Changes one of Spark's default settings until the test ends."""
+
+    def change(key, value):
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return change
 
 
 @pytest.fixture
-def without_coalescing(spark):
-    """Keep all shuffle partitions apart, however little they hold."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def without_broadcasts(setting):
+    """Treat every dimension as too large to broadcast, as it would be on a very large network."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture

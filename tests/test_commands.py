@@ -144,8 +144,8 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, delivery, ne
 
 
 def test_delivered_files_become_tables(spark, delivery, tmp_path):
-    run("read-exports", exports=delivery / "exports", output=tmp_path)
-    run("read-boundaries", boundaries=delivery / "boundaries", output=tmp_path / "polygons")
+    run("parse-exports", exports=delivery / "exports", output=tmp_path)
+    run("parse-boundaries", boundaries=delivery / "boundaries", output=tmp_path / "polygons")
     counts = [spark.read.parquet(str(tmp_path / name)).count() for name in ("lines", "quarantine", "polygons")]
     assert counts == [30, 0, 5]
 

@@ -99,7 +99,8 @@ def test_rows_are_numbered_in_order(spark, limit, kept):
     assert_rows(numbered, [(place, *row) for place, row in enumerate(rows[::-1][:kept], 1)])
 
 
-def test_numbers_and_running_maxima_carry_across_slices(spark, without_coalescing):
+def test_numbers_and_running_maxima_carry_across_slices(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(number, 1 + (number % 5 == 0), None, number * 37 % 101 + number) for number in range(300)]
     sliced = slice_in_order(frame(spark, EVENTS, rows), ["key", "id"])
     assert len(sliced.inputFiles()) > 4

@@ -16,7 +16,7 @@ from airshed.sources import network
 from airshed.sources.boundaries import parse_polygons
 from airshed.sources.catalog import Namespace
 from airshed.sources.delimited import read_headed_csv, write_csv
-from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_export_texts
+from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_exports
 from airshed.sources.jdbc import DatabaseTable
 from airshed.sources.parquet import read_table, write_parquet
 from airshed.sources.published import PublishedTable
@@ -74,9 +74,14 @@ def test_no_writer_replaces_what_is_not_an_earlier_output(spark, tmp_path):
     assert (folder / "thesis.txt").read_text() == "the only copy"
 
 
-def test_a_folder_of_exports_reads_like_their_archive(spark, tmp_path, awkward_rows):
-    folder = write_texts(tmp_path, dict(awkward_rows["export_files"]) | {"notes.txt": "not an export"})
-    assert_rows(read_export_texts(spark, folder), awkward_rows["export_files"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_exports_split_between_tasks_parse_like_their_archive(spark, setting, tmp_path, awkward_rows, broadcast_limit):
+    setting("spark.sql.files.maxPartitionBytes", "4k")
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    files = [*awkward_rows["export_files"], ("late header.csv", "\r\n" * 5000 + "Site_ID\r\n1\r\nSite_ID\r\n")]
+    folder = write_texts(tmp_path, dict(files) | {"notes.txt": "not\nan export"})
+    archive = frame(spark, schemas.EXPORT_FILES, files)
+    assert_same_frames(parse_export_lines(read_exports(spark, folder)), parse_export_lines(archive))
 
 
 def test_folders_of_boundaries_read_like_their_archive(spark, tmp_path, awkward_rows):
