@@ -10,9 +10,10 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.values import computed_once, finite
+from airshed.functions.values import computed_once, finite_columns
 from airshed.operators.joins import join_dimension
 from airshed.operators.reshape import finite_values
+from airshed.schemas import quoted
 from airshed.workspace import materialize
 
 # The most values of one group that are ever gathered in a list.
@@ -38,7 +39,7 @@ def exact_quantiles(
         figures = [f"{_list_quantile('_sorted', share)} AS {name}" for name, share in quantiles.items()]
         return _sorted_lists(rows, keys, columns).selectExpr(*keys, "measure", "value_count", *figures)
 
-    rows = frame.select(*keys, *columns)
+    rows = frame.select(*keys, *finite_columns(columns))
     spans = _large_groups(rows, keys, columns, list_values)
     if spans.isEmpty():
         return of_lists(rows)
@@ -66,7 +67,7 @@ def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_v
             .select(*result)
         )
 
-    rows = frame.select(*keys, column)
+    rows = frame.select(*keys, *finite_columns([column]))
     spans = _large_groups(rows, keys, [column], list_values)
     if spans.isEmpty():
         return of_lists(rows)
@@ -81,16 +82,16 @@ def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_v
 def _sorted_lists(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*keys)
-        .agg(*[F.collect_list(finite(name).cast("double")).alias(name) for name in columns])
+        .agg(*[F.expr(f"collect_list(double({name})) AS {name}") for name in map(quoted, columns)])
         .unpivot(list(keys), list(columns), "measure", "_values")
         .where("size(_values) > 0")
         .selectExpr(*keys, "measure", "bigint(size(_values)) AS value_count", "sort_array(_values) AS _sorted")
     )
 
 
-def _span(value: Column) -> list[Column]:
-    value = value.cast("double")
-    return [F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_size")]
+def _span(name: str) -> Column:
+    value = f"double({quoted(name)})"
+    return F.expr(f"struct(min({value}) AS _low, max({value}) AS _high, count({value}) AS _size) AS {quoted(name)}")
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], list_values: int) -> DataFrame:
@@ -100,7 +101,7 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """
     spans = (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *[F.struct(*_span(finite(name))).alias(name) for name in columns])
+        .agg(F.count("*").alias("_rows"), *map(_span, columns))
         .where(F.col("_rows") > list_values)
         .unpivot(list(keys), list(columns), "measure", "_span")
         .selectExpr(*keys, "measure", "_span.*", "0L AS _below", "_span._size AS _total")
@@ -149,10 +150,11 @@ def _narrow(
             join_dimension(values, spans, keys)
             .where("value BETWEEN _low AND _high")
             .groupBy(*keys, "_below", "_total", F.expr(f"floor({place} * {_HISTOGRAM_CELLS}) AS _cell"))
-            .agg(*_span(F.col("value")))
+            .agg(_span("value"))
+            .select(*keys, "_below", "_total", "value.*")
             .withColumn("_below", F.col("_below") + lower_cells)
         )
-        spans = materialize(cells.where(wanted).drop("_cell"), "spans")
+        spans = materialize(cells.where(wanted), "spans")
     return spans
 
 

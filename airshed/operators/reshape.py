@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.functions.values import is_finite
 from airshed.schemas import Schema, quoted
@@ -19,8 +18,8 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table of this shape without rows."""
-    columns = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items()]
-    return spark.range(0).limit(0).select(*columns)
+    columns = [f"CAST(null AS {sql_type}) AS {quoted(name)}" for name, sql_type in schema.items()]
+    return spark.range(0).limit(0).selectExpr(*columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
