@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.times import day_of_hour, month_of
-from airshed.functions.values import clamp, present
+from airshed.functions.times import day_of, month_of
+from airshed.functions.values import clamp, is_finite, present
 from airshed.models.features import concentration, log_level, season_terms
+from airshed.operators.aggregates import finite_means
 from airshed.operators.regression import fit_ridge, linear_effect
-from airshed.reports.hourly import hourly_means
 from airshed.workspace import materialize
 
 # A typical day's departure from the seasonal normal, in degrees Celsius, percent and hectopascals.
@@ -28,7 +28,7 @@ def weather_normalised(readings: DataFrame) -> DataFrame:
     """
     weather, seasons = list(WEATHER_SCALES), list(season_terms(F.col("day")))
     terms = [*weather, *seasons]
-    days = materialize(_site_days(readings), "site_days")
+    days = _site_days(readings)
 
     site = Window.partitionBy("site_id")
     within_site = days.select(*[(F.col(name) - F.avg(name).over(site)).alias(name) for name in ["level", *terms]])
@@ -58,14 +58,12 @@ def _site_days(readings: DataFrame) -> DataFrame:
 
     Days and not hours are the unit, or the afternoon's warmth would be credited with its traffic.
     """
-    measures = ["no2", *WEATHER_SCALES]
-    days = (
-        hourly_means(readings, measures)
-        .groupBy("site_id", day_of_hour(F.col("hour")).alias("day"))
-        .agg(*[F.avg(name).alias(name) for name in measures])
-        .where(present("no2"))
-        .withColumn("month", F.month("day"))
+    daily_means = (
+        readings.where(present("date_time") & is_finite("no2"))
+        .groupBy("site_id", day_of("date_time").alias("day"))
+        .agg(*finite_means(["no2", *WEATHER_SCALES]))
     )
+    days = materialize(daily_means, "site_days").withColumn("month", F.month("day"))
     # The broadcast has twelve rows.
     normals = days.groupBy("month").agg(*[F.avg(name).alias(f"normal_{name}") for name in WEATHER_SCALES])
     departures = {name: (F.col(name) - F.col(f"normal_{name}")) / scale for name, scale in WEATHER_SCALES.items()}

@@ -33,6 +33,7 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], limit: int) -> D
         return frame.orderBy(*order).limit(limit).select(row_no.alias("row_no"), "*")
 
     sliced = slice_in_order(frame, order)
+    # The window and the broadcast have one row per slice.
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     offsets = sliced.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
     row_no = F.col("_offset") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))

@@ -41,6 +41,7 @@ def locate_points(
     strictly inside the outer ring and strictly outside every hole, false if it lies on any edge.
     """
     pair = [*points.columns, *[name for name in polygons.columns if name not in ("rings", *keys)]]
+    # The cross product is positive if the point lies to the left of the edge, and 0 if in line with it.
     side = f"(_x2 - _x1) * ({y} - _y1) - (_y2 - _y1) * ({x} - _x1)"
     touches = f"{side} = 0 AND {x} BETWEEN least(_x1, _x2) AND greatest(_x1, _x2)"
     crosses = f"(_y1 > {y}) != (_y2 > {y}) AND ({side} > 0) = (_y2 > _y1)"

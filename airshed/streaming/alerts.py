@@ -37,6 +37,7 @@ def alerts_of(values: DataFrame, raise_above: float, clear_below: float) -> Data
     )
     in_order = slice_in_order(marked, ["site_id", "date_time"])
     last_high, last_low = F.greatest("high_at", "earlier_high_at"), F.greatest("low_at", "earlier_low_at")
+    in_alert = last_high.isNotNull() & (last_low.isNull() | (last_high > last_low))
     # From just after one low value up to the next there is at most one alert.
     return (
         with_earlier_max(in_order, ["site_id"], "date_time", ["high_at", "low_at"])
@@ -44,7 +45,7 @@ def alerts_of(values: DataFrame, raise_above: float, clear_below: float) -> Data
         .agg(
             F.min("high_at").alias("opened_at"),
             F.max("low_at").alias("closed_at"),
-            F.count_if(last_high == F.greatest(last_high, last_low)).alias("value_count"),
+            F.count_if(in_alert).alias("value_count"),
             F.max("no2").alias("peak_no2"),
         )
         .where(present("opened_at"))

@@ -1,6 +1,7 @@
 """Jobs that keep the tables behind live dashboards current."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,13 @@ class DailyMeans(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(present("site_id", "date_time"))
         reason = F.expr("if(received_at < date_time, 'future_dated', 'late')")
-        fresh, _ = side_by_side(
+        side_by_side(
             self.spark,
             lambda: self.on_time.admit(messages.where(is_on_time()), batch_id),
             lambda: self.untimely.admit(messages.where(~is_on_time()).withColumn("reason", reason), batch_id),
         )
-        _add_to_totals(self.days, self._daily_totals(fresh), ["site_id", "day"], self._TOTALS, batch_id)
+        additions = self._daily_totals(self.on_time.read_batch(batch_id))
+        _add_to_totals(self.days, additions, ["site_id", "day"], self._TOTALS, batch_id)
 
     def result(self) -> DataFrame:
         means = [f"try_divide({name}_sum, {name}_count) AS avg_{name}" for name in NITROGEN_OXIDES]
@@ -89,15 +91,15 @@ class SlidingAreaMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, homes: DataFrame, window_hours: int = 8):
         super().__init__(spark, folder)
-        self.homes = write_parquet(homes.select("site_id", "constituency_id"), f"{folder}/homes")
+        self.homes = homes.select("site_id", "constituency_id")
         self.window_hours = window_hours
         self.values = MessageLog(spark, f"{folder}/values", feed_columns("site_id", "date_time", "no2"))
         self.windows = PublishedTable(spark, f"{folder}/windows", "month_number")
-        self.windows.create_if_absent(dict(self._window_shares(self.values.read([])).dtypes))
+        self.windows.create_if_absent(dict(self._window_shares(self.values.read([]), self.homes).dtypes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.values.admit(batch.where(present("site_id", "date_time") & is_finite("no2")), batch_id)
-        shares = self._window_shares(fresh)
+        self.values.admit(batch.where(present("site_id", "date_time") & is_finite("no2")), batch_id)
+        shares = self._window_shares(self.values.read_batch(batch_id), self._stored_homes)
         _add_to_totals(self.windows, shares, ["constituency_id", "window_start"], self._TOTALS, batch_id)
 
     def result(self) -> DataFrame:
@@ -105,13 +107,18 @@ class SlidingAreaMeans(StreamJob):
             "constituency_id", "window_start", "message_count", "no2_sum / message_count AS mean_no2", "max_no2"
         )
 
-    def _window_shares(self, messages: DataFrame) -> DataFrame:
+    @cached_property
+    def _stored_homes(self) -> DataFrame:
+        """Worked out for a run's first batch and kept for the rest. Only reading the result writes nothing."""
+        return write_parquet(self.homes, f"{self.folder}/homes")
+
+    def _window_shares(self, messages: DataFrame, homes: DataFrame) -> DataFrame:
         """What each site's hour adds to each window. Summing first keeps the fan-out small."""
         first_hours = F.sequence(F.col("hour") - (self.window_hours - 1), F.col("hour"))
         return (
             messages.groupBy("site_id", hour_number("date_time").alias("hour"))
             .agg(F.count("*").alias("message_count"), F.sum("no2").alias("no2_sum"), F.max("no2").alias("max_no2"))
-            .join(self.homes, "site_id")
+            .join(homes, "site_id")
             .withColumn("first_hour", F.explode(first_hours))
             .select("constituency_id", hour_start(F.col("first_hour")).alias("window_start"), *self._TOTALS)
             .withColumn("month_number", month_number("window_start"))

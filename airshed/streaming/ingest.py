@@ -81,7 +81,8 @@ class LabelWithStations(StreamJob):
         messages = batch.where(present("site_id", "date_time")).select(
             "message_id", "received_at", "site_id", "date_time", *nan_to_null(["no2"])
         )
-        self.labelled.admit(asof_join(messages.distinct(), self.versions, ["site_id"]), batch_id)
+        unseen = self.labelled.unseen(messages, batch_id)
+        self.labelled.write(asof_join(unseen, self.versions, ["site_id"], costly_facts=True), batch_id)
 
     def result(self) -> DataFrame:
         return self.labelled.read().drop("received_at")

@@ -89,14 +89,23 @@ class BatchLog:
         """The ``day_number`` of every day that has rows."""
         return files.partition_values(self.spark, self.path, _DAY)
 
-    def read(self, days: Collection[int] | None = None, batches: str = "true") -> DataFrame:
-        """The rows of all days or some, from the batches whose ``batch_id`` meets a SQL condition."""
+    def read(self, days: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows of all days or some, from all batches or those before one."""
         paths = [self.path] if days is None else [f"{self.path}/{_DAY}={day}" for day in days]
+        rows = self._read_folders(paths)
+        return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).select(*self.schema)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, found without listing those of any other."""
+        folders = [f"{self.path}/{_DAY}={day}" for day in self.days()] if self.dated_by else [self.path]
+        return self._read_folders([f"{folder}/batch_id={batch_id}" for folder in folders]).select(*self.schema)
+
+    def _read_folders(self, paths: Collection[str]) -> DataFrame:
+        columns = self.schema | self._partition_columns()
         paths = [path for path in paths if files.exists(self.spark, path)]
         if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema | self._partition_columns())).option("basePath", self.path)
-        return reader.parquet(*paths).where(batches).select(*self.schema)
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths)
 
     def _partition_columns(self) -> Schema:
         return {_DAY: "int", "batch_id": "bigint"} if self.dated_by else {"batch_id": "bigint"}
@@ -111,18 +120,20 @@ class MessageLog(BatchLog):
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         super().__init__(spark, path, feed_columns("message_id", "received_at") | schema, "received_at")
 
-    def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Store the messages that no earlier batch has brought, and return them as stored."""
-        fresh, days = messages.select(*self.schema).distinct(), None
-        if self.days():
-            extent = F.collect_set(day_number(self.dated_by)), F.min("message_id"), F.max("message_id")
-            days, lowest, highest = messages.agg(*extent).first()
-            seen = self.read(days, f"batch_id < {batch_id}").where(F.col("message_id").between(lowest, highest))
-            # A day's log dwarfs a batch. Picking the repeats out first lets it be scanned, not shuffled.
-            repeats = seen.join(messages.select("message_id").distinct(), "message_id", "left_semi")
-            fresh = fresh.join(repeats.select("message_id"), "message_id", "left_anti")
-        self.write(fresh, batch_id)
-        return self.read(days, f"batch_id = {batch_id}")
+    def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages that no earlier batch has brought, each once."""
+        if not self.days():
+            return messages.distinct()
+        extent = F.collect_set(day_number(self.dated_by)), F.min("message_id"), F.max("message_id")
+        days, lowest, highest = messages.agg(*extent).first()
+        seen = self.read(days, before_batch=batch_id).where(F.col("message_id").between(lowest, highest))
+        # A day's log dwarfs a batch. Picking the repeats out first lets it be scanned, not shuffled.
+        repeats = seen.join(messages.select("message_id").distinct(), "message_id", "left_semi")
+        return messages.distinct().join(repeats.select("message_id"), "message_id", "left_anti")
+
+    def admit(self, messages: DataFrame, batch_id: int) -> None:
+        """Store the ``unseen`` messages as this batch."""
+        self.write(self.unseen(messages.select(*self.schema), batch_id), batch_id)
 
 
 def feed_columns(*names: str) -> Schema:

@@ -59,6 +59,6 @@ class LoadExports(StreamJob):
 
     def _file_names(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's files, and new files of no bytes, for which the stream delivers no row."""
-        entered = self.ledger.read(batches=f"batch_id < {batch_id}")
+        entered = self.ledger.read(before_batch=batch_id)
         empty = empty_exports(self.spark, self.exports).join(entered, "file_name", "left_anti")
         return batch.select("file_name").distinct().unionByName(empty)

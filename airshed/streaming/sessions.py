@@ -35,7 +35,8 @@ class SensorSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_counted(self.sessions, batch_id):
             return
-        fresh = self.arrivals.admit(batch.where(present("site_id")), batch_id)
+        self.arrivals.admit(batch.where(present("site_id")), batch_id)
+        fresh = self.arrivals.read_batch(batch_id)
         # No silence fits inside a clock hour, so each hour enters as a single stretch.
         stretches = fresh.groupBy("site_id", hour_number("received_at")).agg(
             F.min("received_at").alias("first_received"),

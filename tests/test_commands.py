@@ -7,7 +7,9 @@ import pytest
 from airshed.cli import main
 from airshed.commands import COMMANDS
 from airshed.definitions import sql_definition
+from airshed.plans.loads import MODEL
 from airshed.reports import standard
+from airshed.sources.catalog import Namespace
 from airshed.sources.network import read_cleaned_readings
 from airshed.workspace import unique_name
 from tests.building import at, write_texts
@@ -121,6 +123,15 @@ def test_a_store_loaded_twice_answers_the_standard_reports(spark, delivery, netw
     assert ("NOx", "Nitrogen oxides, total", "µg/m³") in spark.table(f"{namespace}.measures").collect()
 
 
+def test_a_load_stops_if_a_table_cannot_be_made_and_a_rerun_completes_it(spark, delivery, network, tmp_path, stopping):
+    namespace = unique_name("test")
+    sources = {"cleaned": delivery / "cleaned", "measures": delivery / "measures.csv", **network}
+    with stopping(Namespace, "create_time_ordered"):
+        run("load", store="timeseries", **sources, namespace=namespace, location=tmp_path)
+    run("load", store="timeseries", **sources, namespace=namespace, location=tmp_path)
+    assert [spark.table(f"{namespace}.{table}").count() for table in MODEL] == [11, 5, 4, 3]
+
+
 def test_what_the_relational_store_accepts_a_database_accepts_too(spark, delivery, network, tmp_path):
     sources = {"cleaned": delivery / "cleaned", "measures": delivery / "measures.csv", **network}
     run("load", store="relational", **sources, namespace=unique_name("test"), location=tmp_path)

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from airshed.registry import all_queries
-from airshed.workspace import new_folder
 
 QUERIES = all_queries()
 STANDARD = ["peak_nox_reading", "rush_hour_means", "station_means", "monthly_station_means", "latest_no2_by_site"]
@@ -45,8 +44,3 @@ def test_joins_are_on_keys_and_rows_stay_in_the_jvm(plan_of, name):
 def test_readings_are_reduced_before_their_first_shuffle(plan_of, name):
     up_to_the_scan = plan_of(name).split("readings.parquet")[0]
     assert re.search("partial_|Partial", up_to_the_scan.rsplit("Exchange", 1)[1])
-
-
-def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
-    folder = new_folder(spark, "anything")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

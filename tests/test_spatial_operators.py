@@ -36,8 +36,9 @@ def against_ring(x, y, ring):
     return "in" if crossings % 2 else "out"
 
 
-@pytest.mark.parametrize("unit", [2**-12, 1.0, 256.0])
-def test_points_are_located_exactly_at_any_scale(spark, unit):
+@pytest.mark.parametrize(("unit", "broadcast_limit"), [(2**-12, "10m"), (1.0, "10m"), (1.0, "-1"), (256.0, "10m")])
+def test_points_are_located_exactly_at_any_scale(spark, setting, unit, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rng = random.Random(3)
 
     def ring(corners):
@@ -57,6 +58,11 @@ def test_points_are_located_exactly_at_any_scale(spark, unit):
     assert_rows(located.select("id", "file_name", "inside"), expected)
 
 
+def test_many_points_and_no_polygons_give_nothing(spark, without_broadcasts):
+    polygons = parse_polygons(frame(spark, BOUNDARY_FILES, []))
+    assert locate_points(frame(spark, POINTS, [(1, 0.0, 0.0)]), polygons).isEmpty()
+
+
 def scattered_points():
     """Crowds of every density, a stack, the poles, the date line and a road that leaves its block."""
     rng = np.random.default_rng(5)
