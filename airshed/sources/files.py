@@ -64,12 +64,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """``publish_bytes`` for UTF-8 text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Make a small new file appear complete or not at all. An existing file is never replaced."""
     file_system, draft = _resolve(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     _, target = _resolve(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/airshed/{unique_name(label)}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table and continue from there.
 
     Beyond cutting the lineage, this tells Spark the result's true size and lets later steps read
@@ -45,5 +45,5 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
