@@ -18,8 +18,11 @@ class IsolationForest:
     usual_length: float
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int = 200, tree_size: int = 256, seed: int = 0) -> "IsolationForest":
-        """Grow each tree on ``tree_size`` of the points, of which there must be at least two."""
+    def grow(cls, points: np.ndarray, trees: int = 200, tree_size: int = 64, seed: int = 0) -> "IsolationForest":
+        """Grow each tree on ``tree_size`` of the points, of which there must be at least two.
+
+        Small trees keep a crowd of similar anomalies from hiding each other.
+        """
         random, tree_size = np.random.default_rng(seed), min(tree_size, len(points))
         height = (tree_size - 1).bit_length()
         shape = (trees, 1 << height)

@@ -3,11 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import licences, quality, sharding, token_files
+from airshed.llm import licences, mixing, near_duplicates, packing, personal_data, quality, sharding, token_files
+from airshed.llm.bottom_k import Similarity
 from airshed.llm.corpus import read_documents, read_labels, whole_text
 from airshed.llm.licence_templates import BASE_PHRASES
+from airshed.llm.mentions import BASE_FINDERS
 from airshed.workspace import new_folder
 
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as text, with counts and a digest of those in the base formats."""
+    kinds = [finder.kind for finder in BASE_FINDERS]
+    base = F.filter("spans", lambda span: span["is_seed"] & span["kind"].isin(kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return personal_data.personal_data(read_documents(spark, data_dir)).select(
+        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether the fixed rules and the isolation forest keep it."""
@@ -55,6 +75,23 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, end_id: int = 0) -> DataFrame:
+    """Every piece of every document, with a checksum of its ids and its place in a training sequence."""
+    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), end_id)
+    return packing.pack_pieces(pieces, carried=[F.crc32("ids").alias("ids_crc32")])
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh ``SOURCE_WEIGHTS`` in turn."""
+    documents = read_documents(spark, data_dir)
+    return mixing.plan_mix(documents, mixing.cycle_weights(documents, SOURCE_WEIGHTS)).usage()
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.duplicate_groups(read_documents(spark, data_dir), Similarity(percent))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back from them."""
     folder = new_folder(spark, "token_store")

@@ -15,7 +15,6 @@ COUNTS = {
     "n_symbols": "characters among #*$%&|<>",
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words in a window of three that occurs twice or more",
-    "n_lines": "lines with a word",
     "n_capitals": "letters A to Z",
     "n_marks": "ASCII punctuation marks and symbols",
     "n_marked_words": "words that end in such a mark",
@@ -38,7 +37,7 @@ def count_rules(texts: pa.Array) -> Counts:
 
 
 def rule_ratios(counts: Counts) -> np.ndarray:
-    """One row of statistics per text, none of which grows with its length."""
+    """One row of statistics per text, none of which grows with its length. Repeated lines show as repeated words."""
 
     def per(whole: str, *parts: str) -> list[np.ndarray]:
         return [counts[part] / np.maximum(counts[whole], 1) for part in parts]
@@ -46,7 +45,6 @@ def rule_ratios(counts: Counts) -> np.ndarray:
     return np.column_stack(
         per("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_marked_words", "n_letterless_words", "n_echoes")
         + per("word_chars", "n_capitals", "n_marks")
-        + per("n_lines", "n_dup_lines")
     )
 
 
@@ -69,7 +67,6 @@ def _count_slice(texts: pa.Array) -> Counts:
         "n_symbols": bytes_of(_SYMBOL),
         "n_dup_lines": lines.count_where(has_word & _seen_before(_codes_within_texts(lines))),
         "n_repeat_words": words.count_where(_in_repeated_window(word_codes)),
-        "n_lines": lines.count_where(has_word),
         "n_capitals": bytes_of(_CAPITAL),
         "n_marks": bytes_of(_MARK),
         "n_marked_words": words.count_where(_MARK[content[offsets[1:] - 1]]),

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +17,11 @@ from airshed.llm.words import flat_bytes, in_slices, split_words
 ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+_KNOWN_WORDS = 690_000
+_LONGEST_KNOWN = 40
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 2000
-_PROBE = " It's  a\ttest:\n\nNew York,\r\n12 345 été ́x\v\f. "
+_PROBE = " It's  a\ttest:\n\nNew York,\r\n12 345 été \u0301x\v\f. "
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,7 +41,7 @@ def encode_documents(
     """Each row's ``doc_id`` with the ids of its whole ``text`` (null: empty), followed by ``end_id``."""
     encoder, end = _encoder(tokenizer.value), np.array([end_id], ID)
     for batch in batches:
-        encoded = (ids for texts in in_slices(batch["text"]) for ids in encoder.encode(texts))
+        encoded = (ids for texts in in_slices(batch["text"], _SLICE_BYTES) for ids in encoder.encode(texts))
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             yield doc_id, np.concatenate([ids, end])
 
@@ -56,8 +58,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        self._by_word = b"".join(self._encode_words(_PROBE.encode().split())) == self._encode_whole(_PROBE).tobytes()
+        word_by_word = np.concatenate([self._encode_whole(word) for word in _PROBE.split()])
+        self._by_word = np.array_equal(word_by_word, self._encode_whole(_PROBE))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._by_word:
@@ -69,22 +71,22 @@ class _Encoder:
         return [ids[first:end] for first, end in zip(bounds, bounds[1:])]
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        unseen = [word for word in words if word not in known]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            encoded = self._encode_words(some)
-            known.update(zip(some, encoded))
-            self._known_bytes += _ENTRY_BYTES * len(some) + sum(map(len, some + encoded))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        """The first words met are the ones remembered, since the frequent ones are soon among them."""
+        encoded = list(map(self._known.get, words))
+        unseen = iter([place for place, ids in enumerate(encoded) if ids is None])
+        while places := list(islice(unseen, _WORDS_PER_CALL)):
+            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
+                encoded[place] = ids
+                if len(self._known) < _KNOWN_WORDS and len(words[place]) <= _LONGEST_KNOWN:
+                    self._known[words[place]] = ids
+        return pa.array(encoded, pa.large_binary())
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         content = np.array(encoding.ids, ID).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize).tolist()
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
+        bounds = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID.itemsize).tolist()
         return [content[first:end] for first, end in zip(bounds, bounds[1:])]
 
     def _encode_whole(self, text: str) -> np.ndarray:

@@ -7,9 +7,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-# Work arrays take some forty times the text's size, so batches are handled in slices of about this.
-_SLICE_BYTES = 1 << 20
-
 
 def all_bytes_but(separators: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it belongs to a word."""
@@ -56,10 +53,10 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, a few at a time. No text is cut, however long."""
+def in_slices(texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The texts in order, a few at a time, since work arrays take many times their size. No text is cut."""
     _, offsets = flat_bytes(texts)
-    cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // _SLICE_BYTES)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1), len(texts)]
     return (texts[first:end] for first, end in zip(cuts, cuts[1:]))
 
 
