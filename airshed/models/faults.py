@@ -1,23 +1,45 @@
 """Finding periods in which an instrument departs from what it normally agrees with."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import on_globe
 from airshed.functions.times import hour_number, hour_start
 from airshed.functions.values import finite, present
 from airshed.models.features import concentration, log_level
+from airshed.schemas import MEASURES
 from airshed.workspace import materialize
 
-# Each measure that is checked, with the measure of the same site that it normally follows.
-COMPANIONS = {"no2": "nox", "pm2_5": "pm10"}
-
-_CHECK = ["site_id", "measure", "compared_with"]
-_DISTRICT_DEGREES = 0.1
-_QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+# The measures that normally follow another measure of the same site.
+COMPANIONS = {
+    "nox": "no2",
+    "no2": "nox",
+    "no": "nox",
+    "pm10": "pm2_5",
+    "nvpm10": "pm10",
+    "vpm10": "pm10",
+    "pm2_5": "pm10",
+    "nvpm2_5": "pm2_5",
+    "vpm2_5": "pm2_5",
+}
+# Weather is compared by differences and not by factors. These many units make one step of level.
+_WEATHER_STEPS = {"temperature": 20.0, "rh": 100.0, "pressure": 40.0}
+
+_COMPARISON = ["measure", "compared_with"]
+_CHECK = ["site_id", *_COMPARISON]
+_SQUARES_PER_DEGREE = 10
+_DEVIATIONS_PER_MAD = 1.4826
 # Sound instruments agree to no better than about 5%.
 _SMALLEST_SCATTER = 0.05
 
+_SUMS = {"sites": F.sum, "total": F.sum, "low": F.min, "high": F.max}
+# The mean excess of an area without the site itself, and without the highest and the lowest site, so
+# that one faulty instrument doesn't cast doubt on the rest. If that leaves none, the nearer other site.
+_OTHERS_EXCESS = """CASE
+    WHEN excess IN (low, high) THEN (total - low - high) / (sites - 2)
+    WHEN sites > 3 THEN (total - low - high - excess) / (sites - 3)
+    WHEN high - excess < excess - low THEN high ELSE low END"""
+
 
 def sensor_faults(
     readings: DataFrame,
@@ -25,21 +47,25 @@ def sensor_faults(
     deviations: float = 4.0,
     block_hours: int = 6,
     min_blocks: int = 2,
-    learning_blocks: int = 20,
+    pooled_blocks: int = 20,
 ) -> DataFrame:
-    """Periods in which a measure stays far above or far below what is expected of it.
-
-    Each measure in ``COMPANIONS`` is ``compared_with`` its companion, and with its ``neighbours``:
-    the other stations in its square of a tenth of a degree. A real rise in pollution lifts those too,
-    and so is not flagged.
-
-    Time is cut into blocks of ``block_hours``. For every site and comparison with ``learning_blocks``
-    that look normal, a line is fitted to them. A period is a series of ``min_blocks`` or more that lie
-    over ``deviations`` times the usual scatter to one side of that line. Its ``score`` is their mean
-    such distance, negative if the instrument reads low; ``period_end`` is exclusive.
+    """Periods in which any measure of any site stays far above or far below what is expected of it.
+
+    A measure is ``compared_with`` its ``neighbours``: the other stations in its square of a tenth of a
+    degree and the eight around that. A real rise in pollution lifts those too, and so is not flagged.
+    While fewer than two of them report, the rest of the ``network`` stands in, and failing that the
+    site's own ``history``. A measure in ``COMPANIONS`` is also compared with its companion. When the
+    two part, the one that is farther from its neighbours, or their stand-in, gets the blame.
+
+    Time is cut into blocks of ``block_hours``, and for every site and comparison a line is fitted to
+    the blocks that look normal. The network's fit counts as ``pooled_blocks`` more of them, so a short
+    history is enough. A period is a series of ``min_blocks`` or more that lie over ``deviations`` times
+    the usual scatter to one side of that line. Its ``score`` is their mean such distance, negative if
+    the instrument reads low; ``period_end`` is exclusive. A fault that fills half of a site's history
+    or more passes for its normal state.
     """
-    scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, learning_blocks)
-    suspect = scored.where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
+    scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, pooled_blocks)
+    suspect = _blamed(scored, deviations).withColumn("too_high", F.col("score") > 0)
     period = F.col("block") - F.row_number().over(Window.partitionBy(*_CHECK, "too_high").orderBy("block"))
     return (
         suspect.withColumn("period", period)
@@ -47,8 +73,8 @@ def sensor_faults(
         .agg(
             hour_start(F.min("block") * block_hours).alias("period_start"),
             hour_start((F.max("block") + 1) * block_hours).alias("period_end"),
-            concentration(F.avg("level")).alias("observed_value"),
-            concentration(F.avg("expected")).alias("expected_value"),
+            _value(F.avg("level")).alias("observed_value"),
+            _value(F.avg("expected")).alias("expected_value"),
             F.avg("score").alias("score"),
             F.count("*").alias("blocks"),
         )
@@ -57,31 +83,40 @@ def sensor_faults(
     )
 
 
+def _level(measure: str) -> Column:
+    return finite(measure) / _WEATHER_STEPS[measure] if measure in _WEATHER_STEPS else log_level(finite(measure))
+
+
+def _value(level: Column) -> Column:
+    weather = [F.when(F.col("measure") == name, level * step) for name, step in _WEATHER_STEPS.items()]
+    return F.coalesce(*weather, concentration(level))
+
+
 def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) -> DataFrame:
     """Per site, block and measure: its ``level``, its ``lead`` over its companion, and its ``excess``.
 
     The excess is how far the level is above the site's usual one, which makes sites comparable.
     """
-    measures = []
-    for name, companion in COMPANIONS.items():
-        level = log_level(finite(name))
-        measures.append(
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.lit(companion).alias("companion"),
-                F.avg(level).alias("level"),
-                F.avg(level - log_level(finite(companion))).alias("lead"),
-            )
+    measures = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.lit(COMPANIONS.get(name)).cast("string").alias("companion"),
+            F.avg(name).alias("level"),
+            (F.avg(F.col(name) - F.col(COMPANIONS[name])) if name in COMPANIONS else F.lit(None)).alias("lead"),
         )
-    square = F.xxhash64(*[F.floor(F.col(name) / _DISTRICT_DEGREES) for name in ("latitude", "longitude")])
+        for name in MEASURES
+    ]
+    square = [F.floor(F.col(name) * _SQUARES_PER_DEGREE).alias(name) for name in ("latitude", "longitude")]
+    block = F.floor(hour_number("date_time") / block_hours).alias("block")
     blocks = (
         readings.where(present("date_time"))
-        .groupBy("site_id", F.floor(hour_number("date_time") / block_hours).alias("block"))
+        .select("site_id", block, *[_level(name).alias(name) for name in MEASURES])
+        .groupBy("site_id", "block")
         .agg(F.array(*measures).alias("measures"))
-        .select("site_id", "block", F.inline("measures"))
+        .join(stations.where(on_globe()).select("site_id", *square), "site_id", "left")
+        .select("site_id", "block", "latitude", "longitude", F.inline("measures"))
         .where(present("level"))
-        .withColumn("excess", F.col("level") - F.avg("level").over(Window.partitionBy("site_id", "measure")))
-        .join(stations.where(on_globe()).select("site_id", square.alias("district")), "site_id", "left")
+        .withColumn("excess", F.col("level") - F.median("level").over(Window.partitionBy("site_id", "measure")))
     )
     return materialize(blocks, "site_blocks")
 
@@ -89,40 +124,69 @@ def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) ->
 def _comparisons(blocks: DataFrame) -> DataFrame:
     """Each block once per comparison, with the ``guide`` that its level should follow.
 
-    The neighbours' guide is the mean excess of the district without its highest and its lowest site,
-    so one faulty instrument doesn't cast doubt on the rest, and stations are never paired. It takes
-    three sites to tell which one is wrong.
+    ``is_nearest`` marks the best guide from outside the site. Stations are never paired: each square's
+    sums go to the squares around it.
     """
-    together = ["district", "measure", "block"]
-    districts = (
-        blocks.where(present("district"))
-        .groupBy(*together)
-        .agg(F.expr("sum(excess) - min(excess) - max(excess) AS middle"), F.expr("count(*) - 2 AS middle_sites"))
-        .where("middle_sites > 0")
-    )
-    guides = "stack(2, companion, level - lead, 'neighbours', middle / middle_sites) AS (compared_with, guide)"
-    joined = blocks.join(districts, together, "left")
-    return joined.selectExpr("site_id", "measure", "block", "level", guides).where(present("guide"))
-
-
-def _scored(comparisons: DataFrame, deviations: float, learning_blocks: int) -> DataFrame:
-    """Add the ``expected`` level and the ``score``. Quartiles first keep faulty blocks out of the fit."""
-    check = Window.partitionBy(*_CHECK)
-    gap, guide = F.col("level") - F.col("guide"), F.col("guide")
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    rough_scatter = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_SMALLEST_SCATTER))
-    sxx, sxy, syy = (moment("normal", "guide").over(check) for moment in (F.regr_sxx, F.regr_sxy, F.regr_syy))
-    slope = F.coalesce(F.try_divide(sxy, sxx), F.lit(0.0))
-    normal_blocks = F.count("normal").over(check)
-    fit = {
-        "normal_blocks": normal_blocks,
-        "expected": F.avg("normal").over(check) + slope * (guide - F.regr_avgx("normal", "guide").over(check)),
-        "scatter": F.sqrt(F.greatest(F.try_divide(syy - slope * sxy, normal_blocks), F.lit(_SMALLEST_SCATTER**2))),
+    moment = ["measure", "block"]
+    sums = [combine(name).alias(name) for name, combine in _SUMS.items()]
+    own = blocks.selectExpr("*", "1L AS sites", "excess AS total", "excess AS low", "excess AS high")
+    squares = own.groupBy(*moment, "latitude", "longitude").agg(*sums)
+    around = squares.where(present("latitude"))
+    for axis in ("latitude", "longitude"):
+        around = around.withColumn(axis, F.explode(F.expr(f"sequence({axis} - 1, {axis} + 1)")))
+
+    joined = blocks
+    for name, rows, keys in (("network", squares, moment), ("neighbours", around, [*moment, "latitude", "longitude"])):
+        areas = rows.groupBy(*keys).agg(*sums).where("sites >= 3")
+        joined = joined.join(areas, keys, "left").withColumn(name, F.expr(_OTHERS_EXCESS)).drop(*_SUMS)
+    guides = """stack(4, companion, level - lead, false,
+                         'neighbours', neighbours, true,
+                         'network', network, neighbours IS NULL,
+                         'history', 0D, network IS NULL) AS (compared_with, guide, is_nearest)"""
+    return joined.selectExpr("site_id", *moment, "level", guides).where(present("guide"))
+
+
+def _scored(comparisons: DataFrame, deviations: float, pooled_blocks: int) -> DataFrame:
+    """Add the ``expected`` level and the ``score``. Medians first keep faulty blocks out of the fit."""
+    check, gap = Window.partitionBy(*_CHECK), F.col("level") - F.col("guide")
+    rough_scatter = F.greatest(F.median("distance").over(check) * _DEVIATIONS_PER_MAD, F.lit(_SMALLEST_SCATTER))
+    moments = {
+        "own_blocks": F.count("normal") - 1,
+        "mean_level": F.avg("normal"),
+        "mean_guide": F.regr_avgx("normal", "guide"),
+        "sxx": F.regr_sxx("normal", "guide"),
+        "sxy": F.regr_sxy("normal", "guide"),
+        "syy": F.regr_syy("normal", "guide"),
     }
+    marked = materialize(
+        comparisons.withColumn("distance", F.abs(gap - F.median(gap).over(check)))
+        .withColumn("normal", F.when(F.col("distance") <= max(deviations, 1) * rough_scatter, F.col("level")))
+        .drop("distance"),
+        "comparisons",
+    )
+    own = materialize(marked.groupBy(*_CHECK).agg(*[value.alias(name) for name, value in moments.items()]), "fits")
+    # The broadcast has at most four rows per measure.
+    pooled = own.groupBy(*_COMPARISON).agg(
+        *[F.expr(f"sum({name}) / greatest(sum(own_blocks), 1) AS pooled_{name}") for name in ("sxx", "sxy", "syy")]
+    )
+    variance = f"greatest((syy - slope * sxy) / greatest(own_blocks + {pooled_blocks}, 1), {_SMALLEST_SCATTER**2}D)"
+    fits = (
+        own.join(F.broadcast(pooled), _COMPARISON)
+        .withColumns({name: F.expr(f"{name} + {pooled_blocks} * pooled_{name}") for name in ("sxx", "sxy", "syy")})
+        .withColumn("slope", F.expr("nvl(try_divide(sxy, sxx), 0)"))
+        .selectExpr(*_CHECK, "mean_level", "mean_guide", "slope", f"sqrt({variance}) AS scatter")
+    )
     return (
-        comparisons.withColumn("quartiles", F.percentile(gap, [0.25, 0.5, 0.75]).over(check))
-        .withColumn("normal", F.when(F.abs(gap - median) <= deviations * rough_scatter, F.col("level")))
-        .withColumns(fit)
-        .where(F.col("normal_blocks") >= learning_blocks)
+        marked.where(F.col("is_nearest") | F.col("compared_with").isin(*MEASURES))
+        .join(fits, _CHECK)
+        .withColumn("expected", F.expr("mean_level + slope * (guide - mean_guide)"))
         .withColumn("score", F.expr("(level - expected) / scatter"))
     )
+
+
+def _blamed(scored: DataFrame, deviations: float) -> DataFrame:
+    """The far-off blocks, but of two companions that part only the one farther from its outside guide."""
+    outside = F.when(F.col("is_nearest"), F.struct("measure", F.abs(F.col("level") - F.col("expected"))))
+    errors = F.map_from_entries(F.collect_list(outside).over(Window.partitionBy("site_id", "block")))
+    far_off = scored.withColumn("errors", errors).where(F.abs("score") > deviations)
+    return far_off.where("is_nearest OR errors[measure] >= errors[compared_with]")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import day_of, month_of
-from airshed.functions.values import clamp, is_finite, present
+from airshed.functions.values import clamp, present
 from airshed.models.features import concentration, log_level, season_terms
 from airshed.operators.aggregates import finite_means
 from airshed.operators.regression import fit_ridge, linear_effect
@@ -23,8 +23,11 @@ def weather_normalised(readings: DataFrame) -> DataFrame:
 
     A network-wide regression learns how a day's NO2 departs from its site's usual level with the
     season and with each kind of weather, and a second adjusts the weather response site by site.
-    A day without weather readings is taken to be normal. ``season_effect`` and ``weather_effect``
-    add up to ``observed_no2`` minus ``normalised_no2``.
+    ``season_effect`` and ``weather_effect`` add up to ``observed_no2`` minus ``normalised_no2``.
+
+    Weather that a site didn't record on a day is borrowed from all the sites that did. Of ``day_count``,
+    ``weather_days`` have some of their own, ``borrowed_days`` only borrowed weather, and the rest none
+    at all; those are taken to be normal.
     """
     weather, seasons = list(WEATHER_SCALES), list(season_terms(F.col("day")))
     terms = [*weather, *seasons]
@@ -45,6 +48,7 @@ def weather_normalised(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("day_count"),
             F.count_if("has_weather").alias("weather_days"),
+            F.count_if("borrows_weather").alias("borrowed_days"),
             F.avg("no2").alias("observed_no2"),
             F.avg(concentration(in_normal_weather) - concentration(normalised)).alias("season_effect"),
             F.avg(concentration(F.col("level")) - concentration(in_normal_weather)).alias("weather_effect"),
@@ -59,18 +63,26 @@ def _site_days(readings: DataFrame) -> DataFrame:
     Days and not hours are the unit, or the afternoon's warmth would be credited with its traffic.
     """
     daily_means = (
-        readings.where(present("date_time") & is_finite("no2"))
+        readings.where(present("date_time"))
         .groupBy("site_id", day_of("date_time").alias("day"))
         .agg(*finite_means(["no2", *WEATHER_SCALES]))
     )
     days = materialize(daily_means, "site_days").withColumn("month", F.month("day"))
-    # The broadcast has twelve rows.
+    # The broadcasts have one row per month of the year and one per day.
     normals = days.groupBy("month").agg(*[F.avg(name).alias(f"normal_{name}") for name in WEATHER_SCALES])
-    departures = {name: (F.col(name) - F.col(f"normal_{name}")) / scale for name, scale in WEATHER_SCALES.items()}
+    departures = {
+        name: clamp((F.col(name) - F.col(f"normal_{name}")) / scale, -_MAX_DEPARTURE, _MAX_DEPARTURE)
+        for name, scale in WEATHER_SCALES.items()
+    }
+    own = days.join(F.broadcast(normals), "month").withColumns(departures)
+    shared = own.groupBy("day").agg(*[F.avg(name).alias(f"shared_{name}") for name in WEATHER_SCALES])
+    has_weather = F.coalesce(*WEATHER_SCALES).isNotNull()
     derived = {
         "level": log_level(F.col("no2")),
-        "has_weather": F.coalesce(*WEATHER_SCALES).isNotNull(),
-        **{name: clamp(F.zeroifnull(size), -_MAX_DEPARTURE, _MAX_DEPARTURE) for name, size in departures.items()},
+        "has_weather": has_weather,
+        "borrows_weather": ~has_weather & F.coalesce(*shared.columns[1:]).isNotNull(),
+        **{name: F.coalesce(name, f"shared_{name}", F.lit(0.0)) for name in WEATHER_SCALES},
         **season_terms(F.col("day")),
     }
-    return days.join(F.broadcast(normals), "month").withColumns(derived).select("site_id", "day", "no2", *derived)
+    with_no2 = own.where(present("no2")).join(F.broadcast(shared), "day")
+    return with_no2.withColumns(derived).select("site_id", "day", "no2", *derived)

@@ -16,7 +16,7 @@ from airshed.models.imputation import impute_fine_dust
 from airshed.models.site_types import cluster_sites, daily_profiles
 from airshed.models.weather import weather_normalised
 from airshed.registry import all_queries
-from airshed.schemas import STATIONS
+from airshed.schemas import MEASURES, STATIONS
 from airshed.sources.parquet import read_table
 from tests.building import INF, NAN, at, frame, readings_frame
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_frames
@@ -208,5 +208,73 @@ def test_faults_are_found_and_a_real_episode_is_not(spark):
     first, second = [(start + timedelta(hours=a), start + timedelta(hours=b)) for a, b in [(120, 240), (600, 648)]]
     assert_rows(
         faults.select("site_id", "measure", "compared_with", "period_start", "period_end"),
-        [(1, "no2", "nox", *first), (1, "no2", "neighbours", *first), (2, "no2", "neighbours", *second)],
+        [(1, "no2", "nox", *first), (1, "no2", "neighbours", *first)]
+        + [(2, measure, "neighbours", *second) for measure in ("no2", "nox")],
+    )
+
+
+def test_a_site_without_weather_instruments_borrows_from_one_without_no2(spark):
+    rng, rows, cold = np.random.default_rng(3), [], 0.0
+    for number in range(3 * 365):
+        time, cold = at("2018-01-01 12:00") + timedelta(days=number), 0.95 * cold + rng.normal(0, 1.3)
+        rows.append({"site_id": 1, "date_time": time, "no2": (40 - number / 100) * math.exp(0.06 * cold)})
+        if number % 100:
+            rows.append({"site_id": 2, "date_time": time, "temperature": 10 - cold})
+
+    months = weather_normalised(readings_frame(spark, rows)).toPandas()
+    truth = [40 - ((start - date(2018, 1, 1)).days + 15) / 100 for start in months.month_start]
+    assert (months.normalised_no2 / truth).std() < 0.55 * (months.observed_no2 / truth).std()
+    assert months[["day_count", "weather_days", "borrowed_days"]].sum().tolist() == [1095, 0, 1084]
+
+
+def hour_of_2022(hour):
+    return at("2022-01-01") + timedelta(hours=hour)
+
+
+def planted_faults(spark, hours_by_site, longitudes, faults):
+    """What is found where all sites share their air and one episode, but for ``(site, measure, hours, factor)``."""
+    rng, rows = np.random.default_rng(6), []
+    for site, hours in hours_by_site.items():
+        for hour in hours:
+            air = 30 * math.exp(0.5 * math.sin(hour / 9)) * (5 if 600 <= hour < 660 else 1)
+            values = {name: air * rng.lognormal(0, 0.08) for name in MEASURES}
+            values |= {"temperature": 8 + math.sin(hour / 30), "rh": 60.0, "pressure": 1000.0}
+            for faulty_site, name, faulty_hours, factor in faults:
+                values[name] *= factor if site == faulty_site and hour in faulty_hours else 1
+            rows.append({"site_id": site, "date_time": hour_of_2022(hour), **values})
+    stations = frame(spark, STATIONS, [(site, None, 51.45, longitude) for site, longitude in longitudes.items()])
+    found = sensor_faults(readings_frame(spark, rows), stations)
+    return found.select("site_id", "measure", "compared_with", "period_start", "period_end")
+
+
+def test_any_measure_and_a_short_history_are_checked_and_the_right_companion_is_blamed(spark):
+    hours = dict.fromkeys(range(1, 7), range(720)) | {7: range(48, 120)}
+    faults = [
+        (1, "o3", range(120, 240), 10),
+        (1, "so2", range(120, 240), 10),
+        (2, "nox", range(300, 360), 5),
+        (3, "pressure", range(420, 444), 0.97),
+        (7, "no2", range(72, 96), 10),
+    ]
+    companions = {"nox": ["no2"], "no2": ["nox"]}
+    assert_rows(
+        planted_faults(spark, hours, {site: -2.55 + site / 1000 for site in hours}, faults),
+        [
+            (site, name, guide, hour_of_2022(span.start), hour_of_2022(span.stop))
+            for site, name, span, _ in faults
+            for guide in ["neighbours", *companions.get(name, [])]
+        ],
+    )
+
+
+def test_neighbours_meet_across_grid_lines_and_a_lone_site_has_stand_ins(spark):
+    hours = dict.fromkeys(range(1, 5), range(480)) | {5: range(1200, 1800)}
+    longitudes = {1: -2.501, 2: -2.499, 3: -2.498, 4: 1.0}
+    faults = [(1, "o3", range(120, 240), 10), (4, "co", range(300, 360), 10), (5, "so2", range(1500, 1560), 100)]
+    assert_rows(
+        planted_faults(spark, hours, longitudes, faults),
+        [
+            (site, name, guide, hour_of_2022(span.start), hour_of_2022(span.stop))
+            for (site, name, span, _), guide in zip(faults, ["neighbours", "network", "history"])
+        ],
     )
