@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.reshape import unused_name
 from airshed.operators.sizing import fits_broadcast, measured
 
 SALT = "_salt"
 
+_BLOOM_WORDS = 1 << 20
+
 
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,9 +33,9 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both tables that splits every hot key of ``facts`` into fair shares.
 
-    Each fact gets one salt, from a hash of its values so that a retried task gives the same one.
-    Partners of a hot key are repeated once for each of its salts. ``sizes`` saves a pass over the
-    facts if the caller already has their ``count`` per key.
+    Each fact gets one salt, from a hash of its values and its partition's number. A retried task thus
+    gives the same one, and equal facts still spread out. Partners of a hot key are repeated once for
+    each of its salts. ``sizes`` saves a pass over the facts if the caller has their ``count`` per key.
     """
     hot = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if sizes is None else sizes, keys))
 
@@ -40,7 +43,7 @@ def salt_hot_keys(
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
         return frame.join(hot, same_key, "left").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+    one_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_salts"))
     every_salt = F.explode(F.expr("sequence(0L, _salts - 1)"))
     return (
         with_salt_count(facts).select(*facts.columns, one_salt.alias(SALT)),
@@ -48,6 +51,21 @@ def salt_hot_keys(
     )
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key surely isn't.
+
+    Only the first part has to enter a join with the keys, which spares the rest its shuffle. The
+    broadcast is a Bloom filter of at most ``_BLOOM_WORDS`` rows; too many keys only make it let more through.
+    """
+    word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
+    place = F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(3)))
+    bloom = keys.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
+    probed = rows.join(F.broadcast(bloom), place == F.col(word), "left")
+    passes = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(word, mask), probed.where(~passes).drop(word, mask)
+
+
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one share of the rows, with how many shares each holds.
 

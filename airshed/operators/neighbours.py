@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from airshed.functions.sphere import AXES, great_circle_km, on_globe, position, straight_km, straight_length
 from airshed.operators.aggregates import top_per_key
 from airshed.operators.cubes import ROUNDING_MARGIN_KM, cube_of, with_cubes_near
-from airshed.operators.joins import join_dimension
-from airshed.operators.sizing import busy_tasks
+from airshed.operators.joins import SALT, join_dimension, salt_hot_keys
+from airshed.operators.sizing import busy_tasks, shuffle_partitions
 from airshed.workspace import materialize
 
 _COORDINATES = ["latitude", "longitude"]
@@ -23,16 +23,22 @@ _SMALLEST_CUBE_KM = 0.00025
 def pairs_within(points: DataFrame, id_column: str, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
     """Every two rows with equal ``keys`` and different ids that lie at most ``radius_km`` apart.
 
-    The result has the rows as structs ``a`` (the lower id) and ``b``, and their ``distance_km``.
+    The result has the rows as structs ``a`` (the lower id) and ``b``, and their ``distance_km``. A
+    crowded cube is split between tasks by its share of all pairs. ``points`` is read several times.
     """
     reach = straight_length(radius_km)
-    side = max(2 * reach, _SMALLEST_CUBE_KM)
+    side, together = max(4 * reach, _SMALLEST_CUBE_KM), [*keys, "cube"]
     placed, row = points.where(on_globe()), F.struct(*points.columns)
-    firsts = placed.select(*keys, row.alias("a"), position().alias("a_at"))
-    seconds = placed.select(*keys, row.alias("b"), position().alias("b_at"))
+    firsts = with_cubes_near(placed.select(*keys, row.alias("a"), position().alias("a_at")), "a_at", reach, side)
+    seconds = placed.select(*keys, row.alias("b"), position().alias("b_at")).withColumn("cube", cube_of("b_at", side))
+    pair_counts = seconds.groupBy(*together).agg(F.pow(F.count("*"), 2).alias("count"))
+    # Spark would merge these tasks by their few input bytes, however many pairs they make.
+    firsts, seconds = (
+        salted.repartition(shuffle_partitions(points), *together, SALT)
+        for salted in salt_hot_keys(firsts, seconds, together, pair_counts)
+    )
     return (
-        with_cubes_near(firsts, "a_at", reach, side)
-        .join(seconds.withColumn("cube", cube_of("b_at", side)), [*keys, "cube"])
+        firsts.join(seconds, [*together, SALT])
         .where(F.col("a")[id_column] < F.col("b")[id_column])
         .select("a", "b", great_circle_km("a_at", "b_at").alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)

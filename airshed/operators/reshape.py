@@ -30,3 +30,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def finite_values(frame: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per finite value: the ``keep`` columns, the column's name as ``measure``, ``value``."""
     return frame.unpivot(list(keep), list(measures), "measure", "value").where(is_finite("value"))
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until it is none of the frame's columns."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -28,6 +28,10 @@ def busy_tasks(frame: DataFrame) -> int:
 
     Left to itself, Spark sizes tasks by bytes alone and gives a few megabytes to a single core.
     """
-    spark = frame.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(frame) // _BYTES_PER_TASK, most))
+    by_size = min(estimated_bytes(frame) // _BYTES_PER_TASK, shuffle_partitions(frame))
+    return max(frame.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from airshed.functions.values import is_finite, present
 from airshed.operators.aggregates import pearson
 from airshed.operators.neighbours import pairs_within
 from airshed.reports.hourly import hourly_values
+from airshed.workspace import materialize
 
 # A station nearer than this to a cell's centre weighs no more than one at this distance.
 _NEAREST_KM = 0.1
@@ -34,7 +35,7 @@ def neighbour_correlation(
     )
     pair = ["site_a", "site_b", "distance_km"]
     return (
-        pairs_within(days, "site_id", radius_km, ["day"])
+        pairs_within(materialize(days, "site_days"), "site_id", radius_km, ["day"])
         .selectExpr(
             "a.site_id AS site_a",
             "b.site_id AS site_b",

@@ -109,3 +109,9 @@ def test_numbers_and_running_maxima_carry_across_slices(spark, setting):
         [(row[0], max((other[3] for other in rows[: row[0]] if other[1] == row[1]), default=None)) for row in rows],
     )
     assert first_rows(frame(spark, EVENTS, rows), ["id"], ALL_ROWS).where("row_no != id + 1").isEmpty()
+
+
+def test_equal_rows_of_a_hot_key_get_several_salts(spark):
+    facts = spark.range(50_000, numPartitions=16).selectExpr("1 AS key", "7.5 AS value")
+    salted, _ = salt_hot_keys(facts, facts.select("key").distinct(), ["key"])
+    assert max(row["count"] for row in salted.groupBy(SALT).count().collect()) <= 50_000 / 4

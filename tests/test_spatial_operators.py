@@ -148,3 +148,10 @@ def test_components_are_right_even_if_blocks_keep_nothing_together(spark):
     expected = lowest_connected({node for edge in edges for node in edge}, edges)
     assert {node: expected[component] for node, component in found.items()} == expected
     assert len(set(found.values())) == len(set(expected.values()))
+
+
+def test_the_pairs_of_a_crowd_are_made_by_many_tasks(spark, without_broadcasts):
+    crowd = spark.range(400, numPartitions=1).selectExpr("id", "51.45D + id / 1e7 AS latitude", "-2.55D AS longitude")
+    tasks = pairs_within(crowd, "id", 2.0).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in tasks.collect()]
+    assert sum(counts) == 400 * 399 / 2 and max(counts) < sum(counts) / 3
