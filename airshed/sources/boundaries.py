@@ -7,28 +7,28 @@ from airshed.functions.text import area_name, without_byte_order_mark
 from airshed.operators.sizing import busy_tasks
 from airshed.sources.texts import read_texts
 
-_RINGS = "array<array<array<double>>>"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# Spark's parser stops after the first JSON value. Wrapped, text with anything after it fails too.
-_WRAPPED = """try_parse_json(concat('{"documents":[', geojson, '],"end":1}'))"""
-_DOCUMENT = """if(try_variant_get(wrapped, '$.end', 'int') = 1
-                  AND try_variant_get(wrapped, '$.documents[1]') IS NULL,
-                  try_variant_get(wrapped, '$.documents[0]'), null)"""
-_GEOMETRIES = """CASE try_variant_get(document, '$.type', 'string')
-    WHEN 'FeatureCollection' THEN transform(try_variant_get(document, '$.features', 'array<variant>'),
-                                            feature -> try_variant_get(feature, '$.geometry'))
-    WHEN 'Feature' THEN array(try_variant_get(document, '$.geometry'))
-    ELSE array(document) END"""
-_COORDINATES = "to_json(try_variant_get(geometry, '$.coordinates'))"
-_MEMBERS = f"""CASE try_variant_get(geometry, '$.type', 'string')
-    WHEN 'Polygon' THEN array(from_json({_COORDINATES}, '{_RINGS}'))
-    WHEN 'MultiPolygon' THEN from_json({_COORDINATES}, 'array<{_RINGS}>') END"""
+# Spark's parser stops after the first JSON value. So the text is put in a list before its own hash,
+# which it can't contain: only if it is exactly one value does the list end up as those two.
+_WRAPPED = f"""from_json(concat('[', geojson, ',"', seal, '"]'), 'array<string>', {_STRICT})"""
+_DOCUMENT = r"if(size(wrapped) = 2 AND get(wrapped, 1) = seal AND geojson RLIKE r'^\s*\{', wrapped[0], null)"
+_FEATURES = """CASE from_json(document, 'type string').type
+    WHEN 'FeatureCollection' THEN from_json(document, 'features array<string>').features
+    WHEN 'Feature' THEN array(document)
+    ELSE array(concat('{"geometry":', document, '}')) END"""
+# Each number is a variant of its own, so that text is told from numbers and no variant grows large.
+_RINGS = "array<array<array<variant>>>"
+_MEMBERS = f"""CASE from_json(feature, 'geometry struct<type string>').geometry.type
+    WHEN 'Polygon' THEN array(from_json(feature, 'geometry struct<coordinates {_RINGS}>').geometry.coordinates)
+    WHEN 'MultiPolygon' THEN from_json(feature, 'geometry struct<coordinates array<{_RINGS}>>').geometry.coordinates END"""
+_WITHOUT_HEIGHTS = f"""transform({_MEMBERS}, rings ->
+    transform(rings, ring ->
+        transform(ring, corner -> struct(try_cast(to_json(get(corner, 0)) AS double) AS x,
+                                         try_cast(to_json(get(corner, 1)) AS double) AS y))))"""
 _WELL_NESTED = """forall(members, rings -> size(rings) > 0 AND
     forall(rings, ring -> size(ring) > 0 AND
-        forall(ring, corner -> abs(get(corner, 0)) + abs(get(corner, 1)) < double('infinity'))))"""
-_WITHOUT_HEIGHTS = """transform(members, rings ->
-    transform(rings, ring ->
-        transform(ring, corner -> struct(corner[0] AS x, corner[1] AS y))))"""
+        forall(ring, corner -> abs(corner.x) + abs(corner.y) < double('infinity'))))"""
 
 
 def read_boundary_folder(spark: SparkSession, folder: str, edition: int) -> DataFrame:
@@ -45,16 +45,16 @@ def parse_polygons(boundary_files: DataFrame) -> DataFrame:
     ``rings`` is the outer ring and then the holes, each an array of ``(x, y)``: longitude, latitude.
     """
     file = ["file_name", "edition"]
-    polygons = f"if({_WELL_NESTED}, {_WITHOUT_HEIGHTS}, null)"
     # Unusable input becomes null and explodes to nothing. A filter would make Spark parse it twice.
     return (
         boundary_files.repartition(busy_tasks(boundary_files), *file)
         .withColumn("geojson", without_byte_order_mark("geojson"))
-        .selectExpr(*file, f"{_WRAPPED} AS wrapped")
+        .withColumn("seal", F.sha2("geojson", 256))
+        .withColumn("wrapped", F.expr(_WRAPPED))
         .selectExpr(*file, f"{_DOCUMENT} AS document")
-        .selectExpr(*file, f"posexplode({_GEOMETRIES}) AS (geometry_no, geometry)")
-        .selectExpr(*file, "geometry_no", f"{_MEMBERS} AS members")
-        .selectExpr(*file, "geometry_no", f"posexplode({polygons}) AS (member_no, rings)")
+        .selectExpr(*file, f"posexplode({_FEATURES}) AS (geometry_no, feature)")
+        .selectExpr(*file, "geometry_no", f"{_WITHOUT_HEIGHTS} AS members")
+        .selectExpr(*file, "geometry_no", f"posexplode(if({_WELL_NESTED}, members, null)) AS (member_no, rings)")
     )
 
 

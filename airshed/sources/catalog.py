@@ -1,6 +1,6 @@
 """Named tables in the session's catalog, so that a loaded store can be queried with plain SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,20 @@ from airshed.functions.times import day_of, utc
 from airshed.operators.reshape import conform, empty_frame
 from airshed.schemas import Schema, ddl, quoted
 from airshed.sources import files
-from airshed.workspace import materialize, new_folder, unique_name
+from airshed.workspace import new_folder, unique_name
+
+_MOVES = "_moves"
+
+
+def table_folder(spark: SparkSession, location: str, table: str) -> str:
+    """Where a namespace keeps a table now: in the folder of its name, unless ``replace_rows`` has moved it."""
+    moves = f"{location}/{_MOVES}/{table}"
+    count = _move_count(spark, moves)
+    return f"{location}/{files.read_text(spark, f'{moves}/{count}') if count else table}"
+
+
+def _move_count(spark: SparkSession, moves: str) -> int:
+    return sum(name.isdigit() for name in files.list_names(spark, moves))
 
 
 @dataclass(frozen=True)
@@ -40,12 +53,9 @@ class Namespace:
         for table, schema in tables.items():
             self._drop(table)
             files.make_folder(self.spark, self._folder(table))
-            self.spark.sql(
-                f"CREATE TABLE {self._qualified(table)} ({ddl(schema)}) "
-                f"USING parquet LOCATION {self._literal(table)}"
-            )
+            self._register(table, schema)
             if files.list_names(self.spark, self._folder(table)):
-                self.replace_rows(table, empty_frame(self.spark, schema))
+                empty_frame(self.spark, schema).write.insertInto(self._qualified(table), overwrite=True)
 
     def create_table_as(self, table: str, frame: DataFrame, *partition_columns: str) -> None:
         """Drop a table if it exists and make it anew with the columns and rows of ``frame``."""
@@ -88,10 +98,29 @@ class Namespace:
         self._by_name(table, frame).write.insertInto(self._qualified(table), overwrite=False)
 
     def replace_rows(self, table: str, frame: DataFrame) -> None:
-        """Empty a table and fill it from ``frame``, which may be derived from the table itself."""
-        if set(frame.inputFiles()) & set(self.read(table).inputFiles()):
-            frame = materialize(frame, "replacement")
-        self._by_name(table, frame).write.insertInto(self._qualified(table), overwrite=True)
+        """Make ``frame``, which may be derived from the table itself, the table's only rows.
+
+        They are written to a new folder, and only then is the table pointed there. So a failure at any
+        point leaves the old rows readable. The old folder stays, for a retention job to clear.
+        """
+        columns = self.spark.catalog.listColumns(self._qualified(table))
+        partition_columns = [column.name for column in columns if column.isPartition]
+        rows, name = self._by_name(table, frame), unique_name(table)
+        rows.write.parquet(f"{self.location}/{name}", partitionBy=partition_columns or None)
+        moves = f"{self.location}/{_MOVES}/{table}"
+        files.publish_text(self.spark, moves, str(_move_count(self.spark, moves) + 1), name)
+        if partition_columns:
+            self._drop(table)
+            self._register(table, dict(rows.dtypes), partition_columns)
+        else:
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {self._literal(table)}")
+
+    def _register(self, table: str, schema: Schema, partition_columns: Sequence[str] = ()) -> None:
+        partitioned = f"PARTITIONED BY ({', '.join(map(quoted, partition_columns))})" if partition_columns else ""
+        name, location = self._qualified(table), self._literal(table)
+        self.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet {partitioned} LOCATION {location}")
+        if partition_columns:
+            self.spark.catalog.recoverPartitions(name)
 
     def _by_name(self, table: str, frame: DataFrame) -> DataFrame:
         return conform(frame, dict(self.read(table).dtypes))
@@ -104,7 +133,7 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def _folder(self, table: str = "") -> str:
-        return files.absolute(self.spark, f"{self.location}/{table}")
+        return files.absolute(self.spark, table_folder(self.spark, self.location, table) if table else self.location)
 
     def _literal(self, table: str = "") -> str:
         return "'" + self._folder(table).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from airshed.functions.text import are_decimals, ascii_lower, file_stem, parse_whole_number, without_byte_order_mark
 from airshed.functions.times import parse_utc
 from airshed.operators.joins import join_dimension
-from airshed.operators.reshape import empty_frame
-from airshed.operators.sizing import busy_tasks
+from airshed.operators.sizing import busy_tasks, measured
 from airshed.schemas import CLEANED_READINGS, EXPORT_FILES, MEASURES, quoted
 from airshed.sources.parquet import is_parquet, read_parquet, stream_parquet
-from airshed.sources.texts import empty_files, read_lines, stream_lines
+from airshed.sources.texts import read_lines, stream_lines
 
 _PATTERN = "*.csv"
 
@@ -39,13 +38,6 @@ def stream_exports(spark: SparkSession, path: str, files_per_batch: int = 0) ->
     return stream_lines(spark, path, _PATTERN, files_per_batch)
 
 
-def empty_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file for which ``read_exports`` has no row. An archive has one for all."""
-    if is_parquet(path):
-        return empty_frame(spark, {"file_name": "string"})
-    return empty_files(spark, path, _PATTERN)
-
-
 def parse_export_lines(exports: DataFrame) -> DataFrame:
     """One row per data line: ``file_name``, the typed reading, and ``reason`` and ``line`` if it is bad.
 
@@ -102,17 +94,21 @@ def _lines_of_archive(files: DataFrame) -> DataFrame:
 def _lines_of_folder(rows: DataFrame) -> DataFrame:
     """Each data ``line`` with its header's layout, from a first pass that finds the headers.
 
-    Both passes cut the files into the same tasks, and so give a line the same position.
+    A later pass may cut the files into other tasks, so it knows a header by its text and not by its
+    position. Of a file's lines with that text, all but one are data.
     """
-    lines = (
-        rows.withColumn("position", F.struct("block_start", F.monotonically_increasing_id()))
-        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-        .where("line != ''")
-    )
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("position").alias("header_position"), F.min_by("line", "position").alias("header")
+    without_return = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    lines = rows.withColumn("line", without_return).where("line != ''")
+    headers = (
+        lines.withColumn("position", F.struct("block_start", F.monotonically_increasing_id()))
+        .groupBy("file_name")
+        .agg(F.min_by("line", "position").alias("header"))
     )
-    return join_dimension(lines, _with_layout(first_lines), ["file_name"]).where("position != header_position")
+    layouts = measured(_with_layout(headers.withColumn("first_line", F.col("header"))))
+    bound = join_dimension(lines.select("file_name", "line"), layouts, ["file_name"])
+    repeats = bound.where("line = first_line").groupBy(*bound.columns).count().where("count > 1")
+    repeated_headers = repeats.withColumn("count", F.explode(F.sequence(F.lit(2), "count"))).drop("count")
+    return bound.where("line != first_line").union(repeated_headers)
 
 
 def _with_layout(frame: DataFrame) -> DataFrame:

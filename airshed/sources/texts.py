@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.sources.files import exists
+
 
 def read_texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_name`` and whole ``text`` of every file, empty ones included."""
@@ -25,6 +27,16 @@ def stream_lines(spark: SparkSession, folder: str, pattern: str, files_per_batch
     return _lines(reader.text(folder, lineSep="\n", pathGlobFilter=pattern))
 
 
+def streamed_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``file_name`` of each file in one batch of a file stream, also of those that gave it no row.
+
+    Spark has noted them in the stream's checkpoint, so the watched folder needn't be listed again.
+    """
+    note = f"{checkpoint}/sources/0/{batch_id}"
+    entries = spark.read.json(note if exists(spark, note) else f"{note}.compact", "path string, batchId bigint")
+    return entries.where(F.col("batchId") == batch_id).select(_file_name(F.substring_index("path", "/", -1)))
+
+
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``file_name`` of each file of no bytes. Spark lists such a file but reads no row from it."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
@@ -39,6 +51,6 @@ def _lines(rows: DataFrame) -> DataFrame:
     return rows.select(_file_name("_metadata.file_name"), block_start, F.col("value").alias("line"))
 
 
-def _file_name(encoded: str) -> Column:
+def _file_name(encoded: Column | str) -> Column:
     """Spark percent-encodes file names, except for a plus sign, which URL decoding would make a space."""
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -7,7 +7,9 @@ from airshed.defaults import CROP_START
 from airshed.functions.times import utc
 from airshed.schemas import CLEANED_READINGS
 from airshed.session import side_by_side
-from airshed.sources.exports import bad_lines, empty_exports, parse_export_lines, stream_exports
+from airshed.sources.exports import bad_lines, parse_export_lines, stream_exports
+from airshed.sources.parquet import is_parquet
+from airshed.sources.texts import streamed_files
 from airshed.streaming.job import BatchLog, StreamJob
 from airshed.workspace import materialize
 
@@ -58,7 +60,7 @@ class LoadExports(StreamJob):
         return self.ledger.read()
 
     def _file_names(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's files, and new files of no bytes, for which the stream delivers no row."""
-        entered = self.ledger.read(before_batch=batch_id)
-        empty = empty_exports(self.spark, self.exports).join(entered, "file_name", "left_anti")
-        return batch.select("file_name").distinct().unionByName(empty)
+        """The batch's files. A folder's may include some of no bytes, for which the stream delivers no row."""
+        if is_parquet(self.exports):
+            return batch.select("file_name").distinct()
+        return streamed_files(self.spark, self._checkpoint(), batch_id)

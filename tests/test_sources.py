@@ -14,7 +14,7 @@ from airshed.operators.constraints import Constraints
 from airshed.operators.reshape import stack
 from airshed.sources import network
 from airshed.sources.boundaries import parse_polygons
-from airshed.sources.catalog import Namespace
+from airshed.sources.catalog import Namespace, table_folder
 from airshed.sources.delimited import read_headed_csv, write_csv
 from airshed.sources.exports import bad_lines, good_lines, parse_export_lines, read_exports
 from airshed.sources.jdbc import DatabaseTable
@@ -84,6 +84,15 @@ def test_exports_split_between_tasks_parse_like_their_archive(spark, setting, tm
     assert_same_frames(parse_export_lines(read_exports(spark, folder)), parse_export_lines(archive))
 
 
+def test_headers_are_known_however_the_files_are_cut_into_tasks_later(spark, setting, without_broadcasts, tmp_path):
+    files = {f"{number}.csv": "ObjectId2,Site_ID\n" + f"{number},1\n" * 300 + "bad\n" for number in range(12)}
+    setting("spark.sql.files.minPartitionNum", "1")
+    lines = parse_export_lines(read_exports(spark, write_texts(tmp_path, files)))
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    assert good_lines(lines).count() == 12 * 300
+    assert_rows(bad_lines(lines), [(name, "wrong_field_count", "bad") for name in files])
+
+
 def test_folders_of_boundaries_read_like_their_archive(spark, tmp_path, awkward_rows):
     write_texts(tmp_path, {f"{edition}/{name}": text for name, edition, text in awkward_rows["boundary_files"]})
     assert_rows(network.read_all_boundaries(spark, str(tmp_path)), awkward_rows["boundary_files"])
@@ -124,6 +133,22 @@ def test_only_well_formed_polygons_are_read(spark):
     assert parse_polygons(files).select("file_name", "rings").collect() == [("0", [[(x, y) for x, y, _ in ring]])]
 
 
+def test_properties_and_heights_do_not_matter_and_trailing_text_does(spark):
+    polygon = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[0,1],[0,0]]]}'
+    # Made-up files; those without a polygon are broken on purpose.
+    polygon_counts = {
+        '{"type":"Feature","properties":{"name":"a","name":"b"},"geometry":' + polygon + "}": 1,
+        polygon.replace("[0,0]", '[0,0,"n/a"]'): 1,
+        polygon + '],"x":[1': 0,
+        polygon + ',"seal"]': 0,
+        polygon + "}": 0,
+        json.dumps(polygon): 0,
+        json.dumps({"type": "Feature", "geometry": polygon}): 0,
+    }
+    files = frame(spark, schemas.BOUNDARY_FILES, [(text, 1, text) for text in polygon_counts])
+    assert_rows(parse_polygons(files).select("file_name"), [(text,) for text, count in polygon_counts.items() if count])
+
+
 def test_stacking_matches_columns_by_name_and_keeps_repeats(spark):
     first, second = frame(spark, ITEMS, [(1, 2, None)]), frame(spark, {"part": "int", "id": "bigint"}, [(2, 1)])
     assert_rows(stack([first, second]), [(1, 2, None)] * 2)
@@ -142,6 +167,19 @@ def test_catalog_tables_are_appended_to_by_name_and_replaced_from_themselves(spa
     assert_rows(store.read("items"), [(1, 10, "a"), (2, 20, "a")])
 
 
+@pytest.mark.parametrize("partition_columns", [(), ("label",)])
+def test_a_failed_replacement_leaves_the_old_rows(spark, store, partition_columns):
+    rows = [(1, 1, "a"), (2**40, 2, "b")]
+    store.create_table_as("items", frame(spark, ITEMS, rows), *partition_columns)
+    with pytest.raises(JOB_FAILURE):
+        store.replace_rows("items", store.read("items").withColumn("part", F.col("id")))
+    assert_rows(store.read("items"), rows)
+
+    store.replace_rows("items", store.read("items").where("id = 1"))
+    assert_rows(store.read("items"), rows[:1])
+    assert_rows(spark.read.parquet(table_folder(spark, store.location, "items")), rows[:1])
+
+
 def test_recreating_empties_the_named_tables_only_even_from_a_new_catalog(spark, store):
     for table in ("items", "others"):
         store.create_table_as(table, frame(spark, ITEMS, [(1, 2, "a")]))
