@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES
-from airshed.functions.times import day_number, day_of, hour_number, hour_start, month_number
+from airshed.functions.times import day_number, day_of, hour_number, hour_start
 from airshed.functions.values import finite, is_finite, nan_to_null, present
 from airshed.operators.aggregates import latest_per_key, mean_parts
 from airshed.schemas import MEASURES, READING_FEED
@@ -94,7 +94,7 @@ class SlidingAreaMeans(StreamJob):
         self.homes = homes.select("site_id", "constituency_id")
         self.window_hours = window_hours
         self.values = MessageLog(spark, f"{folder}/values", feed_columns("site_id", "date_time", "no2"))
-        self.windows = PublishedTable(spark, f"{folder}/windows", "month_number")
+        self.windows = PublishedTable(spark, f"{folder}/windows", "day_number")
         self.windows.create_if_absent(dict(self._window_shares(self.values.read([]), self.homes).dtypes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +121,7 @@ class SlidingAreaMeans(StreamJob):
             .join(homes, "site_id")
             .withColumn("first_hour", F.explode(first_hours))
             .select("constituency_id", hour_start(F.col("first_hour")).alias("window_start"), *self._TOTALS)
-            .withColumn("month_number", month_number("window_start"))
+            .withColumn("day_number", day_number("window_start"))
         )
 
 

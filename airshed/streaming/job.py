@@ -19,6 +19,7 @@ from airshed.operators.reshape import empty_frame
 from airshed.schemas import READING_FEED, Schema, ddl
 from airshed.sources import files
 from airshed.sources.published import PublishedTable
+from airshed.workspace import short_lived_tables
 
 _DAY = "day_number"
 _STARTED = "_STARTED"
@@ -47,13 +48,17 @@ class StreamJob(ABC):
         checkpoint = self._checkpoint()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.foreachBatch(self._apply_and_tidy).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, every: str = "") -> DataFrame:
         """``start`` the job, wait for it to stop, and return ``result``."""
         self.start(stream, every).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(self.spark):
+            self.apply(batch, batch_id)
+
     def _checkpoint(self) -> str:
         """Without its checkpoint a job would count batches from 0 again and replace those that it has."""
         checkpoint = f"{self.folder}/checkpoint"

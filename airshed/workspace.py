@@ -1,14 +1,19 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 They outlive any executor. Lazy results may still read them after a function has returned, so the
-library leaves them to the folder's retention rule.
+library leaves them to the folder's retention rule, except within ``short_lived_tables``.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process, as with ``local[8]``."""
@@ -46,4 +51,27 @@ def materialize(frame: DataFrame, label: str, compression: str | None = None) ->
     spark = frame.sparkSession
     path = new_folder(spark, label)
     frame.write.parquet(path, compression=compression)
+    _short_lived.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove at the end the tables that ``materialize`` has made in this block. Nothing may read them later."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield made
+    finally:
+        _short_lived.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    with short_lived_tables(spark) as made:
+        result = materialize(build(), label)
+        path = made.pop()
+    _short_lived.get([]).append(path)
+    return result

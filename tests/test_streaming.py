@@ -9,6 +9,7 @@ from airshed.defaults import REDRAWN_EDITION
 from airshed.definitions import sql_definition
 from airshed.plans.assignment import home_constituencies
 from airshed.schemas import READING_FEED
+from airshed.sources.files import list_names
 from airshed.sources.network import NetworkFiles
 from airshed.sources.parquet import read_table, stream_parquet
 from airshed.sources.published import PublishedTable
@@ -17,6 +18,7 @@ from airshed.streaming.dashboards import DailyMeans, LatestBySite, SlidingAreaMe
 from airshed.streaming.ingest import ApplyCorrections, IngestReadings, LabelWithStations
 from airshed.streaming.landing import LoadExports
 from airshed.streaming.sessions import SensorSessions
+from airshed.workspace import shared_folder
 from tests.building import at, frame, write_table, write_texts
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -177,3 +179,24 @@ def test_landing_files_are_each_loaded_once(spark, awkward_data, awkward_rows, t
     for log, column in ((job.readings, "loaded_lines"), (job.quarantine, "bad_lines")):
         counted = f"SELECT file_name, {column} AS count FROM ({ledger}) WHERE {column} > 0"
         assert_matches_sql(log.read().groupBy("file_name").count(), awkward_data, counted)
+
+
+def test_a_batch_knows_its_empty_files_and_leaves_no_intermediate_table(spark, setting, tmp_path):
+    setting("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    files = {"a.csv": "Site_ID\n1\n", "b +%.csv": "", "c.csv": "Site_ID\n1\n2\n"}
+    scratch = f"{shared_folder(spark)}/airshed"
+    before = list_names(spark, scratch)
+    job = LoadExports(spark, str(tmp_path / "job"), write_texts(tmp_path / "landing", files))
+    assert_rows(job.follow(files_per_batch=1).select("file_name", "data_lines"), zip(files, [1, 0, 2]))
+    assert [job.ledger.read_batch(batch_id).count() for batch_id in range(3)] == [1, 1, 1]
+    assert list_names(spark, scratch) == before
+
+
+def test_a_message_rewrites_only_the_days_of_its_own_windows(spark, tmp_path):
+    homes = frame(spark, {"site_id": "bigint", "constituency_id": "bigint"}, [(1, 7)])
+    job = SlidingAreaMeans(spark, str(tmp_path), homes)
+    job.apply(messages(spark, (1, "2025-01-05 12:00", 10.0), (2, "2025-01-06 12:00", 20.0)), 0)
+    before = set(job.result().inputFiles())
+    job.apply(messages(spark, (3, "2025-01-06 12:30", 40.0)), 1)
+    assert len(before) == 2 and len(before & set(job.result().inputFiles())) == 1
+    assert_rows(job.result().groupBy("mean_no2").count(), [(10, 8), (30, 8)])
