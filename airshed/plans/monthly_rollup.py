@@ -1,68 +1,89 @@
 """A stored table of monthly site means that follows late and corrected readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES
-from airshed.functions.times import month_of
+from airshed.functions.times import month_number
 from airshed.functions.values import finite, present
-from airshed.operators.aggregates import finite_means
-from airshed.operators.joins import join_dimension
+from airshed.operators.aggregates import finite_means, latest_per_key
+from airshed.operators.joins import join_dimension, split_by_keys
+from airshed.operators.reshape import stack
+from airshed.operators.sizing import measured
 from airshed.plans.reading_store import winning_messages
+from airshed.session import side_by_side
 from airshed.sources.published import PublishedTable, distinct_partitions
 from airshed.workspace import materialize
 
-_CELL = ["site_id", "month_start"]
+_MONTH = "month_number"
+_CELL = ["site_id", _MONTH]
 
 
 class MonthlyRollup:
-    """One row per site and month; ``refreshed`` marks those that a delivery of messages has redone."""
+    """One row per site and month; ``refreshed`` marks those that a delivery of messages has redone.
+
+    A maximum can't be taken back by subtraction, so a month is summarised again from its readings. To
+    find those without a full scan, the rollup keeps its few columns of them by month: ``loaded`` as
+    they first were, and ``changes`` with each reading that has since entered or left a month.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PublishedTable(spark, path, "year")
+        self.table = PublishedTable(spark, path, _MONTH)
+        self.loaded = PublishedTable(spark, f"{path}/loaded", _MONTH)
+        self.changes = PublishedTable(spark, f"{path}/changes", _MONTH)
 
     def build_if_absent(self, readings: DataFrame) -> None:
         """Summarise all readings, unless that has been done."""
-        if not self.table.exists():
-            self.table.replace(_summarise(_by_month(readings), refreshed=False))
+        values = _by_month(readings).where(present(_MONTH))
+        self.changes.create_if_absent(dict(values.dtypes) | {"message_id": "bigint", "is_here": "boolean"})
+        contents = {self.loaded: values, self.table: _summarise(values, refreshed=False)}
+        missing = [partial(table.replace, rows) for table, rows in contents.items() if not table.exists()]
+        side_by_side(readings.sparkSession, *missing)
 
     def refresh(self, readings: DataFrame, messages: DataFrame) -> None:
-        """Redo the site months that the messages move a reading into or out of.
+        """Redo the site months that the messages move a reading into or out of. No other month is read or written.
 
-        ``readings`` are the stored readings before these messages are merged, since only they still
-        know where a corrected reading was. A maximum can't be taken back by subtraction, so the
-        months are summarised again from their readings.
+        ``readings`` tell where the corrected readings were before these messages are merged. It is
+        enough to give just those, as ``ReadingStore.look_up`` does.
         """
-        stored = _by_month(readings)
-        winners = materialize(_by_month(winning_messages(messages)), "winners")
-        corrected_ids = winners.select("reading_id")
-        replaced = stored.join(corrected_ids, "reading_id", "left_semi")
-        affected = materialize(winners.unionByName(replaced).select(*_CELL).dropna().distinct(), "months")
-
-        in_affected = join_dimension(stored, affected, _CELL, "left_semi")
-        uncorrected = in_affected.join(corrected_ids, "reading_id", "left_anti")
-        redone = _summarise(uncorrected.unionByName(winners), refreshed=True)
-        years = distinct_partitions(affected, F.year("month_start"))
-        untouched = self.table.read(years).join(affected, _CELL, "left_anti")
-        self.table.replace_partitions(untouched.unionByName(redone), years)
+        arrivals = _by_month(winning_messages(messages), "message_id").withColumn("is_here", F.lit(True))
+        corrected, _ = split_by_keys(_by_month(readings).drop(*NITROGEN_OXIDES), messages, "reading_id")
+        departures = corrected.join(arrivals.selectExpr("reading_id", "message_id", "false AS is_here"), "reading_id")
+        moves = materialize(stack([arrivals, departures]).where(present(_MONTH)), "moves")
+        months, affected = distinct_partitions(moves, _MONTH), measured(moves.select(*_CELL).distinct())
+        if not months:
+            return
+
+        all_moves = self.changes.read(months).unionByName(moves)
+        changes = latest_per_key(all_moves, ["reading_id", _MONTH], ["message_id", "is_here"])
+        in_affected = join_dimension(self.loaded.read(months), affected, _CELL, "left_semi")
+        unchanged = in_affected.join(all_moves, ["reading_id", _MONTH], "left_anti")
+        changed = join_dimension(changes.where("is_here"), affected, _CELL, "left_semi")
+        redone = _summarise(stack([unchanged, changed]), refreshed=True)
+        summary = self.table.read(months).join(affected, _CELL, "left_anti").unionByName(redone)
+        # If only one of the two is published, a rerun works both out again to the same rows.
+        side_by_side(
+            readings.sparkSession,
+            lambda: self.changes.replace_partitions(changes, months),
+            lambda: self.table.replace_partitions(summary, months),
+        )
 
     def read(self) -> DataFrame:
         """The summary as it is now."""
-        return self.table.read().drop("year")
+        return self.table.read().drop(_MONTH)
 
 
-def _by_month(readings: DataFrame) -> DataFrame:
-    return readings.select("reading_id", "site_id", month_of("date_time").alias("month_start"), *NITROGEN_OXIDES)
+def _by_month(readings: DataFrame, *carried: str) -> DataFrame:
+    return readings.select("reading_id", "site_id", month_number("date_time").alias(_MONTH), *NITROGEN_OXIDES, *carried)
 
 
 def _summarise(rows: DataFrame, refreshed: bool) -> DataFrame:
-    return (
-        rows.where(present("month_start"))
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("reading_count"),
-            *finite_means(NITROGEN_OXIDES, "avg_"),
-            F.max(finite("nox")).alias("max_nox"),
-        )
-        .withColumns({"refreshed": F.lit(refreshed), "year": F.year("month_start")})
+    return rows.groupBy(*_CELL).agg(
+        F.add_months(F.expr("DATE '1970-01-01'"), _MONTH).alias("month_start"),
+        F.count("*").alias("reading_count"),
+        *finite_means(NITROGEN_OXIDES, "avg_"),
+        F.max(finite("nox")).alias("max_nox"),
+        F.lit(refreshed).alias("refreshed"),
     )

@@ -1,13 +1,17 @@
 """The stored readings, and merging new and corrected ones into them."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.defaults import CROP_START
+from airshed.functions.times import utc
 from airshed.functions.values import nan_to_null, present
 from airshed.operators.aggregates import latest_per_key
-from airshed.operators.sizing import measured
+from airshed.operators.joins import split_by_keys
+from airshed.operators.sizing import fits_broadcast, measured
 from airshed.schemas import MEASURES
 from airshed.session import side_by_side
 from airshed.sources.parquet import write_parquet
@@ -19,6 +23,7 @@ _FEWEST_BUCKETS = 64
 _MOST_BUCKETS = 65_536
 # A bucket is rewritten once its recent rows amount to this share of a block.
 _RECENT_SHARE = 1 / 8
+_MOST_ID_RANGES = 32
 
 
 def missing_id_reason() -> Column:
@@ -26,6 +31,12 @@ def missing_id_reason() -> Column:
     return F.when(F.isnull("reading_id"), "no_reading_id").when(F.isnull("site_id"), "no_site_id")
 
 
+def invalid_reason() -> Column:
+    """Why a message can't be appended as a new reading, which takes a time from the study period on as well."""
+    untimely = F.when(F.isnull("date_time"), "no_time").when(F.col("date_time") < utc(CROP_START), "before_crop")
+    return F.coalesce(missing_id_reason(), untimely)
+
+
 def unusable_messages(messages: DataFrame) -> DataFrame:
     """The messages that no merge can use, each once, with the ``reason``."""
     return messages.withColumn("reason", missing_id_reason()).where("reason IS NOT NULL").distinct()
@@ -70,20 +81,23 @@ class ReadingStore:
         )
         self.table.copy_from(settled, block=block, buckets=buckets)
 
+    def look_up(self, messages: DataFrame) -> DataFrame:
+        """The current rows of the readings that the messages name, found without reading the others.
+
+        Only the buckets of those ids are opened, and in them only the row groups that their ranges reach.
+        """
+        ids = messages.where(present("reading_id", "site_id")).select("reading_id")
+        addressed = ids.groupBy(_bucket(**self.table.notes())).agg(F.min("reading_id"), F.max("reading_id")).collect()
+        parts = [sign * part for part, _, _ in addressed for sign in (1, -1)]
+        nearby = self.table.read(parts).where(_within([(low, high) for _, low, high in addressed]))
+        likely, _ = split_by_keys(nearby, ids, "reading_id")
+        named = likely.join(ids.distinct(), "reading_id", "left_semi")
+        return latest_per_key(named, ["reading_id"], ["message_id"])
+
     def pending(self, messages: DataFrame) -> DataFrame:
         """The winning messages that are newer than what the store has, as recent rows."""
-        bucket = _bucket(**self.table.notes())
-        ids = messages.where(present("reading_id", "site_id")).select("reading_id")
-        addressed = distinct_partitions(ids, bucket)
-        known = (
-            self.table.read([*addressed, *(-part for part in addressed)])
-            .join(ids.distinct(), "reading_id", "left_semi")
-            .groupBy("reading_id")
-            .agg(
-                F.max("message_id").alias("applied_id"),
-                F.bool_or("was_stored").alias("was_stored"),
-                F.bool_or(F.col("part") > 0).alias("hides_settled"),
-            )
+        known = self.look_up(messages).selectExpr(
+            "reading_id", "message_id AS applied_id", "was_stored", "hides_settled OR part > 0 AS hides_settled"
         )
         return (
             winning_messages(messages)
@@ -91,7 +105,7 @@ class ReadingStore:
             .where("applied_id IS NULL OR message_id > applied_id")
             .drop("applied_id")
             .fillna(False, ["was_stored", "hides_settled"])
-            .withColumn("part", -bucket)
+            .withColumn("part", -_bucket(**self.table.notes()))
         )
 
     def merge(self, messages: DataFrame) -> None:
@@ -100,7 +114,7 @@ class ReadingStore:
         touched = distinct_partitions(changes, "part")
         if not touched:
             return
-        recent = _without(self.table.read(touched), changes).unionByName(changes)
+        recent = without_readings(self.table.read(touched), changes).unionByName(changes)
         piled_up = recent.groupBy("part").count().where(F.col("count") > self.table.notes()["block"] * _RECENT_SHARE)
         rewritten = distinct_partitions(piled_up, -F.col("part"))
         settles = F.abs("part").isin(rewritten)
@@ -136,9 +150,28 @@ def _bucket(block: int, buckets: int) -> Column:
     return F.expr(f"int(pmod(xxhash64(reading_id DIV {block}), {buckets})) + 1")
 
 
-def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return rows.join(measured(others.select("reading_id")), "reading_id", "left_anti")
+def _within(ranges: list[tuple[int, int]]) -> Column:
+    """A filter for the scan that covers these id ranges, leaving out only their widest gaps."""
+    if not ranges:
+        return F.lit(False)
+    lows, highs = zip(*sorted(ranges))
+    reached = list(accumulate(highs, max))
+    widest = sorted(range(1, len(lows)), key=lambda after: reached[after - 1] - lows[after])[: _MOST_ID_RANGES - 1]
+    cuts = [0, *sorted(widest), len(lows)]
+    return F.expr(" OR ".join(f"reading_id BETWEEN {lows[a]} AND {reached[b - 1]}" for a, b in zip(cuts, cuts[1:])))
+
+
+def without_readings(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``reading_id`` none of the others has.
+
+    If those ids are too many to broadcast, the rows that can't be among them go around the join.
+    """
+    ids = measured(others.select("reading_id"))
+    if fits_broadcast(ids):
+        return rows.join(ids, "reading_id", "left_anti")
+    suspect, safe = split_by_keys(rows, ids, "reading_id")
+    return suspect.join(ids, "reading_id", "left_anti").unionByName(safe)
 
 
 def _overlaid(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    return _without(settled, recent.where("hides_settled")).unionByName(recent)
+    return without_readings(settled, recent.where("hides_settled")).unionByName(recent)

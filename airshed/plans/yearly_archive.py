@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import in_year
 from airshed.operators.aggregates import finite_means
 from airshed.operators.reshape import conform
 from airshed.plans.cleaning import clean_readings
@@ -26,8 +25,11 @@ class YearlyArchive:
             self.table.copy_from(_with_year(readings))
 
     def reload_year(self, raw_export: DataFrame, year: int) -> None:
-        """Make ``year`` hold just the export's cleaned readings of that year, even if there are none."""
-        fresh = clean_readings(raw_export).where(in_year("date_time", year))
+        """Make ``year`` hold just the export's cleaned readings of that year, even if there are none.
+
+        The study period doesn't apply here, or a year outside it would be emptied and never refilled.
+        """
+        fresh = clean_readings(raw_export, f"{year:04d}-01-01 00:00:00", f"{year:04d}-12-31 23:59:59")
         self.table.replace_partitions(_with_year(fresh), [year])
 
     def read(self) -> DataFrame:

@@ -1,13 +1,10 @@
 """Jobs that store what arrives: new readings, corrections, and messages with their station."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airshed.defaults import CROP_START
-from airshed.functions.times import utc
 from airshed.functions.values import nan_to_null, present
 from airshed.operators.asof import asof_join
-from airshed.plans.reading_store import ReadingStore, missing_id_reason, unusable_messages
+from airshed.plans.reading_store import ReadingStore, invalid_reason, unusable_messages
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
 from airshed.streaming.job import MessageLog, StreamJob, feed_columns
@@ -27,10 +24,7 @@ class IngestReadings(StreamJob):
         self.quarantine = MessageLog(spark, f"{folder}/quarantine", _QUARANTINED_MESSAGES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        untimely = F.when(F.isnull("date_time"), "no_time").when(F.col("date_time") < utc(CROP_START), "before_crop")
-        judged = batch.withColumns(
-            {**dict(zip(MEASURES, nan_to_null(MEASURES))), "reason": F.coalesce(missing_id_reason(), untimely)}
-        )
+        judged = batch.withColumns({**dict(zip(MEASURES, nan_to_null(MEASURES))), "reason": invalid_reason()})
         side_by_side(
             self.spark,
             lambda: self.readings.admit(judged.where("reason IS NULL"), batch_id),

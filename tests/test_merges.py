@@ -6,10 +6,10 @@ from airshed.plans.monthly_rollup import MonthlyRollup
 from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.plans.station_updates import apply_station_log
 from airshed.plans.yearly_archive import YearlyArchive
-from airshed.schemas import READINGS, READING_FEED
+from airshed.schemas import RAW_READINGS, READINGS, READING_FEED
 from airshed.sources.parquet import read_tables, table_path
 from airshed.sources.published import PublishedTable
-from tests.building import frame, write_table
+from tests.building import at, frame, write_table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_frames
 
 
@@ -95,6 +95,40 @@ def test_a_reload_replaces_one_year_and_no_file_of_another(spark, awkward_data,
     assert set(archive.read().inputFiles()) == other_years
 
 
+def test_a_year_outside_the_study_period_is_reloaded_too(spark, tmp_path):
+    archive = YearlyArchive(spark, str(tmp_path))
+    archive.load_if_absent(frame(spark, READINGS, [(1, 1, at("2024-05-01")), (2, 1, at("2023-05-01"))]))
+    times = ["2024-01-01 00:00:00", "2025-01-01 00:59:59+01:00", "2025-01-01 00:00:00", "2023-12-31 23:59:59"]
+    archive.reload_year(frame(spark, RAW_READINGS, [(n, time, 1) for n, time in enumerate(times, 10)]), 2024)
+    assert_rows(archive.read().select("reading_id"), [(2,), (10,), (11,)])
+
+
+def test_one_message_reads_and_writes_only_its_own_bucket_and_months(spark, tmp_path, capsys):
+    rows = [(70_000 * month + n, 1, at(f"2022-0{month}-05"), 10.0 * n) for month in (1, 2, 3) for n in (1, 2)]
+    store, rollup = ReadingStore(spark, str(tmp_path / "store")), MonthlyRollup(spark, str(tmp_path / "monthly"))
+    store.load_if_absent(frame(spark, READINGS, rows))
+    rollup.build_if_absent(store.read())
+    moved = frame(spark, READING_FEED, [(1, at("2025-01-01"), 70_002, 1, at("2022-02-09"), 60.0)])
+    store.look_up(moved).explain("formatted")
+    assert "GreaterThanOrEqual(reading_id,70002)" in capsys.readouterr().out
+
+    # The files of March and of the other buckets are spoilt on purpose, so that reading one fails.
+    own_bucket = store.look_up(moved).first()["part"]
+    others = [*tmp_path.glob("monthly/**/month_number=626/*.parquet"), *tmp_path.glob("store/*/*/*.parquet")]
+    spoilt = {file: file.read_bytes() for file in others if file.parent.name != f"part={own_bucket}"}
+    for file in spoilt:
+        file.write_bytes(b"spoilt")
+    rollup.refresh(store.look_up(moved), store.pending(moved))
+    store.merge(moved)
+    for file, content in spoilt.items():
+        file.write_bytes(content)
+
+    months = rollup.read().selectExpr("month(month_start)", "reading_count", "avg_nox", "max_nox", "refreshed")
+    assert_rows(months, [(1, 1, 10, 10, True), (2, 3, 30, 60, True), (3, 2, 15, 20, False)])
+    in_use = " ".join(store.read().inputFiles() + rollup.read().inputFiles() + rollup.loaded.read().inputFiles())
+    assert len(spoilt) >= 4 and all(str(file) in in_use for file in spoilt)
+
+
 def test_a_stopped_station_update_loses_nothing_and_a_rerun_changes_nothing(spark, awkward_data, tmp_path, stopping):
     stations, log = read_tables(spark, awkward_data, "stations", "station_versions")
     table = PublishedTable(spark, str(tmp_path))
