@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.values import is_finite, nan_to_null, present
+from airshed.operators.constraints import repeated_keys
 from airshed.operators.joins import join_dimension
 from airshed.operators.quantiles import median_deviations
 from airshed.operators.runs import collapse_runs
 from airshed.schemas import MEASURES
+from airshed.workspace import materialize
 
 # What can't physically be, by name: the measures that a rule needs, and its violation.
 CONSISTENCY_RULES = {
@@ -21,12 +23,18 @@ CONSISTENCY_RULES = {
 }
 
 
+def breaks_rule(rule: str) -> Column:
+    """Whether a reading has finite values for one of ``CONSISTENCY_RULES`` and violates it."""
+    measures, violation = CONSISTENCY_RULES[rule]
+    return reduce(and_, map(is_finite, measures), F.expr(violation))
+
+
 def impossible_readings(readings: DataFrame) -> DataFrame:
     """Per site and rule: readings that could be checked, those that break it, and when one last did."""
     verdicts = []
-    for rule, (measures, violation) in CONSISTENCY_RULES.items():
+    for rule, (measures, _) in CONSISTENCY_RULES.items():
         checked = reduce(and_, map(is_finite, measures))
-        bad = checked & F.expr(violation)
+        bad = breaks_rule(rule)
         verdicts.append(
             F.struct(
                 F.lit(rule).alias("rule"),
@@ -40,19 +48,26 @@ def impossible_readings(readings: DataFrame) -> DataFrame:
 
 
 def deduplicate_site_times(readings: DataFrame) -> DataFrame:
-    """One whole reading per site and time, that with the highest id, and whether its copies disagree."""
-    return (
-        readings.where(present("date_time"))
-        .withColumn("values", F.struct(*nan_to_null(MEASURES)))
-        .groupBy("site_id", "date_time")
+    """One whole reading per site and time, that with the highest id, and whether its copies disagree.
+
+    The repeated moments are found on two columns, and only their few readings are sorted and compared.
+    """
+    moment = ["site_id", "date_time"]
+    timed = readings.where(present("date_time")).select(*moment, "reading_id", *nan_to_null(MEASURES))
+    repeated = materialize(repeated_keys(timed, moment).select(*moment), "repeated_times")
+    copies, single = (join_dimension(timed, repeated, moment, how) for how in ("left_semi", "left_anti"))
+    resolved = (
+        copies.withColumn("values", F.struct(*MEASURES))
+        .groupBy(*moment)
         .agg(
             F.max("reading_id").alias("reading_id"),
             F.count("*").alias("copy_count"),
             (F.min("values") != F.max("values")).alias("conflicting"),
             F.max_by("values", "reading_id").alias("kept"),
         )
-        .select("site_id", "date_time", "reading_id", "copy_count", "conflicting", "kept.*")
+        .select(*moment, "reading_id", "copy_count", "conflicting", "kept.*")
     )
+    return resolved.unionByName(single.selectExpr("*", "1L AS copy_count", "false AS conflicting"))
 
 
 def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6) -> DataFrame:

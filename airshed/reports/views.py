@@ -11,6 +11,7 @@ from airshed.operators.joins import join_dimension
 from airshed.operators.ordering import first_rows
 from airshed.operators.reshape import finite_values
 from airshed.schemas import MEASURES
+from airshed.workspace import materialize
 
 _IDENTITY = ["reading_id", "site_id", "date_time"]
 _FEW_ROWS = 1_000
@@ -64,13 +65,19 @@ def denormalize(readings: DataFrame, stations: DataFrame, homes: DataFrame) -> D
 
 
 def last_known_values(readings: DataFrame) -> DataFrame:
-    """The newest finite value of each measure at each site, and its age at the site's last reading."""
+    """The newest finite value of each measure at each site, and its age at the site's last reading.
+
+    A first pass finds the times that matter by hashing, so only the readings at those are ever sorted.
+    """
+    timed = readings.where(present("date_time"))
+    last_times = F.array(F.max("date_time"), *[F.max(F.when(is_finite(name), F.col("date_time"))) for name in MEASURES])
+    moments = timed.groupBy("site_id").agg(F.explode(F.array_distinct(last_times)).alias("date_time"))
     newest = [
         F.max(F.when(is_finite(name), F.struct("date_time", "reading_id", F.col(name).alias("value")))).alias(name)
         for name in MEASURES
     ]
     return (
-        readings.where(present("date_time"))
+        join_dimension(timed, materialize(moments, "last_times"), ["site_id", "date_time"], "left_semi")
         .groupBy("site_id")
         .agg(F.max("date_time").alias("last_time"), *newest)
         .unpivot(["site_id", "last_time"], list(MEASURES), "measure", "newest")

@@ -69,6 +69,8 @@ def stopping(monkeypatch):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A realistic network of 120 stations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

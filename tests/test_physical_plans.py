@@ -44,3 +44,9 @@ def test_joins_are_on_keys_and_rows_stay_in_the_jvm(plan_of, name):
 def test_readings_are_reduced_before_their_first_shuffle(plan_of, name):
     up_to_the_scan = plan_of(name).split("readings.parquet")[0]
     assert re.search("partial_|Partial", up_to_the_scan.rsplit("Exchange", 1)[1])
+
+
+@pytest.mark.parametrize("name", ["last_known_values", "deduplicate_site_times"])
+def test_only_the_readings_that_a_join_has_picked_are_sorted(plan_of, name):
+    under_the_last_sort = plan_of(name).rsplit("Sort", 1)[1]
+    assert "LeftSemi" in under_the_last_sort.split("readings.parquet")[0]
