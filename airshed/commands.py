@@ -7,12 +7,16 @@ files in which that input is delivered.
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
-from airshed.defaults import FIRST_EDITION, REDRAWN_EDITION
+from airshed.defaults import FEATURED_STATION, FIRST_EDITION, REDRAWN_EDITION, REPORT_YEAR, RUSH_HOUR
 from airshed.operators.reshape import stack
 from airshed.plans import assignment, cleaning, end_to_end, intake, loads, publishing, station_updates
+from airshed.plans.compaction import FILE_MEGABYTES, TimeOrderedStore
 from airshed.plans.monthly_rollup import MonthlyRollup
-from airshed.plans.reading_store import ReadingStore, upsert_feed
+from airshed.plans.ratification import ratify
+from airshed.plans.reading_store import ReadingStore, invalid_reason, upsert_feed
+from airshed.plans.reconciliation import reconcile
 from airshed.plans.yearly_archive import YearlyArchive, site_year_summary
+from airshed.reports import standard
 from airshed.sources import network
 from airshed.sources.catalog import Namespace
 from airshed.sources.exports import read_exports
@@ -56,12 +60,24 @@ def load(
     location: str,
 ) -> DataFrame:
     """Rebuild the four tables of a ``relational`` or a ``timeseries`` store from cleaned readings."""
-    loaders = {"relational": loads.load_relational_store, "timeseries": loads.load_timeseries_store}
-    if store not in loaders:
-        raise ValueError(f"The store is one of {', '.join(loaders)}; got {store!r}.")
+    if store not in loads.LOADERS:
+        raise ValueError(f"The store is one of {', '.join(loads.LOADERS)}; got {store!r}.")
     readings = network.read_cleaned_readings(spark, cleaned)
     sources = loads.model_sources(spark, readings, NetworkFiles(stations, constituencies, boundaries), measures)
-    return loaders[store](sources, Namespace(spark, namespace, location))
+    return loads.LOADERS[store](sources, Namespace(spark, namespace, location))
+
+
+def store_reports(
+    spark: SparkSession,
+    location: str,
+    station_name: str = FEATURED_STATION,
+    year: int = REPORT_YEAR,
+    hour: int = RUSH_HOUR,
+    bucket_size: str = "1M",
+) -> DataFrame:
+    """Answer the five standard reports from the relational or time-series store at ``location``."""
+    store = loads.read_store(spark, location)
+    return standard.all_reports(store["readings"], store["stations"], station_name, year, hour, bucket_size)
 
 
 def reports(
@@ -87,9 +103,9 @@ def publish(spark: SparkSession, readings: str, url: str, table: str = "readings
 def publish_store(spark: SparkSession, location: str, url: str, connections: int = 8) -> DataFrame:
     """Empty and refill a database's four tables from the relational store at ``location``."""
     counts = []
-    for table, schema in loads.MODEL.items():
+    for table, rows in loads.read_store(spark, location).items():
         target = DatabaseTable.from_session(spark, table, url, connections)
-        published = publishing.publish_table(table, read_parquet(spark, f"{location}/{table}", schema), target)
+        published = publishing.publish_table(table, rows, target)
         counts.append(published.selectExpr(f"'{table}' AS table_name", "count(*) AS published_rows"))
     return stack(counts)
 
@@ -103,10 +119,33 @@ def merge_feed(spark: SparkSession, readings: str, feed: str, store: str, quaran
     stored.load_if_absent(read_parquet(spark, readings, schemas.READINGS))
     rollup.build_if_absent(stored.read())
     messages = read_parquet(spark, feed, schemas.READING_FEED)
-    rollup.refresh(stored.read(), stored.pending(messages))
+    rollup.refresh(stored.look_up(messages), stored.pending(messages))
     return upsert_feed(stored, messages, quarantine).groupBy("action").count()
 
 
+def append_feed(spark: SparkSession, readings: str, feed: str, store: str) -> DataFrame:
+    """Append a delivery's valid messages to a time-ordered store. Each delivery must be given once.
+
+    The first run fills ``store`` from the Parquet table ``readings``.
+    """
+    stored = TimeOrderedStore(spark, store)
+    stored.load_if_absent(read_parquet(spark, readings, schemas.READINGS))
+    valid = read_parquet(spark, feed, schemas.READING_FEED).where(invalid_reason().isNull()).distinct()
+    stored.append(valid)
+    return valid.selectExpr("count(*) AS appended_rows")
+
+
+def compact(spark: SparkSession, store: str, file_megabytes: float = FILE_MEGABYTES) -> DataFrame:
+    """Put the appended rows of a time-ordered store in their place, and merge its small files."""
+    years = TimeOrderedStore(spark, store, file_megabytes).compact()
+    return spark.createDataFrame([(year,) for year in years], "rewritten_year int")
+
+
+def ratify_edition(spark: SparkSession, readings: str, feed: str, output: str) -> DataFrame:
+    """Publish a validated edition of the readings, and list what was taken out and why."""
+    return ratify(read_parquet(spark, readings, schemas.READINGS), read_parquet(spark, feed, schemas.READING_FEED), output)
+
+
 def reload_year(spark: SparkSession, readings: str, export: str, year: int, archive: str) -> DataFrame:
     """Replace one year of an archive from the raw export.
 
@@ -191,10 +230,15 @@ COMMANDS = {
     "parse-boundaries": parse_boundaries,
     "assign": assign,
     "load": load,
+    "store-reports": store_reports,
+    "reconcile": reconcile,
     "reports": reports,
     "publish": publish,
     "publish-store": publish_store,
     "merge-feed": merge_feed,
+    "append-feed": append_feed,
+    "compact": compact,
+    "ratify": ratify_edition,
     "reload-year": reload_year,
     "update-stations": update_stations,
     "redraw": redraw,

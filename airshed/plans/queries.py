@@ -1,20 +1,27 @@
 """The batch jobs, run on the tables of a data folder. Each writes to a new place in the shared folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.defaults import FEATURED_STATION, REDRAWN_EDITION, REPORT_YEAR
-from airshed.plans import assignment, cleaning, end_to_end, intake, loads, station_updates
+from airshed.defaults import FEATURED_STATION, REDRAWN_EDITION, REPORT_YEAR, RUSH_HOUR
+from airshed.operators.reshape import stack
+from airshed.plans import assignment, cleaning, end_to_end, intake, loads, ratification, reconciliation, station_updates
+from airshed.plans.compaction import FILE_MEGABYTES, TimeOrderedStore
 from airshed.plans.monthly_rollup import MonthlyRollup
 from airshed.plans.publishing import publish_readings
-from airshed.plans.reading_store import ReadingStore, upsert_feed
+from airshed.plans.reading_store import ReadingStore, invalid_reason, upsert_feed
 from airshed.plans.yearly_archive import YearlyArchive, site_year_summary
+from airshed.reports.standard import all_reports
+from airshed.session import side_by_side
 from airshed.sources.catalog import Namespace
 from airshed.sources.exports import read_exports
 from airshed.sources.jdbc import DatabaseTable
 from airshed.sources.network import NetworkFiles, read_boundary_edition
 from airshed.sources.parquet import read_table, read_tables, table_path
 from airshed.sources.published import PublishedTable
-from airshed.workspace import new_folder
+from airshed.workspace import materialize, new_folder
 
 
 def clean_and_crop_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,46 @@ def load_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_timeseries_store(_model_sources(spark, data_dir), Namespace.scratch(spark, "timeseries"))
 
 
+def reports_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    station_name: str = FEATURED_STATION,
+    year: int = REPORT_YEAR,
+    hour: int = RUSH_HOUR,
+    bucket_size: str = "1M",
+) -> DataFrame:
+    """Load both stores, and answer the five standard reports from each."""
+    reports = []
+    for kind, location in _load_both_stores(spark, data_dir).items():
+        store = loads.read_store(spark, location)
+        figures = all_reports(store["readings"], store["stations"], station_name, year, hour, bucket_size)
+        reports.append(figures.select(F.lit(kind).alias("store"), "*"))
+    return stack(reports)
+
+
+def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both stores, and count the keys on which they agree and disagree."""
+    return reconciliation.reconcile(spark, **_load_both_stores(spark, data_dir), output=new_folder(spark, "disputed"))
+
+
+def compact_timeseries_store(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, file_megabytes: float = FILE_MEGABYTES
+) -> DataFrame:
+    """Store the readings in time order, append the feed in several deliveries, and compact the store."""
+    store = TimeOrderedStore(spark, new_folder(spark, "time_ordered"), file_megabytes)
+    store.load_if_absent(read_table(spark, data_dir, "readings"))
+    valid = read_table(spark, data_dir, "reading_feed").where(invalid_reason().isNull())
+    for delivery in range(deliveries):
+        store.append(valid.where(F.pmod(F.dayofyear("received_at"), F.lit(deliveries)) == delivery).distinct())
+    store.compact()
+    return store.read()
+
+
+def ratify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected readings without repeats, and without impossible, stuck and spiking values."""
+    return ratification.ratify(*read_tables(spark, data_dir, "readings", "reading_feed"), new_folder(spark, "ratified"))
+
+
 def append_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cleaned export to a catalog table of the readings, and summarise that table."""
     store = Namespace.scratch(spark, "appended")
@@ -128,6 +175,15 @@ def reassign_stations_after_redraw(spark: SparkSession, data_dir: str) -> DataFr
     return station_updates.apply_redrawn_boundaries(table, constituencies, redrawn)
 
 
+def _load_both_stores(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The location of each kind of store. The stations are assigned once for both."""
+    sources = _model_sources(spark, data_dir)
+    sources["stations"] = materialize(sources["stations"], "stations")
+    stores = {kind: Namespace.scratch(spark, kind) for kind in loads.LOADERS}
+    side_by_side(spark, *[partial(loads.LOADERS[kind], sources, store) for kind, store in stores.items()])
+    return {kind: store.location for kind, store in stores.items()}
+
+
 def _model_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     cleaned = cleaning.clean_readings(read_table(spark, data_dir, "raw_readings"))
     network = NetworkFiles.in_data_folder(data_dir)

@@ -97,9 +97,11 @@ def last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.last_known_values(read_table(spark, data_dir, "readings"))
 
 
-def sample_by_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site's mean nitrogen oxides in time buckets of each size that a dashboard offers."""
-    return periods.sample_by(read_table(spark, data_dir, "readings"))
+def sample_by_intervals(
+    spark: SparkSession, data_dir: str, sizes: str = ",".join(periods.DASHBOARD_BUCKETS)
+) -> DataFrame:
+    """Every site's mean nitrogen oxides in time buckets of each of some comma-separated ``sizes``."""
+    return periods.sample_by(read_table(spark, data_dir, "readings"), sizes.split(","))
 
 
 def yearly_peaks_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.defaults import NITROGEN_OXIDES, PARTICLES, REPORT_YEAR, RUSH_HOUR
-from airshed.functions.times import in_year
+from airshed.functions.times import in_year, time_bucket
 from airshed.functions.values import finite, nan_to_null, present
 from airshed.operators.aggregates import finite_means, latest_per_key, mean_parts, merged_means
 from airshed.operators.joins import join_dimension
+from airshed.operators.reshape import stack
 
 
 def with_station_names(readings: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
@@ -32,9 +33,16 @@ def is_rush_hour(year: int = REPORT_YEAR, hour: int = RUSH_HOUR) -> Column:
     return in_year("date_time", year) & (F.hour("date_time") == hour)
 
 
+def readings_of_year(readings: DataFrame, year: int) -> DataFrame:
+    """One UTC year of the readings. Where they are partitioned by ``year``, no other year's files are read."""
+    if "year" in readings.columns:
+        readings = readings.where(F.col("year") == year)
+    return readings.where(in_year("date_time", year))
+
+
 def yearly_maximum(readings: DataFrame, measure: str = "nox", year: int = REPORT_YEAR) -> DataFrame:
     """One row: the year's highest finite value at any site, as ``max_<measure>``."""
-    return readings.where(in_year("date_time", year)).agg(F.max(finite(measure)).alias(f"max_{measure}"))
+    return readings_of_year(readings, year).agg(F.max(finite(measure)).alias(f"max_{measure}"))
 
 
 def peak_reading(
@@ -49,10 +57,14 @@ def peak_reading(
     The year limits only the search for that value: the same value in another year is reported too,
     unless ``same_year_only`` is set.
     """
-    searched = readings.where(in_year("date_time", year)) if same_year_only else readings
-    at_peak = searched.where(F.col(measure) == yearly_maximum(readings, measure, year).scalar())
-    named = with_station_names(at_peak.select("reading_id", "site_id", "date_time", measure), stations)
-    return named.select("date_time", "station_name", measure)
+    searched = readings_of_year(readings, year) if same_year_only else readings
+    return readings_at_peak(searched, stations, measure, year).select("date_time", "station_name", measure)
+
+
+def readings_at_peak(readings: DataFrame, stations: DataFrame, measure: str, year: int) -> DataFrame:
+    """The ids, time, value and station name of the readings that equal the year's highest value."""
+    at_peak = readings.where(F.col(measure) == yearly_maximum(readings, measure, year).scalar())
+    return with_station_names(at_peak.select("reading_id", "site_id", "date_time", measure), stations)
 
 
 def means_by_station_name(
@@ -71,7 +83,7 @@ def rush_hour_means(
     hour: int = RUSH_HOUR,
 ) -> DataFrame:
     """``means_by_station_name`` for one UTC hour of the day in one year."""
-    return means_by_station_name(readings.where(is_rush_hour(year, hour)), stations, measures)
+    return means_by_station_name(readings_of_year(readings, year).where(is_rush_hour(year, hour)), stations, measures)
 
 
 def monthly_station_means(
@@ -81,15 +93,22 @@ def monthly_station_means(
 
     Rows descend by month and then by year, which puts the same month of all years together.
     """
-    timed = readings.select("site_id", "date_time", *measures).where(present("date_time"))
     return (
-        readings_of_station(timed, stations, station_name)
-        .groupBy(F.month("date_time").alias("month"), F.year("date_time").alias("year"))
-        .agg(*finite_means(measures, "avg_"))
+        bucketed_station_means(readings, stations, station_name, "1M", measures)
+        .selectExpr("month(bucket_start) AS month", "year(bucket_start) AS year", "* EXCEPT (bucket_start)")
         .orderBy(F.desc("month"), F.desc("year"))
     )
 
 
+def bucketed_station_means(
+    readings: DataFrame, stations: DataFrame, station_name: str, size: str, measures: Sequence[str] = NITROGEN_OXIDES
+) -> DataFrame:
+    """``avg_<measure>`` per ``bucket_start`` for one station name, in buckets of a size such as ``6h`` or ``3M``."""
+    timed = readings.select("site_id", "date_time", *measures).where(present("date_time"))
+    own = readings_of_station(timed, stations, station_name)
+    return own.groupBy(time_bucket("date_time", size).alias("bucket_start")).agg(*finite_means(measures, "avg_"))
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each site's newest reading that has a time; of equally new ones, that with the highest id."""
     return latest_per_key(readings.where(present("date_time")), ["site_id"], ["date_time", "reading_id"])
@@ -99,3 +118,31 @@ def latest_by_site(readings: DataFrame, stations: DataFrame, measures: Sequence[
     """Each station's name with the values of its newest reading, even where those are missing."""
     latest = latest_readings(readings.select("site_id", "date_time", "reading_id", *measures))
     return latest.join(stations, "site_id").select("station_name", *nan_to_null(measures))
+
+
+def all_reports(
+    readings: DataFrame,
+    stations: DataFrame,
+    station_name: str,
+    year: int = REPORT_YEAR,
+    hour: int = RUSH_HOUR,
+    bucket_size: str = "1M",
+) -> DataFrame:
+    """The five reports in one table, with a row per ``figure``. A station that is listed twice counts once."""
+    stations = stations.select("site_id", "station_name").distinct()
+    buckets = bucketed_station_means(readings, stations, station_name, bucket_size)
+    latest = latest_readings(readings.select("site_id", "date_time", "reading_id", *nan_to_null(["no2"])))
+    reports = {
+        "peak_nox_reading": readings_at_peak(readings, stations, "nox", year).drop("site_id"),
+        "rush_hour_means": rush_hour_means(readings, stations, year=year, hour=hour),
+        "station_means": means_by_station_name(readings, stations),
+        "monthly_station_means": buckets.withColumn("station_name", F.lit(station_name)),
+        "latest_no2_by_site": latest.join(stations, "site_id").drop("site_id"),
+    }
+    subject = ["report", "station_name", "reading_id", "date_time"]
+
+    def figures(name: str) -> DataFrame:
+        report = reports[name].withColumnRenamed("bucket_start", "date_time").withColumn("report", F.lit(name))
+        return report.unpivot([column for column in subject if column in report.columns], None, "figure", "value")
+
+    return stack(map(figures, reports)).select(*subject, "figure", F.col("value").cast("double"))

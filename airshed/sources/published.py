@@ -30,11 +30,15 @@ def distinct_partitions(frame: DataFrame, partition: Column | str) -> list[int]:
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table at ``path``, optionally split by an integer column without nulls. One writer at a time."""
+    """A table at ``path``, optionally split by an integer column without nulls. One writer at a time.
+
+    Rows are dealt anew by partition before they are written, unless the writer arranges them itself.
+    """
 
     spark: SparkSession
     path: str
     partition_column: str | None = None
+    rebalances: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PublishedTable":
@@ -114,7 +118,9 @@ class PublishedTable:
 
     def _balanced(self, frame: DataFrame) -> DataFrame:
         """Rebalancing gives each partition few files and still splits a large one between tasks."""
-        return frame.hint("rebalance", F.col(self.partition_column)) if self.partition_column else frame
+        if self.partition_column and self.rebalances:
+            return frame.hint("rebalance", F.col(self.partition_column))
+        return frame
 
     def _write(self, frame: DataFrame) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex}"

@@ -1,13 +1,14 @@
 """The command line, from delivered files to reports, on a network small enough to check by hand."""
 
 import json
+import re
 
 import pytest
 
 from airshed.cli import main
-from airshed.commands import COMMANDS
+from airshed.commands import COMMANDS, store_reports
 from airshed.definitions import sql_definition
-from airshed.plans.loads import MODEL
+from airshed.plans.loads import MODEL, read_store
 from airshed.reports import standard
 from airshed.sources.catalog import Namespace
 from airshed.sources.network import read_cleaned_readings
@@ -102,14 +103,13 @@ def test_stations_on_an_edge_in_a_hole_or_in_a_notch_are_not_assigned(spark, net
 
 
 @pytest.mark.parametrize("store", ["relational", "timeseries"])
-def test_a_store_loaded_twice_answers_the_standard_reports(spark, delivery, network, tmp_path, store):
+def test_a_store_loaded_twice_answers_the_standard_reports(spark, delivery, network, tmp_path, capsys, store):
     namespace = unique_name("test")
     sources = {"cleaned": delivery / "cleaned", "measures": delivery / "measures.csv", **network}
     for _ in range(2):
         run("load", store=store, **sources, namespace=namespace, location=tmp_path)
 
-    readings = spark.table(f"{namespace}.readings").withColumnRenamed("datetime", "date_time")
-    stations = spark.table(f"{namespace}.stations")
+    readings, stations, *_ = read_store(spark, str(tmp_path)).values()
     reports = {
         "peak": standard.peak_reading(readings, stations),
         "rush_hour": standard.rush_hour_means(readings, stations),
@@ -122,6 +122,18 @@ def test_a_store_loaded_twice_answers_the_standard_reports(spark, delivery, netw
     assert_rows(stations.where("site_id = 1").select("latitude", "longitude"), [(7, 3)])
     assert ("NOx", "Nitrogen oxides, total", "µg/m³") in spark.table(f"{namespace}.measures").collect()
 
+    figures = store_reports(spark, str(tmp_path), "Mill Road", year=2021, hour=8, bucket_size="1y")
+    chosen = figures.where("figure IN ('nox', 'avg_nox') OR report = 'rush_hour_means'")
+    assert_rows(
+        chosen.selectExpr("figure", "reading_id", "year(date_time)", "value"),
+        [("nox", 3, 2021, 500), ("nox", 4, 2022, 500), ("mean_pm2_5", None, None, 6), ("mean_vpm2_5", None, None, 0)]
+        + [("avg_nox", None, year, mean) for year, mean in ((2015, 10), (2021, 500), (2022, 210))],
+    )
+    for name in ("peak", "rush_hour"):
+        reports[name].explain("formatted")
+        is_pruned = re.search(r"PartitionFilters: .*\(year#\d+ = 2022\)", capsys.readouterr().out)
+        assert bool(is_pruned) == (store == "timeseries")
+
 
 def test_a_load_stops_if_a_table_cannot_be_made_and_a_rerun_completes_it(spark, delivery, network, tmp_path, stopping):
     namespace = unique_name("test")
