@@ -13,8 +13,6 @@ PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BLOOM_WORDS = 1 << 20
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` of a data folder."""
@@ -48,34 +46,6 @@ def distinct_rows(documents: DataFrame) -> DataFrame:
     return documents.groupBy(row_key()).agg(F.min(F.struct("*")).alias("row")).select("row.*")
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """``name``, lengthened until it is none of the frame's columns."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely isn't.
-
-    Only the first part has to enter a join with the ids, which spares most texts the shuffle. The
-    broadcast is a Bloom filter of at most ``_BLOOM_WORDS`` rows; too many ids only make it let more through.
-    """
-    word, mask = unused_name(documents, "word"), unused_name(documents, "mask")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_BLOOM_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, {seed}) & 63)" for seed in range(3)))
-    bloom = ids.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
-    probed = documents.join(F.broadcast(bloom), place == F.col(word), "left")
-    passes = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).drop(word, mask), probed.where(~passes).drop(word, mask)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Inside an array function Spark would redo it per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

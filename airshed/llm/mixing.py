@@ -18,10 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import WORD, distinct_rows, let, row_key, shuffle_partitions, unused_name, whole_text
+from airshed.llm.corpus import WORD, distinct_rows, let, row_key, whole_text
 from airshed.llm.offsets import with_running_total
 from airshed.operators.joins import join_dimension
 from airshed.operators.ordering import ALL_ROWS, first_rows
+from airshed.operators.reshape import unused_name
+from airshed.operators.sizing import shuffle_partitions
 from airshed.workspace import materialize
 
 _DRAWS_PER_CHUNK = 1 << 16

@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.bottom_k import Similarity, link_cell, shingle_sets
-from airshed.llm.corpus import distinct_rows, row_key, shuffle_partitions, split_by_ids, unused_name
+from airshed.llm.corpus import distinct_rows, row_key
 from airshed.llm.workers import ship_library
 from airshed.operators.components import connected_components
-from airshed.operators.joins import SALT, join_dimension, salt_hot_keys
+from airshed.operators.joins import SALT, join_dimension, salt_hot_keys, split_by_keys
+from airshed.operators.reshape import unused_name
+from airshed.operators.sizing import shuffle_partitions
 from airshed.workspace import materialize
 
 BLOCK_SHINGLES = 1 << 19
@@ -49,7 +51,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that ``duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one stays."""
     documents, key = distinct_rows(documents), unused_name(documents, "key")
     dropped = materialize(_groups(documents, similarity, BLOCK_SHINGLES).where("NOT kept").select("key"), "dropped")
-    suspect, safe = split_by_ids(documents, dropped.select("key.doc_id"))
+    suspect, safe = split_by_keys(documents, dropped.select("key.doc_id"), "doc_id")
     return suspect.withColumn(key, row_key()).join(dropped.toDF(key), key, "left_anti").drop(key).union(safe)
 
 
@@ -139,7 +141,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
         return pa.array(map(np.ndarray.tobytes, shingle_sets(texts, similarity.shingle_words)), pa.binary())
 
     wanted = materialize(wanted, "wanted")
-    likely, _ = split_by_ids(documents, wanted.select("key.doc_id"))
+    likely, _ = split_by_keys(documents, wanted.select("key.doc_id"), "doc_id")
     texts = likely.groupBy(row_key().alias("key")).agg(F.first("text").alias("text")).join(wanted, "key")
     return materialize(texts.select("node", shingles("text").alias("shingles")), "sets")
 

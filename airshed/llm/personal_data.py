@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import let, row_key, split_by_ids, unused_name
+from airshed.llm.corpus import let, row_key
 from airshed.llm.mentions import KINDS, find_mentions
-from airshed.operators.joins import join_dimension
+from airshed.operators.joins import join_dimension, split_by_keys
+from airshed.operators.reshape import unused_name
 from airshed.workspace import materialize
 
 _WORD, _SPACING = r"(?<!\p{L})\p{L}++", r"[^\p{L}\p{N}]{0,4}+"
@@ -83,7 +84,7 @@ def redact(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame
     """
     spans = find_spans(documents, settings)
     key, edits = unused_name(documents, "key"), unused_name(documents, "edits")
-    suspect, clean = split_by_ids(documents, spans.select("key.doc_id"))
+    suspect, clean = split_by_keys(documents, spans.select("key.doc_id"), "doc_id")
     joined = suspect.withColumn(key, row_key()).join(_edits(spans).toDF(key, edits), key, "left")
 
     def edited(content: Column) -> Column:

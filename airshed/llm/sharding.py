@@ -13,7 +13,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import unused_name, whole_text
+from airshed.llm.corpus import whole_text
+from airshed.operators.reshape import unused_name
 from airshed.sources.files import list_names, publish_text, read_text
 
 VIRTUAL_SLOTS = 8192
