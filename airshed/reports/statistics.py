@@ -20,9 +20,9 @@ def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES
         readings.select(F.array(*map(finite, names)).alias("values"))
         .selectExpr("values", "posexplode(values) AS (a, value_a)")
         .where("value_a IS NOT NULL")
-        .selectExpr("a", "value_a", "posexplode(values) AS (b, value_b)")
-        .where("b > a AND value_b IS NOT NULL")
-        .groupBy("a", "b")
+        .selectExpr("a", "value_a", f"posexplode(slice(values, a + 2, {len(names)})) AS (later, value_b)")
+        .where("value_b IS NOT NULL")
+        .groupBy("a", F.expr("a + 1 + later AS b"))
         .agg(F.count("*").alias("pair_count"), pearson("value_a", "value_b").alias("correlation"))
     )
     numbered = combinations(enumerate(names), 2)
