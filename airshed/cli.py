@@ -2,12 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from airshed import commands
-from airshed.registry import all_queries
+from airshed.commands import COMMANDS
+from airshed.registry import Query, all_queries
 from airshed.session import build_session
 from airshed.sources.delimited import write_csv
 from airshed.sources.parquet import write_parquet
@@ -15,7 +15,12 @@ from airshed.sources.parquet import write_parquet
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query, and show or save the table that it returns."""
-    options = vars(_parser().parse_args(arguments))
+    run(build_parser("airshed", "Jobs and reports for air-quality sensor networks.", COMMANDS, all_queries()), arguments)
+
+
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Do what the arguments ask of a parser from ``build_parser``."""
+    options = vars(parser.parse_args(arguments))
     function, save_to, rows = options.pop("function"), options.pop("save_to"), options.pop("show")
     result = function(build_session(), **options)
     if not save_to:
@@ -26,14 +31,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         write_parquet(result, save_to)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airshed", description="Jobs and reports for air-quality sensor networks.")
+def build_parser(
+    program: str, description: str, commands: Mapping[str, Query], ready_made: Mapping[str, Query]
+) -> argparse.ArgumentParser:
+    """A command line with these commands, and the command ``query`` for the ready-made queries."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     jobs = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands.COMMANDS.items():
+    for name, function in commands.items():
         _add_command(jobs, name, function)
     query = jobs.add_parser("query", help="Run a ready-made query on the Parquet tables of a data folder.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in all_queries().items():
+    for name, function in ready_made.items():
         _add_command(queries, name, function)
     return parser
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,14 @@ Query = Callable[..., DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the ``queries`` modules, which all take a session and a data folder."""
+    return public_functions(reports, quality, plans, streaming, models)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that these modules define themselves, by name."""
     return {
         name: function
-        for module in (reports, quality, plans, streaming, models)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
