@@ -55,6 +55,9 @@ _DIGIT_GROUPS = r"\(?[0-9][0-9 ().-]{4,}[0-9](?![\w@])"
 _CODE = r"(?=[A-Za-z_.%+/-]*+[0-9@])[\w@.%+/-]{5,}\w"
 FINDERS = (
     *BASE_FINDERS,
+    # The base patterns run on into a neighbouring number and then fail. These stop in time.
+    Finder("card", r"[0-9](?<![0-9]{2})(?:[0-9]{13,18}+|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])", _is_card),
+    Finder("phone", r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}(?![0-9])"),
     Finder("secret", f"{_ACCESS_KEY}|{_ASSIGNED_SECRET}"),
     Finder(None, rf"(?<![\w@.%+/-])(?:{_DIGIT_GROUPS}|{_CODE})"),
 )
@@ -66,8 +69,9 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     """One row per mention: the document's ``key``, its ``value``, and the text just ``before`` and ``after`` it.
 
     It runs from ``start`` to ``end`` in code points, and from ``byte_start`` to ``byte_end`` in UTF-8.
-    A seed, found by its format, has a ``kind``. Any other mention is a candidate: a group of digits, or
-    a token with a digit or ``@``, that overlaps no seed. Only the mentions are shuffled, by document.
+    A seed, found by its format, has a ``kind``; it ``is_base`` if one of ``BASE_FINDERS`` found it, and
+    otherwise lies within no such seed of its kind. Any other mention is a candidate: a group of digits,
+    or a token with a digit or ``@``, that overlaps no seed. Only the mentions are shuffled, by document.
     """
     texts = documents.where(F.col("text").rlike(_ANY_FINDER)).select(row_key().alias("key"), "text")
     all_matches = F.concat(*[_matches(number, finder) for number, finder in enumerate(FINDERS)])
@@ -83,8 +87,11 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     earlier_seeds_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
     later_seeds_start = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = (earlier_seeds_end > F.col("start")) | (later_seeds_start < F.col("end"))
-    separate = mentions.withColumn("overlaps", overlaps).where(is_seed | ~F.col("overlaps").eqNullSafe(True))
-    return separate.select("key", "kind", "value", "start", "end", "byte_start", "byte_end", "before", "after")
+    is_base = F.col("finder") < len(BASE_FINDERS)
+    base_end = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("key", "kind").orderBy("start"))
+    redundant = F.when(~is_seed, overlaps).when(~is_base, base_end >= F.col("end")).eqNullSafe(True)
+    separate = mentions.withColumns({"is_base": is_base, "redundant": redundant}).where("NOT redundant")
+    return separate.drop("finder", "turn", "valid", "gap", "byte_gap", "redundant")
 
 
 def _matches(number: int, finder: Finder) -> Column:

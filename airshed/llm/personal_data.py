@@ -16,7 +16,7 @@ from airshed.llm.corpus import let, row_key
 from airshed.llm.mentions import KINDS, find_mentions
 from airshed.operators.joins import join_dimension, split_by_keys
 from airshed.operators.reshape import unused_name
-from airshed.workspace import materialize
+from airshed.workspace import materialize, materialize_alone
 
 _WORD, _SPACING = r"(?<!\p{L})\p{L}++", r"[^\p{L}\p{N}]{0,4}+"
 
@@ -31,14 +31,11 @@ class Bootstrap:
 
 
 def find_spans(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """A stored table of all mentions that are personal data, with ``kind``, ``confidence`` and ``is_seed``."""
-    mentions = materialize(find_mentions(documents).withColumn("identifier", F.lower("value")), "mentions")
-    _, discovered = learn(mentions, settings)
-    place = ["key", "start", "end", "byte_start", "byte_end"]
-    seeds = mentions.where("kind IS NOT NULL").selectExpr(*place, "kind", "1D AS confidence", "true AS is_seed")
-    candidates = mentions.where("kind IS NULL").select(*place, "identifier")
-    found = join_dimension(candidates, discovered, ["identifier"])
-    return materialize(seeds.union(found.selectExpr(*place, "kind", "confidence", "false AS is_seed")), "spans")
+    """A stored table of all mentions that are personal data, with ``kind``, ``confidence`` and ``found_by``.
+
+    They are found by a ``base`` format, by another ``format``, or by a learned ``pattern``.
+    """
+    return materialize_alone(documents.sparkSession, lambda: _spans(documents, settings), "spans")
 
 
 def learn(mentions: DataFrame, settings: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
@@ -65,12 +62,12 @@ def learn(mentions: DataFrame, settings: Bootstrap = Bootstrap()) -> tuple[DataF
 def personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its whole text, by start and then in the order of ``KINDS``.
 
-    A span has ``start`` and exclusive ``end`` in code points, ``kind``, ``confidence`` and ``is_seed``.
+    A span has ``start`` and exclusive ``end`` in code points, ``kind``, ``confidence`` and ``found_by``.
     Null and empty texts have none. Null ids and repeated rows get their spans like any other row.
     Other columns are ignored, and no rows give none.
     """
     rank = F.array_position(F.lit(KINDS), F.col("kind")).alias("rank")
-    in_order = F.sort_array(F.collect_list(F.struct("start", rank, "end", "kind", "confidence", "is_seed")))
+    in_order = F.sort_array(F.collect_list(F.struct("start", rank, "end", "kind", "confidence", "found_by")))
     spans = F.transform(in_order, lambda span: span.dropFields("rank")).alias("spans")
     rows = documents.select(row_key().alias("key"))
     listed = rows.join(find_spans(documents, settings).groupBy("key").agg(spans), "key", "left")
@@ -98,6 +95,17 @@ def redact(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame
     return joined.withColumn("text", text).drop(key, edits).union(clean)
 
 
+def _spans(documents: DataFrame, settings: Bootstrap) -> DataFrame:
+    mentions = materialize(find_mentions(documents).withColumn("identifier", F.lower("value")), "mentions")
+    _, discovered = learn(mentions, settings)
+    place = ["key", "start", "end", "byte_start", "byte_end"]
+    found_by = "if(is_base, 'base', 'format') AS found_by"
+    seeds = mentions.where("kind IS NOT NULL").selectExpr(*place, "kind", "1D AS confidence", found_by)
+    candidates = mentions.where("kind IS NULL").select(*place, "identifier")
+    found = join_dimension(candidates, discovered, ["identifier"])
+    return seeds.union(found.selectExpr(*place, "kind", "confidence", "'pattern' AS found_by"))
+
+
 def _patterns() -> Column:
     """A mention's contexts: two words before, a label such as ``tel:``, a word on each side, and two words after."""
 

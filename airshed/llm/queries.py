@@ -16,7 +16,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as text, with counts and a digest of those in the base formats."""
     kinds = [finder.kind for finder in BASE_FINDERS]
-    base = F.filter("spans", lambda span: span["is_seed"] & span["kind"].isin(kinds))
+    base = F.filter("spans", lambda span: span["found_by"] == "base")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
