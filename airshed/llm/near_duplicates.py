@@ -26,12 +26,12 @@ from airshed.operators.components import connected_components
 from airshed.operators.joins import SALT, join_dimension, salt_hot_keys, split_by_keys
 from airshed.operators.reshape import unused_name
 from airshed.operators.sizing import shuffle_partitions
-from airshed.workspace import materialize
+from airshed.workspace import materialize, materialize_alone
 
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 20
 
 # What a node counts in a block beyond its shingles. This bounds a block's nodes, and so its pairs.
-_NODE_WEIGHT = 512
+_NODE_WEIGHT = 1024
 
 
 def duplicate_groups(
@@ -44,13 +44,15 @@ def duplicate_groups(
     names a group that has another. Other columns are ignored, and no rows give none.
     ``block_shingles`` bounds the memory of a task and never changes the result.
     """
-    return _groups(documents, similarity, block_shingles).select("key.doc_id", "n_shingles", "component_id", "kept")
+    groups = materialize_alone(documents.sparkSession, lambda: _groups(documents, similarity, block_shingles), "groups")
+    return groups.select("key.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one stays."""
     documents, key = distinct_rows(documents), unused_name(documents, "key")
-    dropped = materialize(_groups(documents, similarity, BLOCK_SHINGLES).where("NOT kept").select("key"), "dropped")
+    groups = materialize_alone(documents.sparkSession, lambda: _groups(documents, similarity, BLOCK_SHINGLES), "groups")
+    dropped = groups.where("NOT kept").select("key")
     suspect, safe = split_by_keys(documents, dropped.select("key.doc_id"), "doc_id")
     return suspect.withColumn(key, row_key()).join(dropped.toDF(key), key, "left_anti").drop(key).union(safe)
 
@@ -65,9 +67,9 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
 
     postings = _postings(sketches, nodes, similarity)
     homes = _homes(postings, block_shingles)
-    sets = _full_sets(documents, sketches.join(homes, "node", "left_semi").select("key", "node"), similarity)
-    first_edges = _compare(_home_cells(homes), sets, similarity)
-    other_edges = _compare(_visit_cells(postings, homes, first_edges, block_shingles), sets, similarity)
+    sets = _full_sets(documents, sketches.join(homes, "node").select("key", "node", "block"), similarity)
+    first_edges = _compare(_home_cells(homes, sets), similarity)
+    other_edges = _compare(_with_sets(_visit_cells(postings, homes, first_edges, block_shingles), sets), similarity)
 
     # Each task of this scan holds a bounded share of the stored edges.
     components = connected_components(first_edges.union(other_edges).withColumn("block", F.spark_partition_id()))
@@ -101,7 +103,8 @@ def _postings(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     """
     value = F.explode("sketch").alias("value")
     counts = materialize(sketches.select(value).groupBy("value").count().where("count > 1"), "value_counts")
-    retained = sketches.join(nodes, "node", "left_semi").select("node", "n_shingles", value)
+    copied, unique = split_by_keys(sketches, nodes.where("rows > 1"), "digest")
+    retained = unique.unionByName(copied.join(nodes, "node", "left_semi")).select("node", "n_shingles", value)
     retained, salted_counts = salt_hot_keys(retained, counts, ["value"], sizes=counts)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared")
     shared = retained.join(salted_counts, ["value", SALT]).groupBy("node", "n_shingles").agg(rarest_first)
@@ -143,14 +146,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
     wanted = materialize(wanted, "wanted")
     likely, _ = split_by_keys(documents, wanted.select("key.doc_id"), "doc_id")
     texts = likely.groupBy(row_key().alias("key")).agg(F.first("text").alias("text")).join(wanted, "key")
-    return materialize(texts.select("node", shingles("text").alias("shingles")), "sets")
+    return materialize(texts.select("node", "block", shingles("text").alias("shingles")), "sets")
 
 
-def _home_cells(homes: DataFrame) -> DataFrame:
+def _home_cells(homes: DataFrame, sets: DataFrame) -> DataFrame:
     """One cell per block, in which its nodes and its leader all meet."""
-    members = homes.selectExpr("block", "explode(array(node, block.leader)) AS node").distinct()
+    blocks = homes.groupBy("block").agg(F.expr("bool_or(node = block.leader) AS has_leader"))
+    guests = _with_sets(blocks.where("NOT has_leader").selectExpr("block", "block.leader AS node"), sets)
     roles = ["true AS is_visitor", "true AS is_host", "node = block.leader AS is_leader"]
-    return members.selectExpr("block", "0L AS part", "node", "node AS label", *roles)
+    return sets.unionByName(guests).selectExpr("block", "0L AS part", "node AS label", "shingles", *roles)
 
 
 def _visit_cells(postings: DataFrame, homes: DataFrame, edges: DataFrame, block_shingles: int) -> DataFrame:
@@ -177,11 +181,17 @@ def _visit_cells(postings: DataFrame, homes: DataFrame, edges: DataFrame, block_
     hosts = unsettled.select("block", "node", "label").distinct().join(parts, "block")
     hosts = hosts.selectExpr("block", "explode(sequence(0L, parts - 1)) AS part", "node", "label")
     cells = visitors.withColumn("is_visitor", F.lit(True)).union(hosts.withColumn("is_visitor", F.lit(False)))
-    return cells.selectExpr("*", "NOT is_visitor AS is_host", "false AS is_leader")
+    return materialize(cells, "cells").selectExpr("*", "NOT is_visitor AS is_host", "false AS is_leader")
 
 
-def _compare(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each node's ``shingles``, without shuffling the sets of other nodes."""
+    likely, _ = split_by_keys(sets.drop("block"), members, "node")
+    return members.join(likely, "node")
+
+
+def _compare(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges that ``link_cell`` finds in all cells. Spark mustn't merge these tasks by their small size."""
-    filled = cells.join(sets, "node").repartition(shuffle_partitions(cells), "block", "part")
-    edges = filled.groupBy("block", "part").applyInArrow(lambda cell: link_cell(cell, similarity), "a bigint, b bigint")
+    spread = cells.repartition(shuffle_partitions(cells), "block", "part")
+    edges = spread.groupBy("block", "part").applyInArrow(lambda cell: link_cell(cell, similarity), "a bigint, b bigint")
     return materialize(edges, "links")
