@@ -55,7 +55,8 @@ def sensor_faults(
     degree and the eight around that. A real rise in pollution lifts those too, and so is not flagged.
     While fewer than two of them report, the rest of the ``network`` stands in, and failing that the
     site's own ``history``. A measure in ``COMPANIONS`` is also compared with its companion. When the
-    two part, the one that is farther from its neighbours, or their stand-in, gets the blame.
+    two part, the blame goes to one whose value has stopped moving, or else to the one that is farther
+    from its neighbours or their stand-in.
 
     Time is cut into blocks of ``block_hours``, and for every site and comparison a line is fitted to
     the blocks that look normal. The network's fit counts as ``pooled_blocks`` more of them, so a short
@@ -65,7 +66,7 @@ def sensor_faults(
     or more passes for its normal state.
     """
     scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, pooled_blocks)
-    suspect = _blamed(scored, deviations).withColumn("too_high", F.col("score") > 0)
+    suspect = _with_errors(scored).where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
     period = F.col("block") - F.row_number().over(Window.partitionBy(*_CHECK, "too_high").orderBy("block"))
     return (
         suspect.withColumn("period", period)
@@ -77,9 +78,10 @@ def sensor_faults(
             _value(F.avg("expected")).alias("expected_value"),
             F.avg("score").alias("score"),
             F.count("*").alias("blocks"),
+            F.expr("sum(errors[measure]) >= nvl(sum(errors[compared_with]), 0) AS is_to_blame"),
         )
-        .where(F.col("blocks") >= min_blocks)
-        .drop("too_high", "period", "blocks")
+        .where((F.col("blocks") >= min_blocks) & F.col("is_to_blame"))
+        .drop("too_high", "period", "blocks", "is_to_blame")
     )
 
 
@@ -95,7 +97,8 @@ def _value(level: Column) -> Column:
 def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) -> DataFrame:
     """Per site, block and measure: its ``level``, its ``lead`` over its companion, and its ``excess``.
 
-    The excess is how far the level is above the site's usual one, which makes sites comparable.
+    The excess is how far the level is above the site's usual one, which makes sites comparable. A block
+    ``is_flat`` if it has values from three or more hours, and all are the same.
     """
     measures = [
         F.struct(
@@ -103,14 +106,16 @@ def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) ->
             F.lit(COMPANIONS.get(name)).cast("string").alias("companion"),
             F.avg(name).alias("level"),
             (F.avg(F.col(name) - F.col(COMPANIONS[name])) if name in COMPANIONS else F.lit(None)).alias("lead"),
+            F.expr(f"min({name}) = max({name}) AND bit_count(bit_or(nvl2({name}, hour_bit, 0))) >= 3 AS is_flat"),
         )
         for name in MEASURES
     ]
     square = [F.floor(F.col(name) * _SQUARES_PER_DEGREE).alias(name) for name in ("latitude", "longitude")]
     block = F.floor(hour_number("date_time") / block_hours).alias("block")
+    hour_bit = F.expr("shiftleft(1, hour(date_time)) AS hour_bit")
     blocks = (
         readings.where(present("date_time"))
-        .select("site_id", block, *[_level(name).alias(name) for name in MEASURES])
+        .select("site_id", block, hour_bit, *[_level(name).alias(name) for name in MEASURES])
         .groupBy("site_id", "block")
         .agg(F.array(*measures).alias("measures"))
         .join(stations.where(on_globe()).select("site_id", *square), "site_id", "left")
@@ -143,7 +148,7 @@ def _comparisons(blocks: DataFrame) -> DataFrame:
                          'neighbours', neighbours, true,
                          'network', network, neighbours IS NULL,
                          'history', 0D, network IS NULL) AS (compared_with, guide, is_nearest)"""
-    return joined.selectExpr("site_id", *moment, "level", guides).where(present("guide"))
+    return joined.selectExpr("site_id", *moment, "level", "is_flat", guides).where(present("guide"))
 
 
 def _scored(comparisons: DataFrame, deviations: float, pooled_blocks: int) -> DataFrame:
@@ -184,9 +189,9 @@ def _scored(comparisons: DataFrame, deviations: float, pooled_blocks: int) -> Da
     )
 
 
-def _blamed(scored: DataFrame, deviations: float) -> DataFrame:
-    """The far-off blocks, but of two companions that part only the one farther from its outside guide."""
-    outside = F.when(F.col("is_nearest"), F.struct("measure", F.abs(F.col("level") - F.col("expected"))))
-    errors = F.map_from_entries(F.collect_list(outside).over(Window.partitionBy("site_id", "block")))
-    far_off = scored.withColumn("errors", errors).where(F.abs("score") > deviations)
-    return far_off.where("is_nearest OR errors[measure] >= errors[compared_with]")
+def _with_errors(scored: DataFrame) -> DataFrame:
+    """Add ``errors``: how far each of the site's measures is from its outside guide in that block."""
+    error = F.expr("if(is_flat, double('infinity'), abs(level - expected))")
+    outside = F.when(F.col("is_nearest"), F.struct("measure", error))
+    entries = F.collect_list(outside).over(Window.partitionBy("site_id", "block"))
+    return scored.withColumn("errors", F.map_from_entries(entries))

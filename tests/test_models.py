@@ -278,3 +278,12 @@ def test_neighbours_meet_across_grid_lines_and_a_lone_site_has_stand_ins(spark):
             for (site, name, span, _), guide in zip(faults, ["neighbours", "network", "history"])
         ],
     )
+
+
+def test_an_instrument_stuck_at_an_ordinary_value_is_blamed_and_not_its_companion(spark):
+    rows = []
+    for hour in range(720):
+        air = 30 * math.exp(math.sin(hour / 30))
+        rows.append({"site_id": 1, "date_time": hour_of_2022(hour), "nox": air, "no2": 30 if 36 <= hour < 60 else air})
+    faults = sensor_faults(readings_frame(spark, rows), frame(spark, STATIONS, []))
+    assert_rows(faults.select("measure", "compared_with", "period_start"), [("no2", "nox", hour_of_2022(36))])
