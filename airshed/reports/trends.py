@@ -1,6 +1,6 @@
 """Long-term trends from monthly site means, of which a site has at most twelve a year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import month_number, month_of
@@ -46,18 +46,25 @@ def network_trend_index(readings: DataFrame, measure: str = "no2", passes: int =
     """A monthly level for the whole network that sites joining and leaving don't distort.
 
     Each monthly site mean is taken as the month's level plus the site's offset. Starting from the
-    plain monthly means, offsets and levels are estimated in turn from each other.
+    plain monthly means, offsets and levels are estimated in turn from each other. A site's months
+    are one row and the levels one number per calendar month, so a pass shuffles only monthly sums.
     """
-    cells = materialize(monthly_values(readings, measure), "site_months").repartition("site_id")
-    offset = F.avg(F.col("value") - F.col("level")).over(Window.partitionBy("site_id"))
-    level = F.avg(F.col("value") - F.col("offset"))
-    with_offsets = cells.withColumn("offset", F.lit(0.0))
+    cell = F.struct("month_start", month_number("month_start").alias("number"), "value")
+    sites = monthly_values(readings, measure).groupBy("site_id").agg(F.collect_list(cell).alias("cells"))
+    sites = materialize(sites, "site_months")
+
+    def months(offset: str) -> DataFrame:
+        cells = sites.selectExpr(f"{offset} AS offset", "cells").select("offset", F.inline("cells"))
+        return cells.groupBy("month_start", "number").agg(
+            F.count("*").alias("site_count"),
+            F.avg("value").alias(f"plain_{measure}"),
+            F.avg(F.col("value") - F.col("offset")).alias(f"adjusted_{measure}"),
+        )
+
+    offset = "0D"
     for _ in range(passes - 1):
-        # The broadcast has one row per calendar month.
-        levels = with_offsets.groupBy("month_start").agg(level.alias("level"))
-        with_offsets = cells.join(F.broadcast(levels), "month_start").withColumn("offset", offset)
-    return with_offsets.groupBy("month_start").agg(
-        F.count("*").alias("site_count"),
-        F.avg("value").alias(f"plain_{measure}"),
-        level.alias(f"adjusted_{measure}"),
-    )
+        levels = dict(months(offset).select("number", f"adjusted_{measure}").collect()) or {0: 0.0}
+        listed = ",".join(str(levels.get(number, 0)) for number in range(min(levels), max(levels) + 1))
+        level = f"CAST(split('{listed}', ',') AS array<double>)[cell.number - ({min(levels)})]"
+        offset = f"aggregate(cells, 0D, (total, cell) -> total + cell.value - {level}) / size(cells)"
+    return months(offset).drop("number")
