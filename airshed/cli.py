@@ -15,7 +15,8 @@ from airshed.sources.parquet import write_parquet
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query, and show or save the table that it returns."""
-    run(build_parser("airshed", "Jobs and reports for air-quality sensor networks.", COMMANDS, all_queries()), arguments)
+    description = "Jobs and reports for air-quality sensor networks."
+    run(build_parser("airshed", description, COMMANDS, all_queries()), arguments)
 
 
 def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:

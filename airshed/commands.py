@@ -143,7 +143,8 @@ def compact(spark: SparkSession, store: str, file_megabytes: float = FILE_MEGABY
 
 def ratify_edition(spark: SparkSession, readings: str, feed: str, output: str) -> DataFrame:
     """Publish a validated edition of the readings, and list what was taken out and why."""
-    return ratify(read_parquet(spark, readings, schemas.READINGS), read_parquet(spark, feed, schemas.READING_FEED), output)
+    messages = read_parquet(spark, feed, schemas.READING_FEED)
+    return ratify(read_parquet(spark, readings, schemas.READINGS), messages, output)
 
 
 def reload_year(spark: SparkSession, readings: str, export: str, year: int, archive: str) -> DataFrame:

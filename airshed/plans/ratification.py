@@ -37,7 +37,7 @@ def ratify(readings: DataFrame, messages: DataFrame, output: str) -> DataFrame:
     judged = _with_verdicts(sifted.where("reason IS NULL").select(*_IDENTITY, *MEASURES))
 
     removals = [
-        F.when(F.col(why), F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), F.lit(why).alias("reason")))
+        F.when(F.col(why), F.expr(f"struct('{name}' AS measure, {name} AS value, '{why}' AS reason)"))
         for why, measures in _BLANKED.items()
         for name in measures
     ]
@@ -61,9 +61,10 @@ def _with_verdicts(readings: DataFrame) -> DataFrame:
     """Add a flag, never null, for each reason in ``_BLANKED``. A run is looked up by site, day and value."""
     days = F.explode(F.sequence(day_of("run_start"), day_of("run_end"))).alias("day")
     runs = stuck_runs(readings).select("site_id", "no2", days, F.struct("run_start", "run_end").alias("run"))
-    runs_by_day = runs.groupBy("site_id", "day", "no2").agg(F.collect_list("run").alias("runs"))
+    keys = ["site_id", "day", "no2"]
+    runs_by_day = runs.groupBy(*keys).agg(F.collect_list("run").alias("runs"))
     spiking = spikes(readings).select("reading_id", F.lit(True).alias("spike"))
-    with_runs = join_dimension(readings.withColumn("day", day_of("date_time")), runs_by_day, runs_by_day.columns[:3], "left")
+    with_runs = join_dimension(readings.withColumn("day", day_of("date_time")), runs_by_day, keys, "left")
     verdicts = {rule: breaks_rule(rule) for rule in CONSISTENCY_RULES} | {
         "stuck": F.expr("exists(runs, run -> date_time BETWEEN run.run_start AND run.run_end)"),
         "spike": F.col("spike"),

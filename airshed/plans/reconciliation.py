@@ -27,7 +27,9 @@ def reconcile(spark: SparkSession, relational: str, timeseries: str, output: str
     def as_equal(rows: DataFrame, count: str) -> DataFrame:
         return rows.selectExpr("table_name", "'equal' AS outcome", *[f"{count} AS {name}" for name in _COUNTS])
 
-    sizes = stack(stores["relational"][name].selectExpr(f"'{name}' AS table_name", "count(*) AS size") for name in MODEL)
+    sizes = stack(
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS size") for name, rows in stores["relational"].items()
+    )
     every_outcome = sizes.select("table_name", F.explode(F.lit(list(OUTCOMES))).alias("outcome"))
     shares = stack([listed, as_equal(sizes, "size"), as_equal(listed, "-relational_rows"), every_outcome])
     return shares.groupBy("table_name", "outcome").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS])

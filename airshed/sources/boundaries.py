@@ -21,7 +21,8 @@ _FEATURES = """CASE from_json(document, 'type string').type
 _RINGS = "array<array<array<variant>>>"
 _MEMBERS = f"""CASE from_json(feature, 'geometry struct<type string>').geometry.type
     WHEN 'Polygon' THEN array(from_json(feature, 'geometry struct<coordinates {_RINGS}>').geometry.coordinates)
-    WHEN 'MultiPolygon' THEN from_json(feature, 'geometry struct<coordinates array<{_RINGS}>>').geometry.coordinates END"""
+    WHEN 'MultiPolygon' THEN from_json(feature, 'geometry struct<coordinates array<{_RINGS}>>').geometry.coordinates
+    END"""
 _WITHOUT_HEIGHTS = f"""transform({_MEMBERS}, rings ->
     transform(rings, ring ->
         transform(ring, corner -> struct(try_cast(to_json(get(corner, 0)) AS double) AS x,

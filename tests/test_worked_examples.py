@@ -43,9 +43,9 @@ def monthly(site, values):
 def test_rolling_means_need_6_of_8_and_18_of_24_hours(run):
     ozone = series("o3", {0: 10, 0.5: 30, 1: 40, 2: 10, 3: 10, 4: 10, 5: NAN, 7: 30, 8: None})
     dust = series("pm2_5", dict.fromkeys(range(17), 1) | {23: 19, 24: INF}, site=2)
-    means = run("rolling_means", ozone + dust).where("hour(hour_start) IN (1, 3, 4) AND site_id = 1 OR pm2_5_hours > 16")
+    means = run("rolling_means", ozone + dust)
     assert_rows(
-        means,
+        means.where("hour(hour_start) IN (1, 3, 4) AND site_id = 1 OR pm2_5_hours > 16"),
         [(1, hour(5), 5, None, 0, None), (1, hour(7), 6, 20, 0, None), (1, hour(8), 5, None, 0, None)]
         + [(2, hour(16), 0, None, 17, None), (2, hour(23), 0, None, 18, 2), (2, hour(24), 0, None, 17, None)],
     )
@@ -123,7 +123,7 @@ def test_a_dirty_site_that_joins_does_not_lift_the_network_index(run):
 
 def network_with_edge_and_hole():
     return {
-        "stations": [(1, "In", 1, 1), (2, "Also in", 1, 3), (3, "Edge", 0, 1), (4, "Hole", 2.5, 2.5), (5, "Mute", 3.5, 1)],
+        "stations": [(1, "In", 1, 1), (2, "East", 1, 3), (3, "Edge", 0, 1), (4, "Hole", 2.5, 2.5), (5, "Mute", 3.5, 1)],
         "boundary_files": [("old_town.geojson", 2010, SQUARE), ("moor.geojson", 2024, "{")],
         "constituencies": [(9, "old town"), (8, "old town")],
         "readings": [{"site_id": site, "no2": no2} for site, no2 in [(1, 1), (1, 2), (2, 9), (2, NAN), (3, 5), (7, 5)]],
@@ -139,7 +139,7 @@ def test_the_wide_table_has_each_reading_once_with_the_lowest_constituency(run):
     wide = run("denormalize_readings", **network_with_edge_and_hole())
     assert_rows(
         wide.select("reading_id", "station_name", "constituency_id", "no2"),
-        [(1, "In", 8, 1), (2, "In", 8, 2), (3, "Also in", 8, 9), (4, "Also in", 8, None)]
+        [(1, "In", 8, 1), (2, "In", 8, 2), (3, "East", 8, 9), (4, "East", 8, None)]
         + [(5, "Edge", None, 5), (6, None, None, 5)],
     )
 
@@ -181,7 +181,8 @@ def test_nan_is_missing_and_empty_text_is_not(run):
 
 
 def test_null_and_nan_are_one_variant_of_a_repeated_key(run):
-    feed = [(10, hour(0), 1, 1, None, NAN), *[(11, hour(0), 2, 1, None, 6.0)] * 2, (12, hour(0), 3), *[(13, hour(0))] * 2]
+    feed = [(10, hour(0), 1, 1, None, NAN), *[(11, hour(0), 2, 1, None, 6.0)] * 2]
+    feed += [(12, hour(0), 3), *[(13, hour(0))] * 2]
     assert_rows(run("check_primary_keys", [{}, {"nox": 5}], reading_feed=feed), [(1, 1, 1, 1), (2, 1, 2, 2)])
 
 
@@ -203,5 +204,5 @@ def test_null_references_are_no_orphans(run):
 def test_equality_breaks_no_physical_rule(run):
     readings = [{"no2": 5, "nox": 5, "rh": 100}, {"date_time": hour(1), "no2": 6, "nox": 5, "rh": 0}]
     readings += [{"no2": -1, "nox": INF, "rh": 100.5}]
-    expected = [(1, "no2_above_nox", 2, 1, hour(1)), (1, "negative_no2", 3, 1, None), (1, "rh_out_of_range", 3, 1, None)]
-    assert_rows(run("check_measure_consistency", readings), expected)
+    expected = [(1, "no2_above_nox", 2, 1, hour(1)), (1, "negative_no2", 3, 1, None)]
+    assert_rows(run("check_measure_consistency", readings), [*expected, (1, "rh_out_of_range", 3, 1, None)])
