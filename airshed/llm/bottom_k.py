@@ -101,7 +101,7 @@ class _Sets:
         return 100 * np.minimum(size, sizes) >= self._similarity.percent * np.maximum(size, sizes)
 
     def similar_by_sketch(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Whether enough of the union's sketch is shared. Unions that don't fill a sketch are left to the exact test."""
+        """Whether enough of the union's sketch is shared. A union too small to fill one always passes."""
         k = self._similarity.sketch_size
         own, theirs = self._sketches[one, : self._sizes[one]], self._sketches[others]
         shared = self._among(theirs, own)

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import cli
-from airshed.llm import fixity, mixing, near_duplicates, packing, personal_data, quality, queries, sharding, token_files, warc
+from airshed.llm import fixity, mixing, packing, personal_data, quality, queries, sharding, token_files, warc
 from airshed.llm.bottom_k import Similarity
 from airshed.llm.fingerprints import FRACTION, containment_in, merge_sketches, sketch_documents
+from airshed.llm.near_duplicates import drop_near_duplicates
 from airshed.registry import public_functions
 from airshed.workspace import new_folder
 
@@ -21,7 +22,7 @@ def keep_good(spark: SparkSession, documents: str, labels: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, documents: str, percent: int = Similarity.percent) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(spark.read.parquet(documents), Similarity(percent))
+    return drop_near_duplicates(spark.read.parquet(documents), Similarity(percent))
 
 
 def redact(spark: SparkSession, documents: str) -> DataFrame:

@@ -58,7 +58,8 @@ def hash_replica(index: DataFrame, replica: str, tree_folder: str) -> str:
 
     # Few index bytes stand for many archive bytes, so Spark mustn't merge these tasks.
     ranges = index.select("file", "offset", "length").dropna().repartition(shuffle_partitions(index), "file")
-    ranges.groupBy("file").applyInArrow(build, from_arrow_schema(_NODES)).write.partitionBy("depth").parquet(tree_folder)
+    nodes = ranges.groupBy("file").applyInArrow(build, from_arrow_schema(_NODES))
+    nodes.write.partitionBy("depth").parquet(tree_folder)
     return tree_folder
 
 
@@ -120,7 +121,8 @@ def _leaves(path: str, ranges: list[tuple[int, int]]) -> list[_Node]:
         for offset, length in ranges:
             content = file.read_at(length, offset) if offset < size else b""
             found = max(size - offset, 0) if offset == ranges[-1][0] else len(content)
-            leaves.append(_Node(offset, length, found, hashlib.sha256(_RANGE.pack(0, offset, found) + content).digest()))
+            digest = hashlib.sha256(_RANGE.pack(0, offset, found) + content).digest()
+            leaves.append(_Node(offset, length, found, digest))
     return leaves
 
 

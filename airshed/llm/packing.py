@@ -25,7 +25,9 @@ SEQUENCE_TOKENS = 2048
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_RUNS = pa.schema(dict.fromkeys(["run_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"], "i8"))
+_RUNS = pa.schema(
+    dict.fromkeys(["run_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"], pa.int64())
+)
 
 
 def cut_into_pieces(

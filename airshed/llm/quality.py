@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airshed.llm.isolation_forest import IsolationForest
 from airshed.llm.rule_statistics import COUNTS, Counts, count_rules, rule_ratios
 from airshed.llm.workers import ship_library
+from airshed.operators.joins import split_by_keys
 from airshed.workspace import materialize
 
 MIN_WORDS = 50
@@ -46,7 +47,8 @@ def fit_quality_model(
     """
     ship_library(documents.sparkSession)
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    counted = documents.select("doc_id", _assessment(QualityModel()).alias("counts"))
+    likely, _ = split_by_keys(documents, verdicts, "doc_id")
+    counted = likely.select("doc_id", _assessment(QualityModel()).alias("counts"))
     labelled = materialize(counted.join(verdicts, "doc_id"), "labelled").where("NOT counts.base_failed")
     sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "counts").limit(sample_rows).toArrow()
     if sample["good"].to_numpy().sum() < 2:

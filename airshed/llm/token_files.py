@@ -33,7 +33,7 @@ def write_token_files(
     """Store the ids of every whole text, each followed by ``end_id``, by ascending ``doc_id``.
 
     Returns the manifest. A null or empty text is stored as ``end_id`` alone. Every row is stored:
-    null ids come first, and rows that share an id follow each other in the order of their texts.
+    null ids come first, and rows that share an id follow each other by the CRC-32 of their texts.
     Other columns are ignored, and an empty table gives a store without files. An existing store is
     never replaced. A task holds one file of about ``file_bytes`` at a time.
     """
@@ -50,7 +50,9 @@ def write_token_files(
         groups = enumerate(in_groups(frames, lambda frame: len(frame.stored) + 256, file_bytes))
         return as_batches((_write_one(folder, part, number, group) for number, group in groups), _FILES)
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The checksum lets the many rows of one id be cut across several tasks.
+    texts = documents.select("doc_id", F.crc32(F.col("text").cast("binary")).alias("checksum"), "text")
+    ordered = texts.repartitionByRange("doc_id", "checksum").sortWithinPartitions(*texts.columns)
     files = materialize(ordered.mapInArrow(write, from_arrow_schema(_FILES)), "token_files")
     # This window sees one short row per file.
     start = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")

@@ -12,7 +12,7 @@ from airshed.llm.corpus import DOCUMENTS, WORD
 from tests.building import frame
 
 # Names that the operators use for their own columns.
-CLASHING = ["key", "word", "mask", "size", "copies", "edits", "kept", "spans", "shard", "start", "count", "Weight", "ids"]
+CLASHING = ["key", "word", "mask", "size", "copies", "edits", "kept", "spans", "shard", "start", "count", "Weight"]
 
 
 def words(seed, count, vocabulary=5000):

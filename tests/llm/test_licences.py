@@ -45,7 +45,7 @@ def base_summary(doc_id, text):
 def test_base_phrases_are_found_wherever_their_words_are_consecutive(spark, folder_of):
     pieces = ["CC", "by", "general public", "GNU General", "License", "all rights", "reserved", "lesser", "é", "the"]
     pick = random.Random(2)
-    texts = ["".join(pick.choice(pieces) + pick.choice(" -\n_é") for _ in range(pick.randrange(12))) for _ in range(800)]
+    texts = ["".join(pick.choice(pieces) + pick.choice(" -\n_é") for _ in range(n % 12)) for n in range(800)]
     rows = [*ODD_ROWS, *enumerate([*texts, "cc", "by", prose(1, 300_000) + " cc by", *(n.text for n in NOTICES)], 100)]
     found = document_licences(spark, folder_of(rows))
     assert_rows(found.drop("labels", "score"), [base_summary(*row[:2]) for row in rows])

@@ -49,7 +49,8 @@ def test_shards_hold_blocks_of_the_planned_words_in_the_target_proportions(spark
 
     planned, sources = defaultdict(list), defaultdict(dict)
     for passage in passages:
-        planned[passage.shard, passage.slot] += words_of(rows[passage.doc_id][1])[passage.first_word :][: passage.n_words]
+        own = words_of(rows[passage.doc_id][1])
+        planned[passage.shard, passage.slot] += own[passage.first_word :][: passage.n_words]
         sources[passage.shard][passage.slot] = passage.source
     assert_rows(mix.blocks(), [(*slot, " ".join(block)) for slot, block in planned.items()])
     assert sum(len(block) != 16 for block in planned.values()) <= 2 * 5

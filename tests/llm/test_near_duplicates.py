@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from airshed.definitions import sql_definition
 from airshed.llm.bottom_k import Similarity, link_cell, shingle_sets
 from airshed.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from airshed.llm.queries import near_duplicate_groups
-from tests.comparing import assert_rows, assert_same_frames
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_frames
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, words, words_of
 
 
@@ -51,6 +52,10 @@ def test_groups_are_those_of_all_pairs(spark, folder_of):
     assert_rows(near_duplicate_groups(spark, folder_of(rows)), all_pairs_groups(rows, 85))
 
 
+def test_groups_of_a_realistic_corpus_match_their_definition(spark, sample_data):
+    assert_matches_sql(near_duplicate_groups(spark, sample_data), sample_data, sql_definition("near_duplicate_groups"))
+
+
 def test_blocks_of_a_few_documents_lose_no_link(spark, without_broadcasts):
     rows = hard_corpus()
     found = duplicate_groups(documents(spark, rows), Similarity(80), block_shingles=3000)

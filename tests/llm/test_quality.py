@@ -61,7 +61,8 @@ def test_junk_goes_whatever_the_other_columns_and_odd_labels(spark):
     good = [(number, prose(number, pick.randrange(150, 400))) for number in range(200)]
     junk = [(200 + number, "!! ".join(words(number, 100)).upper()) for number in range(8)]
     junk += [(210 + number, " | ".join(words(number, 100))) for number in range(8)]
-    labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in (good + junk)[::2]] + [(None, 0), (1, None), (200, 1), (0, 1)]
+    labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in (good + junk)[::2]]
+    labels += [(None, 0), (1, None), (200, 1), (0, 1)]
     corpus = documents(spark, good + junk + [(300, None)], clashing=True)
     model = fit_quality_model(corpus, frame(spark, LABELS, labels))
     assert_same_frames(keep_good_documents(corpus, model), documents(spark, good, clashing=True))

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, token_ids, tokenizer_f
 
 def stored_rows(rows, vocabulary="word_bpe_49k.json"):
     start = 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1])):
+    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0], crc32((row[1] or "").encode()))):
         ids = np.array([*token_ids(text, vocabulary), 2], "<u4")
         yield doc_id, start, len(ids), ids.tobytes()
         start += len(ids)
