@@ -37,7 +37,7 @@ class Recipe:
     budget: float = 1.5
     max_epochs: float = 2.0
     block_words: int = 1024
-    blocks_per_shard: int = 16_384
+    blocks_per_shard: int = 8192
     seed: int = 0
 
 
@@ -111,7 +111,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     targets, words = _share_budget(materialize(totals.join(positive, "origin", "left").fillna(0), "sources"), recipe)
 
     shards = max(1, math.ceil(words / (recipe.block_words * recipe.blocks_per_shard)))
-    slots = _slots(_shard_counts(targets, shards, recipe), recipe)
+    # Stored, or Spark would size the slots by the few counts behind them and broadcast them all.
+    slots = materialize(_slots(_shard_counts(targets, shards, recipe), recipe), "slots")
     spans = slots.join(_blocks(sizes, recipe.block_words), ["origin", "block"]).where("position < room")
     return Mix(corpus, sizes, targets, spans.withColumn("n_words", F.expr("least(n_words, room - position)")))
 
@@ -180,7 +181,8 @@ def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     length, seed = recipe.block_words, F.lit(recipe.seed)
     # The first window sees one row per shard, and the second about ``blocks_per_shard`` rows.
     drawn = counts.withColumn("end", F.sum("count").over(Window.partitionBy("origin").orderBy("shard")))
-    draws = drawn.selectExpr("*", "explode(sequence(end - count, end - 1)) AS draw")
+    by_shard = drawn.repartition(shuffle_partitions(drawn), "shard")
+    draws = by_shard.selectExpr("*", "explode(sequence(end - count, end - 1)) AS draw")
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "draw", "origin"), "origin", "draw")
     steps = draws.withColumns(
         {
