@@ -3,11 +3,11 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,8 +17,8 @@ from airshed.llm.words import flat_bytes, in_slices, split_words
 ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_KNOWN_WORDS = 690_000
-_LONGEST_KNOWN = 40
+_KNOWN_BYTES = 32 << 20
+_KNOWN = pa.schema({"hash": pa.int64(), "word": pa.large_binary(), "ids": pa.large_binary()})
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 2000
 _PROBE = " It's  a\ttest:\n\nNew York,\r\n12 345 été \u0301x\v\f. "
@@ -57,7 +57,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # Arrays sorted by hash take a third of a dictionary's memory.
+        self._known = pa.record_batch([[0], [b""], [b""]], _KNOWN)
         word_by_word = np.concatenate([self._encode_whole(word) for word in _PROBE.split()])
         self._by_word = np.array_equal(word_by_word, self._encode_whole(_PROBE))
 
@@ -66,20 +67,21 @@ class _Encoder:
             return [self._encode_whole(text or "") for text in texts.to_pylist()]
         words = split_words(texts)
         coded = words.values.dictionary_encode()
-        content, offsets = flat_bytes(self._look_up(coded.dictionary.to_pylist()).take(coded.indices))
+        content, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         ids, bounds = content.view(ID), offsets[words.bounds] // ID.itemsize
         return [ids[first:end] for first, end in zip(bounds, bounds[1:])]
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        """The first words met are the ones remembered, since the frequent ones are soon among them."""
-        encoded = list(map(self._known.get, words))
-        unseen = iter([place for place, ids in enumerate(encoded) if ids is None])
-        while places := list(islice(unseen, _WORDS_PER_CALL)):
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                encoded[place] = ids
-                if len(self._known) < _KNOWN_WORDS and len(words[place]) <= _LONGEST_KNOWN:
-                    self._known[words[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The first ones met are remembered, since the frequent ones are soon among them."""
+        hashes = np.fromiter(map(hash, words.to_pylist()), np.int64, len(words))
+        known = self._known.take(np.searchsorted(self._known["hash"].to_numpy()[:-1], hashes))
+        is_new = pc.not_equal(known["word"], words)
+        new = pa.record_batch({"hash": hashes, "word": words}).filter(is_new)
+        calls = (new["word"][first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.array((ids for some in calls for ids in self._encode_words(some.to_pylist())), pa.large_binary())
+        if len(new) and self._known.nbytes < _KNOWN_BYTES:
+            self._known = pa.concat_batches([self._known, new.append_column("ids", ids)]).sort_by("hash")
+        return pc.replace_with_mask(known["ids"], is_new, ids)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]

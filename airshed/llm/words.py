@@ -57,7 +57,10 @@ def in_slices(texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[pa.Array]
     """The texts in order, a few at a time, since work arrays take many times their size. No text is cut."""
     _, offsets = flat_bytes(texts)
     cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1), len(texts)]
-    return (texts[first:end] for first, end in zip(cuts, cuts[1:]))
+    for first, end in zip(cuts, cuts[1:]):
+        yield texts[first:end]
+        # Otherwise a worker would keep its largest allocations while it idles between tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
