@@ -32,9 +32,9 @@ _WELL_NESTED = """forall(members, rings -> size(rings) > 0 AND
         forall(ring, corner -> abs(corner.x) + abs(corner.y) < double('infinity'))))"""
 
 
-def read_boundary_folder(spark: SparkSession, folder: str, edition: int) -> DataFrame:
+def read_boundary_folder(spark: SparkSession, folder: str, edition: int, with_empty: bool = True) -> DataFrame:
     """The ``.geojson`` files of one edition's folder: ``file_name``, ``edition`` and ``geojson``."""
-    texts = read_texts(spark, folder, "*.geojson")
+    texts = read_texts(spark, folder, "*.geojson", with_empty)
     return texts.select("file_name", F.lit(edition).alias("edition"), F.col("text").alias("geojson"))
 
 

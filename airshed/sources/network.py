@@ -53,10 +53,13 @@ def read_measure_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_boundary_edition(spark: SparkSession, path: str, edition: int) -> DataFrame:
-    """One edition's folder of GeoJSON files, or that edition's rows of a Parquet archive."""
+    """One edition's folder of GeoJSON files, or that edition's rows of a Parquet archive, for placing stations.
+
+    A folder's files of no bytes hold no polygon and are left out.
+    """
     if is_parquet(path):
         return read_parquet(spark, path, schemas.BOUNDARY_FILES).where(F.col("edition") == edition)
-    return read_boundary_folder(spark, path, edition)
+    return read_boundary_folder(spark, path, edition, with_empty=False)
 
 
 def read_all_boundaries(spark: SparkSession, path: str) -> DataFrame:

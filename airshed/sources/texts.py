@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from airshed.sources.files import exists
 
 
-def read_texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and whole ``text`` of every file, empty ones included."""
+def read_texts(spark: SparkSession, folder: str, pattern: str, with_empty: bool = True) -> DataFrame:
+    """``file_name`` and whole ``text`` of every file. Including those of no bytes takes all names through Python."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     texts = files.select(_file_name("_metadata.file_name"), F.col("value").alias("text"))
+    if not with_empty:
+        return texts
     return texts.unionByName(empty_files(spark, folder, pattern).withColumn("text", F.lit("")))
 
 
