@@ -20,6 +20,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _SCORE_STEPS = 1000
+_SPARE_ROWS = 100
 _VERDICT = {"base_failed": "boolean", "kept": "boolean", "anomaly_score": "double"}
 _ASSESSMENT = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(COUNTS, "bigint") | _VERDICT).items())
 
@@ -50,7 +51,7 @@ def fit_quality_model(
     likely, _ = split_by_keys(documents, verdicts, "doc_id")
     counted = likely.select("doc_id", _assessment(QualityModel()).alias("counts"))
     labelled = materialize(counted.join(verdicts, "doc_id"), "labelled").where("NOT counts.base_failed")
-    sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "counts").limit(sample_rows).toArrow()
+    sample = _sample(labelled, sample_rows, seed).toArrow()
     if sample["good"].to_numpy().sum() < 2:
         return QualityModel()
     points = rule_ratios(_as_counts(sample["counts"].combine_chunks()))
@@ -87,6 +88,17 @@ def _assessment(model: QualityModel) -> Column:
     return assess("text")
 
 
+def _sample(labelled: DataFrame, rows: int, seed: int) -> DataFrame:
+    """So many rows, those with the smallest hashes.
+
+    A sort with a limit gathers that many rows from every task. So only the share of the hash range
+    that holds a little over twice as many enters it, however large the table.
+    """
+    place = F.xxhash64("doc_id", F.lit(seed))
+    share = (2 * rows + _SPARE_ROWS) / max(labelled.count(), 1)
+    return labelled.where(place / 2.0**64 + 0.5 <= share).orderBy(place, "counts").limit(rows)
+
+
 def _calibrate(labelled: DataFrame, model: QualityModel) -> float:
     """The middle one of the thresholds with the fewest errors, from a histogram of ``_SCORE_STEPS`` bins."""
 

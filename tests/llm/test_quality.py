@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airshed.llm.corpus import LABELS, read_documents, read_labels
 from airshed.llm.isolation_forest import IsolationForest
-from airshed.llm.quality import assess_quality, fit_quality_model, keep_good_documents
+from airshed.llm.quality import _sample, assess_quality, fit_quality_model, keep_good_documents
 from airshed.llm.queries import document_quality
 from airshed.llm.rule_statistics import count_rules
 from tests.building import frame
@@ -68,6 +69,13 @@ def test_junk_goes_whatever_the_other_columns_and_odd_labels(spark):
     assert_same_frames(keep_good_documents(corpus, model), documents(spark, good, clashing=True))
 
 
+def test_the_sample_is_that_of_a_full_sort(spark):
+    labelled = spark.range(50_000, numPartitions=16).selectExpr("id AS doc_id", "id % 7 AS counts")
+    in_order = labelled.orderBy(F.xxhash64("doc_id", F.lit(3))).collect()
+    for rows in (1, 500, 60_000):
+        assert _sample(labelled, rows, 3).collect() == in_order[:rows]
+
+
 def test_held_out_labels_are_matched(spark, sample_data):
     corpus, labels = read_documents(spark, sample_data), read_labels(spark, sample_data)
     model = fit_quality_model(corpus, labels.where("doc_id % 2 = 0"))
