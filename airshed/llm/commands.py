@@ -75,8 +75,8 @@ def archive(spark: SparkSession, pages: str, captured: str, output: str) -> Data
 
 
 def audit(spark: SparkSession, trusted: str, replica: str) -> DataFrame:
-    """List the records that are damaged in a replica of a trusted WARC archive."""
-    index = warc.read_index(spark, trusted)
+    """List the records that are damaged in a replica of a trusted folder of WARC files, from any crawler."""
+    index = warc.index_of(spark, trusted)
     trees = [fixity.hash_replica(index, folder, new_folder(spark, "trees")) for folder in (trusted, replica)]
     return fixity.audit_records(index, *trees).where("status != 'intact'")
 

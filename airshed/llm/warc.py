@@ -1,14 +1,17 @@
 """Web pages as WARC 1.1 files (ISO 28500), with each record in a gzip member of its own.
 
 An archive is a folder of such files and a Parquet ``index`` of their records. Spark commits the index,
-so files that lost task attempts left behind are never read.
+so files that lost task attempts left behind are never read. Files from any other crawler get their
+index from ``index_files``.
 """
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime
 from itertools import groupby
 from urllib.parse import quote
@@ -16,15 +19,23 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airshed.llm.workers import as_batches, in_groups, open_file, rows_of, ship_library, write_file
-from airshed.sources.files import absolute
+from airshed.operators.sizing import shuffle_partitions
+from airshed.sources.files import absolute, exists
+from airshed.workspace import materialize
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _NO_CONTENT = "WARC-Truncated: unspecified"
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
+_TARGET = re.compile(rb"^WARC-Target-URI:[ \t]*<?([^\r\n>]*)", re.IGNORECASE | re.MULTILINE)
+_HEADER_BYTES = 64 << 10
+_READ_BYTES = 4 << 20
+# Deflate expands about a thousandfold at most, so this bounds what one step can unpack.
+_STEP_BYTES = 16 << 10
 _PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 _INDEX = pa.schema(
     {"file": pa.string(), **dict.fromkeys(["record", "offset", "length", "page_id"], pa.int64()), "url": pa.string()}
@@ -61,8 +72,38 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
+def index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored index of the ``.warc.gz`` files in a folder, whoever wrote them: one row per gzip member.
+
+    ``url`` is the record's target, if it has one, and ``page_id`` is null. From the first member that is
+    broken or cut off, the rest of a file is one last record without a ``url``, so every byte is indexed.
+    Empty files and an empty folder give no rows. Files are streamed, and no record is held whole.
+    """
+    ship_library(spark)
+    folder = absolute(spark, folder)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (name,) in rows_of(batches):
+            for number, (offset, length, head) in enumerate(_members(f"{folder}/{name}")):
+                target = _TARGET.search(head.partition(_BLANK_LINE)[0])
+                yield name, number, offset, length, None, target and target[1].decode(errors="replace")
+
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("file")).repartition(shuffle_partitions(files))
+    index = names.mapInArrow(lambda batches: as_batches(entries(batches), _INDEX), from_arrow_schema(_INDEX))
+    return materialize(index, "warc_index")
+
+
+def index_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's own index if it has one, and otherwise that of ``index_files``."""
+    return read_index(spark, folder) if exists(spark, f"{folder}/index") else index_files(spark, folder)
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` for some or all rows of an index, from any replica's folder."""
+    """``page_id``, ``url`` and ``html`` for some or all rows of an index, from any replica's folder.
+
+    ``html`` is the record's whole block, with U+FFFD for bytes that aren't UTF-8.
+    """
     ship_library(index.sparkSession)
     folder = absolute(index.sparkSession, folder)
 
@@ -95,7 +136,27 @@ def _record(identity: str, url: str | None, html: str | None, date: str) -> byte
 
 def _content(member: bytes) -> str | None:
     header, _, block = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    return None if _NO_CONTENT in header.decode().split("\r\n") else block.removesuffix(_BLANK_LINE).decode()
+    content = block.removesuffix(_BLANK_LINE)
+    is_null = not content and _NO_CONTENT.encode() in header.split(b"\r\n")
+    return None if is_null else content.decode(errors="replace")
+
+
+def _members(path: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, stored length and first unpacked bytes of each gzip member of a file."""
+    with open_file(path) as file:
+        size, stream = file.size(), pa.input_stream(file, compression=None, buffer_size=_READ_BYTES)
+        offset, pending = 0, b""
+        while offset < size:
+            inflater, head, end = zlib.decompressobj(_GZIP), b"", offset
+            with suppress(zlib.error):
+                while not inflater.eof and (step := pending or stream.read(_STEP_BYTES)):
+                    head += inflater.decompress(step)[: _HEADER_BYTES - len(head)]
+                    pending = inflater.unused_data
+                    end += len(step) - len(pending)
+            if not inflater.eof:
+                head, end = b"", size
+            yield offset, end - offset, head
+            offset = end
 
 
 def _write_one(folder: str, stem: str, records: list[tuple]) -> Iterator[tuple]:
