@@ -98,6 +98,13 @@ def test_folders_of_boundaries_read_like_their_archive(spark, tmp_path, awkward_
     assert_rows(network.read_all_boundaries(spark, str(tmp_path)), awkward_rows["boundary_files"])
 
 
+def test_one_edition_is_read_without_fetching_its_file_names(spark, tmp_path, monkeypatch):
+    (tmp_path / "mill_lane.geojson").write_text("{}")
+    (tmp_path / "nothing.geojson").write_text("")
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    assert_rows(network.read_boundary_edition(spark, str(tmp_path), 2010), [("mill_lane.geojson", 2010, "{}")])
+
+
 def test_bad_lines_are_set_aside_with_their_reason(spark):
     # Made-up lines, each broken on purpose.
     broken = {
