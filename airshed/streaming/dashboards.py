@@ -10,6 +10,7 @@ from airshed.defaults import NITROGEN_OXIDES
 from airshed.functions.times import day_number, day_of, hour_number, hour_start
 from airshed.functions.values import finite, is_finite, nan_to_null, present
 from airshed.operators.aggregates import latest_per_key, mean_parts
+from airshed.operators.sizing import shuffle_partitions
 from airshed.schemas import MEASURES, READING_FEED
 from airshed.session import side_by_side
 from airshed.sources.parquet import write_parquet
@@ -94,7 +95,7 @@ class SlidingAreaMeans(StreamJob):
         self.homes = homes.select("site_id", "constituency_id")
         self.window_hours = window_hours
         self.values = MessageLog(spark, f"{folder}/values", feed_columns("site_id", "date_time", "no2"))
-        self.windows = PublishedTable(spark, f"{folder}/windows", "day_number")
+        self.windows = PublishedTable(spark, f"{folder}/windows", "day_number", rebalances=False)
         self.windows.create_if_absent(dict(self._window_shares(self.values.read([]), self.homes).dtypes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,4 +142,7 @@ def _add_to_totals(
         .groupBy(*keys, table.partition_column)
         .agg(*[reduce(name).alias(name) for name, reduce in totals.items()])
     )
+    if not table.rebalances:
+        # Old corrections touch many days with a few totals each. Dealt by bytes, one task would write all those files.
+        combined = combined.repartition(shuffle_partitions(combined), table.partition_column)
     table.replace_partitions(combined, touched, batch_id=batch_id)
