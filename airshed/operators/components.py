@@ -22,7 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task, so the caller must bound their number. Any blocks give the right answer; blocks that keep
     neighbouring edges together leave little to do between them.
     """
-    roots = materialize(_roots_within_blocks(edges), "block_roots")
+    return _join_trees(materialize(_roots_within_blocks(edges), "block_roots"))
+
+
+def components_of_stars(edges: DataFrame) -> DataFrame:
+    """``connected_components`` for stored edges ``(a, b)`` that already lead from nodes to a few centres ``b``.
+
+    Any edges give the right answer. No task gathers a star, so one may hold most of the graph.
+    """
+    centres = edges.selectExpr("b AS node", "b AS root").distinct()
+    return _join_trees(edges.selectExpr("a AS node", "b AS root").union(centres))
+
+
+def _join_trees(roots: DataFrame) -> DataFrame:
+    """Merge the trees that share a ``node``. Only their roots enter the contraction."""
     nodes = roots.groupBy("node").agg(F.min("root").alias("component"))
     between_blocks = roots.join(nodes, "node").selectExpr("root AS a", "component AS b")
     return _relabel(nodes, "component", _contract(between_blocks))

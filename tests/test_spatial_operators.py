@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from airshed.operators.clusters import clusters_within
-from airshed.operators.components import connected_components
+from airshed.operators.components import components_of_stars, connected_components
 from airshed.operators.neighbours import nearest_neighbours, pairs_within
 from airshed.operators.point_in_polygon import locate_points
 from airshed.schemas import BOUNDARY_FILES
@@ -155,3 +155,13 @@ def test_the_pairs_of_a_crowd_are_made_by_many_tasks(spark, without_broadcasts):
     tasks = pairs_within(crowd, "id", 2.0).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     counts = [row["count"] for row in tasks.collect()]
     assert sum(counts) == 400 * 399 / 2 and max(counts) < sum(counts) / 3
+
+
+def test_stars_merge_through_shared_nodes_and_centres(spark):
+    large, through_leaf, through_centre = [(a, 0) for a in range(1, 2000)], [(7, -1), (-2, -1)], [(-1, -3)]
+    apart = [(5001, 5000), (5001, 5000), (5000, 5001)]
+    edges = frame(spark, {"a": "bigint", "b": "bigint"}, large + through_leaf + through_centre + apart)
+    found = components_of_stars(edges).collect()
+    groups = [sorted(node for node, own in found if own == label) for label in {label for _, label in found}]
+    assert sorted(groups) == [list(range(-3, 2000)), [5000, 5001]]
+    assert components_of_stars(edges.limit(0)).isEmpty()
