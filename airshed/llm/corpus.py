@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import split_by_keys
 from airshed.sources.parquet import read_parquet, table_path
+from airshed.workspace import materialize
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 LABELS = {"doc_id": "bigint", "quality": "bigint"}
@@ -40,10 +42,12 @@ def row_key() -> Column:
 
 
 def distinct_rows(documents: DataFrame) -> DataFrame:
-    """One row of those equal in id and text. Texts are shuffled only if some id does occur twice."""
-    if documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    """One row of those equal in id and text. Texts whose id surely occurs only once aren't shuffled."""
+    repeated = materialize(documents.select("doc_id").groupBy("doc_id").count().where("count > 1"), "repeated_ids")
+    if repeated.isEmpty():
         return documents
-    return documents.groupBy(row_key()).agg(F.min(F.struct("*")).alias("row")).select("row.*")
+    suspect, single = split_by_keys(documents, repeated, "doc_id")
+    return suspect.groupBy(row_key()).agg(F.min(F.struct("*")).alias("row")).select("row.*").union(single)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
