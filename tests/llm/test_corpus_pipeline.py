@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from airshed.llm.corpus import DOCUMENTS
 from airshed.workspace import materialize
@@ -34,3 +36,36 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
 
 def test_no_documents_give_no_pieces(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([])).isEmpty()
+
+
+@pytest.fixture
+def on_odd_rows(spark, folder_of):
+    """Gives one stage the odd rows and clashing columns that the stages before it would have removed."""
+    return lambda stage: stage(spark, documents(spark, ODD_ROWS, clashing=True), folder_of([])).collect()
+
+
+def test_quality_stage_without_labels_drops_only_short_texts(on_odd_rows):
+    assert Counter(on_odd_rows(corpus_pipeline.keep_good_documents)) == Counter(ODD_ROWS[5:])
+
+
+def test_near_duplicate_stage_keeps_wordless_texts_and_one_of_each_copy(on_odd_rows):
+    assert Counter(on_odd_rows(corpus_pipeline.drop_near_duplicates)) == Counter(set(ODD_ROWS[:-1]))
+
+
+def test_redaction_stage_keeps_every_row_and_recounts_its_characters(on_odd_rows):
+    recounted = [(*row[:4], row[4] if row[1] is None else len(row[1])) for row in ODD_ROWS]
+    assert Counter(on_odd_rows(corpus_pipeline.redact_personal_data)) == Counter(recounted)
+
+
+def test_mixing_stage_takes_whole_rows_with_words_at_most_twice(on_odd_rows):
+    taken = Counter(on_odd_rows(corpus_pipeline.mix_sources))
+    assert taken and set(taken) <= set(ODD_ROWS[3:]) and max(taken.values()) <= 2
+
+
+def test_packing_stage_places_the_tokens_of_every_row(on_odd_rows):
+    expected, placed = Counter(), Counter()
+    for doc_id, text, *_ in ODD_ROWS:
+        expected[doc_id] += len(token_ids(text)) + 1
+    for piece in on_odd_rows(corpus_pipeline.pack_sequences):
+        placed[piece.doc_id] += piece.length
+    assert placed == expected
