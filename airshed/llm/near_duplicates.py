@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from airshed.llm.bottom_k import Similarity, link_cell, shingle_sets
 from airshed.llm.corpus import distinct_rows, row_key
 from airshed.llm.workers import ship_library
-from airshed.operators.components import connected_components
+from airshed.operators.components import components_of_stars
 from airshed.operators.joins import SALT, join_dimension, salt_hot_keys, split_by_keys
 from airshed.operators.reshape import unused_name
 from airshed.operators.sizing import shuffle_partitions
@@ -71,8 +71,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
     first_edges = _compare(_home_cells(homes, sets), similarity)
     other_edges = _compare(_with_sets(_visit_cells(postings, homes, first_edges, block_shingles), sets), similarity)
 
-    # Each task of this scan holds a bounded share of the stored edges.
-    components = connected_components(first_edges.union(other_edges).withColumn("block", F.spark_partition_id()))
+    components = components_of_stars(first_edges.union(other_edges))
     grouped = nodes.join(components, "node", "left").where("rows > 1 OR component IS NOT NULL")
     grouped = materialize(grouped.selectExpr("digest", "least_id", "nvl(component, node) AS component"), "grouped")
     names = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
