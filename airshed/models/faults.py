@@ -7,6 +7,8 @@ from airshed.functions.sphere import on_globe
 from airshed.functions.times import hour_number, hour_start
 from airshed.functions.values import finite, present
 from airshed.models.features import concentration, log_level
+from airshed.operators.joins import split_by_keys
+from airshed.operators.sizing import bounded_tasks
 from airshed.schemas import MEASURES
 from airshed.workspace import materialize
 
@@ -32,13 +34,29 @@ _DEVIATIONS_PER_MAD = 1.4826
 # Sound instruments agree to no better than about 5%.
 _SMALLEST_SCATTER = 0.05
 
-_SUMS = {"sites": F.sum, "total": F.sum, "low": F.min, "high": F.max}
+_SUMS = {"sites": "count", "total": "sum", "low": "min", "high": "max"}
 # The mean excess of an area without the site itself, and without the highest and the lowest site, so
 # that one faulty instrument doesn't cast doubt on the rest. If that leaves none, the nearer other site.
 _OTHERS_EXCESS = """CASE
-    WHEN excess IN (low, high) THEN (total - low - high) / (sites - 2)
-    WHEN sites > 3 THEN (total - low - high - excess) / (sites - 3)
-    WHEN high - excess < excess - low THEN high ELSE low END"""
+    WHEN {excess} IS NULL OR {sites} < 3 THEN NULL
+    WHEN {excess} IN ({low}, {high}) THEN ({total} - {low} - {high}) / ({sites} - 2)
+    WHEN {sites} > 3 THEN ({total} - {low} - {high} - {excess}) / ({sites} - 3)
+    WHEN {high} - {excess} < {excess} - {low} THEN {high} ELSE {low} END"""
+# Each guide, with its name in the result and when it is the best one from outside the site.
+_GUIDES = {
+    "partner": ("companion", "false"),
+    "neighbours": ("'neighbours'", "true"),
+    "network": ("'network'", "neighbours IS NULL"),
+    "history": ("'history'", "network IS NULL"),
+}
+_MOMENTS = {
+    "normal_blocks": "count({normal})",
+    "mean_level": "avg({normal})",
+    "mean_guide": "regr_avgx({normal}, {guide})",
+    "sxx": "regr_sxx({normal}, {guide})",
+    "sxy": "regr_sxy({normal}, {guide})",
+    "syy": "regr_syy({normal}, {guide})",
+}
 
 
 def sensor_faults(
@@ -65,8 +83,10 @@ def sensor_faults(
     the instrument reads low; ``period_end`` is exclusive. A fault that fills half of a site's history
     or more passes for its normal state.
     """
-    scored = _scored(_comparisons(_site_blocks(readings, stations, block_hours)), deviations, pooled_blocks)
-    suspect = _with_errors(scored).where(F.abs("score") > deviations).withColumn("too_high", F.col("score") > 0)
+    tasks = bounded_tasks(readings)
+    guided = _with_guides(_site_blocks(readings, stations, block_hours, tasks), tasks)
+    comparisons = materialize(_comparisons(guided, deviations, tasks), "comparisons", "zstd")
+    suspect = _suspects(_scored(comparisons, pooled_blocks), deviations).withColumn("too_high", F.col("score") > 0)
     period = F.col("block") - F.row_number().over(Window.partitionBy(*_CHECK, "too_high").orderBy("block"))
     return (
         suspect.withColumn("period", period)
@@ -94,101 +114,122 @@ def _value(level: Column) -> Column:
     return F.coalesce(*weather, concentration(level))
 
 
-def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int) -> DataFrame:
-    """Per site, block and measure: its ``level``, its ``lead`` over its companion, and its ``excess``.
+def _site_blocks(readings: DataFrame, stations: DataFrame, block_hours: int, tasks: int) -> DataFrame:
+    """One row per site and block, with each measure's ``level``, ``lead`` over its companion, and ``excess``.
 
     The excess is how far the level is above the site's usual one, which makes sites comparable. A block
-    ``is_flat`` if it has values from three or more hours, and all are the same.
+    is flat if it has values from three or more hours, and all are the same; ``flat`` has a bit per measure.
+    The measures stay side by side through every shuffle, which takes far less room than a row for each.
     """
-    measures = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.lit(COMPANIONS.get(name)).cast("string").alias("companion"),
-            F.avg(name).alias("level"),
-            (F.avg(F.col(name) - F.col(COMPANIONS[name])) if name in COMPANIONS else F.lit(None)).alias("lead"),
-            F.expr(f"min({name}) = max({name}) AND bit_count(bit_or(nvl2({name}, hour_bit, 0))) >= 3 AS is_flat"),
-        )
-        for name in MEASURES
-    ]
+    levels = [f"avg({name}) AS level_{name}" for name in MEASURES]
+    leads = [f"avg({name} - {companion}) AS lead_{name}" for name, companion in COMPANIONS.items()]
+    flat = " + ".join(
+        f"if(min({name}) = max({name}) AND bit_count(bit_or(nvl2({name}, hour_bit, 0))) >= 3, {1 << bit}, 0)"
+        for bit, name in enumerate(MEASURES)
+    )
+    excesses = [f"level_{name} - median(level_{name}) OVER (PARTITION BY site_id) excess_{name}" for name in MEASURES]
     square = [F.floor(F.col(name) * _SQUARES_PER_DEGREE).alias(name) for name in ("latitude", "longitude")]
     block = F.floor(hour_number("date_time") / block_hours).alias("block")
     hour_bit = F.expr("shiftleft(1, hour(date_time)) AS hour_bit")
-    blocks = (
+    return (
         readings.where(present("date_time"))
-        .select("site_id", block, hour_bit, *[_level(name).alias(name) for name in MEASURES])
+        .select("site_id", block, hour_bit, *MEASURES)
+        .repartition(tasks, "site_id", "block")
+        .withColumns({name: _level(name) for name in MEASURES})
         .groupBy("site_id", "block")
-        .agg(F.array(*measures).alias("measures"))
+        .agg(*map(F.expr, [*levels, *leads, f"{flat} AS flat"]))
+        .repartition(tasks, "site_id")
         .join(stations.where(on_globe()).select("site_id", *square), "site_id", "left")
-        .select("site_id", "block", "latitude", "longitude", F.inline("measures"))
-        .where(present("level"))
-        .withColumn("excess", F.col("level") - F.median("level").over(Window.partitionBy("site_id", "measure")))
+        .selectExpr("*", *excesses)
     )
-    return materialize(blocks, "site_blocks")
 
 
-def _comparisons(blocks: DataFrame) -> DataFrame:
-    """Each block once per comparison, with the ``guide`` that its level should follow.
+def _with_guides(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Add each measure's excess among the ``neighbours`` and in the rest of the ``network``.
+
+    Stations are never paired. Each counts in its own band of latitude and the two beside it, and a
+    window three squares wide moves along each band.
+    """
+    bands = F.explode_outer(F.expr("sequence(latitude - 1, latitude + 1)"))
+    in_bands = blocks.repartition(tasks, "block").withColumn("band", bands)
+    around = "PARTITION BY block, band ORDER BY longitude RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    at_home = _with_others(in_bands, "neighbours", around, "band IS NOT NULL").where("band <=> latitude")
+    return _with_others(at_home, "network", "PARTITION BY block")
+
+
+def _with_others(blocks: DataFrame, guide: str, area: str, applies: str = "true") -> DataFrame:
+    """Add ``<guide>_<measure>``: the excess of the other sites in the window ``area``."""
+    sums, guides = [], []
+    for name in MEASURES:
+        sums += [f"{combine}(excess_{name}) OVER ({area}) AS {part}_{name}" for part, combine in _SUMS.items()]
+        others = _OTHERS_EXCESS.format(**{part: f"{part}_{name}" for part in ("excess", *_SUMS)})
+        guides.append(f"if({applies}, {others}, NULL) AS {guide}_{name}")
+    return blocks.selectExpr("*", *sums).selectExpr(*blocks.columns, *guides)
+
 
-    ``is_nearest`` marks the best guide from outside the site. Stations are never paired: each square's
-    sums go to the squares around it.
+def _comparisons(guided: DataFrame, deviations: float, tasks: int) -> DataFrame:
+    """Blocks with a ``guide`` that their ``level`` should follow, and the site's ``_MOMENTS`` for that guide.
+
+    Medians first keep faulty blocks out of the moments. A block ``is_judged`` by its companion and by the
+    guide that ``is_nearest``, the best from outside the site. One row of each site and comparison ``is_first``.
     """
-    moment = ["measure", "block"]
-    sums = [combine(name).alias(name) for name, combine in _SUMS.items()]
-    own = blocks.selectExpr("*", "1L AS sites", "excess AS total", "excess AS low", "excess AS high")
-    squares = own.groupBy(*moment, "latitude", "longitude").agg(*sums)
-    around = squares.where(present("latitude"))
-    for axis in ("latitude", "longitude"):
-        around = around.withColumn(axis, F.explode(F.expr(f"sequence({axis} - 1, {axis} + 1)")))
-
-    joined = blocks
-    for name, rows, keys in (("network", squares, moment), ("neighbours", around, [*moment, "latitude", "longitude"])):
-        areas = rows.groupBy(*keys).agg(*sums).where("sites >= 3")
-        joined = joined.join(areas, keys, "left").withColumn(name, F.expr(_OTHERS_EXCESS)).drop(*_SUMS)
-    guides = """stack(4, companion, level - lead, false,
-                         'neighbours', neighbours, true,
-                         'network', network, neighbours IS NULL,
-                         'history', 0D, network IS NULL) AS (compared_with, guide, is_nearest)"""
-    return joined.selectExpr("site_id", *moment, "level", "is_flat", guides).where(present("guide"))
-
-
-def _scored(comparisons: DataFrame, deviations: float, pooled_blocks: int) -> DataFrame:
-    """Add the ``expected`` level and the ``score``. Medians first keep faulty blocks out of the fit."""
-    check, gap = Window.partitionBy(*_CHECK), F.col("level") - F.col("guide")
-    rough_scatter = F.greatest(F.median("distance").over(check) * _DEVIATIONS_PER_MAD, F.lit(_SMALLEST_SCATTER))
-    moments = {
-        "own_blocks": F.count("normal") - 1,
-        "mean_level": F.avg("normal"),
-        "mean_guide": F.regr_avgx("normal", "guide"),
-        "sxx": F.regr_sxx("normal", "guide"),
-        "sxy": F.regr_sxy("normal", "guide"),
-        "syy": F.regr_syy("normal", "guide"),
-    }
-    marked = materialize(
-        comparisons.withColumn("distance", F.abs(gap - F.median(gap).over(check)))
-        .withColumn("normal", F.when(F.col("distance") <= max(deviations, 1) * rough_scatter, F.col("level")))
-        .drop("distance"),
-        "comparisons",
+    measures = ", ".join(
+        f"'{name}', level_{name}, neighbours_{name}, network_{name}, flat & {1 << bit} != 0, "
+        + (f"'{COMPANIONS[name]}', level_{name} - lead_{name}" if name in COMPANIONS else "NULL, NULL")
+        for bit, name in enumerate(MEASURES)
+    )
+    series = "OVER (PARTITION BY site_id, measure)"
+    distances, normals, moments, comparisons = [], [], [], []
+    for guide, labels in _GUIDES.items():
+        distance, normal = f"distance_{guide}", f"normal_{guide}"
+        rough_scatter = f"greatest(median({distance}) {series} * {_DEVIATIONS_PER_MAD}D, {_SMALLEST_SCATTER}D)"
+        distances.append(f"abs(level - {guide} - median(level - {guide}) {series}) AS {distance}")
+        normals.append(f"if({distance} <= double('{max(deviations, 1)}') * {rough_scatter}, level, NULL) AS {normal}")
+        for name, moment in _MOMENTS.items():
+            moments.append(f"{moment.format(normal=normal, guide=guide)} {series} AS {name}_{guide}")
+        comparisons += [guide, *labels, *[f"{name}_{guide}" for name in _MOMENTS]]
+    of_measure = "measure, level, neighbours, network, is_flat, companion, partner"
+    of_comparison = ", ".join(["guide", "compared_with", "is_nearest", *_MOMENTS])
+    of_block = ["site_id", "measure", "block", "level", "is_flat", "is_first"]
+    return (
+        guided.repartition(tasks, "site_id")
+        .selectExpr("site_id", "block", f"stack({len(MEASURES)}, {measures}) AS ({of_measure})", "0D AS history")
+        .where(present("level"))
+        .selectExpr("*", *distances)
+        .selectExpr("*", *normals)
+        .selectExpr("*", *moments, f"block = min(block) {series} AS is_first")
+        .selectExpr(*of_block, f"stack({len(_GUIDES)}, {', '.join(comparisons)}) AS ({of_comparison})")
+        .withColumn("is_judged", present("guide") & (F.col("is_nearest") | F.col("compared_with").isin(*MEASURES)))
+        .where("normal_blocks > 0 AND (is_judged OR is_first)")
     )
-    own = materialize(marked.groupBy(*_CHECK).agg(*[value.alias(name) for name, value in moments.items()]), "fits")
+
+
+def _scored(comparisons: DataFrame, pooled_blocks: int) -> DataFrame:
+    """The judged comparisons, with the ``expected`` level and the ``score``."""
+    own = comparisons.withColumn("own_blocks", F.col("normal_blocks") - 1)
     # The broadcast has at most four rows per measure.
-    pooled = own.groupBy(*_COMPARISON).agg(
+    pooled = own.where("is_first").groupBy(*_COMPARISON).agg(
         *[F.expr(f"sum({name}) / greatest(sum(own_blocks), 1) AS pooled_{name}") for name in ("sxx", "sxy", "syy")]
     )
     variance = f"greatest((syy - slope * sxy) / greatest(own_blocks + {pooled_blocks}, 1), {_SMALLEST_SCATTER**2}D)"
-    fits = (
-        own.join(F.broadcast(pooled), _COMPARISON)
+    return (
+        own.where(F.col("is_judged") & present("site_id"))
+        .join(F.broadcast(materialize(pooled, "pooled")), _COMPARISON)
         .withColumns({name: F.expr(f"{name} + {pooled_blocks} * pooled_{name}") for name in ("sxx", "sxy", "syy")})
         .withColumn("slope", F.expr("nvl(try_divide(sxy, sxx), 0)"))
-        .selectExpr(*_CHECK, "mean_level", "mean_guide", "slope", f"sqrt({variance}) AS scatter")
-    )
-    return (
-        marked.where(F.col("is_nearest") | F.col("compared_with").isin(*MEASURES))
-        .join(fits, _CHECK)
         .withColumn("expected", F.expr("mean_level + slope * (guide - mean_guide)"))
-        .withColumn("score", F.expr("(level - expected) / scatter"))
+        .withColumn("score", F.expr(f"(level - expected) / sqrt({variance})"))
     )
 
 
+def _suspects(scored: DataFrame, deviations: float) -> DataFrame:
+    """The comparisons that are too far off, with their ``errors``. Blocks that have none aren't shuffled."""
+    too_far = F.abs("score") > deviations
+    suspect_blocks = materialize(scored.where(too_far).select("site_id", "block"), "suspect_blocks")
+    likely, _ = split_by_keys(scored, suspect_blocks, "site_id", "block")
+    return _with_errors(likely).where(too_far)
+
+
 def _with_errors(scored: DataFrame) -> DataFrame:
     """Add ``errors``: how far each of the site's measures is from its outside guide in that block."""
     error = F.expr("if(is_flat, double('infinity'), abs(level - expected))")
