@@ -14,16 +14,25 @@ _BLOOM_WORDS = 1 << 20
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", few_match: bool = False
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table that has few rows per key.
 
     The dimension is broadcast if its size allows. Beyond that the join shuffles, with the hot keys
-    spread over many tasks.
+    spread over many tasks. With ``few_match``, the facts that surely have no partner go around the
+    shuffle; the keys must then have the same types in both tables.
     """
     dimension = measured(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if not few_match:
+        return _salted_join(facts, dimension, keys, how)
+    likely, alone = split_by_keys(facts, dimension, *keys)
+    joined = _salted_join(likely, dimension, keys, how)
+    return joined if how == "inner" or "semi" in how else joined.unionByName(alone, allowMissingColumns=True)
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     facts, dimension = salt_hot_keys(facts, dimension, keys)
     return facts.join(dimension, [*keys, SALT], how).drop(SALT)
 

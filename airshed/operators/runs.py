@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import time_bucket
 from airshed.functions.values import present
 from airshed.operators.aggregates import latest_per_key
+from airshed.operators.sizing import bounded_tasks
 
 
 def collapse_runs(
@@ -18,21 +19,25 @@ def collapse_runs(
     continues: Callable[[Column, Column], Column],
     min_rows: int = 1,
     chunk: str = "1d",
+    tie_break: str | None = None,
 ) -> DataFrame:
     """Reduce each key's rows, in time order, to one row per maximal run of at least ``min_rows``.
 
     ``continues(previous, current)`` says whether a row extends the run of the row before it. It gets
-    both as structs of ``time`` and the ``compared`` columns. A key must not repeat a time. The result
-    has the keys, ``row_count``, and that struct of the run's ``first`` and ``last`` row.
+    both as structs of ``time`` and the ``compared`` columns. A key may repeat a time only if
+    there is a ``tie_break`` column; the row that is highest in it then counts. The result has the keys,
+    ``row_count``, and that struct of the run's ``first`` and ``last`` row.
 
     Runs are first found within each ``chunk`` of time. Only a chunk's first and last run can go on
     beyond it, so joining them up brings together two rows per chunk, however dense the key is.
     """
     in_chunk = [*keys, "_chunk"]
     row, before, after = F.col("_row"), F.col("_before"), F.col("_after")
-    rows = frame.withColumns(
-        {"_chunk": time_bucket(time, chunk), "_time": F.col(time), "_row": F.struct(time, *compared)}
-    )
+    rows = frame.withColumn("_chunk", time_bucket(time, chunk))
+    if tie_break:
+        moments = rows.repartition(bounded_tasks(frame), *in_chunk).groupBy(*in_chunk, time)
+        rows = moments.agg(*[F.max_by(name, tie_break).alias(name) for name in compared])
+    rows = rows.withColumns({"_time": F.col(time), "_row": F.struct(time, *compared)})
     chunk_order = _in_order(in_chunk)
     rows = rows.withColumns({"_before": F.lag(row).over(chunk_order), "_after": F.lead(row).over(chunk_order)})
     if min_rows > 1:

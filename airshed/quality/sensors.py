@@ -77,12 +77,9 @@ def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6)
         soon_after = current["date_time"] - previous["date_time"] <= F.expr("INTERVAL 1 HOUR")
         return (current[measure] == previous[measure]) & soon_after
 
-    series = (
-        readings.where(present("date_time") & is_finite(measure))
-        .groupBy("site_id", "date_time")
-        .agg(F.max_by(measure, "reading_id").alias(measure))
-    )
-    return collapse_runs(series, ["site_id"], "date_time", [measure], still_stuck, min_rows=min_readings).selectExpr(
+    series = readings.where(present("date_time") & is_finite(measure))
+    runs = collapse_runs(series, ["site_id"], "date_time", [measure], still_stuck, min_readings, tie_break="reading_id")
+    return runs.selectExpr(
         "site_id",
         "first.date_time AS run_start",
         "last.date_time AS run_end",
@@ -106,7 +103,7 @@ def spikes(readings: DataFrame, measure: str = "no2", deviations: float = 8.0, m
         f"value_count >= {min_values} AND mad > 0 AND farthest > {deviations}D * mad"
     )
     return (
-        join_dimension(values, spiky_groups.select(*group, "median", "mad"), group)
+        join_dimension(values, spiky_groups.select(*group, "median", "mad"), group, few_match=True)
         .where(F.abs(F.col(measure) - F.col("median")) > deviations * F.col("mad"))
         .select("reading_id", "site_id", "date_time", measure, "median", "mad")
         .withColumnsRenamed({"median": f"median_{measure}", "mad": f"mad_{measure}"})

@@ -5,8 +5,11 @@ from datetime import timedelta
 import pytest
 
 from airshed.models.faults import sensor_faults
-from airshed.schemas import MEASURES, STATIONS
+from airshed.plans.ratification import ratify
+from airshed.schemas import MEASURES, READING_FEED, STATIONS
+from airshed.sources.published import PublishedTable
 from tests.building import at, frame, readings_frame
+from tests.comparing import assert_rows
 from tests.work_done import most_rows, steps_of
 
 SITES, HOURS = range(1, 6), range(240)
@@ -37,3 +40,16 @@ def stations(spark):
 def test_fault_detection_shuffles_a_block_as_one_row(spark, readings, stations):
     steps = steps_of(spark, lambda: sensor_faults(readings, stations))
     assert READING_COUNT <= sum(step.rows for step in steps if step.name == "Exchange") < 2 * READING_COUNT
+
+
+def test_ratifying_shuffles_only_the_readings_in_doubt(spark, readings, without_broadcasts, tmp_path):
+    stuck = [(number, hour(0), 5000 + number, 1, hour(21 + number), None, 24.0) for number in range(6)]
+    feed = frame(spark, READING_FEED, [*stuck, (9, hour(0), 2, 2, hour(0), None, 900.0)])
+    steps = steps_of(spark, lambda: ratify(readings, feed, str(tmp_path)))
+    assert 0 < most_rows(steps, "Exchange", "so2") < READING_COUNT / 20
+    edition = PublishedTable(spark, str(tmp_path / "readings")).read()
+    assert edition.count() == READING_COUNT
+    assert_rows(
+        edition.where("no2 IS NULL").select("reading_id", "is_stuck", "is_spike"),
+        [(2, False, True)] + [(5000 + number, True, False) for number in range(6)],
+    )
