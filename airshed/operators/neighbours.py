@@ -10,7 +10,7 @@ from airshed.functions.sphere import AXES, great_circle_km, on_globe, position,
 from airshed.operators.aggregates import top_per_key
 from airshed.operators.cubes import ROUNDING_MARGIN_KM, cube_of, with_cubes_near
 from airshed.operators.joins import SALT, join_dimension, salt_hot_keys
-from airshed.operators.sizing import busy_tasks, shuffle_partitions
+from airshed.operators.sizing import bounded_tasks, busy_tasks, shuffle_partitions
 from airshed.workspace import materialize
 
 _COORDINATES = ["latitude", "longitude"]
@@ -18,6 +18,8 @@ _HOME = ["side", "home"]
 
 # Any two points in a cube this small are less than half a metre apart, which rounds to 0 m.
 _SMALLEST_CUBE_KM = 0.00025
+# A point is sorted once for its own cube and once more for every cube within its reach.
+_POINT_BYTES_PER_TASK = 2 * 1024 * 1024
 
 
 def pairs_within(points: DataFrame, id_column: str, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
@@ -27,15 +29,18 @@ def pairs_within(points: DataFrame, id_column: str, radius_km: float, keys: Sequ
     crowded cube is split between tasks by its share of all pairs. ``points`` is read several times.
     """
     reach = straight_length(radius_km)
-    side, together = max(4 * reach, _SMALLEST_CUBE_KM), [*keys, "cube"]
+    # As structs the two sides' cubes differ in nullability, and Spark would shuffle one side twice.
+    cube = {f"_cube_{axis}": F.col("cube")[axis] for axis in AXES}
+    side, together = max(4 * reach, _SMALLEST_CUBE_KM), [*keys, *cube]
     placed, row = points.where(on_globe()), F.struct(*points.columns)
     firsts = with_cubes_near(placed.select(*keys, row.alias("a"), position().alias("a_at")), "a_at", reach, side)
     seconds = placed.select(*keys, row.alias("b"), position().alias("b_at")).withColumn("cube", cube_of("b_at", side))
+    firsts, seconds = (rows.withColumns(cube).drop("cube") for rows in (firsts, seconds))
     pair_counts = seconds.groupBy(*together).agg(F.pow(F.count("*"), 2).alias("count"))
     # Spark would merge these tasks by their few input bytes, however many pairs they make.
+    tasks = max(shuffle_partitions(points), bounded_tasks(points, _POINT_BYTES_PER_TASK))
     firsts, seconds = (
-        salted.repartition(shuffle_partitions(points), *together, SALT)
-        for salted in salt_hot_keys(firsts, seconds, together, pair_counts)
+        salted.repartition(tasks, *together, SALT) for salted in salt_hot_keys(firsts, seconds, together, pair_counts)
     )
     return (
         firsts.join(seconds, [*together, SALT])

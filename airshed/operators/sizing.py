@@ -33,14 +33,14 @@ def busy_tasks(frame: DataFrame) -> int:
     return max(frame.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
-def bounded_tasks(frame: DataFrame) -> int:
+def bounded_tasks(frame: DataFrame, task_bytes: int = _BYTES_PER_TASK) -> int:
     """Enough tasks for each to get a fixed amount of the stored tables behind ``frame``, however they grow.
 
     What a task then sorts or groups fits in memory. A source of unknown size gets the session's number.
     """
     sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    by_size = size // _BYTES_PER_TASK if size < _UNKNOWN_BYTES else shuffle_partitions(frame)
+    by_size = size // task_bytes if size < _UNKNOWN_BYTES else shuffle_partitions(frame)
     return max(frame.sparkSession.sparkContext.defaultParallelism, by_size)
 
 

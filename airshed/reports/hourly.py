@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.defaults import VALID_DAY_HOURS
 from airshed.functions.times import day_of, day_of_hour, hour_number, hour_start, month_of
-from airshed.functions.values import is_finite, present
+from airshed.functions.values import finite_columns, is_finite, present
 from airshed.operators.aggregates import finite_means
 
 
@@ -27,6 +27,26 @@ class RollingSpan(NamedTuple):
 STANDARD_SPANS = (RollingSpan("o3", 8, 6), RollingSpan("pm2_5", 24, VALID_DAY_HOURS))
 
 
+def hourly_arrays(readings: DataFrame, measures: Sequence[str], hours: int) -> DataFrame:
+    """For each ``site_id`` and ``stretch`` of so many hours, at most 64, each measure's hourly means as an array.
+
+    ``reported`` has a bit for each hour with a reading. Grouping by single hours would keep a key for
+    nearly every reading in a task's memory.
+    """
+    hour = hour_number("date_time")
+    timed = readings.where(present("date_time")).select(
+        "site_id",
+        F.floor(hour / hours).alias("stretch"),
+        F.pmod(hour, F.lit(hours)).cast("int").alias("slot"),
+        *finite_columns(measures),
+    )
+    means = [
+        F.expr(f"array({', '.join(f'avg(if(slot = {slot}, `{name}`, NULL))' for slot in range(hours))})").alias(name)
+        for name in measures
+    ]
+    return timed.groupBy("site_id", "stretch").agg(F.expr("bit_or(shiftleft(1L, slot)) AS reported"), *means)
+
+
 def hourly_means(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The finite mean of each measure for every ``site_id`` and ``hour`` number that has a reading."""
     timed = readings.where(present("date_time"))

@@ -11,7 +11,7 @@ from airshed.functions.times import in_year
 from airshed.functions.values import is_finite, present
 from airshed.operators.aggregates import pearson
 from airshed.operators.neighbours import pairs_within
-from airshed.reports.hourly import hourly_values
+from airshed.reports.hourly import hourly_arrays
 from airshed.workspace import materialize
 
 # A station nearer than this to a cell's centre weighs no more than one at this distance.
@@ -26,11 +26,9 @@ def neighbour_correlation(
     A station's day travels as one row of 24 values and meets only the nearby stations that reported
     on that same day, so neighbours that never overlap in time are never paired.
     """
-    day_of_values = ", ".join(f"max(if(pmod(hour, 24) = {hour}, {measure}, null))" for hour in range(24))
     days = (
-        hourly_values(readings, measure)
-        .groupBy("site_id", F.floor(F.col("hour") / 24).alias("day"))
-        .agg(F.expr(f"array({day_of_values}) AS hours"))
+        hourly_arrays(readings.where(is_finite(measure)), [measure], 24)
+        .select("site_id", F.col("stretch").alias("day"), F.col(measure).alias("hours"))
         .join(stations.select("site_id", "latitude", "longitude"), "site_id")
     )
     pair = ["site_a", "site_b", "distance_km"]

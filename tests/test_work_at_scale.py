@@ -6,6 +6,7 @@ import pytest
 
 from airshed.models.faults import sensor_faults
 from airshed.plans.ratification import ratify
+from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
 from airshed.sources.published import PublishedTable
 from tests.building import at, frame, readings_frame
@@ -53,3 +54,9 @@ def test_ratifying_shuffles_only_the_readings_in_doubt(spark, readings, without_
         edition.where("no2 IS NULL").select("reading_id", "is_stuck", "is_spike"),
         [(2, False, True)] + [(5000 + number, True, False) for number in range(6)],
     )
+
+
+def test_neighbours_are_grouped_by_day_and_each_side_is_shuffled_once(spark, readings, stations, without_broadcasts):
+    steps = steps_of(spark, lambda: neighbour_correlation(readings, stations))
+    assert 0 < most_rows(steps, "HashAggregate", "site_id") < READING_COUNT / 2
+    assert len([step for step in steps if step.name == "Exchange" and "a_at" in step.columns]) == 1
