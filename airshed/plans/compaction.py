@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import day_of
 from airshed.functions.values import nan_to_null
 from airshed.operators.sizing import estimated_bytes
+from airshed.operators.time_order import in_time_order
 from airshed.schemas import MEASURES
 from airshed.sources.published import PublishedTable, distinct_partitions
 
@@ -15,13 +16,15 @@ FILE_MEGABYTES = 128
 
 # Parts up to _NO_YEAR are years, that one being for readings without a time. Those above are deliveries.
 _NO_YEAR = 999_999
+# So much of a file is sorted at a time.
+_SLICE_BYTES = 4 * 2**20
 
 
 class TimeOrderedStore:
     """Each year's readings in files of ascending time, and beside them the deliveries not yet compacted."""
 
     def __init__(self, spark: SparkSession, path: str, file_megabytes: float = FILE_MEGABYTES):
-        self.table = PublishedTable(spark, path, "part", rebalances=False)
+        self.table = PublishedTable(spark, path, "part", rebalances=False, keeps_order=True)
         self._file_bytes = file_megabytes * 2**20
 
     def load_if_absent(self, readings: DataFrame) -> None:
@@ -63,8 +66,10 @@ class TimeOrderedStore:
         return self.table.read().drop("day", "part")
 
     def _in_order(self, rows: DataFrame, size: int) -> DataFrame:
-        ranges = rows.repartitionByRange(max(1, math.ceil(size / self._file_bytes)), "date_time", "reading_id")
-        return ranges.withColumn("part", _year()).sortWithinPartitions("part", "date_time")
+        files = max(1, math.ceil(size / self._file_bytes))
+        slices = max(1, math.ceil(size / files / _SLICE_BYTES))
+        ordered = in_time_order(rows.drop("day", "part"), "date_time", "reading_id", files, slices)
+        return ordered.withColumns({"day": day_of("date_time"), "part": _year()})
 
 
 def _year() -> Column:

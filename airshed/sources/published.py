@@ -6,8 +6,10 @@ any point leaves the table as it was, and partitions that didn't change are neve
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,23 +24,40 @@ _WHOLE_TABLE = "all"
 # Saving a shuffle is worth up to this many times the fewest files that a copy could have.
 _FILE_SLACK = 4
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_open_files_lock = threading.Lock()
+
 
 def distinct_partitions(frame: DataFrame, partition: Column | str) -> list[int]:
     """The partitions that a frame's rows fall in; a table's layout bounds their number."""
     return sorted(row[0] for row in frame.select(partition).distinct().collect())
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each partition that it meets, instead of sorting its rows by partition."""
+    with _open_files_lock:
+        before = spark.conf.get(_OPEN_FILES)
+        spark.conf.set(_OPEN_FILES, 2**31 - 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES, before)
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     """A table at ``path``, optionally split by an integer column without nulls. One writer at a time.
 
     Rows are dealt anew by partition before they are written, unless the writer arranges them itself.
+    With ``keeps_order`` a task writes them as they come, which suits tasks that meet few partitions.
     """
 
     spark: SparkSession
     path: str
     partition_column: str | None = None
     rebalances: bool = True
+    keeps_order: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PublishedTable":
@@ -127,7 +146,8 @@ class PublishedTable:
         if not self.partition_column:
             frame.write.parquet(f"{self.path}/{write}")
             return {_WHOLE_TABLE: write}
-        frame.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
+        with _unsorted_writes(frame.sparkSession) if self.keeps_order else nullcontext():
+            frame.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> dict[str, str]:

@@ -5,12 +5,14 @@ from datetime import timedelta
 import pytest
 
 from airshed.models.faults import sensor_faults
+from airshed.operators.time_order import in_time_order
+from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
 from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
 from airshed.sources.published import PublishedTable
 from tests.building import at, frame, readings_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_frames
 from tests.work_done import most_rows, steps_of
 
 SITES, HOURS = range(1, 6), range(240)
@@ -60,3 +62,28 @@ def test_neighbours_are_grouped_by_day_and_each_side_is_shuffled_once(spark, rea
     steps = steps_of(spark, lambda: neighbour_correlation(readings, stations))
     assert 0 < most_rows(steps, "HashAggregate", "site_id") < READING_COUNT / 2
     assert len([step for step in steps if step.name == "Exchange" and "a_at" in step.columns]) == 1
+
+
+def test_compacting_shuffles_and_sorts_no_single_readings(spark, readings, tmp_path):
+    store = TimeOrderedStore(spark, str(tmp_path))
+
+    def compacted():
+        store.load_if_absent(readings)
+        store.append(frame(spark, READING_FEED, [(1, hour(0), 5, 1, hour(200))]))
+        assert store.compact() == [2022]
+        return store.read()
+
+    steps = steps_of(spark, compacted)
+    assert most_rows(steps, "Exchange", "so2") == most_rows(steps, "Sort", "so2") == 0
+    assert store.read().count() == READING_COUNT + 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_time_order_spreads_equal_and_missing_times(spark):
+    times = [None] * 300 + [hour(50)] * 600 + [hour(number * 7 % 298) for number in range(298)]
+    times += [at("1900-01-01"), at("2300-01-01 00:00:00.000001")]
+    rows = readings_frame(spark, [{"site_id": 1, "date_time": time, "no2": 1.5} for time in times])
+    ordered = in_time_order(rows, "date_time", "reading_id", partitions=4, slices_each=5)
+    assert_same_frames(ordered, rows)
+    assert [row["date_time"] for row in ordered.collect()] == [None] * 300 + sorted(filter(None, times))
+    assert max(row["count"] for row in ordered.selectExpr("spark_partition_id()").groupBy(1).count().collect()) < 450
