@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from airshed.defaults import VALID_DAY_HOURS
 from airshed.functions.times import day_of, day_of_hour, hour_number, hour_start, month_of
 from airshed.functions.values import finite_columns, is_finite, present
-from airshed.operators.aggregates import finite_means
+from airshed.operators.sizing import bounded_tasks
+
+_HOURS_PER_ROW = 8
 
 
 class RollingSpan(NamedTuple):
@@ -48,9 +50,18 @@ def hourly_arrays(readings: DataFrame, measures: Sequence[str], hours: int) -> D
 
 
 def hourly_means(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The finite mean of each measure for every ``site_id`` and ``hour`` number that has a reading."""
-    timed = readings.where(present("date_time"))
-    return timed.groupBy("site_id", hour_number("date_time").alias("hour")).agg(*finite_means(measures))
+    """The finite mean of each measure for every ``site_id`` and ``hour`` number that has a reading.
+
+    A site's hours end up in one task, so windows and groups by site need no further shuffle.
+    """
+    means = [f"`{name}`[slot] AS `{name}`" for name in measures]
+    return (
+        hourly_arrays(readings, measures, _HOURS_PER_ROW)
+        .repartition(bounded_tasks(readings), "site_id")
+        .selectExpr("*", f"explode(sequence(0, {_HOURS_PER_ROW - 1})) AS slot")
+        .where("bit_get(reported, slot) = 1")
+        .selectExpr("site_id", f"stretch * {_HOURS_PER_ROW} + slot AS hour", *means)
+    )
 
 
 def hourly_values(readings: DataFrame, measure: str) -> DataFrame:

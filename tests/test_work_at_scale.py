@@ -8,6 +8,7 @@ from airshed.models.faults import sensor_faults
 from airshed.operators.time_order import in_time_order
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
+from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
 from airshed.sources.published import PublishedTable
@@ -87,3 +88,9 @@ def test_time_order_spreads_equal_and_missing_times(spark):
     assert_same_frames(ordered, rows)
     assert [row["date_time"] for row in ordered.collect()] == [None] * 300 + sorted(filter(None, times))
     assert max(row["count"] for row in ordered.selectExpr("spark_partition_id()").groupBy(1).count().collect()) < 450
+
+
+def test_hourly_means_keep_no_key_for_each_hour(spark, readings):
+    steps = steps_of(spark, lambda: rolling_means(readings))
+    assert 0 < most_rows(steps, "HashAggregate") < READING_COUNT / 2
+    assert 0 < most_rows(steps, "Exchange") < READING_COUNT / 2
