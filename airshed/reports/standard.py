@@ -110,8 +110,15 @@ def bucketed_station_means(
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each site's newest reading that has a time; of equally new ones, that with the highest id."""
-    return latest_per_key(readings.where(present("date_time")), ["site_id"], ["date_time", "reading_id"])
+    """Each site's newest reading that has a time; of equally new ones, that with the highest id.
+
+    The newest times are found on two columns, and only the readings taken then are sorted. Readings
+    without a site, which no join finds, count as one more site.
+    """
+    timed = readings.where(present("date_time"))
+    newest = timed.groupBy("site_id").agg(F.max("date_time").alias("date_time"))
+    contenders = join_dimension(timed, newest, ["site_id", "date_time"], "left_semi").select(*readings.columns)
+    return latest_per_key(contenders.union(timed.where("site_id IS NULL")), ["site_id"], ["date_time", "reading_id"])
 
 
 def latest_by_site(readings: DataFrame, stations: DataFrame, measures: Sequence[str] = ("no2",)) -> DataFrame:

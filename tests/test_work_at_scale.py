@@ -10,6 +10,7 @@ from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
 from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
+from airshed.reports.standard import latest_readings
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
 from airshed.sources.published import PublishedTable
 from tests.building import at, frame, readings_frame
@@ -94,3 +95,13 @@ def test_hourly_means_keep_no_key_for_each_hour(spark, readings):
     steps = steps_of(spark, lambda: rolling_means(readings))
     assert 0 < most_rows(steps, "HashAggregate") < READING_COUNT / 2
     assert 0 < most_rows(steps, "Exchange") < READING_COUNT / 2
+
+
+def test_only_the_newest_readings_are_sorted(spark, readings):
+    without_site = readings_frame(spark, [{"date_time": hour(3)}, {"date_time": hour(2)}])
+    steps = steps_of(spark, lambda: latest_readings(readings))
+    assert most_rows(steps, "Sort", "so2") == len(SITES)
+    assert_rows(
+        latest_readings(readings.union(without_site)).select("site_id", "date_time"),
+        [(None, hour(3))] + [(site, hour(HOURS[-1])) for site in SITES],
+    )
