@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import nan_to_null, present
 from airshed.operators.constraints import Constraints, count_violations, orphans
+from airshed.operators.joins import join_dimension
 from airshed.operators.reshape import stack
+from airshed.operators.sizing import bounded_tasks
 from airshed.plans.loads import CONSTRAINTS
 from airshed.schemas import MEASURES
+from airshed.workspace import materialize
 
 # The relational tables' rules, as they bear on the inputs that feed those tables.
 SOURCE_RULES = {
@@ -53,19 +56,26 @@ def key_collisions(readings: DataFrame, feed: DataFrame) -> DataFrame:
     """The reading ids that would occur more than once if the feed were appended to the readings.
 
     A ``variant_count`` of 1 means harmless repeats, more means conflicting contents. Stored ids are
-    unique already, so only the stored rows that the feed names are looked at.
+    unique already, so only the stored rows that the feed names are looked at. The colliding ids are
+    found on that one column, and only their rows are compared.
     """
     contents = ["reading_id", "site_id", "date_time", *nan_to_null(MEASURES)]
-    messages = feed.where(present("reading_id"))
-    named = readings.join(messages.select("reading_id").distinct(), "reading_id", "left_semi")
     rows = stack(
         [
-            named.select(*contents, F.lit(True).alias("stored")),
-            messages.select(*contents, F.lit(False).alias("stored")),
+            readings.select(*contents, F.lit(True).alias("stored")),
+            feed.select(*contents, F.lit(False).alias("stored")),
         ]
+    ).where(present("reading_id"))
+    colliding = (
+        rows.repartition(bounded_tasks(rows), "reading_id")
+        .groupBy("reading_id")
+        .agg(F.expr("count(*) > 1 AND NOT bool_and(stored) AS collides"))
+        .where("collides")
+        .select("reading_id")
     )
     return (
-        rows.groupBy("reading_id", "site_id", "date_time", *MEASURES)
+        join_dimension(rows, materialize(colliding, "colliding"), ["reading_id"], "left_semi", few_match=True)
+        .groupBy("reading_id", "site_id", "date_time", *MEASURES)
         .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS feed_rows"))
         .groupBy("reading_id")
         .agg(

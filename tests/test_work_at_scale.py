@@ -8,6 +8,7 @@ from airshed.models.faults import sensor_faults
 from airshed.operators.time_order import in_time_order
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
+from airshed.quality.integrity import key_collisions
 from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.reports.standard import latest_readings
@@ -105,3 +106,10 @@ def test_only_the_newest_readings_are_sorted(spark, readings):
         latest_readings(readings.union(without_site)).select("site_id", "date_time"),
         [(None, hour(3))] + [(site, hour(HOURS[-1])) for site in SITES],
     )
+
+
+def test_only_rows_with_colliding_ids_are_shuffled_whole(spark, readings, without_broadcasts):
+    feed = frame(spark, READING_FEED, [(n, hour(0), n, 1) for n in [7, 5000, *range(5000, 5300)]])
+    steps = steps_of(spark, lambda: key_collisions(readings, feed))
+    assert most_rows(steps, "Exchange", "so2") == 4
+    assert_rows(key_collisions(readings, feed), [(7, 1, 1, 2), (5000, 0, 2, 1)])
