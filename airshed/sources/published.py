@@ -6,6 +6,7 @@ any point leaves the table as it was, and partitions that didn't change are neve
 """
 
 import json
+import math
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -13,7 +14,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.reshape import empty_frame
@@ -23,6 +24,8 @@ from airshed.sources import files
 _WHOLE_TABLE = "all"
 # Saving a shuffle is worth up to this many times the fewest files that a copy could have.
 _FILE_SLACK = 4
+# About the most rows that a task of a copy sorts at once.
+_ROWS_PER_SORT = 1_000_000
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _open_files_lock = threading.Lock()
@@ -104,12 +107,22 @@ class PublishedTable:
     def copy_from(self, scan: DataFrame, **notes: Any) -> None:
         """``replace`` for a plain scan of stored rows, with no shuffle if they lie in partition order.
 
-        Finding that out costs a pass over the columns that the partition is derived from.
+        Finding that out costs a pass over the columns that the partition is derived from. Spark still
+        sorts each task's rows before it writes them, so large tasks write a share of the partitions at
+        a time. All shares are published together.
         """
-        file_list = scan.select(F.spark_partition_id().alias("task"), self.partition_column).distinct()
+        file_list = scan.groupBy(F.spark_partition_id().alias("task"), self.partition_column).count()
+        file_list = file_list.withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
         fewest_files = F.count_distinct("task") + F.count_distinct(self.partition_column)
-        in_order = file_list.agg(F.count("*") <= _FILE_SLACK * fewest_files).first()[0]
-        self._replace(scan if in_order else self._balanced(scan), notes)
+        in_order, most_rows = file_list.agg(F.count("*") <= _FILE_SLACK * fewest_files, F.max("task_rows")).first()
+        if not in_order:
+            self.replace(scan, **notes)
+            return
+        version, folders = self._latest_version(), {}
+        shares = math.ceil((most_rows or 1) / _ROWS_PER_SORT)
+        for share in range(shares):
+            folders |= self._write(scan.where(F.pmod(F.hash(self.partition_column), F.lit(shares)) == share))
+        self._publish(version + 1, dict(scan.dtypes), folders, notes)
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[int], **notes: Any) -> None:
         """Replace these partitions, and any others that ``frame`` has rows for, all at once.

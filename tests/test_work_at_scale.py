@@ -13,6 +13,7 @@ from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.reports.standard import latest_readings
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
+from airshed.sources import published
 from airshed.sources.published import PublishedTable
 from tests.building import at, frame, readings_frame
 from tests.comparing import assert_rows, assert_same_frames
@@ -113,3 +114,14 @@ def test_only_rows_with_colliding_ids_are_shuffled_whole(spark, readings, withou
     steps = steps_of(spark, lambda: key_collisions(readings, feed))
     assert most_rows(steps, "Exchange", "so2") == 4
     assert_rows(key_collisions(readings, feed), [(7, 1, 1, 2), (5000, 0, 2, 1)])
+
+
+def test_a_large_copy_is_written_in_shares_and_published_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "_ROWS_PER_SORT", 250)
+    table = PublishedTable(spark, str(tmp_path), "part")
+    rows = spark.range(2000, numPartitions=2).selectExpr("id", "int(id DIV 100) AS part")
+    table.copy_from(rows, origin="test")
+    assert len(list(tmp_path.glob("write=*"))) == 4
+    assert [path.name for path in tmp_path.glob("_versions/[0-9]*.json")] == ["1.json"]
+    assert len(table.read().inputFiles()) == 20 and table.notes() == {"origin": "test"}
+    assert_same_frames(table.read(), rows)
