@@ -8,6 +8,7 @@ from airshed.models.faults import sensor_faults
 from airshed.operators.time_order import in_time_order
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
+from airshed.plans.reading_store import ReadingStore, upsert_feed
 from airshed.quality.integrity import key_collisions
 from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
@@ -125,3 +126,17 @@ def test_a_large_copy_is_written_in_shares_and_published_at_once(spark, tmp_path
     assert [path.name for path in tmp_path.glob("_versions/[0-9]*.json")] == ["1.json"]
     assert len(table.read().inputFiles()) == 20 and table.notes() == {"origin": "test"}
     assert_same_frames(table.read(), rows)
+
+
+def test_a_store_loaded_in_shares_survives_a_stop_and_takes_a_merge(spark, readings, tmp_path, monkeypatch, stopping):
+    monkeypatch.setattr(published, "_ROWS_PER_SORT", READING_COUNT // 2)
+    scattered = readings.withColumn("reading_id", readings["reading_id"] * 500).coalesce(1)
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    with stopping(PublishedTable, "_publish"):
+        store.load_if_absent(scattered)
+    assert not store.table.exists()
+    store.load_if_absent(scattered)
+    assert len({file.split("/")[-3] for file in store.table.read().inputFiles()}) == 2
+    feed = frame(spark, READING_FEED, [(1, hour(0), 500, 1), (2, hour(0), 501, 1)])
+    actions = upsert_feed(store, feed, str(tmp_path / "quarantine")).groupBy("action").count()
+    assert_rows(actions, [("kept", READING_COUNT - 1), ("updated", 1), ("inserted", 1)])
