@@ -1,12 +1,16 @@
 """Aggregates that combine on the map side, so a hot group reaches its reducer as a few rows."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.values import clamp, finite
 
+_ROWS_PER_TASK = 300_000
+_KEY_SLOTS = 1024
+
 
 def mean_parts(measures: Iterable[str]) -> list[Column]:
     """``<measure>_sum`` and ``<measure>_count`` over finite values: a mean that can be merged."""
@@ -56,3 +60,20 @@ def top_per_key(
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest by the ``order`` columns; null is least."""
     return top_per_key(frame, keys, [F.desc(name) for name in order], 1).drop("place")
+
+
+def pick_in_small_tasks(frame: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``pick``, which keeps one row of each key, run in tasks whose size doesn't grow with ``frame``.
+
+    Where most keys have a single row, picking before the shuffle holds a whole input split and saves
+    nothing. So the rows are first counted in ``_KEY_SLOTS`` hash slots, and only those of a slot that
+    a hot key overfills are picked from twice. The result is partitioned by ``keys``.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    sizes = dict(frame.groupBy(slot).count().collect())
+    rows = sum(sizes.values())
+    overfull = [number for number, size in sizes.items() if size > rows / _KEY_SLOTS + _ROWS_PER_TASK / 4]
+    if overfull:
+        frame = frame.where(~slot.isin(overfull)).unionByName(pick(frame.where(slot.isin(overfull))))
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+    return pick(frame.repartition(tasks, *keys))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airshed.defaults import CROP_START
 from airshed.functions.times import utc
 from airshed.functions.values import nan_to_null, present
-from airshed.operators.aggregates import latest_per_key
+from airshed.operators.aggregates import latest_per_key, pick_in_small_tasks
 from airshed.operators.joins import split_by_keys
 from airshed.operators.sizing import fits_broadcast, measured
 from airshed.schemas import MEASURES
@@ -46,7 +46,7 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     """The usable message with the highest ``message_id`` for each reading, NaN as null."""
     usable = messages.where(present("reading_id", "site_id"))
     contents = usable.select("reading_id", "site_id", "date_time", *nan_to_null(MEASURES), "message_id")
-    return latest_per_key(contents, ["reading_id"], ["message_id"])
+    return pick_in_small_tasks(contents, ["reading_id"], _newest)
 
 
 class ReadingStore:
@@ -85,14 +85,15 @@ class ReadingStore:
         """The current rows of the readings that the messages name, found without reading the others.
 
         Only the buckets of those ids are opened, and in them only the row groups that their ranges reach.
+        A task holds a bounded number of the ids, and the stored rows stream past them unsorted.
         """
         ids = messages.where(present("reading_id", "site_id")).select("reading_id")
         addressed = ids.groupBy(_bucket(**self.table.notes())).agg(F.min("reading_id"), F.max("reading_id")).collect()
         parts = [sign * part for part, _, _ in addressed for sign in (1, -1)]
         nearby = self.table.read(parts).where(_within([(low, high) for _, low, high in addressed]))
         likely, _ = split_by_keys(nearby, ids, "reading_id")
-        named = likely.join(ids.distinct(), "reading_id", "left_semi")
-        return latest_per_key(named, ["reading_id"], ["message_id"])
+        named = pick_in_small_tasks(ids, ["reading_id"], lambda rows: rows.distinct())
+        return _newest(likely.join(named.hint("shuffle_hash"), "reading_id", "left_semi"))
 
     def pending(self, messages: DataFrame) -> DataFrame:
         """The winning messages that are newer than what the store has, as recent rows."""
@@ -146,6 +147,10 @@ def upsert_feed(store: ReadingStore, messages: DataFrame, quarantine: str) -> Da
     return store.read().select("reading_id", action.alias("action"), "site_id", "date_time", *MEASURES)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["reading_id"], ["message_id"])
+
+
 def _bucket(block: int, buckets: int) -> Column:
     return F.expr(f"int(pmod(xxhash64(reading_id DIV {block}), {buckets})) + 1")
 

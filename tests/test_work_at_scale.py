@@ -3,12 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.models.faults import sensor_faults
+from airshed.operators import aggregates
 from airshed.operators.time_order import in_time_order
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
-from airshed.plans.reading_store import ReadingStore, upsert_feed
+from airshed.plans.reading_store import ReadingStore, upsert_feed, winning_messages
 from airshed.quality.integrity import key_collisions
 from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
@@ -140,3 +142,30 @@ def test_a_store_loaded_in_shares_survives_a_stop_and_takes_a_merge(spark, readi
     feed = frame(spark, READING_FEED, [(1, hour(0), 500, 1), (2, hour(0), 501, 1)])
     actions = upsert_feed(store, feed, str(tmp_path / "quarantine")).groupBy("action").count()
     assert_rows(actions, [("kept", READING_COUNT - 1), ("updated", 1), ("inserted", 1)])
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    monkeypatch.setattr(aggregates, "_ROWS_PER_TASK", 50)
+    return 50
+
+
+@pytest.mark.parametrize("count", [600, 2400])
+def test_the_tasks_of_a_merge_do_not_grow_with_the_delivery(spark, readings, tmp_path, task_rows, count):
+    store = ReadingStore(spark, str(tmp_path))
+    store.load_if_absent(readings)
+    ids = range(1000, 1000 + count)
+    changes = store.pending(frame(spark, READING_FEED, [(n, hour(0), n, 1) for n in ids]))
+    assert max(task["count"] for task in changes.groupBy(F.spark_partition_id()).count().collect()) < 2 * task_rows
+    assert_rows(changes.select("reading_id", "was_stored"), [(n, n <= READING_COUNT) for n in ids])
+
+
+def test_only_the_messages_of_a_hot_reading_are_sorted_before_the_shuffle(spark, task_rows):
+    single = [(n, hour(0), n, 1) for n in range(1, 401)]
+    hot = [(n, hour(0), 0, n) for n in range(1000, 1500)] * 2
+    feed = frame(spark, READING_FEED, single + hot)
+    steps = steps_of(spark, lambda: winning_messages(feed))
+    assert most_rows(steps, "Exchange") <= len(single) + feed.rdd.getNumPartitions()
+    assert most_rows(steps, "Sort") < len(hot) + task_rows
+    winners = winning_messages(feed).select("reading_id", "message_id", "site_id")
+    assert_rows(winners, [(0, 1499, 1499)] + [(n, n, 1) for n in range(1, 401)])
