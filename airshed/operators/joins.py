@@ -63,16 +63,24 @@ def salt_hot_keys(
 def split_by_keys(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` columns may be among ``keys``, and those whose key surely isn't.
 
-    Only the first part has to enter a join with the keys, which spares the rest its shuffle. The
-    broadcast is a Bloom filter of at most ``_BLOOM_WORDS`` rows; too many keys only make it let more through.
+    Only the first part has to enter a join with the keys, which spares the rest its shuffle.
+    """
+    flag = unused_name(rows, "likely")
+    flagged = flag_by_keys(rows, keys, *key, flag=flag)
+    return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
+
+
+def flag_by_keys(rows: DataFrame, keys: DataFrame, *key: str, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true if a row's ``key`` columns may be among ``keys``, and false if they surely aren't.
+
+    The broadcast is a Bloom filter of at most ``_BLOOM_WORDS`` rows; too many keys only make it let more through.
     """
     word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
     place = F.pmod(F.xxhash64(*key), F.lit(_BLOOM_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({', '.join(key)}, {seed}) & 63)" for seed in range(3)))
     bloom = keys.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
     probed = rows.join(F.broadcast(bloom), place == F.col(word), "left")
-    passes = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).drop(word, mask), probed.where(~passes).drop(word, mask)
+    return probed.withColumn(flag, F.col(mask).bitwiseAND(bits).eqNullSafe(bits)).drop(word, mask)
 
 
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,12 +4,13 @@ from datetime import timedelta
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
+import pytest
 
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.loads import MODEL
 from airshed.plans.ratification import ratify
 from airshed.plans.reconciliation import reconcile
-from airshed.schemas import READING_FEED, READINGS
+from airshed.schemas import MEASURES, READING_FEED, READINGS
 from airshed.sources.published import PublishedTable
 from tests.building import NAN, at, frame, write_table
 from tests.comparing import assert_rows, assert_same_frames
@@ -83,3 +84,24 @@ def test_whatever_an_edition_leaves_out_is_recorded(spark, tmp_path):
         recorded("blanked", "reading_id", "measure", "value"),
         [(n, "no2", 7, "stuck") for n in range(6)] + [(10, "no2", 9, "no2_above_nox"), (10, "nox", 5, "no2_above_nox")],
     )
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_missing_keys_and_equal_ids_are_not_dropped_as_repeats(spark, tmp_path, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    no_site = [(1, None, hour(0), None, 1.0), (2, None, hour(0), None, -2.0), (3, None, None, None, -3.0)]
+    one_moment = [(number, 1, hour(0), None, no2) for number, no2 in [(None, 4.0), (5, -5.0), (6, 6.0), (6, -7.0)]]
+    twice = [(8, 1, hour(1), None, -8.0), (9, 1, None)] * 2
+    readings = frame(spark, READINGS, no_site + one_moment + twice)
+    edition = ratify(readings, frame(spark, READING_FEED, []), str(tmp_path))
+    assert_rows(
+        edition.select("reading_id", "is_impossible", "no2"),
+        [(1, False, 1), (None, False, 4), (6, False, 6)] + [(number, True, None) for number in (2, 6, 8, 8)],
+    )
+    dropped, blanked = (spark.read.parquet(str(tmp_path / table)) for table in ("dropped", "blanked"))
+    assert dropped.columns == ["site_id", "date_time", "reading_id", *MEASURES, "kept_id", "reason"]
+    assert_rows(
+        dropped.select("reading_id", "kept_id", "reason"),
+        [(5, 6, "repeated")] + [(number, None, "no_time") for number in (3, 9, 9)],
+    )
+    assert_rows(blanked.select("reading_id", "value"), [(2, -2), (6, -7), (8, -8), (8, -8)])

@@ -1,4 +1,4 @@
-"""How much of their input the heavy jobs shuffle, sort and keep in memory. The readings are made up."""
+"""How much of their input the heavy jobs read, shuffle, sort and keep in memory. The readings are made up."""
 
 from datetime import timedelta
 
@@ -18,9 +18,10 @@ from airshed.reports.standard import latest_readings
 from airshed.schemas import MEASURES, READING_FEED, STATIONS
 from airshed.sources import published
 from airshed.sources.published import PublishedTable
+from airshed.workspace import materialize
 from tests.building import at, frame, readings_frame
 from tests.comparing import assert_rows, assert_same_frames
-from tests.work_done import most_rows, steps_of
+from tests.work_done import most_rows, rows_read, steps_of
 
 SITES, HOURS = range(1, 6), range(240)
 READING_COUNT = len(SITES) * len(HOURS)
@@ -42,6 +43,11 @@ def readings(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def stored_readings(readings):
+    return materialize(readings, "readings")
+
+
 @pytest.fixture(scope="module")
 def stations(spark):
     return frame(spark, STATIONS, [(site, None, 51.45, -2.55 + site / 1000) for site in SITES])
@@ -65,6 +71,22 @@ def test_ratifying_shuffles_only_the_readings_in_doubt(spark, readings, without_
     )
 
 
+@pytest.mark.parametrize("broadcast_limit, passes", [("10m", 9), ("-1", 12)])
+def test_ratifying_records_what_goes_without_rereading_the_rest(
+    spark, stored_readings, setting, tmp_path, broadcast_limit, passes
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    feed = frame(spark, READING_FEED, [(1, hour(0), 5000, 1, hour(3)), (2, hour(0), 2, 2, hour(0), 5.0, 900.0)])
+    read = rows_read(spark, lambda: ratify(stored_readings, feed, str(tmp_path)), tmp_path / "log")
+    assert READING_COUNT <= read < (passes + 0.5) * READING_COUNT
+    assert_rows(spark.read.parquet(str(tmp_path / "dropped")).select("reading_id", "kept_id"), [(16, 5000)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "blanked")).select("reading_id", "measure", "reason"),
+        [(2, "no2", "no2_above_nox"), (2, "nox", "no2_above_nox"), (2, "no2", "spike")],
+    )
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_neighbours_are_grouped_by_day_and_each_side_is_shuffled_once(spark, readings, stations, without_broadcasts):
     steps = steps_of(spark, lambda: neighbour_correlation(readings, stations))
     assert 0 < most_rows(steps, "HashAggregate", "site_id") < READING_COUNT / 2

@@ -1,6 +1,8 @@
-"""Counting the rows that a job's shuffles, sorts and hash tables have to hold."""
+"""Counting the rows that a job reads, and that its shuffles, sorts and hash tables have to hold."""
 
+import json
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
 
@@ -43,6 +45,26 @@ def most_rows(steps: list[Step], name: str, column: str | None = None) -> int:
     return max((step.rows for step in named if column is None or column in step.columns), default=0)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> int:
+    """The rows that all of the job's tasks read from files, by an event log kept in a new ``log_folder``."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log_folder.mkdir()
+    place = jvm.java.net.URI(log_folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("job", jvm.scala.Option.empty(), place, settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "job").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def _items(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 
