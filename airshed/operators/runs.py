@@ -20,6 +20,7 @@ def collapse_runs(
     min_rows: int = 1,
     chunk: str = "1d",
     tie_break: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Reduce each key's rows, in time order, to one row per maximal run of at least ``min_rows``.
 
@@ -30,13 +31,15 @@ def collapse_runs(
 
     Runs are first found within each ``chunk`` of time. Only a chunk's first and last run can go on
     beyond it, so joining them up brings together two rows per chunk, however dense the key is.
+    Ties are broken in ``tasks`` tasks, by default as many as the stored size of ``frame`` calls for.
     """
     in_chunk = [*keys, "_chunk"]
     row, before, after = F.col("_row"), F.col("_before"), F.col("_after")
-    rows = frame.withColumn("_chunk", time_bucket(time, chunk))
+    bucket = time_bucket(time, chunk)
+    dealt = frame.repartition(tasks or bounded_tasks(frame), *keys, bucket) if tie_break else frame
+    rows = dealt.withColumn("_chunk", bucket)
     if tie_break:
-        moments = rows.repartition(bounded_tasks(frame), *in_chunk).groupBy(*in_chunk, time)
-        rows = moments.agg(*[F.max_by(name, tie_break).alias(name) for name in compared])
+        rows = rows.groupBy(*in_chunk, time).agg(*[F.max_by(name, tie_break).alias(name) for name in compared])
     rows = rows.withColumns({"_time": F.col(time), "_row": F.struct(time, *compared)})
     chunk_order = _in_order(in_chunk)
     rows = rows.withColumns({"_before": F.lag(row).over(chunk_order), "_after": F.lead(row).over(chunk_order)})

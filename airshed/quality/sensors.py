@@ -70,7 +70,7 @@ def deduplicate_site_times(readings: DataFrame) -> DataFrame:
     return resolved.unionByName(single.selectExpr("*", "1L AS copy_count", "false AS conflicting"))
 
 
-def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6) -> DataFrame:
+def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6, tasks: int | None = None) -> DataFrame:
     """Stretches in which a site reported the very same value, with at most an hour between readings."""
 
     def still_stuck(previous: Column, current: Column) -> Column:
@@ -78,7 +78,9 @@ def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6)
         return (current[measure] == previous[measure]) & soon_after
 
     series = readings.where(present("date_time") & is_finite(measure))
-    runs = collapse_runs(series, ["site_id"], "date_time", [measure], still_stuck, min_readings, tie_break="reading_id")
+    runs = collapse_runs(
+        series, ["site_id"], "date_time", [measure], still_stuck, min_readings, tie_break="reading_id", tasks=tasks
+    )
     return runs.selectExpr(
         "site_id",
         "first.date_time AS run_start",

@@ -12,7 +12,7 @@ from airshed.plans.ratification import ratify
 from airshed.plans.reconciliation import reconcile
 from airshed.schemas import MEASURES, READING_FEED, READINGS
 from airshed.sources.published import PublishedTable
-from tests.building import NAN, at, frame, write_table
+from tests.building import INF, NAN, at, frame, write_table
 from tests.comparing import assert_rows, assert_same_frames
 
 
@@ -105,3 +105,45 @@ def test_missing_keys_and_equal_ids_are_not_dropped_as_repeats(spark, tmp_path,
         [(5, 6, "repeated")] + [(number, None, "no_time") for number in (3, 9, 9)],
     )
     assert_rows(blanked.select("reading_id", "value"), [(2, -2), (6, -7), (8, -8), (8, -8)])
+
+
+def test_runs_are_judged_on_the_readings_that_remain(spark, tmp_path):
+    def run_at(site, ids):
+        return [(number, site, hour(place), None, 7.0) for place, number in enumerate(ids)]
+
+    mended = run_at(1, range(11, 17)) * 2 + [(10, 1, hour(2), INF, 9.0), (None, 1, hour(3), None, 9.0)]
+    too_short = run_at(2, range(21, 27)) + [(27, 2, hour(5))]
+    without_keys = run_at(3, [31, 32, None, 34, 35, 36]) + run_at(None, range(41, 47))
+    readings = frame(spark, READINGS, mended + too_short + without_keys)
+    edition = ratify(readings, frame(spark, READING_FEED, []), str(tmp_path))
+    assert edition.count() == readings.count() - 2
+    assert_rows(edition.where("is_stuck").select("reading_id"), [(number,) for number in range(11, 17)] * 2)
+    dropped = spark.read.parquet(str(tmp_path / "dropped")).select("reading_id", "kept_id", "nox")
+    assert sorted(dropped.collect()) == [(10, 13, INF), (26, 27, None)]
+
+
+def test_a_stopped_edition_shows_none_of_its_rows_and_a_rerun_shows_all(spark, tmp_path, stopping):
+    edition = PublishedTable(spark, str(tmp_path / "readings"))
+    edition.replace(frame(spark, READINGS, [(9, 1, hour(0))]))
+    rows = [(1, 1, hour(0), NAN, 2.0), (2, 1, hour(1), INF, -1.0), (3, 1, hour(2), 4.0, INF)]
+    readings = frame(spark, READINGS, rows)
+    with stopping(PublishedTable, "_publish"):
+        ratify(readings, frame(spark, READING_FEED, []), str(tmp_path))
+    assert_rows(edition.read().select("reading_id"), [(9,)])
+
+    ratify(readings, frame(spark, READING_FEED, []), str(tmp_path))
+    assert_rows(
+        edition.read().select("reading_id", "is_impossible", "is_stuck", "is_spike", "nox", "no2"),
+        [(1, False, False, False, None, 2), (2, True, False, False, None, None), (3, False, False, False, 4, None)],
+    )
+
+
+@pytest.mark.parametrize("count, held", [(0, 0), (4, 0), (4, 1), (4, 4)])
+def test_rows_written_ahead_are_published_with_those_that_were_held_back(spark, tmp_path, count, held):
+    table = PublishedTable(spark, str(tmp_path))
+    finished, held_rows = table.write_ahead(spark.range(count).selectExpr("id", f"id < {held} AS open"), "open")
+    assert not table.exists()
+    table.replace(held_rows.selectExpr("id + 10 AS id"), written_ahead=finished)
+    assert_rows(table.read(), [(n + 10 if n < held else n,) for n in range(count)])
+    in_use = {urlsplit(file).path.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert set(table.superseded_folders()) == set(map(str, tmp_path.glob("write=*"))) - in_use
