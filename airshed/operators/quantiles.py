ratify_readings: find spike values together with the medians

Symptom: The whole NO2 series was scanned a fourth time just to list the few readings that are spikes.
Evidence: On 5,000,000 readings and 800,000 messages the job read 47,638,705 rows; that scan read 5,156,435 to return 27,774.
Fix: The median step also returns each site and hour's outlying values, and only the readings held in doubt are then tested for spikes.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1929 -> 1656 s, shuffle 3.32 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 5.26 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 508 -> 474 MB; at 6 GB of input CPU 9658 -> 6992 s, shuffle 22.14 -> 22.72 GB, spill 1.55 -> 1.74 GB, read 52.33 -> 39.70 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 1847 -> 1438 s, shuffle 3.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 5.42 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 440 -> 340 MB.

@@ -50,22 +50,32 @@ def exact_quantiles(
     return of_lists(in_small).unionByName(of_large)
 
 
-def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_values: int = LIST_VALUES) -> DataFrame:
+def median_deviations(
+    frame: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    list_values: int = LIST_VALUES,
+    outliers_beyond: float | None = None,
+) -> DataFrame:
     """Each group's ``value_count`` and exact ``median``, and how far its values lie from that.
 
-    ``mad`` is the median of those distances and ``farthest`` the greatest.
+    ``mad`` is the median of those distances and ``farthest`` the greatest. With ``outliers_beyond``, a
+    group's row comes once for each distinct ``outlier``: a value over so many times ``mad`` from the median.
     """
     spreads = {"mad": 0.5, "farthest": 1.0}
     result = [*keys, "value_count", "median", *spreads]
+    outlying = f"abs(value - median) > {outliers_beyond}D * mad"
 
     def of_lists(rows: DataFrame) -> DataFrame:
-        return (
+        groups = (
             _sorted_lists(rows, keys, [column])
             .selectExpr("*", f"{_list_quantile('_sorted', 0.5)} AS median")
             .withColumn("_far", computed_once(F.expr("sort_array(transform(_sorted, each -> abs(each - median)))")))
             .withColumns({name: F.expr(_list_quantile("_far", share)) for name, share in spreads.items()})
-            .select(*result)
         )
+        if outliers_beyond is None:
+            return groups.select(*result)
+        return groups.selectExpr(*result, f"explode(array_distinct(filter(_sorted, value -> {outlying}))) AS outlier")
 
     rows = frame.select(*keys, *finite_columns([column]))
     spans = _large_groups(rows, keys, [column], list_values)
@@ -76,7 +86,11 @@ def median_deviations(frame: DataFrame, keys: Sequence[str], column: str, list_v
     medians = materialize(medians.select(*keys, "median"), "medians")
     distances = join_dimension(values, medians, keys).selectExpr(*keys, "abs(value - median) AS distance")
     of_large = exact_quantiles(distances, keys, ["distance"], spreads, list_values).join(medians, list(keys))
-    return of_lists(join_dimension(rows, spans, keys, "left_anti")).unionByName(of_large.select(*result))
+    of_large = of_large.select(*result)
+    if outliers_beyond is not None:
+        outliers = join_dimension(values, of_large, keys).where(outlying)
+        of_large = outliers.selectExpr(*result, "double(value) AS outlier").distinct()
+    return of_lists(join_dimension(rows, spans, keys, "left_anti")).unionByName(of_large)
 
 
 def _sorted_lists(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.times import day_of, month_number
+from airshed.functions.times import day_number, day_of, month_number
 from airshed.functions.values import finite, is_finite, present
 from airshed.operators.joins import flag_by_keys, join_dimension, split_by_keys
 from airshed.operators.reshape import stack
 from airshed.operators.sizing import bounded_tasks
 from airshed.plans.reading_store import unusable_messages, winning_messages, without_readings
-from airshed.quality.sensors import CONSISTENCY_RULES, breaks_rule, spikes, stuck_runs
+from airshed.quality.sensors import CONSISTENCY_RULES, breaks_rule, spike_values, spikes, stuck_runs
 from airshed.schemas import MEASURES
 from airshed.session import side_by_side
 from airshed.sources.parquet import write_parquet
@@ -38,12 +38,14 @@ def ratify(readings: DataFrame, messages: DataFrame, output: str) -> DataFrame:
     merged = without_readings(readings, materialize(corrected, "corrected")).unionByName(winners)
     series = _no2_series(merged, tasks)
     repeats = series.where("repeated").select(*_MOMENT, "kept_id")
-    runs, spiking = _faults(series.where("NOT repeated"), tasks)
+    runs, outliers = _faults(series.where("NOT repeated"), tasks)
 
     edition = PublishedTable(spark, f"{output}/readings")
-    sound, doubtful = edition.write_ahead(_draft(merged, repeats, _fault_keys(runs, spiking)), hold_back="in_doubt")
+    sound, doubtful = edition.write_ahead(_draft(merged, repeats, runs, outliers), hold_back="in_doubt")
     sifted = materialize(_with_reason(doubtful.drop(*_FLAGS), repeats), "sifted")
     dropped, remaining = sifted.where(present("reason")), sifted.where("reason IS NULL").select(*_IDENTITY, *MEASURES)
+    spiking = spikes(remaining, usual=outliers.drop("no2").distinct())
+    spiking = materialize(_dated(spiking).select("reading_id", *_FAULT_KEY), "spikes")
     judged = materialize(_with_verdicts(remaining, runs, spiking), "judged")
 
     removals = [
@@ -85,14 +87,14 @@ def _no2_series(readings: DataFrame, tasks: int) -> DataFrame:
 
 
 def _faults(series: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
-    """The stuck ``runs`` of each ``_FAULT_KEY``, and the ``reading_id`` and that key of each spike."""
+    """The stuck ``runs`` of each ``_FAULT_KEY``, and the ``spike_values``."""
     # Without repeats the ids have no ties to break, so the shuffle only needs to know which are missing.
     runs = stuck_runs(series.withColumn("reading_id", F.when(present("reading_id"), 0)), tasks=tasks)
     days = F.explode(F.sequence(day_of("run_start"), day_of("run_end"))).alias("day")
     by_day = runs.select("site_id", "no2", days, F.struct("run_start", "run_end").alias("run")).groupBy(*_FAULT_KEY)
     return (
         materialize(by_day.agg(F.collect_list("run").alias("runs")), "stuck_runs"),
-        materialize(_dated(spikes(series)).select("reading_id", *_FAULT_KEY), "spikes"),
+        materialize(spike_values(series), "spike_values"),
     )
 
 
@@ -104,15 +106,19 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", day_of("date_time"))
 
 
-def _draft(readings: DataFrame, repeats: DataFrame, fault_keys: DataFrame) -> DataFrame:
+def _draft(readings: DataFrame, repeats: DataFrame, runs: DataFrame, outliers: DataFrame) -> DataFrame:
     """Each reading as a finished row of the edition, unless it is ``in_doubt``; then its values are untouched.
 
     A reading is in doubt if it has no time, breaks a rule, or may be repeated, stuck or a spike.
     """
     flagged = flag_by_keys(readings, repeats, *_MOMENT, flag="may_repeat")
-    flagged = flag_by_keys(_dated(flagged), fault_keys, *_FAULT_KEY, flag="suspect")
+    # A site's value is stuck on a day, but a spike at an hour of any day. One filter serves both kinds of period.
+    faults = runs.select("site_id", "no2", day_number("day").alias("period"))
+    faults = faults.union(outliers.select("site_id", "no2", "hour"))
+    for flag, period in {"may_stick": day_number("date_time"), "may_spike": F.hour("date_time")}.items():
+        flagged = flag_by_keys(flagged.withColumn("period", period), faults, *faults.columns, flag=flag)
     impossible = F.greatest(*map(breaks_rule, CONSISTENCY_RULES)).eqNullSafe(True)
-    in_doubt = F.isnull("date_time") | impossible | F.col("may_repeat") | F.col("suspect")
+    in_doubt = F.isnull("date_time") | impossible | F.expr("may_repeat OR may_stick OR may_spike")
     passed = [F.lit(False).alias(flag) for flag in _FLAGS]
     values = [F.when(F.col("in_doubt") | is_finite(name), F.col(name)).alias(name) for name in MEASURES]
     return flagged.withColumn("in_doubt", in_doubt).select(*_IDENTITY, *passed, *values, "in_doubt")

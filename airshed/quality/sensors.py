@@ -22,6 +22,10 @@ CONSISTENCY_RULES = {
     "rh_out_of_range": (("rh",), "rh < 0 OR rh > 100"),
 }
 
+_SITE_HOUR = ["site_id", "hour"]
+_SPIKE_DEVIATIONS = 8.0
+_SPIKE_MIN_VALUES = 10
+
 
 def breaks_rule(rule: str) -> Column:
     """Whether a reading has finite values for one of ``CONSISTENCY_RULES`` and violates it."""
@@ -90,23 +94,50 @@ def stuck_runs(readings: DataFrame, measure: str = "no2", min_readings: int = 6,
     )
 
 
-def spikes(readings: DataFrame, measure: str = "no2", deviations: float = 8.0, min_values: int = 10) -> DataFrame:
+def spikes(
+    readings: DataFrame,
+    measure: str = "no2",
+    deviations: float = _SPIKE_DEVIATIONS,
+    min_values: int = _SPIKE_MIN_VALUES,
+    usual: DataFrame | None = None,
+) -> DataFrame:
     """Readings far from the median of their site and UTC hour of day.
 
     Far is more than ``deviations`` times the group's median absolute deviation, a measure of spread
-    that the spikes themselves don't inflate.
+    that the spikes themselves don't inflate. To judge a part of a larger table, give as ``usual`` the
+    ``median`` and ``mad`` of each ``site_id`` and ``hour`` that has spikes in the whole.
     """
-    group = ["site_id", "hour"]
-    values = (
-        readings.where(present("date_time") & is_finite(measure))
-        .select("reading_id", "site_id", "date_time", measure, F.hour("date_time").alias("hour"))
-    )
-    spiky_groups = median_deviations(values, group, measure).where(
-        f"value_count >= {min_values} AND mad > 0 AND farthest > {deviations}D * mad"
-    )
+    values = _values_by_hour(readings, measure)
+    if usual is None:
+        usual = median_deviations(values, _SITE_HOUR, measure).where(_has_spikes(deviations, min_values))
     return (
-        join_dimension(values, spiky_groups.select(*group, "median", "mad"), group, few_match=True)
+        join_dimension(values, usual.select(*_SITE_HOUR, "median", "mad"), _SITE_HOUR, few_match=True)
         .where(F.abs(F.col(measure) - F.col("median")) > deviations * F.col("mad"))
         .select("reading_id", "site_id", "date_time", measure, "median", "mad")
         .withColumnsRenamed({"median": f"median_{measure}", "mad": f"mad_{measure}"})
     )
+
+
+def spike_values(
+    readings: DataFrame,
+    measure: str = "no2",
+    deviations: float = _SPIKE_DEVIATIONS,
+    min_values: int = _SPIKE_MIN_VALUES,
+) -> DataFrame:
+    """The distinct values of the ``spikes`` of each ``site_id`` and ``hour``, with its ``median`` and ``mad``.
+
+    They come from the pass that finds the medians, whereas listing the readings themselves takes another.
+    """
+    values = _values_by_hour(readings, measure)
+    outliers = median_deviations(values, _SITE_HOUR, measure, outliers_beyond=deviations)
+    value = F.col("outlier").cast(values.schema[measure].dataType).alias(measure)
+    return outliers.where(_has_spikes(deviations, min_values)).select(*_SITE_HOUR, value, "median", "mad")
+
+
+def _values_by_hour(readings: DataFrame, measure: str) -> DataFrame:
+    usable = readings.where(present("date_time") & is_finite(measure))
+    return usable.select("reading_id", "site_id", "date_time", measure, F.hour("date_time").alias("hour"))
+
+
+def _has_spikes(deviations: float, min_values: int) -> Column:
+    return F.expr(f"value_count >= {min_values} AND mad > 0 AND farthest > {deviations}D * mad")

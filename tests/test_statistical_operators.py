@@ -62,6 +62,17 @@ def test_median_deviations_are_exact(values, list_values):
     assert_rows(found, [(name, *expected(group)) for name, group in GROUPS.items()])
 
 
+@pytest.mark.parametrize("list_values", [100_000, 5])
+def test_each_outlying_value_is_listed_once_in_groups_of_any_size(spark, list_values):
+    groups = {"large": [-40, 8, 9, 9, 10, 10, 10, 11, 13, 50, 50], "small": [1, 2, 3, 9, None], "calm": [1, 2, 3]}
+    rows = frame(spark, {"name": "string", "x": "float"}, [(name, x) for name in groups for x in groups[name]])
+    found = median_deviations(rows, ["name"], "x", list_values, outliers_beyond=3.0)
+    assert_rows(
+        found.select("name", "outlier", "median", "mad"),
+        [("large", -40, 10, 1), ("large", 50, 10, 1), ("small", 9, 2.5, 1)],
+    )
+
+
 @pytest.mark.parametrize("list_values", [100_000, 20, 0])
 def test_clipping_stops_when_nothing_drops_or_after_the_last_pass(values, list_values):
     def expected(name, group):

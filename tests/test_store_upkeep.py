@@ -122,6 +122,22 @@ def test_runs_are_judged_on_the_readings_that_remain(spark, tmp_path):
     assert sorted(dropped.collect()) == [(10, 13, INF), (26, 27, None)]
 
 
+def test_spikes_are_judged_by_site_and_hour_on_the_readings_that_remain(spark, tmp_path):
+    def daily(site, at_hour, first_id, values):
+        return [(first_id + day, site, hour(24 * day + at_hour), None, no2) for day, no2 in enumerate(values)]
+
+    low, high = [20.0 + day % 3 for day in range(15)], [90.1 + day % 3 for day in range(15)]
+    usual = daily(1, 0, 100, [*low, None, NAN, INF]) + daily(1, 5, 200, high) + daily(2, 0, 300, high)
+    unjudged = daily(None, 0, 400, [*low, 90.1]) + daily(3, 0, 500, [*low[:8], 90.1]) + [(9, 1, None, None, 90.1)]
+    high_days = [(1, 20), (2, 21), (2, 21), (None, 22), (3, 0)]
+    spiking = [(number, 1, hour(24 * day), None, 90.1) for number, day in high_days]
+    edition = ratify(frame(spark, READINGS, usual + unjudged + spiking), frame(spark, READING_FEED, []), str(tmp_path))
+    assert_rows(edition.where("is_spike").select("reading_id", "no2").distinct(), [(1, None), (2, None)])
+    assert edition.where("NOT is_spike").count() == len(usual + unjudged)
+    dropped = spark.read.parquet(str(tmp_path / "dropped")).select("reading_id", "reason")
+    assert_rows(dropped, [(3, "repeated"), (9, "no_time")])
+
+
 def test_a_stopped_edition_shows_none_of_its_rows_and_a_rerun_shows_all(spark, tmp_path, stopping):
     edition = PublishedTable(spark, str(tmp_path / "readings"))
     edition.replace(frame(spark, READINGS, [(9, 1, hour(0))]))

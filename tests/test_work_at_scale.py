@@ -71,7 +71,7 @@ def test_ratifying_shuffles_only_the_readings_in_doubt(spark, readings, without_
     )
 
 
-@pytest.mark.parametrize("broadcast_limit, passes", [("10m", 7), ("-1", 10)])
+@pytest.mark.parametrize("broadcast_limit, passes", [("10m", 6), ("-1", 8)])
 def test_ratifying_records_what_goes_without_rereading_the_rest(
     spark, stored_readings, setting, tmp_path, broadcast_limit, passes
 ):
