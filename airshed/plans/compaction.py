@@ -47,11 +47,10 @@ class TimeOrderedStore:
         if not self.table.partitions():
             return []
         deliveries = [part for part in self.table.partitions() if part > _NO_YEAR]
-        files = self.table.read().select("part", "_metadata.file_path", "_metadata.file_size").distinct()
         sizes, fragmented = {}, set()
-        for part, count, size in files.groupBy("part").agg(F.count("*"), F.sum("file_size")).collect():
-            sizes[part] = size
-            if part <= _NO_YEAR and count > 2 * math.ceil(size / self._file_bytes) + 1:
+        for part, files in self.table.file_sizes().items():
+            sizes[part] = sum(files)
+            if part <= _NO_YEAR and len(files) > 2 * math.ceil(sizes[part] / self._file_bytes) + 1:
                 fragmented.add(part)
 
         years = sorted(fragmented.union(distinct_partitions(self.table.read(deliveries), _year())))

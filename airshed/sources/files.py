@@ -40,6 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file that Spark would read in a folder, which leaves out markers and checksums."""
+    file_system, target = _resolve(spark, folder)
+    statuses = file_system.listStatus(target)
+    return [status.getLen() for status in statuses if not status.getPath().getName().startswith(("_", "."))]
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a path that holds anything but Spark's own output, since overwriting would destroy it."""
     foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]

@@ -74,6 +74,11 @@ class PublishedTable:
         """The partitions that have rows."""
         return sorted(int(partition) for partition in self._listing()["folders"])
 
+    def file_sizes(self) -> dict[int, list[int]]:
+        """The bytes of each partition's files, found without opening them."""
+        folders = self._listing()["folders"].items()
+        return {int(key): files.data_file_sizes(self.spark, f"{self.path}/{folder}") for key, folder in folders}
+
     def partitions_from(self, frame: DataFrame, partition: Column) -> list[int]:
         """The partitions that have rows, from the lowest that ``frame`` reaches on."""
         partitions = self.partitions()

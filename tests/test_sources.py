@@ -229,6 +229,15 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert sorted(Path(row["folder"]).name for row in superseded) == ["part=2", "part=3"]
 
 
+def test_file_sizes_are_those_of_the_published_data_files(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), "part", rebalances=False)
+    table.replace(spark.range(60, numPartitions=3).selectExpr("id", "int(id % 2) AS part"))
+    table.replace_partitions(spark.range(5, numPartitions=1).selectExpr("id", "1 AS part"), [1])
+    (next(tmp_path.glob("write=*/part=0")) / "_SUCCESS").touch()
+    scanned = table.read().select("part", "_metadata.file_size", "_metadata.file_path").distinct().drop("file_path")
+    assert_rows(scanned, [(part, size) for part, sizes in table.file_sizes().items() for size in sizes])
+
+
 @pytest.mark.parametrize("part", ["id DIV 100", "id % 20"])
 def test_a_copy_has_few_files_whether_or_not_its_rows_came_in_order(spark, tmp_path, part):
     table, rows = PublishedTable(spark, str(tmp_path), "part"), spark.range(2000, numPartitions=12)

@@ -108,6 +108,20 @@ def test_compacting_shuffles_and_sorts_no_single_readings(spark, readings, tmp_p
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_compacting_reads_no_row_of_the_years_that_it_leaves_alone(spark, readings, tmp_path):
+    store = TimeOrderedStore(spark, str(tmp_path / "store"))
+    store.load_if_absent(readings)
+    assert rows_read(spark, store.compact, tmp_path / "tidy") == 0
+
+    odd = [(1, hour(0), 5, 1, at("2019-03-01"))] * 2 + [(2, hour(0), None, None, None)]
+    for delivery in (odd, []):
+        store.append(frame(spark, READING_FEED, delivery))
+    before = store.read()
+    assert rows_read(spark, store.compact, tmp_path / "late") <= 3 * len(odd)
+    assert store.table.partitions() == [2019, 2021, 2022, 999_999]
+    assert_same_frames(store.read(), before)
+
+
 def test_time_order_spreads_equal_and_missing_times(spark):
     times = [None] * 300 + [hour(50)] * 600 + [hour(number * 7 % 298) for number in range(298)]
     times += [at("1900-01-01"), at("2300-01-01 00:00:00.000001")]
