upsert_readings: fill a new store in fewer passes

Symptom: The first load went over the readings to count them, again to check their order, and then once for each million rows in its largest split.
Evidence: On 5,000,000 readings and 800,000 messages the load read 15,000,000 of the job's 35,809,438 rows, and its sort was the largest task.
Fix: One pass over the ids gives both the count and the order, and the load scans in 8 MB splits, which a task can usually sort in one go.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1074 -> 872 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 2.93 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4384 -> 3408 s, shuffle 8.57 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 36.00 -> 18.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 976 -> 1031 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 2.96 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -13,9 +13,9 @@ from airshed.operators.aggregates import latest_per_key, pick_in_small_tasks
 from airshed.operators.joins import split_by_keys
 from airshed.operators.sizing import fits_broadcast, measured
 from airshed.schemas import MEASURES
-from airshed.session import side_by_side
+from airshed.session import side_by_side, small_splits
 from airshed.sources.parquet import write_parquet
-from airshed.sources.published import PublishedTable, distinct_partitions
+from airshed.sources.published import PublishedTable, distinct_partitions, spread_of
 from airshed.workspace import materialize
 
 _SMALLEST_ID_BLOCK = 65_536
@@ -24,6 +24,8 @@ _MOST_BUCKETS = 65_536
 # A bucket is rewritten once its recent rows amount to this share of a block.
 _RECENT_SHARE = 1 / 8
 _MOST_ID_RANGES = 32
+# A task of the first load can sort so much Parquet at once. It would read a larger split once for each share.
+_LOAD_SPLIT_BYTES = 8 * 2**20
 
 
 def missing_id_reason() -> Column:
@@ -68,9 +70,15 @@ class ReadingStore:
         """Fill a new store. One that exists keeps its rows and the corrections made to them."""
         if self.table.exists():
             return
-        rows = readings.count()
-        block = max(_SMALLEST_ID_BLOCK, math.ceil(rows / _MOST_BUCKETS))
-        buckets = max(_FEWEST_BUCKETS, math.ceil(rows / block))
+        with small_splits(readings.sparkSession, _LOAD_SPLIT_BYTES):
+            self._load(readings)
+
+    def _load(self, readings: DataFrame) -> None:
+        """One pass over the ids both sizes the buckets and, unless the blocks have to grow, shows how the rows lie."""
+        finest = spread_of(readings, _bucket(_SMALLEST_ID_BLOCK, _MOST_BUCKETS))
+        block = max(_SMALLEST_ID_BLOCK, math.ceil(finest.rows / _MOST_BUCKETS))
+        buckets = max(_FEWEST_BUCKETS, math.ceil(finest.rows / block))
+        spread = finest.merged_into(buckets) if block == _SMALLEST_ID_BLOCK else None
         settled = readings.select("reading_id", "site_id", "date_time", *nan_to_null(MEASURES)).withColumns(
             {
                 "message_id": F.lit(None).cast("bigint"),
@@ -79,7 +87,7 @@ class ReadingStore:
                 "part": _bucket(block, buckets),
             }
         )
-        self.table.copy_from(settled, block=block, buckets=buckets)
+        self.table.copy_from(settled, spread, block=block, buckets=buckets)
 
     def look_up(self, messages: DataFrame) -> DataFrame:
         """The current rows of the readings that the messages name, found without reading the others.

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _open_files_lock = threading.Lock()
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_split_bytes_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,3 +53,16 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(_OPEN_FILES, before)
+
+
+@contextmanager
+def small_splits(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Give each task of a scan at most so many bytes of its files. A Parquet row group is never divided."""
+    with _split_bytes_lock:
+        before = spark.conf.get(_SPLIT_BYTES)
+        usual_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        spark.conf.set(_SPLIT_BYTES, min(most_bytes, usual_bytes))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SPLIT_BYTES, before)

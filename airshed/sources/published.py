@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,30 @@ def distinct_partitions(frame: DataFrame, partition: Column | str) -> list[int]:
     return sorted(row[0] for row in frame.select(partition).distinct().collect())
 
 
+class Spread(NamedTuple):
+    """How a scan's rows lie over its tasks and some partitions, and the ``files`` that they make if not shuffled."""
+
+    rows: int
+    most_task_rows: int
+    tasks: int
+    partitions: int
+    files: int
+
+    def merged_into(self, count: int) -> "Spread":
+        """The most that the figures can be once the partitions are merged into ``count`` larger ones."""
+        return self._replace(partitions=min(self.partitions, count), files=min(self.files, self.tasks * count))
+
+
+def spread_of(scan: DataFrame, partition: Column) -> Spread:
+    """The ``Spread`` of a scan, from one pass over the columns that ``partition`` is derived from."""
+    file_list = scan.groupBy(F.spark_partition_id().alias("task"), partition.alias("partition")).count()
+    file_list = file_list.withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+    figures = file_list.agg(
+        F.sum("count"), F.max("task_rows"), F.count_distinct("task"), F.count_distinct("partition"), F.count("*")
+    )
+    return Spread(*[figure or 0 for figure in figures.first()])
+
+
 def _write_name() -> str:
     return f"w{uuid.uuid4().hex}"
 
@@ -112,22 +136,19 @@ class PublishedTable:
         held_rows = self._read(folders(held), dict(frame.drop(hold_back).dtypes))
         return {_WRITTEN_AHEAD: folder for folder in folders(finished)}, held_rows
 
-    def copy_from(self, scan: DataFrame, **notes: Any) -> None:
+    def copy_from(self, scan: DataFrame, spread: Spread | None = None, **notes: Any) -> None:
         """``replace`` for a plain scan of stored rows, with no shuffle if they lie in partition order.
 
-        Finding that out costs a pass over the columns that the partition is derived from. Spark still
+        Finding that out costs a pass over the scan, unless the caller has its ``spread``. Spark still
         sorts each task's rows before it writes them, so large tasks write a share of the partitions at
         a time. All shares are published together.
         """
-        file_list = scan.groupBy(F.spark_partition_id().alias("task"), self.partition_column).count()
-        file_list = file_list.withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
-        fewest_files = F.count_distinct("task") + F.count_distinct(self.partition_column)
-        in_order, most_rows = file_list.agg(F.count("*") <= _FILE_SLACK * fewest_files, F.max("task_rows")).first()
-        if not in_order:
+        spread = spread or spread_of(scan, F.col(self.partition_column))
+        if spread.files > _FILE_SLACK * (spread.tasks + spread.partitions):
             self.replace(scan, **notes)
             return
         version, folders = self._latest_version(), {}
-        shares = math.ceil((most_rows or 1) / _ROWS_PER_SORT)
+        shares = math.ceil((spread.most_task_rows or 1) / _ROWS_PER_SORT)
         for share in range(shares):
             folders |= self._write(scan.where(F.pmod(F.hash(self.partition_column), F.lit(shares)) == share))
         self._publish(version + 1, dict(scan.dtypes), folders, notes)

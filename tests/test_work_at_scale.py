@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.models.faults import sensor_faults
 from airshed.operators import aggregates
 from airshed.operators.time_order import in_time_order
+from airshed.plans import reading_store
 from airshed.plans.compaction import TimeOrderedStore
 from airshed.plans.ratification import ratify
 from airshed.plans.reading_store import ReadingStore, upsert_feed, winning_messages
@@ -15,11 +16,11 @@ from airshed.quality.integrity import key_collisions
 from airshed.reports.hourly import rolling_means
 from airshed.reports.neighbourhood import neighbour_correlation
 from airshed.reports.standard import latest_readings
-from airshed.schemas import MEASURES, READING_FEED, STATIONS
+from airshed.schemas import MEASURES, READING_FEED, READINGS, STATIONS
 from airshed.sources import published
 from airshed.sources.published import PublishedTable
 from airshed.workspace import materialize
-from tests.building import at, frame, readings_frame
+from tests.building import at, frame, readings_frame, write_table
 from tests.comparing import assert_rows, assert_same_frames
 from tests.work_done import most_rows, rows_read, steps_of
 
@@ -180,6 +181,36 @@ def test_a_store_loaded_in_shares_survives_a_stop_and_takes_a_merge(spark, readi
     assert_rows(actions, [("kept", READING_COUNT - 1), ("updated", 1), ("inserted", 1)])
 
 
+@pytest.mark.parametrize("ids", [range(900), range(0, 900 * 10**6, 10**6), [None, 7, 7, -3] * 225])
+def test_a_first_load_reads_the_ids_once_and_the_rows_once(spark, tmp_path, ids):
+    rows = materialize(frame(spark, READINGS, [(number, 1) for number in ids]), "readings")
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    assert rows_read(spark, lambda: store.load_if_absent(rows), tmp_path / "log") == 2 * len(ids)
+    assert_same_frames(store.read().select(*READINGS), rows)
+    assert len(store.table.read().inputFiles()) <= 4 * (len(rows.inputFiles()) + store.table.notes()["buckets"])
+
+
+def test_a_first_load_takes_smaller_splits_rather_than_reading_large_ones_again(spark, tmp_path, monkeypatch, setting):
+    for file in range(4):
+        write_table(tmp_path / f"in/{file}.parquet", READINGS, [(file * 70_000 + n, 1) for n in range(100)])
+    monkeypatch.setattr(published, "_ROWS_PER_SORT", 200)
+    setting("spark.sql.files.minPartitionNum", "1")
+    setting("spark.sql.files.maxPartitionBytes", "128m")
+    rows, store = spark.read.parquet(str(tmp_path / "in")), ReadingStore(spark, str(tmp_path / "store"))
+    assert rows_read(spark, lambda: store.load_if_absent(rows), tmp_path / "log") == 2 * 400
+    assert_same_frames(store.read().select(*READINGS), rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_a_first_load_widens_its_blocks_once_the_buckets_run_out(spark, stored_readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading_store, "_SMALLEST_ID_BLOCK", 2)
+    monkeypatch.setattr(reading_store, "_MOST_BUCKETS", 75)
+    store = ReadingStore(spark, str(tmp_path))
+    store.load_if_absent(stored_readings)
+    assert store.table.notes() == {"block": 16, "buckets": 75}
+    assert_same_frames(store.read().select(*READINGS), stored_readings)
+
+
 @pytest.fixture
 def task_rows(monkeypatch):
     monkeypatch.setattr(aggregates, "_ROWS_PER_TASK", 50)
