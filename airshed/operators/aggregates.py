upsert_readings: stop rereading a delivery's ids while merging

Symptom: A merge scanned the feed three times just to plan its work, and copied the changed ids for an anti-join even when there were no earlier changes to remove.
Evidence: On 5,000,000 readings and 800,000 messages the planning read 2,400,000 rows and the unneeded copy 1,481,998, of 30,809,438 in all.
Fix: One aggregate gives the id ranges and slot counts for both the look-up and the choice of winners, and the anti-join is made only if earlier changes exist.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1074 -> 872 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 2.93 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4384 -> 3408 s, shuffle 8.57 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 36.00 -> 18.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 976 -> 1031 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 2.96 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -1,7 +1,7 @@
 """Aggregates that combine on the map side, so a hot group reaches its reducer as a few rows."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,15 +62,26 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return top_per_key(frame, keys, [F.desc(name) for name in order], 1).drop("place")
 
 
-def pick_in_small_tasks(frame: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def key_slot(keys: Sequence[str]) -> Column:
+    """The hash slot in which ``pick_in_small_tasks`` counts a row."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+
+
+def pick_in_small_tasks(
+    frame: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[[DataFrame], DataFrame],
+    slot_sizes: Mapping[int, int] | None = None,
+) -> DataFrame:
     """``pick``, which keeps one row of each key, run in tasks whose size doesn't grow with ``frame``.
 
     Where most keys have a single row, picking before the shuffle holds a whole input split and saves
     nothing. So the rows are first counted in ``_KEY_SLOTS`` hash slots, and only those of a slot that
     a hot key overfills are picked from twice. The result is partitioned by ``keys``.
+    ``slot_sizes`` saves that pass if the caller has the count for each ``key_slot``.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
-    sizes = dict(frame.groupBy(slot).count().collect())
+    slot = key_slot(keys)
+    sizes = dict(frame.groupBy(slot).count().collect()) if slot_sizes is None else slot_sizes
     rows = sum(sizes.values())
     overfull = [number for number, size in sizes.items() if size > rows / _KEY_SLOTS + _ROWS_PER_TASK / 4]
     if overfull:

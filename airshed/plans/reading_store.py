@@ -1,7 +1,9 @@
 """The stored readings, and merging new and corrected ones into them."""
 
 import math
+from collections.abc import Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.defaults import CROP_START
 from airshed.functions.times import utc
 from airshed.functions.values import nan_to_null, present
-from airshed.operators.aggregates import latest_per_key, pick_in_small_tasks
+from airshed.operators.aggregates import key_slot, latest_per_key, pick_in_small_tasks
 from airshed.operators.joins import split_by_keys
 from airshed.operators.sizing import fits_broadcast, measured
 from airshed.schemas import MEASURES
@@ -44,11 +46,21 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", missing_id_reason()).where("reason IS NOT NULL").distinct()
 
 
-def winning_messages(messages: DataFrame) -> DataFrame:
-    """The usable message with the highest ``message_id`` for each reading, NaN as null."""
+def winning_messages(messages: DataFrame, slot_sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """The usable message with the highest ``message_id`` for each reading, NaN as null.
+
+    The ``slot_sizes`` of their ``Reach`` save a pass over the messages.
+    """
     usable = messages.where(present("reading_id", "site_id"))
     contents = usable.select("reading_id", "site_id", "date_time", *nan_to_null(MEASURES), "message_id")
-    return pick_in_small_tasks(contents, ["reading_id"], _newest)
+    return pick_in_small_tasks(contents, ["reading_id"], _newest, slot_sizes)
+
+
+class Reach(NamedTuple):
+    """The lowest and highest id that usable messages name in each bucket, and their count in each ``key_slot``."""
+
+    id_ranges: dict[int, tuple[int, int]]
+    slot_sizes: dict[int, int]
 
 
 class ReadingStore:
@@ -89,27 +101,37 @@ class ReadingStore:
         )
         self.table.copy_from(settled, spread, block=block, buckets=buckets)
 
-    def look_up(self, messages: DataFrame) -> DataFrame:
+    def reach(self, messages: DataFrame) -> Reach:
+        """What it takes to plan the look-up and the choice of winners, from one pass over the messages."""
+        places = {"part": _bucket(**self.table.notes()), "slot": key_slot(["reading_id"])}
+        groups = _named_ids(messages).withColumns(places).groupingSets([["part"], ["slot"]], "part", "slot")
+        totals = groups.agg(F.min("reading_id"), F.max("reading_id"), F.count("*")).collect()
+        return Reach(
+            {part: (low, high) for part, _, low, high, _ in totals if part is not None},
+            {slot: count for _, slot, _, _, count in totals if slot is not None},
+        )
+
+    def look_up(self, messages: DataFrame, reach: Reach | None = None) -> DataFrame:
         """The current rows of the readings that the messages name, found without reading the others.
 
         Only the buckets of those ids are opened, and in them only the row groups that their ranges reach.
         A task holds a bounded number of the ids, and the stored rows stream past them unsorted.
         """
-        ids = messages.where(present("reading_id", "site_id")).select("reading_id")
-        addressed = ids.groupBy(_bucket(**self.table.notes())).agg(F.min("reading_id"), F.max("reading_id")).collect()
-        parts = [sign * part for part, _, _ in addressed for sign in (1, -1)]
-        nearby = self.table.read(parts).where(_within([(low, high) for _, low, high in addressed]))
+        ids, reach = _named_ids(messages), reach or self.reach(messages)
+        parts = [sign * part for part in reach.id_ranges for sign in (1, -1)]
+        nearby = self.table.read(parts).where(_within(list(reach.id_ranges.values())))
         likely, _ = split_by_keys(nearby, ids, "reading_id")
-        named = pick_in_small_tasks(ids, ["reading_id"], lambda rows: rows.distinct())
+        named = pick_in_small_tasks(ids, ["reading_id"], lambda rows: rows.distinct(), reach.slot_sizes)
         return _newest(likely.join(named.hint("shuffle_hash"), "reading_id", "left_semi"))
 
     def pending(self, messages: DataFrame) -> DataFrame:
         """The winning messages that are newer than what the store has, as recent rows."""
-        known = self.look_up(messages).selectExpr(
+        reach = self.reach(messages)
+        known = self.look_up(messages, reach).selectExpr(
             "reading_id", "message_id AS applied_id", "was_stored", "hides_settled OR part > 0 AS hides_settled"
         )
         return (
-            winning_messages(messages)
+            winning_messages(messages, reach.slot_sizes)
             .join(known, "reading_id", "left")
             .where("applied_id IS NULL OR message_id > applied_id")
             .drop("applied_id")
@@ -123,7 +145,8 @@ class ReadingStore:
         touched = distinct_partitions(changes, "part")
         if not touched:
             return
-        recent = without_readings(self.table.read(touched), changes).unionByName(changes)
+        earlier = self.table.read(touched)
+        recent = without_readings(earlier, changes).unionByName(changes) if earlier.inputFiles() else changes
         piled_up = recent.groupBy("part").count().where(F.col("count") > self.table.notes()["block"] * _RECENT_SHARE)
         rewritten = distinct_partitions(piled_up, -F.col("part"))
         settles = F.abs("part").isin(rewritten)
@@ -155,6 +178,10 @@ def upsert_feed(store: ReadingStore, messages: DataFrame, quarantine: str) -> Da
     return store.read().select("reading_id", action.alias("action"), "site_id", "date_time", *MEASURES)
 
 
+def _named_ids(messages: DataFrame) -> DataFrame:
+    return messages.where(present("reading_id", "site_id")).select("reading_id")
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["reading_id"], ["message_id"])
 

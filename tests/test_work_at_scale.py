@@ -211,6 +211,27 @@ def test_a_first_load_widens_its_blocks_once_the_buckets_run_out(spark, stored_r
     assert_same_frames(store.read().select(*READINGS), stored_readings)
 
 
+def test_a_merge_counts_its_messages_once_and_copies_no_ids_in_vain(spark, tmp_path, without_broadcasts):
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    store.load_if_absent(frame(spark, READINGS, [(1, 1), (-1, 1)]))
+    feed = materialize(frame(spark, READING_FEED, [(n, hour(0), n, 2) for n in range(1000)]), "feed")
+    assert rows_read(spark, lambda: store.pending(feed), tmp_path / "planned") == 1000
+    assert rows_read(spark, lambda: store.merge(feed), tmp_path / "merged") <= 8 * 1000 + 2
+    assert_rows(store.read().groupBy("site_id", "was_stored").count(), [(1, True, 1), (2, True, 1), (2, False, 999)])
+
+
+def test_the_reach_of_a_delivery_counts_repeats_but_not_missing_keys(spark, tmp_path):
+    store = ReadingStore(spark, str(tmp_path))
+    store.load_if_absent(frame(spark, READINGS, [(5, 1), (5, 1), (None, 1), (9, 1)]))
+    unusable = [(3, hour(0), None, 2), (4, hour(0), 9, None)]
+    feed = frame(spark, READING_FEED, [(1, hour(0), 5, 2)] * 2 + [(2, hour(0), 7, 2)] + unusable)
+    id_ranges, slot_sizes = store.reach(feed)
+    assert list(id_ranges.values()) == [(5, 7)] and sorted(slot_sizes.values()) == [1, 2]
+    assert store.reach(frame(spark, READING_FEED, unusable)) == store.reach(feed.limit(0)) == ({}, {})
+    store.merge(feed)
+    assert_rows(store.read().select("reading_id", "site_id"), [(None, 1), (5, 2), (7, 2), (9, 1)])
+
+
 @pytest.fixture
 def task_rows(monkeypatch):
     monkeypatch.setattr(aggregates, "_ROWS_PER_TASK", 50)
